@@ -1,5 +1,10 @@
-"""How intermediate results are kept: on shared storage if large, in the plan if provably small."""
+"""How work is sized, and where intermediate results are kept.
 
+Anything that grows with the data goes to the shared folder named by ``spark.checkpoint.dir``.
+Only tables with a known or checked bound are broadcast or fetched.
+"""
+
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -15,9 +20,14 @@ from pyspark.sql.types import StructType
 
 from paydown.sources.filesystem import Location
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 1_000_000
 MAX_CONCURRENT_JOBS = 8
 
+ROWS_PER_SLICE_SETTING = "spark.paydown.rowsPerSlice"
+DEFAULT_ROWS_PER_SLICE = 1_000_000
+MIN_ROWS_PER_SLICE = 2_000
+MAX_SLICES = 2**17
+
 Result = TypeVar("Result")
 
 
@@ -36,19 +46,29 @@ def materialize(table: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Prepare a narrow lookup table for a join.
+    """Prepare a narrow table of unknown size for a join.
 
-    Within `max_rows` it is computed now and broadcast, so the other side is never shuffled.
-    A larger one is written out and left to an ordinary join.
+    Within `max_rows` it is broadcast, so the other side is never shuffled. A larger one is left
+    to a shuffle join, whose hot keys adaptive execution splits.
     """
-    head = table.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return materialize(table)
-    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+    stored = materialize(table)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+def broadcast_per_slice(summary: DataFrame) -> DataFrame:
+    """Compute and broadcast a table with a row or two per slice, which ``MAX_SLICES`` bounds."""
+    return F.broadcast(summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema))
+
+
+def slice_count(spark: SparkSession, n_rows: int, min_rows: int = MIN_ROWS_PER_SLICE) -> int:
+    """Into how many slices to cut a sorted table: none too large and, given the rows, none idle."""
+    target = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+    busy = min(spark.sparkContext.defaultParallelism, n_rows // min_rows)
+    return min(max(math.ceil(n_rows / target), busy, 1), MAX_SLICES)
 
 
 def collect_at_most(table: DataFrame, max_rows: int, what: str) -> list[Row]:
-    """Fetch the parameters of a model, refusing a table too large to be that."""
+    """Fetch parameters or labels, refusing a table too large to be that."""
     rows = table.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise ValueError(f"Found more than {max_rows:,} {what}")

@@ -1,22 +1,16 @@
-"""Small Python collections as constant columns.
-
-They travel as one JSON literal that Spark folds while planning. Building them element by element
-would cost a call into the JVM, and a node in the plan, for every element.
-"""
+"""Small Python collections as constant columns."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def constant_array(values: Sequence, element_type: str) -> Column:
-    """A constant array. Struct elements are given as dictionaries."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
-
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """A constant array. Struct and map elements are given as dictionaries.
 
-def lookup(numbers: Mapping[str, float], key: Column) -> Column:
-    """The number listed for a text key, or null."""
-    table = F.from_json(F.lit(json.dumps(dict(numbers))), "map<string, double>")
-    return F.try_element_at(table, key)
+    It travels as one JSON literal that Spark folds while planning. Building it element by element
+    would cost a call into the JVM, and a node in the plan, for every element.
+    """
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

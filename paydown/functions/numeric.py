@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 def finite(value: Column) -> Column:
     """The value, or null if it is NaN or infinite."""
-    return F.when(F.abs(value) < math.inf, value)
+    a_number = F.nanvl(value, F.lit(None))
+    return F.nullif(F.nullif(a_number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def clip(value: Column, low: float = -math.inf, high: float = math.inf) -> Column:
     """Bound a value. Unlike ``least`` and ``greatest``, this leaves a null null."""
-    return F.when(value < low, float(low)).when(value > high, float(high)).otherwise(value)
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
 def logistic(logit: Column) -> Column:
@@ -36,3 +37,8 @@ def interval_number(value: Column, edges: Sequence[float]) -> Column:
 def flag(condition: Column) -> Column:
     """1 where the condition holds, 0 where it fails or is null."""
     return F.when(condition, 1).otherwise(0)
+
+
+def in_units(value: Column, decimals: int) -> Column:
+    """The nearest whole number of units of the given decimal place, halves going up."""
+    return F.floor(value * 10.0**decimals + 0.5)

@@ -9,7 +9,7 @@ from paydown.functions.numeric import finite
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
 _DECIMAL_CHARACTERS = r"\A[ 0-9.eE+-]++\z"
-_MMYYYY = r"\A(?:0[1-9]|1[0-2])[0-9]{4}\z"
+_MMYYYY = r"\A(?:(?:0[1-9]|1[0-2])[0-9]{4}|[1-9][0-9]{4}\z)"
 _YYYYMM = r"\A[0-9]{4}(?:0[1-9]|1[0-2])\z"
 _YEAR_MONTH = r"\A[0-9]{4}-(?:0[1-9]|1[0-2])\z"
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
@@ -22,7 +22,7 @@ def parse_number(text: Column) -> Column:
 
     A bare cast would also accept ``1d``, ``NaN``, ``Infinity`` and hexadecimal floats.
     """
-    return F.when(text.rlike(_DECIMAL_CHARACTERS), finite(text.try_cast("double")))
+    return finite(F.when(text.rlike(_DECIMAL_CHARACTERS), text).try_cast("double"))
 
 
 def parse_mmyyyy(text: Column) -> Column:
@@ -30,13 +30,14 @@ def parse_mmyyyy(text: Column) -> Column:
 
     A lost leading zero is put back, and anything after the sixth character is ignored.
     """
-    padded = F.lpad(text, 6, "0")
-    return _first_day(padded.rlike(_MMYYYY), year=padded.substr(3, 4), month=padded.substr(1, 2))
+    digits = text.substr(1, 6).try_cast("int")
+    return _first_day(text.rlike(_MMYYYY), year=digits % 10_000, month=digits / 10_000)
 
 
 def parse_yyyymm(text: Column) -> Column:
     """The first day of a month written as exactly six digits, YYYYMM."""
-    return _first_day(text.rlike(_YYYYMM), year=text.substr(1, 4), month=text.substr(5, 2))
+    digits = text.try_cast("int")
+    return _first_day(text.rlike(_YYYYMM), year=digits / 100, month=digits % 100)
 
 
 def parse_year_month(text: Column) -> Column:
@@ -63,5 +64,6 @@ def parse_quote_date(text: Column) -> Column:
 
 
 def _first_day(well_formed: Column, year: Column, month: Column) -> Column:
-    in_span = year.between(str(FIRST_YEAR), str(LAST_YEAR))
-    return F.when(well_formed & in_span, F.concat_ws("-", year, month).try_cast("date"))
+    year, month = year.cast("int"), month.cast("int")
+    readable = well_formed & year.between(FIRST_YEAR, LAST_YEAR)
+    return F.when(readable, F.make_date(year, month, F.lit(1)))

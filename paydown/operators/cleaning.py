@@ -3,6 +3,8 @@
 Deliveries differ in layout, so each step applies to the columns that are there.
 """
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from paydown.functions.parsing import parse_mmyyyy, parse_number, parse_yyyymm
 from paydown.functions.speeds import prepay_event
 from paydown.schemas import present, require_columns
 
+FIXED_RATE = "FRM"
+
 # Delivered field names that differ from the clean ones by more than their case.
 CLEAN_NAMES = {
     "cscore_b": "fico",
@@ -45,7 +49,12 @@ YYYYMM_FIELDS = ("orig_date", "first_pay_date", "maturity_date")
 
 def clean(staged: DataFrame) -> DataFrame:
     """Fixed-rate loan-months with clean names, numbers as doubles and months as dates."""
-    return convert_types(filter_product(rename_columns(staged)))
+    return filter_product(typed(staged))
+
+
+def typed(staged: DataFrame) -> DataFrame:
+    """Like `clean`, for loans of all products."""
+    return convert_types(rename_columns(staged))
 
 
 def rename_columns(staged: DataFrame) -> DataFrame:
@@ -54,11 +63,21 @@ def rename_columns(staged: DataFrame) -> DataFrame:
     return staged.toDF(*(CLEAN_NAMES.get(name, name) for name in lowered))
 
 
-def filter_product(rows: DataFrame, product: str = "FRM") -> DataFrame:
-    """Keep one product, ignoring case but not spaces. Without a product column, keep all."""
+def filter_product(rows: DataFrame, product: str = FIXED_RATE) -> DataFrame:
+    """Keep the rows of one product."""
+    return rows.where(is_product(rows, product))
+
+
+def is_product(rows: DataFrame, product: str = FIXED_RATE) -> Column:
+    """Whether a row is of this product, ignoring case but not spaces.
+
+    In a layout without a product column every row is.
+    """
     if "product" not in rows.columns:
-        return rows
-    return rows.where(F.upper("product") == product.upper())
+        return F.lit(True)
+    # Unlike a comparison of upper(), a list of spellings reaches the Parquet scan.
+    spellings = itertools.product(*zip(product.upper(), product.lower(), strict=True))
+    return F.col("product").isin(sorted(set(map("".join, spellings))))
 
 
 def convert_types(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ then corrected from a summary with one row per piece, so results never depend on
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
@@ -20,24 +19,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from paydown.execution import broadcast_if_small
-from paydown.functions.constants import constant_array
-from paydown.operators.ordering import with_search_position
-
-SLICE = "slice_no"
-
-ROWS_PER_SLICE_SETTING = "spark.paydown.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 1_000_000
-MIN_ROWS_PER_SLICE = 5_000
-MAX_SLICES = 2**17
-SAMPLED_KEYS_PER_SLICE = 20
-MIN_SAMPLED_KEYS = 2_000
+from paydown.execution import broadcast_per_slice, slice_count
+from paydown.operators.ordering import SLICE, evenly_spaced, sample_keys, with_slice
+from paydown.schemas import require_columns
 
 _UNDATED = 2**31 - 1
-_KEY_TYPE = "struct<loan_id: string, day: int, row_id: bigint>"
+_PLACE_TYPE = "struct<loan_id: string, day: int, row_id: bigint>"
+
+Values = Mapping[str, Column]
 
 
-class _Key(NamedTuple):
+class _Place(NamedTuple):
     """A place in table order. Without a day it lies before all rows of the loan."""
 
     loan_id: str
@@ -50,16 +42,17 @@ class Histories:
     """Typed loan-months that have a loan id, laid out in slices of table order."""
 
     rows: DataFrame
-    split_slices: frozenset[int] = frozenset()
+    split_loans: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, typed: DataFrame) -> Histories:
-        """Slice rows of any shape. Counts and samples their keys to place the cuts."""
-        rows = typed.where(F.col("loan_id").isNotNull())
-        cuts = _choose_cuts(rows)
-        sliced = _with_slice(rows, cuts).repartitionById(len(cuts) + 1, SLICE)
-        inside_a_loan = [number for number, cut in enumerate(cuts) if cut.day is not None]
-        return cls(sliced, frozenset(number + side for number in inside_a_loan for side in (0, 1)))
+        """Slice rows of any shape. Counts them and samples their keys to place the cuts."""
+        require_columns(typed, ["row_id", "loan_id"], "The loan table")
+        identified = typed.dropna(subset="loan_id")
+        cuts = _choose_cuts(identified, n_rows=typed.count())
+        sliced = with_slice(identified, table_order(), [cut._asdict() for cut in cuts], _PLACE_TYPE)
+        split_loans = {cut.loan_id for cut in cuts if cut.day is not None}
+        return cls(sliced.repartitionById(len(cuts) + 1, SLICE), tuple(sorted(split_loans)))
 
     @classmethod
     def of_unique_months(cls, typed: DataFrame) -> Histories:
@@ -67,8 +60,8 @@ class Histories:
 
         The calendar bounds the size of such loans, so they need no cuts and no row id.
         """
-        rows = typed.where(F.col("loan_id").isNotNull())
-        return cls(rows.withColumns({SLICE: F.lit(0), "row_id": F.lit(0)}))
+        identified = typed.dropna(subset="loan_id")
+        return cls(identified.withColumns({SLICE: F.lit(0), "row_id": F.lit(0)}))
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Histories:
         """Apply a step that adds columns or drops rows, and keep the layout."""
@@ -76,91 +69,89 @@ class Histories:
 
     def scan_loans(
         self,
-        running_sums: Mapping[str, Column] | None = None,
-        next_values: Mapping[str, Column] | None = None,
-        first_values: Mapping[str, Column] | None = None,
+        running_sums: Values | None = None,
+        first_values: Values | None = None,
+        previous_values: Values | None = None,
+        next_values: Values | None = None,
     ) -> Histories:
         """Add columns that look along each loan. Each argument maps new names to values.
 
-        `running_sums` run up to and including the row. `next_values` come from the loan's next
-        row and are null on its last one. `first_values` come from its first row.
+        `running_sums` run up to and including the row. `first_values` come from the loan's first
+        row. `previous_values` and `next_values` come from the neighbouring row and are null where
+        there is none. Only first values may themselves be null, and only in a loan's last rows.
         """
-        sums, nexts, firsts = running_sums or {}, next_values or {}, first_values or {}
+        sums, firsts = running_sums or {}, first_values or {}
+        previous, following = previous_values or {}, next_values or {}
         piece = Window.partitionBy(SLICE, "loan_id").orderBy(*_loan_order())
         so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = (
+        rows = self.rows.withColumns(
             {name: F.sum(value).over(so_far) for name, value in sums.items()}
-            | {name: F.lead(value).over(piece) for name, value in nexts.items()}
             | {name: F.first(value).over(so_far) for name, value in firsts.items()}
+            | {name: F.lag(value).over(piece) for name, value in previous.items()}
+            | {name: F.lead(value).over(piece) for name, value in following.items()}
         )
-        if not self.split_slices:
-            return replace(self, rows=self.rows.withColumns(local))
+        if not self.split_loans:
+            return replace(self, rows=rows)
 
-        ends_piece = F.lead("row_id").over(piece).isNull()
-        rows = self.rows.withColumns(local | {"ends_piece": ends_piece})
-        rows = rows.join(self._other_pieces(sums, nexts, firsts), [SLICE, "loan_id"], "left")
-        other = F.col("other_pieces")
+        carried = F.col("carried")
         corrected = (
-            {name: F.col(name) + F.coalesce(other[name], F.lit(0)) for name in sums}
-            | {n: F.when(F.col("ends_piece"), other[n]).otherwise(F.col(n)) for n in nexts}
-            | {n: F.when(other.isNotNull(), other[n]).otherwise(F.col(n)) for n in firsts}
+            {name: F.col(name) + F.zeroifnull(carried[name]) for name in sums}
+            | {name: F.coalesce(carried[name], name) for name in firsts}
+            | {name: F.coalesce(name, carried[name]) for name in [*previous, *following]}
         )
-        return replace(self, rows=rows.withColumns(corrected).drop("ends_piece", "other_pieces"))
+        pieces = self._carried_into_pieces(sums, firsts, previous, following)
+        rows = rows.join(pieces, [SLICE, "loan_id"], "left").withColumns(corrected)
+        return replace(self, rows=rows.drop("carried"))
 
-    def _other_pieces(
-        self, sums: Mapping[str, Column], nexts: Mapping[str, Column], firsts: Mapping[str, Column]
+    def _carried_into_pieces(
+        self, sums: Values, firsts: Values, previous: Values, following: Values
     ) -> DataFrame:
-        raise NotImplementedError
-
-
-def slice_window(*within: Column) -> WindowSpec:
-    """The rows of one slice, or of one group `within` it, in table order."""
-    return Window.partitionBy(SLICE, *within).orderBy("loan_id", *_loan_order())
-
-
-def _loan_order() -> list[Column]:
-    return [F.col("act_period_dt").asc_nulls_last(), F.col("row_id")]
+        """For each piece of a split loan, what the loan's other pieces contribute to it."""
+        place = table_order()
+        pieces = self.rows.where(F.col("loan_id").isin(*self.split_loans))
+        summary = pieces.groupBy(SLICE, "loan_id").agg(
+            *(F.sum(value).alias(name) for name, value in sums.items()),
+            *(F.min_by(value, place).alias(name) for name, value in firsts.items()),
+            *(F.max_by(value, place).alias(name) for name, value in previous.items()),
+            *(F.min_by(value, place).alias(name) for name, value in following.items()),
+        )
+        loan = Window.partitionBy("loan_id").orderBy(SLICE)
+        earlier = loan.rowsBetween(Window.unboundedPreceding, -1)
+        carried = F.struct(
+            *(F.sum(name).over(earlier).alias(name) for name in sums),
+            *(F.first(name).over(loan).alias(name) for name in firsts),
+            *(F.lag(name).over(loan).alias(name) for name in previous),
+            *(F.lead(name).over(loan).alias(name) for name in following),
+        )
+        return broadcast_per_slice(summary.select(SLICE, "loan_id", carried.alias("carried")))
 
 
-def _order_key() -> Column:
+def table_order() -> Column:
+    """A row's place in table order, as one comparable value."""
     day = F.coalesce(F.unix_date("act_period_dt"), F.lit(_UNDATED))
     return F.struct("loan_id", day.alias("day"), "row_id")
 
 
-def _slice_count(rows: DataFrame, n_rows: int) -> int:
-    """Enough slices to keep each near its target size and, given the rows, every core busy."""
-    spark = rows.sparkSession
-    target = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
-    busy = min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_SLICE)
-    return min(max(math.ceil(n_rows / target), busy, 1), MAX_SLICES)
+def slice_window() -> WindowSpec:
+    """The rows of one slice, of whatever loan, in table order."""
+    return Window.partitionBy(SLICE).orderBy("loan_id", *_loan_order())
+
+
+def _loan_order() -> list[Column]:
+    return [F.asc_nulls_last("act_period_dt"), F.col("row_id")]
 
 
-def _choose_cuts(rows: DataFrame) -> list[_Key]:
-    """The first key of every slice but the first, from a sample sized by the number of slices."""
-    n_rows = rows.count()
-    n_slices = _slice_count(rows, n_rows)
+def _choose_cuts(rows: DataFrame, n_rows: int) -> list[_Place]:
+    """Where each slice but the first begins."""
+    n_slices = slice_count(rows.sparkSession, n_rows)
     if n_slices == 1:
         return []
-    stride = max(n_rows // max(n_slices * SAMPLED_KEYS_PER_SLICE, MIN_SAMPLED_KEYS), 1)
-    drawn = rows.where(F.pmod(F.xxhash64("row_id"), F.lit(stride)) == 0).select(_order_key())
-    sample = sorted(_Key(*key) for (key,) in drawn.collect())
-    loan_sizes = Counter(key.loan_id for key in sample)
-    slice_size = len(sample) / n_slices
-    evenly_spaced = (sample[int(number * slice_size)] for number in range(1, n_slices))
+    drawn = sample_keys(rows, table_order(), F.xxhash64("row_id"), n_rows, n_slices)
+    sample = sorted(_Place(*place) for place in drawn)
+    loan_sizes = Counter(place.loan_id for place in sample)
+    half_a_slice = len(sample) / n_slices / 2
     cuts = (
-        key if loan_sizes[key.loan_id] > slice_size / 2 else _Key(key.loan_id)
-        for key in evenly_spaced
+        place if loan_sizes[place.loan_id] > half_a_slice else _Place(place.loan_id)
+        for place in evenly_spaced(sample, n_slices)
     )
     return list(dict.fromkeys(cuts))
-
-
-def _with_slice(rows: DataFrame, cuts: list[_Key]) -> DataFrame:
-    """Number each row's slice. The cuts are constants, so a retried task numbers rows alike."""
-
-    def cut_at(passed: Column, step: int) -> Column:
-        reachable = [cut._asdict() for cut in cuts[step - 1 :: 2 * step]]
-        return F.get(constant_array(reachable, _KEY_TYPE), F.shiftright(passed, step.bit_length()))
-
-    keyed = rows.withColumn("order_key", _order_key())
-    sliced = with_search_position(keyed, SLICE, F.col("order_key"), len(cuts), cut_at)
-    return sliced.drop("order_key")

@@ -1,28 +1,94 @@
 """Positions and running totals in a sorted order, worked out in parallel."""
 
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paydown.execution import materialize, slice_count
+from paydown.functions.constants import constant_array
 
-def with_search_position(
+SLICE = "slice_no"
+
+SAMPLED_KEYS_PER_SLICE = 20
+MIN_SAMPLED_KEYS = 1_000
+MIN_VALUES_PER_SLICE = 50_000
+
+
+def sample_keys(rows: DataFrame, key: Column, lot: Column, n_rows: int, n_slices: int) -> list:
+    """Keys to place cuts with. Their number depends on the slices, not on the rows.
+
+    `lot` is a hash that differs from row to row, so the draw is the same on every attempt.
+    """
+    stride = max(n_rows // max(n_slices * SAMPLED_KEYS_PER_SLICE, MIN_SAMPLED_KEYS), 1)
+    return [drawn for (drawn,) in rows.where(lot % stride == 0).select(key).collect()]
+
+
+def evenly_spaced(ordered: Sequence, n_slices: int) -> list:
+    """The items at which a sorted sample divides into equal runs."""
+    if not ordered:
+        return []
+    return [ordered[number * len(ordered) // n_slices] for number in range(1, n_slices)]
+
+
+def with_slice(rows: DataFrame, key: Column, cuts: Sequence, key_type: str) -> DataFrame:
+    """Number each row's slice: how many of the sorted `cuts` lie at or below its key.
+
+    The cuts are constants, so retried tasks and separate jobs number rows alike, which
+    ``repartitionByRange`` does not promise. The binary search is unrolled into one projection
+    per step, because a lambda over the cuts would fall out of generated code.
+    """
+    passed, sought = F.col(SLICE), F.col("slice_key")
+    rows = rows.withColumns({"slice_key": key, SLICE: F.lit(0)})
+    for power in reversed(range(len(cuts).bit_length())):
+        step = 2**power
+        reachable = constant_array(cuts[step - 1 :: 2 * step], key_type)
+        reached = sought >= F.get(reachable, F.shiftright(passed, power + 1))
+        rows = rows.withColumn(SLICE, F.when(reached, passed + step).otherwise(passed))
+    return rows.drop("slice_key")
+
+
+def cumulative_counts(
     rows: DataFrame,
-    name: str,
-    value: Column,
-    max_edges: int,
-    edge_at: Callable[[Column, int], Column],
+    value: str,
+    counts: Mapping[str, Column],
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the number of sorted edges at or below `value`, found by binary search.
+    """The exact distribution of a numeric column: one row per group of `by` and distinct value.
 
-    ``edge_at(passed, step)`` gives edge number ``passed + step``, counting from 1, or null past
-    the last one. The search is unrolled into one projection per step, which keeps it inside
-    whole-stage code generation where a lambda over the edges would be interpreted.
+    `counts` maps names to additive aggregates. Each gives three columns: ``<name>`` over the rows
+    with this value, ``<name>_below`` over the group's smaller values and ``<name>_total`` over the
+    whole group. Rows lacking the value or a group key are left out.
+
+    Equal values are merged before the shuffle, and the distinct ones are summed slice by slice,
+    so neither a heavily tied value nor a large group ends up in one task.
     """
-    passed = F.col(name)
-    rows = rows.withColumn(name, F.lit(0))
-    for power in reversed(range(max_edges.bit_length())):
-        step = 2**power
-        reached = value >= edge_at(passed, step)
-        rows = rows.withColumn(name, F.when(reached, passed + step).otherwise(passed))
-    return rows
+    distinct = rows.dropna(subset=[*by, value]).groupBy(*by, value)
+    distinct = materialize(distinct.agg(*(count.alias(name) for name, count in counts.items())))
+    n_values = distinct.count()
+    n_slices = slice_count(rows.sparkSession, n_values, MIN_VALUES_PER_SLICE)
+    if n_slices == 1:
+        return distinct.withColumns(_below(counts, by, value) | _totals(counts, by))
+
+    key = F.col(value).cast("double")
+    sample = sample_keys(distinct, key, F.xxhash64(*by, value), n_values, n_slices)
+    sliced = with_slice(distinct, key, evenly_spaced(sorted(sample), n_slices), "double")
+    per_slice = sliced.groupBy(*by, SLICE).agg(*(F.sum(name).alias(name) for name in counts))
+    earlier = F.struct(*(sum_.alias(name) for name, sum_ in _below(counts, by, SLICE).items()))
+    per_slice = per_slice.withColumns({"earlier_slices": earlier} | _totals(counts, by))
+    within = _below(counts, [*by, SLICE], value)
+    return (
+        sliced.withColumns(within)
+        .join(per_slice.drop(*counts), [*by, SLICE])
+        .withColumns({name: F.col(name) + F.col(f"earlier_slices.{name}") for name in within})
+        .drop("earlier_slices", SLICE)
+    )
+
+
+def _below(names: Mapping[str, Column], by: Sequence[str], order: str) -> dict[str, Column]:
+    before = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return {f"{name}_below": F.zeroifnull(F.sum(name).over(before)) for name in names}
+
+
+def _totals(names: Mapping[str, Column], by: Sequence[str]) -> dict[str, Column]:
+    return {f"{name}_total": F.sum(name).over(Window.partitionBy(*by)) for name in names}

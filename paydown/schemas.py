@@ -85,6 +85,7 @@ PRICE_QUOTES = (
     "fncl_6_5 double, fncl_7 double"
 )
 PRICE_LINES = "file_name string, line_no bigint, line_text string"
+PRICES = "file_name string, quote_date date, year_month string, coupon_bucket double, price double"
 MARKET_RATES = "year_month string, market_rate double"
 MODEL_TERMS = (
     "model_name string, feature string, feature_mean double, feature_std double, coefficient double"

@@ -7,26 +7,21 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class FileInfo:
     """What a listing tells about one file or folder."""
 
-    path: str
+    name: str
     size: int
     modified_ms: int
 
-    @property
-    def name(self) -> str:
-        """The last part of the path."""
-        return self.path.rpartition("/")[2]
-
 
 class Location:
     """One path, with the few file operations that the DataFrame API does not offer."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -40,12 +35,21 @@ class Location:
         return self._files.exists(self._path)
 
     def listing(self) -> list[FileInfo]:
-        """A folder's entries in name order, or a file's own entry."""
-        return self._described(self._files.listStatus(self._path))
+        """A folder's entries in name order, or a file's own entry; empty if nothing is here.
+
+        Like Spark, this passes over names that start with a dot or an underscore.
+        """
+        if not self.exists():
+            return []
+        entries = (
+            FileInfo(status.getPath().getName(), status.getLen(), status.getModificationTime())
+            for status in self._files.listStatus(self._path)
+        )
+        return sorted(entry for entry in entries if not entry.name.startswith((".", "_")))
 
-    def glob(self, pattern: str) -> list[FileInfo]:
-        """The entries below this folder that match a pattern, in name order."""
-        return self._described(self._files.globStatus((self / pattern)._path) or [])
+    def total_size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def read_text(self) -> str:
         """The content of a small file."""
@@ -71,11 +75,3 @@ class Location:
         self._files.mkdirs(folder._path)
         self._files.deleteOnExit(folder._path)
         return folder
-
-    @staticmethod
-    def _described(statuses) -> list[FileInfo]:
-        entries = (
-            FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
-            for status in statuses
-        )
-        return sorted(entries, key=lambda entry: entry.path)
