@@ -32,7 +32,7 @@ def stage_lines(
     lines: DataFrame, folder: str, quarters: Sequence[str] = DEFAULT_QUARTERS
 ) -> StreamJob:
     """Append each record of the listed quarters' files, exactly once, to Parquet by quarter."""
-    records = parse_records(tag_quarter(lines, quarters))
+    records = tag_quarter(parse_records(lines), quarters)
     writer = records.writeStream.format("parquet").partitionBy("file_quarter")
     return StreamJob(
         writer.options(path=table_path(folder), checkpointLocation=checkpoint_path(folder)),
