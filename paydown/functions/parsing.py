@@ -8,7 +8,7 @@ from paydown.functions.numeric import finite
 # The span of years that a loan record may name. It bounds every table kept per month.
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
-_DECIMAL_CHARACTERS = r"\A[ 0-9.eE+-]++\z"
+_DECIMAL_CHARACTERS = r"\A[ 0123456789.eE+-]+\z"
 _MMYYYY = r"\A(?:(?:0[1-9]|1[0-2])[0-9]{4}|[1-9][0-9]{4}\z)"
 _YYYYMM = r"\A[0-9]{4}(?:0[1-9]|1[0-2])\z"
 _YEAR_MONTH = r"\A[0-9]{4}-(?:0[1-9]|1[0-2])\z"

@@ -6,18 +6,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paydown.functions.aggregates import count_rows
-from paydown.functions.months import month_key
+from paydown.functions.features import in_money, refi_incentive
 from paydown.functions.numeric import logistic
 from paydown.functions.speeds import smm_to_cpr
 from paydown.models.periods import Period
 from paydown.models.scoring import LogisticModel
+from paydown.operators import panel
 from paydown.operators.histories import Histories
-from paydown.operators.panel import FEATURE_INPUTS, drop_incomplete, is_in_money, with_features
 from paydown.operators.pools import per_pool, pool_speeds, with_coupon
 from paydown.schemas import CATEGORIES, POOL, present
 
 SHOCKS_BP = (-100, -50, 0, 50, 100)
 
+# What must be kept of a panel row to work out its other features, now or in a later month.
+_LOAN_STATE = (
+    *("act_period_dt", "age_m", "orig_rate", "current_upb", "fico", "dti"),
+    *("ltv", "current_ltv", "ltv_bin", "log_orig_upb"),
+    *("refi_incentive", "rate_ratio", "in_money", "months_in_money"),
+)
+
 
 def prior_corrected_speeds(scored: DataFrame) -> DataFrame:
     """Pool speeds of a class-balanced model before and after undoing the balancing.
@@ -45,18 +52,27 @@ def rate_shock_speeds(
     Burnout is replayed along every loan for each shock. All shocks share one shuffle and one
     window; rows are multiplied only on their way into the aggregate.
     """
+    note_rate = F.col("orig_rate")
     market_rates = [F.col("market_rate") + shock / 100 for shock in shocks_bp]
-    burnouts = {f"months_in_money_{n}": is_in_money(rate) for n, rate in enumerate(market_rates)}
+    burnouts = {
+        f"months_in_money_{number}": in_money(refi_incentive(note_rate, market_rate))
+        for number, market_rate in enumerate(market_rates)
+    }
     scenarios = (
         F.struct(F.lit(shock).alias("shock_bp"), rate.alias("rate"), F.col(months).alias("months"))
         for shock, rate, months in zip(shocks_bp, market_rates, burnouts, strict=True)
     )
     shocked = (
-        rated.scan_loans(burnouts)
-        .rows.select("*", F.inline(F.array(*scenarios)))
+        rated.transform(panel.with_equity)
+        .scan_loans(running_sums=burnouts)
+        .rows.transform(panel.with_calendar)
+        .select("*", F.inline(F.array(*scenarios)))
         .withColumns({"market_rate": F.col("rate"), "months_in_money": F.col("months")})
+        .transform(panel.with_incentive)
+        .transform(panel.with_responses)
+        .transform(panel.drop_incomplete)
     )
-    pools = pool_speeds(model.score(drop_incomplete(with_features(shocked))), by=["shock_bp"])
+    pools = pool_speeds(model.score(shocked), by=["shock_bp"])
     speed = F.col("cpr_model")
     unshocked = F.max(F.when(F.col("shock_bp") == 0, speed)).over(Window.partitionBy(POOL))
     return pools.select(
@@ -66,10 +82,11 @@ def rate_shock_speeds(
 
 def running_loans(panel_rows: DataFrame, exited: DataFrame) -> DataFrame:
     """The latest panel row of each loan that has not `exited` and still owes something."""
-    kept = F.struct(*FEATURE_INPUTS, *present(panel_rows, CATEGORIES))
+    kept = F.struct(*_LOAN_STATE, *present(panel_rows, CATEGORIES))
     latest = F.max_by(kept, F.struct("act_period_dt", "row_id")).alias("latest")
     rows = panel_rows.groupBy("loan_id").agg(latest).select("loan_id", "latest.*")
-    return with_features(rows.where("current_upb > 0").join(exited, "loan_id", "left_anti"))
+    running = rows.where("current_upb > 0").join(exited, "loan_id", "left_anti")
+    return panel.with_responses(panel.with_calendar(running))
 
 
 def top_risk_loans(running: DataFrame, model: LogisticModel, k: int = 25) -> DataFrame:
@@ -83,7 +100,6 @@ def top_risk_loans(running: DataFrame, model: LogisticModel, k: int = 25) -> Dat
         scored.withColumn("expected_upb", F.col("smm_pred") * F.col("current_upb"))
         .withColumn("risk_rank", F.row_number().over(riskiest_first))
         .where(F.col("risk_rank") <= k)
-        .withColumn("year_month", month_key(F.col("act_period_dt")))
         .select(
             "state", "risk_rank", "loan_id", "year_month", "current_upb", "smm_pred", "expected_upb"
         )
@@ -101,14 +117,14 @@ def project_runoff(running: DataFrame, model: LogisticModel, months: int = 12) -
         {
             "act_period_dt": F.add_months("act_period_dt", elapsed),
             "age_m": F.col("age_m") + elapsed,
-            "months_in_money": F.col("months_in_money") + elapsed * is_in_money(F.col("market_rate")),
+            "months_in_money": F.col("months_in_money") + elapsed * F.col("in_money"),
         }
     )
     loan = Window.partitionBy("loan_id").orderBy("step_no")
     balance = F.col("current_upb")
     remaining = balance * F.product(1 - F.col("smm_pred")).over(loan)
     steps = (
-        with_coupon(model.score(with_features(aged)))
+        with_coupon(model.score(panel.with_responses(panel.with_calendar(aged))))
         .withColumn("remaining", remaining)
         .groupBy("coupon_bucket", "step_no")
         .agg(

@@ -95,25 +95,29 @@ def score_by_choice(rows: DataFrame, models: Sequence[LogisticModel], choice: Co
 
     The weights are data rather than code, so the plan is as small for fifty models as for one.
     """
-    used = {term.feature for model in models for term in model.terms}
-    numeric, categories = [name for name in NUMERIC_FEATURES if name in used], present(rows, CATEGORIES)
-    require_columns(rows, numeric, "The table to score")
-    fields = ["constant: double", "centres: array<double>", "slopes: array<double>"]
-    fields += [f"{column}: map<string, double>" for column in categories]
+    means = {term.feature: term.feature_mean for model in models for term in model.terms}
+    centres = {name: means[name] for name in NUMERIC_FEATURES if name in means}
+    categories = present(rows, CATEGORIES)
+    require_columns(rows, centres, "The table to score")
+    bonuses = "".join(f", {column}: map<string, double>" for column in categories)
     weights = constant_array(
-        (_weights(model, numeric, categories) for model in models), f"struct<{', '.join(fields)}>"
+        (_weights(model, centres, categories) for model in models),
+        f"struct<constant: double, slopes: array<double>{bonuses}>",
     )
     summands = [
         "weights.constant",
-        *(f"get(slopes, {i}) * ({name} - get(centres, {i}))" for i, name in enumerate(numeric)),
+        *(
+            f"get(slopes, {place}) * ({name} - double('{centre}'))"
+            for place, (name, centre) in enumerate(centres.items())
+        ),
         *(f"zeroifnull(try_element_at(weights.{column}, {column}))" for column in categories),
     ]
     return (
         rows.withColumn("weights", F.get(weights, choice))
-        .select("*", "weights.centres", "weights.slopes")
+        .selectExpr("*", "weights.slopes")
         .withColumn("logit", F.expr(" + ".join(summands)))
         .withColumn("smm_pred", logistic(F.col("logit")))
-        .drop("weights", "centres", "slopes")
+        .drop("weights", "slopes")
     )
 
 
@@ -138,22 +142,20 @@ def by_importance() -> list[Column]:
     return [F.abs("coefficient").desc(), F.col("feature")]
 
 
-def _weights(model: LogisticModel, numeric: Sequence[str], categories: Sequence[str]) -> dict:
-    """A model as one constant, a centre and slope per numeric feature, and a bonus per level."""
-    terms = {term.feature: term for term in model.terms}
-    unused = Term("", 0.0, 1.0, 0.0)
-    levels = {
-        column: {
-            name.removeprefix(f"{column}_"): term
-            for name, term in terms.items()
-            if name.startswith(f"{column}_")
-        }
-        for column in CATEGORIES
-    }
-    intercept = terms.get(INTERCEPT, unused)
-    all_levels_off = sum(-t.slope * t.feature_mean for own in levels.values() for t in own.values())
+def _weights(model: LogisticModel, centres: Mapping[str, float], categories: Sequence[str]) -> dict:
+    """A model as its logit at `centres` without any level, its slopes, and a bonus per level."""
+    slopes = {term.feature: term.slope for term in model.terms}
+    bonuses = {column: {} for column in CATEGORIES}
+    constant = 0.0
+    for term in model.terms:
+        column, is_level, level = term.feature.partition("_")
+        if is_level and column in bonuses:
+            bonuses[column][level], value = term.slope, 0.0
+        else:
+            value = 1.0 if term.feature == INTERCEPT else centres.get(term.feature, term.feature_mean)
+        constant += term.slope * (value - term.feature_mean)
     return {
-        "constant": intercept.slope * (1 - intercept.feature_mean) + all_levels_off,
-        "centres": [terms.get(name, unused).feature_mean for name in numeric],
-        "slopes": [terms.get(name, unused).slope for name in numeric],
-    } | {column: {level: t.slope for level, t in levels[column].items()} for column in categories}
+        "constant": constant,
+        "slopes": [slopes.get(name, 0.0) for name in centres],
+        **{column: bonuses[column] for column in categories},
+    }

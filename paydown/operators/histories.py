@@ -50,7 +50,7 @@ class Histories:
         require_columns(typed, ["row_id", "loan_id"], "The loan table")
         identified = typed.dropna(subset="loan_id")
         cuts = _choose_cuts(identified, n_rows=typed.count())
-        sliced = with_slice(identified, table_order(), [cut._asdict() for cut in cuts], _PLACE_TYPE)
+        sliced = with_slice(identified, _table_order(), [cut._asdict() for cut in cuts], _PLACE_TYPE)
         split_loans = {cut.loan_id for cut in cuts if cut.day is not None}
         return cls(sliced.repartitionById(len(cuts) + 1, SLICE), tuple(sorted(split_loans)))
 
@@ -107,7 +107,7 @@ class Histories:
         self, sums: Values, firsts: Values, previous: Values, following: Values
     ) -> DataFrame:
         """For each piece of a split loan, what the loan's other pieces contribute to it."""
-        place = table_order()
+        place = _table_order()
         pieces = self.rows.where(F.col("loan_id").isin(*self.split_loans))
         summary = pieces.groupBy(SLICE, "loan_id").agg(
             *(F.sum(value).alias(name) for name, value in sums.items()),
@@ -126,17 +126,23 @@ class Histories:
         return broadcast_per_slice(summary.select(SLICE, "loan_id", carried.alias("carried")))
 
 
-def table_order() -> Column:
-    """A row's place in table order, as one comparable value."""
-    day = F.coalesce(F.unix_date("act_period_dt"), F.lit(_UNDATED))
-    return F.struct("loan_id", day.alias("day"), "row_id")
-
-
 def slice_window() -> WindowSpec:
     """The rows of one slice, of whatever loan, in table order."""
     return Window.partitionBy(SLICE).orderBy("loan_id", *_loan_order())
 
 
+def with_place_in_slice(rows: DataFrame, name: str) -> DataFrame:
+    """Add a number that rises with table order within each slice."""
+    in_order = rows.sortWithinPartitions(SLICE, "loan_id", *_loan_order())
+    return in_order.withColumn(name, F.monotonically_increasing_id())
+
+
+def _table_order() -> Column:
+    """A row's place in table order, as one comparable value."""
+    day = F.coalesce(F.unix_date("act_period_dt"), F.lit(_UNDATED))
+    return F.struct("loan_id", day.alias("day"), "row_id")
+
+
 def _loan_order() -> list[Column]:
     return [F.asc_nulls_last("act_period_dt"), F.col("row_id")]
 
@@ -146,7 +152,7 @@ def _choose_cuts(rows: DataFrame, n_rows: int) -> list[_Place]:
     n_slices = slice_count(rows.sparkSession, n_rows)
     if n_slices == 1:
         return []
-    drawn = sample_keys(rows, table_order(), F.xxhash64("row_id"), n_rows, n_slices)
+    drawn = sample_keys(rows, _table_order(), F.xxhash64("row_id"), n_rows, n_slices)
     sample = sorted(_Place(*place) for place in drawn)
     loan_sizes = Counter(place.loan_id for place in sample)
     half_a_slice = len(sample) / n_slices / 2

@@ -1,4 +1,8 @@
-"""The model panel: labelled loan-months with the features that predict prepayment."""
+"""The model panel: labelled loan-months with the features that predict prepayment.
+
+Apart from age and burnout, each feature follows from its own row. Those come in four steps, so
+that a scenario can change an input and redo only the steps that depend on it.
+"""
 
 from collections.abc import Callable
 
@@ -6,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paydown.functions import features
+from paydown.functions.months import month_key
 from paydown.operators.histories import Histories
 from paydown.operators.labels import labelled_histories
 from paydown.operators.rates import RateCalendar, fill_in_table_order
@@ -13,14 +18,8 @@ from paydown.schemas import CATEGORIES, NUMERIC_FEATURES, present
 
 PANEL_KEYS = ("row_id", "loan_id", "act_period_dt", "year_month", "orig_rate", "y_next")
 
-# What `with_features` reads.
-FEATURE_INPUTS = (
-    *("act_period_dt", "orig_rate", "orig_upb", "current_upb", "ltv", "fico", "dti"),
-    *("market_rate", "age_m", "months_in_money"),
-)
-
-# Any other feature is null only where one of these is, so testing them spares computing it twice.
-_DECIDING_FEATURES = ("rate_ratio", "age_m", "current_ltv", "log_orig_upb", "fico", "dti", "ltv_bin")
+# Any other feature is null only where one of these is.
+_MAY_BE_MISSING = ("rate_ratio", "age_m", "current_ltv", "log_orig_upb", "fico", "dti", "ltv_bin")
 
 RateFill = Callable[[Histories, RateCalendar], Histories]
 
@@ -48,57 +47,66 @@ def rated_histories(
 
 def feature_rows(rated: Histories) -> DataFrame:
     """All rows with their features. Incomplete rows are still there, and count toward burnout."""
-    in_money = is_in_money(F.col("market_rate"))
-    flagged = rated.transform(lambda rows: rows.withColumn("in_money", in_money))
-    return with_features(flagged.scan_loans({"months_in_money": F.col("in_money")}).rows)
+    # Half of the steps come before the window. All in one stage, together with a model's terms,
+    # they make a generated method too large for the JVM to compile, which triples the run time.
+    measured = rated.transform(with_equity).transform(with_incentive)
+    scanned = measured.scan_loans(running_sums={"months_in_money": F.col("in_money")})
+    return with_responses(with_calendar(scanned.rows))
 
 
-def is_in_money(market_rate: Column) -> Column:
-    """1 on rows whose loan is worth refinancing at this market rate, otherwise 0."""
-    return features.in_money(features.refi_incentive(F.col("orig_rate"), market_rate))
-
+def with_equity(rows: DataFrame) -> DataFrame:
+    """Add what follows from the loan's balances: its size and its loan-to-value measures."""
+    orig_upb, ltv = F.col("orig_upb"), F.col("ltv")
+    return rows.withColumns(
+        {
+            "current_ltv": features.current_ltv(F.col("current_upb"), orig_upb, ltv),
+            "log_orig_upb": features.log_orig_upb(orig_upb),
+            "ltv_bin": features.ltv_bin(ltv),
+        }
+    )
 
-def with_features(rows: DataFrame) -> DataFrame:
-    """Work out the features of each row from that row alone.
 
-    A scenario can therefore change any of ``FEATURE_INPUTS`` and call this again.
-    """
+def with_incentive(rows: DataFrame) -> DataFrame:
+    """Add what follows from the note rate and the ``market_rate``."""
     note_rate, market_rate = F.col("orig_rate"), F.col("market_rate")
-    measured = with_loan_features(rows).withColumns(
+    compared = rows.withColumns(
         {
             "refi_incentive": features.refi_incentive(note_rate, market_rate),
             "rate_ratio": features.rate_ratio(note_rate, market_rate),
-            "burnout_months": features.burnout_months(F.col("months_in_money")),
         }
     )
-    incentive = F.col("refi_incentive")
-    return measured.withColumns(
+    return compared.withColumn("in_money", features.in_money(F.col("refi_incentive")))
+
+
+def with_calendar(rows: DataFrame) -> DataFrame:
+    """Add what follows from the reporting month and the loan's ``age_m``."""
+    month = F.col("act_period_dt")
+    return rows.withColumns(
         {
-            "refi_incentive_sigmoid": features.refi_incentive_sigmoid(incentive),
-            "rate_ratio_bin": features.rate_ratio_bin(F.col("rate_ratio")),
-            "burnout_factor": features.burnout_factor(F.col("burnout_months")),
-            **features.interactions(incentive, *map(F.col, ("fico", "age_m", "log_orig_upb"))),
+            "year_month": month_key(month),
+            "seasoning_ramp": features.seasoning_ramp(F.col("age_m")),
+            **features.seasonality(month),
         }
     )
 
 
-def with_loan_features(rows: DataFrame) -> DataFrame:
-    """Add the features that don't depend on market rates: seasoning, season, equity and size."""
-    orig_upb, ltv = F.col("orig_upb"), F.col("ltv")
+def with_responses(rows: DataFrame) -> DataFrame:
+    """Add what shapes the response to the incentive, given the loan's ``months_in_money``."""
+    incentive, burnout = F.col("refi_incentive"), features.burnout_months(F.col("months_in_money"))
     return rows.withColumns(
         {
-            "seasoning_ramp": features.seasoning_ramp(F.col("age_m")),
-            **features.seasonality(F.col("act_period_dt")),
-            "current_ltv": features.current_ltv(F.col("current_upb"), orig_upb, ltv),
-            "log_orig_upb": features.log_orig_upb(orig_upb),
-            "ltv_bin": features.ltv_bin(ltv),
+            "refi_incentive_sigmoid": features.refi_incentive_sigmoid(incentive),
+            "rate_ratio_bin": features.rate_ratio_bin(F.col("rate_ratio")),
+            "burnout_months": burnout,
+            "burnout_factor": features.burnout_factor(burnout),
+            **features.interactions(incentive, *map(F.col, ("fico", "age_m", "log_orig_upb"))),
         }
     )
 
 
 def is_complete() -> Column:
     """Whether a row has all numeric features. Categories may be null."""
-    return F.expr(" and ".join(f"{name} is not null" for name in _DECIDING_FEATURES))
+    return F.expr(" and ".join(f"{name} is not null" for name in _MAY_BE_MISSING))
 
 
 def drop_incomplete(rows: DataFrame) -> DataFrame:

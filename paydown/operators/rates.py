@@ -14,7 +14,7 @@ from paydown.execution import broadcast_per_slice, collect_at_most
 from paydown.functions.constants import constant_array
 from paydown.functions.months import month_key, month_number
 from paydown.functions.parsing import parse_year_month
-from paydown.operators.histories import Histories, slice_window, table_order
+from paydown.operators.histories import Histories, slice_window, with_place_in_slice
 from paydown.operators.ordering import SLICE
 
 # All the months that yyyy-MM can name.
@@ -85,17 +85,23 @@ def fill_in_table_order(histories: Histories, calendar: RateCalendar) -> Histori
     *next loan*. `fill_as_of` is the cheaper and economically sounder alternative.
 
     Each slice is filled by windows that share its sort order. What a slice needs from the others
-    comes from one earlier pass that reads only the key columns.
+    comes from a second pass that reads only the key columns.
     """
-    years, year = calendar.incomplete_years, F.year("act_period_dt")
-    rows = histories.rows.withColumn("direct", calendar.rate_in(F.col("act_period_dt")))
-    rows = rows.join(_carried_into_slices(rows, years), SLICE, "left")
+    month, direct = F.col("act_period_dt"), F.col("direct")
+    years = {
+        year: F.expr(f"act_period_dt between date'{year:04}-01-01' and date'{year:04}-12-31'")
+        for year in calendar.incomplete_years
+    }
+    rows = histories.rows.withColumn("direct", calendar.rate_in(month))
+    carried = _carried_into_slices(rows, years)
+    # Split loans make later steps read these rows again, which should not repeat that pass.
+    carried = broadcast_per_slice(carried) if histories.split_loans else F.broadcast(carried)
 
     in_slice = slice_window()
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     forward = [
-        F.when(year == y, F.coalesce(F.last(_direct_in(y), True).over(so_far), f"before_{y}"))
-        for y in years
+        F.when(holds, F.coalesce(F.last(F.when(holds, direct), True).over(so_far), f"before_{year}"))
+        for year, holds in years.items()
     ]
     backward = F.expr("lead(known) ignore nulls").over(in_slice)
     source = (
@@ -105,42 +111,38 @@ def fill_in_table_order(histories: Histories, calendar: RateCalendar) -> Histori
         .otherwise("none")
     )
     filled = (
-        rows.withColumn("known", F.coalesce("direct", *forward))
+        rows.join(carried, SLICE, "left")
+        .withColumn("known", F.coalesce(direct, *forward))
         .withColumn("market_rate", F.coalesce("known", backward, "after"))
         .withColumn("rate_source", source)
-        .drop("direct", "known", "after", *(f"before_{y}" for y in years))
+        .drop("direct", "known", "after", *(f"before_{year}" for year in years))
     )
     return Histories(filled, histories.split_loans)
 
 
-def _direct_in(year: int) -> Column:
-    return F.when(F.year("act_period_dt") == year, F.col("direct"))
+def _carried_into_slices(rows: DataFrame, years: Mapping[int, Column]) -> DataFrame:
+    """Per slice, each year's last direct rate ``before_<year>`` it and the first rate ``after``.
 
+    ``MAX_SLICES`` bounds this table, so it can be windowed as a whole and broadcast.
+    """
+    place, has_rate = F.col("place"), F.isnotnull("direct")
+    edges = [
+        F.min(F.when(has_rate, place)).alias("first_direct"),
+        F.min_by("direct", F.when(has_rate, place)).alias("first_rate"),
+    ]
+    for year, holds in years.items():
+        edges.append(F.max_by("direct", F.when(holds & has_rate, place)).alias(f"last_rate_{year}"))
+        edges.append(F.min(F.when(holds & ~has_rate, place)).alias(f"first_gap_{year}"))
+    slices = with_place_in_slice(rows, "place").groupBy(SLICE).agg(*edges)
 
-def _carried_into_slices(rows: DataFrame, years: list[int]) -> DataFrame:
-    """Per slice, each year's last direct rate ``before_<year>`` it and the first rate ``after``."""
-    place, has_rate, year = table_order(), F.isnotnull("direct"), F.year("act_period_dt")
-    edges = rows.groupBy(SLICE).agg(
-        F.min(F.when(has_rate, _rate_at(place, F.col("direct")))).alias("first_direct"),
-        *(F.max_by("direct", F.when(has_rate & (year == y), place)).alias(f"last_{y}") for y in years),
-        *(F.min(F.when(~has_rate & (year == y), place)).alias(f"first_gap_{y}") for y in years),
-    )
     earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    before = {f"before_{y}": F.last(f"last_{y}", True).over(earlier) for y in years}
-
+    before = {f"before_{year}": F.last(f"last_rate_{year}", True).over(earlier) for year in years}
     # A slice opens with its first direct row, or with a gap before it that earlier slices fill.
-    filled_gaps = [
-        F.when(
-            F.isnotnull(f"first_gap_{y}") & F.isnotnull(f"before_{y}"),
-            _rate_at(F.col(f"first_gap_{y}"), F.col(f"before_{y}")),
-        )
-        for y in years
-    ]
-    opening_rate = F.array_min(F.array("first_direct", *filled_gaps))["rate"]
+    openings = [("first_direct", "first_rate"), *((f"first_gap_{y}", f"before_{y}") for y in years)]
+    candidates = (
+        F.expr(f"if({at} is not null and {rate} is not null, ({at} as at, {rate} as rate), null)")
+        for at, rate in openings
+    )
     later = Window.orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-    after = F.last(opening_rate, True).over(later).alias("after")
-    return broadcast_per_slice(edges.withColumns(before).select(SLICE, *before, after))
-
-
-def _rate_at(place: Column, rate: Column) -> Column:
-    return F.struct(place.alias("place"), rate.alias("rate"))
+    after = F.last(F.array_min(F.array(*candidates))["rate"], True).over(later)
+    return slices.withColumns(before).select(SLICE, *before, after.alias("after"))

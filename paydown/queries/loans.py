@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paydown.operators import labels, sampling
 from paydown.operators.cleaning import clean
-from paydown.operators.panel import feature_rows, rated_histories, with_loan_features
+from paydown.operators.panel import feature_rows, rated_histories, with_calendar, with_equity
 from paydown.operators.rates import RateCalendar, attach_latest_rate
 from paydown.plans.modelling import build_panel
 from paydown.queries.inputs import Inputs, scratch_results
@@ -66,7 +66,7 @@ def incentive_features(spark: SparkSession, folder: str) -> DataFrame:
 def seasoning_ltv_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each labelled row's age, season, current loan-to-value and size."""
     labelled = labels.labelled_histories(Inputs(spark, folder).loan_tape())
-    return with_loan_features(labelled.rows).select(
+    return with_equity(with_calendar(labelled.rows)).select(
         *("row_id", "loan_id", "age_m", "seasoning_ramp", "season_sin", "season_cos"),
         *("is_summer", "current_ltv", "log_orig_upb", "ltv_bin"),
     )

@@ -85,7 +85,8 @@ def _load(spark: SparkSession, data_set: Location, quarter: str) -> DataFrame:
 def _load_table(
     spark: SparkSession, path: str, quarters: Sequence[str] | None
 ) -> tuple[DataFrame | None, list[str]]:
-    table = spark.read.parquet(path)
+    # The staging stream keeps each record's line id, which gives its delivery order.
+    table = spark.read.parquet(path).withColumnRenamed("line_id", "row_id")
     require_columns(table, ["file_quarter"], "The staged table")
     if quarters is None:
         return table, []

@@ -1,11 +1,15 @@
 """Compare tables regardless of row order, allowing for float error."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame
 
 TABLES = (
@@ -19,6 +23,23 @@ TABLES = (
 )
 
 
+@contextmanager
+def computed_ahead(
+    request: pytest.FixtureRequest, compute: Callable[..., object]
+) -> Iterator[dict[tuple, Future]]:
+    """Start `compute` on the parameters of every selected test that uses the requesting fixture.
+
+    Small Spark jobs mostly wait on planning, so several at a time take hardly longer than one.
+    """
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    cases = dict.fromkeys(tuple(test.callspec.params.values()) for test in tests)
+    pool = ThreadPoolExecutor(5)
+    try:
+        yield {case: pool.submit(compute, *case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
     """Run a query in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
