@@ -9,10 +9,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -89,6 +91,16 @@ def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]])
         return [job.result() for job in running]
 
 
+def side_session(spark: SparkSession) -> SparkSession:
+    """A separate session on the same cluster and with the same settings."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Settings of the whole application are refused, and hold in every session anyway.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    return session
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -1,13 +1,13 @@
 """A random forest as a challenger: it finds interactions that the logistic model must be given."""
 
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paydown.execution import broadcast_if_small
 from paydown.functions.aggregates import count_positive, count_rows
+from paydown.functions.numeric import clip
 from paydown.models.periods import Period, class_weight
 from paydown.operators.sampling import DEFAULT_SEED
 from paydown.schemas import CATEGORIES, NUMERIC_FEATURES, present
@@ -27,7 +27,8 @@ def challenger_scores(
     rows = VectorAssembler(inputCols=inputs, outputCol="features").transform(
         _with_level_rates(panel, categories, train)
     )
-    forest = RandomForestClassifier(
+    # On a 0/1 label, regression trees split as Gini trees do and predict the probability itself.
+    forest = RandomForestRegressor(
         labelCol="y_next",
         weightCol="weight",
         numTrees=n_trees,
@@ -36,7 +37,7 @@ def challenger_scores(
         seed=seed,
     ).fit(rows.where(train.holds_row()).withColumn("weight", class_weight(train)))
     scored = forest.transform(rows.where(test.holds_row()))
-    return scored.select(*panel.columns, vector_to_array("probability")[1].alias("score"))
+    return scored.select(*panel.columns, clip(F.col("prediction"), 0.0, 1.0).alias("score"))
 
 
 def _with_level_rates(panel: DataFrame, categories: list[str], train: Period) -> DataFrame:

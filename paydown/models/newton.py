@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 500
 TOLERANCE = 1e-7
-_MAX_STEP = 10.0
+_FREE_STEP = 10.0
 _FLOAT_NOISE = 1e-12
 
 
@@ -76,7 +76,9 @@ class Solution:
         # Half the squared Newton decrement estimates how far the objective is above its minimum.
         self.converged = -(gradient @ step) / 2 <= tolerance * objective
         self.coefficients, self.objective = point, float(objective)
-        self.step = step / max(1.0, np.abs(step).max() / _MAX_STEP)
+        # Where the loss is almost flat a Newton step is huge, so steps may at most double.
+        reach = max(_FREE_STEP, 2 * np.abs(self.step).max())
+        self.step = step / max(1.0, np.abs(step).max() / reach)
 
 
 def minimise(

@@ -8,7 +8,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from paydown.execution import run_concurrently
+from paydown.execution import run_concurrently, side_session
 from paydown.functions.aggregates import count_rows
 from paydown.functions.lines import is_record
 from paydown.operators.records import parse_records
@@ -49,8 +49,11 @@ def ingest_quarters(
     one leaves a receipt, so a restart redoes just those that are unfinished or were delivered
     anew. Absent files are reported, and a file without records writes nothing.
     """
-    jobs = (partial(_ingest_quarter, spark, raw_folder, staged_folder, q) for q in sorted({*quarters}))
-    outcomes = run_concurrently(spark, jobs)
+    # Lines are counted by observation, to spare a second read. In Spark 4.1 that leaves a session
+    # unable to serialise MLlib classifiers, so it is kept out of the caller's.
+    session = side_session(spark)
+    ingest = partial(_ingest_quarter, session, raw_folder, staged_folder)
+    outcomes = run_concurrently(spark, (partial(ingest, quarter) for quarter in sorted({*quarters})))
     for outcome in outcomes:
         level = logging.INFO if outcome.status == "written" else logging.WARNING
         log.log(level, "%s: %s, %d rows", outcome.quarter, outcome.status, outcome.n_rows)

@@ -1,4 +1,4 @@
-"""A backtest that is wholly out of sample: no month's result depends on any later record."""
+"""A backtest that is wholly out of sample: no position depends on any later record."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

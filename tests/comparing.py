@@ -47,6 +47,7 @@ def run_sql(folder: str | Path, sql: str) -> pa.Table:
         for name in TABLES:
             path = Path(folder, f"{name}.parquet")
             if path.exists():
+                path = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
         return pa.table(connection.sql(sql))
 
