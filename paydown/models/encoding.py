@@ -73,7 +73,7 @@ class Design:
             panel.sparkSession,
             [lambda: _monthly_moments(panel, numeric), lambda: _level_counts(panel, categories)],
         )
-        found = sorted({dummy for month in counts.values() for dummy in month})
+        found = sorted({(column, level) for month in counts.values() for column, level, _ in month})
         levels = {
             name: [level for column, level in found if column == name][int(drop_first) :]
             for name in categories
@@ -86,13 +86,17 @@ class Design:
         """The train side of the default time split."""
         return self.period.split()[0]
 
+    def dummy_counts(self, period: Period) -> np.ndarray:
+        """How many of a period's rows have each dummy set: one line for label 0, one for 1."""
+        counts = sum((self.level_counts.get(m.start, Counter()) for m in period.months), Counter())
+        return np.array([[counts[*dummy, y] for dummy in self.encoding.dummies] for y in (0, 1)])
+
     def scaling(self, train: Period) -> Scaling:
         """The features' centres and scales over the rows of a period."""
         if not train.months:
             return Scaling(np.zeros(len(self.encoding.names)), np.ones(len(self.encoding.names)))
         mean, variance = _pooled([self.moments[month.start] for month in train.months])
-        counts = sum((self.level_counts.get(m.start, Counter()) for m in train.months), Counter())
-        share = np.array([counts[dummy] for dummy in self.encoding.dummies]) / train.n_rows
+        share = self.dummy_counts(train).sum(axis=0) / train.n_rows
         std = np.sqrt(np.concatenate([variance, share * (1 - share)]))
         return Scaling(np.concatenate([mean, share]), np.where(std > 0, std, 1.0))
 
@@ -161,13 +165,13 @@ def _monthly_moments(panel: DataFrame, numeric: Sequence[str]) -> dict[dt.date,
 
 
 def _level_counts(panel: DataFrame, categories: Sequence[str]) -> dict[dt.date, Counter]:
-    """How often each (column, level) occurs in each month."""
+    """How often each (column, level, label) occurs in each month."""
     counts = defaultdict(Counter)
     if categories:
-        levels = panel.unpivot("act_period_dt", list(categories), "column", "level").dropna()
-        rows = levels.groupBy(levels.columns).count()
-        for month, column, level, n in collect_at_most(rows, MAX_LEVEL_MONTHS, "category levels"):
-            counts[month][column, level] = n
+        levels = panel.unpivot(["act_period_dt", "y_next"], list(categories), "column", "level")
+        found = levels.dropna().groupBy("act_period_dt", "column", "level", "y_next").count()
+        for month, *key, n in collect_at_most(found, MAX_LEVEL_MONTHS, "monthly category levels"):
+            counts[month][tuple(key)] = n
     return dict(counts)
 
 

@@ -59,6 +59,7 @@ def fit_many(design: Design, trainings: Sequence[Training]) -> list[Fit]:
             scaling.std,
             *period.class_weights,
             penalty=1 / c,
+            first_guess=_first_guess(design, period, c, scaling),
         )
         for (period, c), scaling in zip(trainings, scalings, strict=True)
     ]
@@ -110,6 +111,20 @@ def fit_sparse(design: Design, training: Training) -> Fit:
     return Fit(model, float(loss + slopes @ slopes / (2 * c)) / period.n_rows)
 
 
+def _first_guess(design: Design, train: Period, c: float, scaling: Scaling) -> np.ndarray:
+    """Start each dummy at the smoothed log odds of its own level.
+
+    A rare level without a prepayment belongs at a logit near -10, which Newton's method would
+    approach by only one unit per pass. The smoothing stands in for the pull of the penalty there.
+    """
+    negatives, positives = design.dummy_counts(train)
+    dummies, weights = slice(len(design.encoding.numeric), None), train.class_weights
+    share, std = scaling.mean[dummies], scaling.std[dummies]
+    prior = 8 * std**2 / c
+    log_odds = np.log((weights.positive * positives + prior) / (weights.negative * negatives + prior))
+    return np.r_[log_odds @ share, np.zeros(dummies.start), log_odds * std]
+
+
 def _model(design: Design, scaling: Scaling, coefficients: np.ndarray) -> LogisticModel:
     names = [INTERCEPT, *design.encoding.names]
     means, stds = [0.0, *scaling.mean.tolist()], [1.0, *scaling.std.tolist()]

@@ -2,17 +2,19 @@
 
 Reading the rows is what costs at scale. The incentive features are nearly collinear, so a
 quasi-Newton solver needs passes by the hundred, and needs them again for every fold or penalty.
-With a hundred features the exact Hessian is cheap, and about six passes settle all models together.
+With a hundred features the exact Hessian is cheap, and a handful of passes settle all models.
 
-In each pass every task sums loss, gradient and Hessian over its rows, and Spark adds up those
-sums. Rows are never shuffled, so a model that owns a third of them makes no task larger.
+In each pass every task sums loss, gradient and Hessian over its rows, and those sums are added up
+in a tree. Rows are never shuffled, so a model that owns a third of them makes no task larger.
+The functions that run in tasks are closures over plain values, so that executors don't need this
+package installed.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -27,9 +29,14 @@ log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 500
 TOLERANCE = 1e-7
+MAX_FETCHED_BYTES = 64 * 2**20
+
+_TREE_FAN_IN = 64
 _FREE_STEP = 10.0
 _FLOAT_NOISE = 1e-12
 
+Batches = Iterator[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class Problem:
@@ -46,6 +53,7 @@ class Problem:
     positive_weight: float = 1.0
     negative_weight: float = 1.0
     penalty: float = 0.0
+    first_guess: np.ndarray | float = 0.0
 
 
 @dataclass
@@ -59,19 +67,17 @@ class Solution:
 
     def advance(self, sums: np.ndarray, penalty: float, tolerance: float) -> None:
         """Take in the loss, gradient and Hessian measured at ``coefficients + step``."""
+        if not np.isfinite(sums).all():
+            raise ValueError("The features hold values too large to fit a model on")
         point = self.coefficients + self.step
         width = len(point)
-        ridge = np.concatenate([[0.0], np.full(width - 1, penalty)])
+        ridge = np.r_[0.0, np.full(width - 1, penalty)]
         objective = sums[0] + ridge @ point**2 / 2
-        if not np.isfinite(sums).all():
-            raise ValueError("The features hold values too large to fit a model on")
         if objective > self.objective * (1 + _FLOAT_NOISE):
             self.step = self.step / 2
             return
         gradient = sums[1 : width + 1] + ridge * point
-        hessian = np.zeros((width, width))
-        hessian[np.triu_indices(width)] = sums[width + 1 :]
-        hessian += np.triu(hessian, 1).T + np.diag(ridge + _FLOAT_NOISE)
+        hessian = sums[width + 1 :].reshape(width, width) + np.diag(ridge + _FLOAT_NOISE)
         step = -np.linalg.solve(hessian, gradient)
         # Half the squared Newton decrement estimates how far the objective is above its minimum.
         self.converged = -(gradient @ step) / 2 <= tolerance * objective
@@ -97,71 +103,106 @@ def minimise(
     rows = panel.select(
         key.alias("key"), offset.alias("offset"), "y_next", *encoding.numeric, *encoding.levels
     )
-    width = len(encoding.names) + 1
-    solutions = [Solution(np.zeros(width), np.zeros(width)) for _ in problems]
+    n_tasks, no_step = rows.rdd.getNumPartitions(), np.zeros(len(encoding.names) + 1)
+    solutions = [Solution(no_step + problem.first_guess, no_step) for problem in problems]
     unsolved = list(zip(problems, solutions, strict=True))
     for _ in range(MAX_ITERATIONS):
         if not unsolved:
             break
         trials = [asdict(p) | {"point": s.coefficients + s.step} for p, s in unsolved]
-        for (problem, solution), sums in zip(unsolved, _sums(rows, encoding, trials), strict=True):
+        first, last = min(p.first_key for p, _ in unsolved), max(p.last_key for p, _ in unsolved)
+        totals = _sum_over_batches(
+            rows.where(f"key between {first} and {last}"),
+            _measure(encoding, trials),
+            shape=(len(trials), 1 + len(no_step) + len(no_step) ** 2),
+            n_tasks=n_tasks,
+        )
+        for (problem, solution), sums in zip(unsolved, totals, strict=True):
             solution.advance(sums, problem.penalty, tolerance)
-        unsolved = [(problem, solution) for problem, solution in unsolved if not solution.converged]
+        unsolved = [(problem, found) for problem, found in unsolved if not found.converged]
     if unsolved:
         log.warning("%d fits had not converged after %d steps", len(unsolved), MAX_ITERATIONS)
     return solutions
 
 
-def _sums(rows: DataFrame, encoding: Encoding, trials: list[dict]) -> np.ndarray:
-    """One line per trial: its loss, its gradient and the upper triangle of its Hessian."""
-    # The tasks get plain values only, so executors don't need this package installed.
-    numeric, levels, width = list(encoding.numeric), dict(encoding.levels), len(encoding.names) + 1
-    upper = np.triu_indices(width)
+def _measure(encoding: Encoding, trials: list[dict]) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """The function that gives a batch's loss, gradient and Hessian, one line per trial.
+
+    Rows that share all their category levels form a *cell*. Dummies are constant within a cell,
+    so they are built per cell and only the numeric features are handled row by row.
+    """
+    numeric, levels = list(encoding.numeric), dict(encoding.levels)
+    n_dense, width = 1 + len(numeric), 1 + len(encoding.names)
 
-    def feature_matrix(batch: pa.RecordBatch) -> np.ndarray:
-        """One line per feature, below a line of ones for the intercept."""
-        matrix = np.zeros((width, len(batch)))
-        matrix[0] = 1.0
-        for line, name in enumerate(numeric, start=1):
-            matrix[line] = batch[name].to_numpy()
-        line = len(numeric) + 1
+    def cells_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's cell, and each cell's dummies."""
+        code, places = np.zeros(len(batch), dtype=np.int64), {}
         for column, listed in levels.items():
             found = pc.index_in(batch[column], pa.array(listed, batch[column].type))
-            place = found.fill_null(-1).to_numpy()
-            matrix[line + place[place >= 0], place >= 0] = 1.0
-            line += len(listed)
-        return matrix
-
-    def trial_sums(trial: dict, raw: np.ndarray, label: np.ndarray, offset: np.ndarray) -> np.ndarray:
-        features = raw - np.r_[0.0, trial["mean"]][:, None]
-        features /= np.r_[1.0, trial["std"]][:, None]
+            places[column] = found.fill_null(len(listed)).to_numpy()
+            code = code * (len(listed) + 1) + places[column]
+        _, examples, cell = np.unique(code, return_index=True, return_inverse=True)
+        dummies = (places[name][examples, None] == np.arange(len(levels[name])) for name in levels)
+        return cell, np.hstack([np.zeros((len(examples), 0)), *dummies])
+
+    def trial_sums(trial: dict, table: np.ndarray, cell: np.ndarray, dummies: np.ndarray):
+        starts = np.flatnonzero(np.diff(cell, prepend=-1))
+        mean, std = np.r_[0.0, trial["mean"]][:, None], np.r_[1.0, trial["std"]][:, None]
+        label, offset = table[:2]
+        by_row = (table[2:] - mean[:n_dense]) * (1 / std[:n_dense])
+        by_cell = (dummies[cell[starts]].T - mean[n_dense:]) / std[n_dense:]
+
+        cell_logit = np.repeat(trial["point"][n_dense:] @ by_cell, np.diff(starts, append=len(cell)))
+        logit = trial["point"][:n_dense] @ by_row + cell_logit + offset
+        softplus = np.maximum(logit, 0.0) + np.log1p(np.exp(-np.abs(logit)))
         weight = np.where(label == 1, trial["positive_weight"], trial["negative_weight"])
-        logit = trial["point"] @ features + offset
-        log_odds_sum = np.logaddexp(0.0, logit)
-        probability, complement = np.exp(logit - log_odds_sum), np.exp(-log_odds_sum)
-        loss = weight @ (log_odds_sum - label * logit)
-        gradient = features @ (weight * (probability - label))
-        features *= np.sqrt(weight * probability * complement)
-        return np.r_[loss, gradient, (features @ features.T)[upper]]
-
-    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(trials), 1 + width + len(upper[0])))
-        for unsorted in batches:
-            batch = unsorted.sort_by("key")
-            keys, labels, offsets = (batch[name].to_numpy() for name in ("key", "y_next", "offset"))
-            matrix = feature_matrix(batch)
-            for total, trial in zip(totals, trials, strict=True):
-                own = slice(*np.searchsorted(keys, [trial["first_key"], trial["last_key"] + 1]))
-                if own.start < own.stop:
-                    total += trial_sums(trial, matrix[:, own], labels[own], offsets[own])
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "value": totals.ravel()[cells]})
-
-    first, last = min(t["first_key"] for t in trials), max(t["last_key"] for t in trials)
-    per_task = rows.where(f"key between {first} and {last}").mapInArrow(
-        task_sums, "cell bigint, value double"
-    )
-    cells = per_task.groupBy("cell").agg(F.expr("sum(value) as value")).toArrow()
-    sums = np.zeros((len(trials), 1 + width + len(upper[0])))
-    sums.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    return sums
+        residual = weight * (np.exp(logit - softplus) - label)
+        curved = by_row * (weight * np.exp(logit - 2 * softplus))
+
+        # The first line of `by_row` is all ones, so that of `curved` is the curvature itself.
+        curved_cells = np.add.reduceat(curved, starts, axis=1)
+        mixed = by_cell @ curved_cells.T
+        hessian = [[curved @ by_row.T, mixed.T], [mixed, by_cell * curved_cells[0] @ by_cell.T]]
+        gradient = np.r_[by_row @ residual, by_cell @ np.add.reduceat(residual, starts)]
+        return np.r_[weight @ (softplus - label * logit), gradient, np.block(hessian).ravel()]
+
+    def batch_sums(batch: pa.RecordBatch) -> np.ndarray:
+        cell, dummies = cells_of(batch)
+        order = np.argsort(cell, kind="stable")
+        lines = [batch["y_next"], batch["offset"], np.ones(len(batch)), *map(batch.column, numeric)]
+        table = np.array([np.asarray(line)[order] for line in lines], dtype=float)
+        key, cell = batch["key"].to_numpy()[order], cell[order]
+        sums = np.zeros((len(trials), 1 + width + width**2))
+        for number, trial in enumerate(trials):
+            own = np.flatnonzero((trial["first_key"] <= key) & (key <= trial["last_key"]))
+            if len(own):
+                sums[number] = trial_sums(trial, table.take(own, axis=1), cell[own], dummies)
+        return sums
+
+    return batch_sums
+
+
+def _sum_over_batches(
+    rows: DataFrame,
+    measure: Callable[[pa.RecordBatch], np.ndarray],
+    shape: tuple[int, int],
+    n_tasks: int,
+) -> np.ndarray:
+    """Add up a fixed-size `measure`, merging on the cluster until little is left to fetch."""
+
+    def per_task(part: Callable[[pa.RecordBatch], np.ndarray]) -> Callable[[Batches], Batches]:
+        def add_up(batches: Batches) -> Batches:
+            total = sum(map(part, filter(len, batches)), np.zeros(shape))
+            yield pa.record_batch({"total": [total.tobytes()]})
+
+        return add_up
+
+    def merged(totals: pa.RecordBatch | pa.Table) -> np.ndarray:
+        parts = (np.frombuffer(total).reshape(shape) for total in totals["total"].to_pylist())
+        return sum(parts, np.zeros(shape))
+
+    totals = rows.mapInArrow(per_task(measure), "total binary")
+    while n_tasks > 1 and n_tasks * math.prod(shape) * 8 > MAX_FETCHED_BYTES:
+        n_tasks = math.ceil(n_tasks / _TREE_FAN_IN)
+        totals = totals.repartition(n_tasks).mapInArrow(per_task(merged), "total binary")
+    return merged(totals.toArrow())

@@ -43,6 +43,9 @@ class Histories:
 
     rows: DataFrame
     split_loans: tuple[str, ...] = ()
+    split_slices: tuple[int, ...] = ()
+    slices_to_gather: int | None = None
+    """The number of slices, for as long as the rows are numbered but not yet shuffled."""
 
     @classmethod
     def of(cls, typed: DataFrame) -> Histories:
@@ -51,8 +54,9 @@ class Histories:
         identified = typed.dropna(subset="loan_id")
         cuts = _choose_cuts(identified, n_rows=typed.count())
         sliced = with_slice(identified, _table_order(), [cut._asdict() for cut in cuts], _PLACE_TYPE)
-        split_loans = {cut.loan_id for cut in cuts if cut.day is not None}
-        return cls(sliced.repartitionById(len(cuts) + 1, SLICE), tuple(sorted(split_loans)))
+        inside = {number: cut.loan_id for number, cut in enumerate(cuts) if cut.day is not None}
+        split_slices = {number + side for number in inside for side in (0, 1)}
+        return cls(sliced, tuple({*inside.values()}), tuple(split_slices), len(cuts) + 1)
 
     @classmethod
     def of_unique_months(cls, typed: DataFrame) -> Histories:
@@ -67,6 +71,13 @@ class Histories:
         """Apply a step that adds columns or drops rows, and keep the layout."""
         return replace(self, rows=step(self.rows))
 
+    def gathered(self) -> Histories:
+        """Bring each slice into one task, unless an earlier window has done so."""
+        if self.slices_to_gather is None:
+            return self
+        rows = self.rows.repartitionById(self.slices_to_gather, SLICE)
+        return replace(self, rows=rows, slices_to_gather=None)
+
     def scan_loans(
         self,
         running_sums: Values | None = None,
@@ -84,14 +95,15 @@ class Histories:
         previous, following = previous_values or {}, next_values or {}
         piece = Window.partitionBy(SLICE, "loan_id").orderBy(*_loan_order())
         so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = self.rows.withColumns(
+        gathered = self.gathered()
+        rows = gathered.rows.withColumns(
             {name: F.sum(value).over(so_far) for name, value in sums.items()}
             | {name: F.first(value).over(so_far) for name, value in firsts.items()}
             | {name: F.lag(value).over(piece) for name, value in previous.items()}
             | {name: F.lead(value).over(piece) for name, value in following.items()}
         )
         if not self.split_loans:
-            return replace(self, rows=rows)
+            return replace(gathered, rows=rows)
 
         carried = F.col("carried")
         corrected = (
@@ -101,14 +113,16 @@ class Histories:
         )
         pieces = self._carried_into_pieces(sums, firsts, previous, following)
         rows = rows.join(pieces, [SLICE, "loan_id"], "left").withColumns(corrected)
-        return replace(self, rows=rows.drop("carried"))
+        return replace(gathered, rows=rows.drop("carried"))
 
     def _carried_into_pieces(
         self, sums: Values, firsts: Values, previous: Values, following: Values
     ) -> DataFrame:
         """For each piece of a split loan, what the loan's other pieces contribute to it."""
         place = _table_order()
-        pieces = self.rows.where(F.col("loan_id").isin(*self.split_loans))
+        # Unlike the loans, the slices can be picked ahead of the shuffle and any earlier window.
+        slices = self.rows.where(F.col(SLICE).isin(*self.split_slices))
+        pieces = slices.where(F.col("loan_id").isin(*self.split_loans))
         summary = pieces.groupBy(SLICE, "loan_id").agg(
             *(F.sum(value).alias(name) for name, value in sums.items()),
             *(F.min_by(value, place).alias(name) for name, value in firsts.items()),

@@ -45,7 +45,9 @@ def with_slice(rows: DataFrame, key: Column, cuts: Sequence, key_type: str) -> D
         reachable = constant_array(cuts[step - 1 :: 2 * step], key_type)
         reached = sought >= F.get(reachable, F.shiftright(passed, power + 1))
         rows = rows.withColumn(SLICE, F.when(reached, passed + step).otherwise(passed))
-    return rows.drop("slice_key")
+    # Spark would push a filter on the slice through all steps, tripling it in size at each.
+    # It pushes nothing through a generator.
+    return rows.drop("slice_key").withColumn(SLICE, F.explode(F.array(passed)))
 
 
 def cumulative_counts(

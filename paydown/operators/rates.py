@@ -5,7 +5,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,6 +92,7 @@ def fill_in_table_order(histories: Histories, calendar: RateCalendar) -> Histori
         year: F.expr(f"act_period_dt between date'{year:04}-01-01' and date'{year:04}-12-31'")
         for year in calendar.incomplete_years
     }
+    histories = histories.gathered()
     rows = histories.rows.withColumn("direct", calendar.rate_in(month))
     carried = _carried_into_slices(rows, years)
     # Split loans make later steps read these rows again, which should not repeat that pass.
@@ -117,7 +118,7 @@ def fill_in_table_order(histories: Histories, calendar: RateCalendar) -> Histori
         .withColumn("rate_source", source)
         .drop("direct", "known", "after", *(f"before_{year}" for year in years))
     )
-    return Histories(filled, histories.split_loans)
+    return replace(histories, rows=filled)
 
 
 def _carried_into_slices(rows: DataFrame, years: Mapping[int, Column]) -> DataFrame:

@@ -99,7 +99,7 @@ def test_results_do_not_depend_on_the_cuts(spark, tmp_path, seed, rows_per_slice
 
 def test_a_loan_with_a_third_of_the_rows_is_spread_over_tasks(finely_sliced, awkward_folder):
     histories = labels.event_histories(Tables(finely_sliced, awkward_folder).loan_tape())
-    task_sizes = column(histories.rows.groupBy(F.spark_partition_id()).count(), "count")
+    task_sizes = column(histories.gathered().rows.groupBy(F.spark_partition_id()).count(), "count")
     assert histories.split_loans == (HOT_LOAN,)
     assert histories.rows.where(F.col("loan_id") == HOT_LOAN).count() > sum(task_sizes) / 3.2
     assert max(task_sizes) < sum(task_sizes) / 8

@@ -91,6 +91,14 @@ def test_wide_designs_go_to_the_sparse_solver_and_agree(design, rows, monkeypatc
     assert fit.objective_per_row == pytest.approx(reached / 0.01 / design.train.n_rows)
 
 
+def test_sums_merged_in_a_tree_give_the_same_fit(panel, design, monkeypatch):
+    fetched_at_once = coefficients_of(logistic.fit_logistic(design, design.train))
+    monkeypatch.setattr(logistic.newton, "MAX_FETCHED_BYTES", 0)
+    assert panel.rdd.getNumPartitions() > 1
+    merged = coefficients_of(logistic.fit_logistic(design, design.train))
+    assert merged == pytest.approx(fetched_at_once, abs=1e-8)
+
+
 def test_test_labels_do_not_reach_the_fit(panel, design):
     flipped = F.when(design.train.holds_row(), F.col("y_next")).otherwise(1 - F.col("y_next"))
     other = Design.of(panel.withColumn("y_next", flipped))
