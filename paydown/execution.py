@@ -7,9 +7,10 @@ Only tables with a known or checked bound are broadcast or fetched.
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from paydown.sources.filesystem import Location
+from paydown.sources.filesystem import Location, TemporaryFolder
 
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_CONCURRENT_JOBS = 8
@@ -32,11 +33,35 @@ MAX_SLICES = 2**17
 
 Result = TypeVar("Result")
 
+_scoped_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("folders", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that goes when the application ends."""
+    """Make a new folder under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing `scratch_scope` ends, or else until the application does.
+    """
     root = Location(spark, _shared_folder(spark))
-    return str(root.new_temporary_folder(f"paydown-{purpose}-{uuid.uuid4().hex}"))
+    folder = TemporaryFolder(spark, f"{root}/paydown-{purpose}-{uuid.uuid4().hex}")
+    if (scoped := _scoped_folders.get()) is not None:
+        scoped.append(folder)
+    return str(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside a block or function once it is done.
+
+    Jobs that save all their results use this, so that a long-lived application leaves nothing.
+    """
+    folders: list[TemporaryFolder] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(table: DataFrame) -> DataFrame:
@@ -87,7 +112,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inheriting(job)) for job in jobs]
         return [job.result() for job in running]
 
 

@@ -1,9 +1,16 @@
 """Aggregates that many reports share."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its key as its name."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def count_rows() -> Column:
     """The number of rows."""
     return F.count(F.lit(1))

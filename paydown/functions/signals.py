@@ -7,7 +7,9 @@ DEFAULT_Z_SCALE = 5
 DEFAULT_BAND = 2
 
 
-def implied_cpr(mean_cpr: Column, price_z: Column, scale: Column | float = DEFAULT_Z_SCALE) -> Column:
+def implied_cpr(
+    mean_cpr: Column, price_z: Column, scale: Column | float = DEFAULT_Z_SCALE
+) -> Column:
     """The speed that the market seems to expect: the dearer the bond, the slower."""
     return mean_cpr - price_z * scale
 

@@ -67,7 +67,10 @@ class Design:
         categories: Sequence[str] = CATEGORIES,
         drop_first: bool = True,
     ) -> Design:
-        """Measure a panel. Levels come from all its months; the first of each column is the base."""
+        """Measure a panel.
+
+        Levels come from all its months. With `drop_first`, each column's first gets no dummy.
+        """
         categories = present(panel, categories)
         moments, counts = run_concurrently(
             panel.sparkSession,
@@ -104,9 +107,10 @@ class Design:
 def scaling_table(design: Design, train: Period) -> DataFrame:
     """One row per feature, in order, with its centre and scale on the train rows."""
     names, scaling = design.encoding.names, design.scaling(train)
+    means = scaling.mean if train.months else [None] * len(names)
     return small_table(
         design.panel.sparkSession,
-        zip(names, range(1, len(names) + 1), scaling.mean, scaling.std, strict=True),
+        zip(names, range(1, len(names) + 1), means, scaling.std, strict=True),
         "feature string, feature_no int, feature_mean double, feature_std double",
     )
 
@@ -146,7 +150,8 @@ def standardized_features(encoding: Encoding, scaling: Scaling) -> Column:
 
 def level_number(column: str, levels: Sequence[str]) -> Column:
     """The place of a row's level in the list, from 1; 0 for null and for any other level."""
-    return F.zeroifnull(F.array_position(constant_array(levels, "string"), F.col(column))).cast("int")
+    place = F.array_position(constant_array(levels, "string"), F.col(column))
+    return F.zeroifnull(place).cast("int")
 
 
 def _monthly_moments(panel: DataFrame, numeric: Sequence[str]) -> dict[dt.date, Row]:

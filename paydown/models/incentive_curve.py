@@ -30,10 +30,10 @@ class Curve(NamedTuple):
 
 
 def fit_incentive_curve(panel: DataFrame) -> DataFrame:
-    """One row: the least-squares curve on a stored panel's train rows, and the variance it explains.
+    """The least-squares curve on a stored panel's train rows, and the variance that it explains.
 
     Spark reduces the rows to prepayment rates per tenth of a basis point, of which the bounds on
-    the incentive allow 10,001. The search runs on those, and its result is then measured on the rows.
+    the incentive allow 10,001. The search runs on those; its result is then measured on the rows.
     """
     train, _ = Period.of(panel).split()
     rows, incentive = panel.where(train.holds_row()), F.col("refi_incentive")
@@ -54,7 +54,7 @@ def fit_incentive_curve(panel: DataFrame) -> DataFrame:
 
 
 def _search(incentive: np.ndarray, rate: np.ndarray, n_rows: np.ndarray) -> Curve:
-    """Scan slope and midpoint on a grid, then zoom in on the best point. The rates are solved for."""
+    """Scan slope and midpoint on a grid, solving for the rates, and zoom in on the best point."""
     lowest = np.array([np.log(MIN_SLOPE), -MAX_INCENTIVE])
     highest = np.array([np.log(MAX_SLOPE), MAX_INCENTIVE])
     centre, reach, points = (lowest + highest) / 2, (highest - lowest) / 2, _FIRST_GRID
@@ -77,7 +77,8 @@ def _best_rates(rise: np.ndarray, rate: np.ndarray, weight: np.ndarray) -> tuple
     lies on one of the four sides.
     """
     fall = 1 - rise
-    ff, fr, rr = ((first * second) @ weight for first, second in ((fall, fall), (fall, rise), (rise, rise)))
+    # The weighted inner products of the falling part, the rising part and the observed rate y.
+    ff, fr, rr = (fall * fall) @ weight, (fall * rise) @ weight, (rise * rise) @ weight
     fy, ry = fall @ (weight * rate), rise @ (weight * rate)
     with np.errstate(divide="ignore", invalid="ignore"):
         determinant = ff * rr - fr**2

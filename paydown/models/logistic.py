@@ -5,6 +5,7 @@ class-weighted log loss, on features standardised by the train rows. Balancing p
 one half, far above real monthly rates; `scenarios.prior_corrected_speeds` undoes that.
 """
 
+import datetime as dt
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -21,7 +22,7 @@ from paydown.models.scoring import INTERCEPT, LogisticModel, Term
 # Beyond this many features a dense Hessian costs more than the passes it saves.
 MAX_NEWTON_FEATURES = 512
 
-_DAYS_BEFORE_1970 = 719_163
+_EPOCH = dt.date(1970, 1, 1)
 
 
 class Training(NamedTuple):
@@ -53,8 +54,8 @@ def fit_many(design: Design, trainings: Sequence[Training]) -> list[Fit]:
     scalings = [design.scaling(training.period) for training in trainings]
     problems = [
         newton.Problem(
-            period.months[0].start.toordinal(),
-            period.months[-1].start.toordinal(),
+            (period.months[0].start - _EPOCH).days,
+            (period.months[-1].start - _EPOCH).days,
             scaling.mean,
             scaling.std,
             *period.class_weights,
@@ -63,7 +64,7 @@ def fit_many(design: Design, trainings: Sequence[Training]) -> list[Fit]:
         )
         for (period, c), scaling in zip(trainings, scalings, strict=True)
     ]
-    day = F.unix_date("act_period_dt") + _DAYS_BEFORE_1970
+    day = F.unix_date("act_period_dt")
     solutions = newton.minimise(design.panel, design.encoding, day, problems)
     return [
         Fit(_model(design, scaling, found.coefficients), found.objective / training.period.n_rows)
@@ -121,7 +122,8 @@ def _first_guess(design: Design, train: Period, c: float, scaling: Scaling) -> n
     dummies, weights = slice(len(design.encoding.numeric), None), train.class_weights
     share, std = scaling.mean[dummies], scaling.std[dummies]
     prior = 8 * std**2 / c
-    log_odds = np.log((weights.positive * positives + prior) / (weights.negative * negatives + prior))
+    odds = (weights.positive * positives + prior) / (weights.negative * negatives + prior)
+    log_odds = np.log(odds)
     return np.r_[log_odds @ share, np.zeros(dummies.start), log_odds * std]
 
 

@@ -152,8 +152,8 @@ def _measure(encoding: Encoding, trials: list[dict]) -> Callable[[pa.RecordBatch
         by_row = (table[2:] - mean[:n_dense]) * (1 / std[:n_dense])
         by_cell = (dummies[cell[starts]].T - mean[n_dense:]) / std[n_dense:]
 
-        cell_logit = np.repeat(trial["point"][n_dense:] @ by_cell, np.diff(starts, append=len(cell)))
-        logit = trial["point"][:n_dense] @ by_row + cell_logit + offset
+        point, cell_sizes = trial["point"], np.diff(starts, append=len(cell))
+        logit = point[:n_dense] @ by_row + np.repeat(point[n_dense:] @ by_cell, cell_sizes) + offset
         softplus = np.maximum(logit, 0.0) + np.log1p(np.exp(-np.abs(logit)))
         weight = np.where(label == 1, trial["positive_weight"], trial["negative_weight"])
         residual = weight * (np.exp(logit - softplus) - label)

@@ -95,7 +95,8 @@ def top_risk_loans(running: DataFrame, model: LogisticModel, k: int = 25) -> Dat
     Spark keeps only each task's best `k` per state before the shuffle, so a large state is no risk.
     """
     scored = model.score(running.dropna(subset="state"))
-    riskiest_first = Window.partitionBy("state").orderBy(F.round("expected_upb", 6).desc(), "loan_id")
+    at_risk = F.round("expected_upb", 6)
+    riskiest_first = Window.partitionBy("state").orderBy(at_risk.desc(), "loan_id")
     return (
         scored.withColumn("expected_upb", F.col("smm_pred") * F.col("current_upb"))
         .withColumn("risk_rank", F.row_number().over(riskiest_first))
@@ -113,7 +114,8 @@ def project_runoff(running: DataFrame, model: LogisticModel, months: int = 12) -
     but prepayment reduces a balance.
     """
     elapsed = F.col("step_no") - 1
-    aged = running.withColumn("step_no", F.explode(F.sequence(F.lit(1), F.lit(months)))).withColumns(
+    repeated = running.withColumn("step_no", F.explode(F.sequence(F.lit(1), F.lit(months))))
+    aged = repeated.withColumns(
         {
             "act_period_dt": F.add_months("act_period_dt", elapsed),
             "age_m": F.col("age_m") + elapsed,

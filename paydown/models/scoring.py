@@ -151,8 +151,12 @@ def _weights(model: LogisticModel, centres: Mapping[str, float], categories: Seq
         column, is_level, level = term.feature.partition("_")
         if is_level and column in bonuses:
             bonuses[column][level], value = term.slope, 0.0
+        elif term.feature == INTERCEPT:
+            value = 1.0
+        elif term.feature in centres:
+            value = centres[term.feature]
         else:
-            value = 1.0 if term.feature == INTERCEPT else centres.get(term.feature, term.feature_mean)
+            continue
         constant += term.slope * (value - term.feature_mean)
     return {
         "constant": constant,

@@ -40,7 +40,8 @@ def fit_state_models(panel: DataFrame, c: float = 1.0) -> DataFrame:
         )
         for number, state in enumerate(states)
     ]
-    solutions = newton.minimise(_numbered(rows, states), design.encoding, F.col("state_no"), problems)
+    numbered = _numbered(rows, states)
+    solutions = newton.minimise(numbered, design.encoding, F.col("state_no"), problems)
     fitted = [
         (*state, *found.coefficients, found.objective / state.n_rows)
         for state, found in zip(states, solutions, strict=True)
@@ -68,11 +69,8 @@ def calibrate_state_offsets(scored: DataFrame) -> DataFrame:
         offset=F.col("logit"),
         tolerance=1e-19,
     )
-    offsets = small_table(
-        scored.sparkSession,
-        ((state.state, found.coefficients[0]) for state, found in zip(states, solutions, strict=True)),
-        "state string, logit_offset double",
-    )
+    shifts = ((s.state, found.coefficients[0]) for s, found in zip(states, solutions, strict=True))
+    offsets = small_table(scored.sparkSession, shifts, "state string, logit_offset double")
     return (
         rows.join(F.broadcast(offsets), "state", "left")
         .groupBy("state")
@@ -90,7 +88,8 @@ def _states(rows: DataFrame) -> tuple[list[Row], list[Row]]:
     """The states with both labels and those with only one, each from largest to smallest."""
     counts = rows.dropna(subset="state").groupBy("state")
     counts = counts.agg(count_rows().alias("n_rows"), count_positive().alias("n_positive"))
-    states = sorted(collect_at_most(counts, MAX_STATES, "states"), key=lambda s: (-s.n_rows, s.state))
+    states = collect_at_most(counts, MAX_STATES, "states")
+    states.sort(key=lambda state: (-state.n_rows, state.state))
     return (
         [state for state in states if 0 < state.n_positive < state.n_rows],
         [state for state in states if state.n_positive in (0, state.n_rows)],

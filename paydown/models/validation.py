@@ -1,4 +1,4 @@
-"""Judge models on months that they did not learn from."""
+"""Measure models on months that they did not learn from."""
 
 import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
@@ -99,8 +99,8 @@ def walk_forward(design: Design, start_of: Callable[[dt.date], dt.date]) -> list
     """Refit before each span of months but the earliest, on everything before that span."""
     spans = list(design.period.grouped(start_of).items())[1:]
     trains = {start: design.period.before(start) for start, _ in spans}
-    fittable = {start: train for start, train in trains.items() if train.has_both_labels}
-    fits = dict(zip(fittable, fit_many(design, list(map(Training, fittable.values()))), strict=True))
+    trainings = {start: Training(train) for start, train in trains.items() if train.has_both_labels}
+    fits = dict(zip(trainings, fit_many(design, list(trainings.values())), strict=True))
     return [Fold(start, trains[start], test, fits.get(start)) for start, test in spans]
 
 
@@ -113,10 +113,13 @@ def score_out_of_sample(
     """
     fitted = [fold for fold in folds if fold.fit]
     models = [f.fit.model.shifted(f.train.log_odds if prior_corrected else 0.0) for f in fitted]
+    assignments = (
+        (month.start, fold.start, number)
+        for number, fold in enumerate(fitted)
+        for month in fold.test.months
+    )
     months = small_table(
-        panel.sparkSession,
-        ((month.start, fold.start, n) for n, fold in enumerate(fitted) for month in fold.test.months),
-        "act_period_dt date, fold_start date, model_no int",
+        panel.sparkSession, assignments, "act_period_dt date, fold_start date, model_no int"
     )
     rows = panel.join(F.broadcast(months), "act_period_dt")
     return score_by_choice(rows, models, F.col("model_no"))

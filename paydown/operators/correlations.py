@@ -31,7 +31,8 @@ def correlations(
         """A task's mean less the overall one; exactly 0 if all tasks agree."""
         mean = F.when(n > 0, F.col(f"mean_{side}"))
         overall = F.try_divide(F.sum(n * mean).over(pair), F.sum(n).over(pair))
-        return F.when(F.min(mean).over(pair) < F.max(mean).over(pair), mean - overall).otherwise(0.0)
+        tasks_differ = F.min(mean).over(pair) < F.max(mean).over(pair)
+        return F.when(tasks_differ, mean - overall).otherwise(0.0)
 
     def pooled(first: str, second: str) -> Column:
         return F.expr(f"sum(product_{first}{second} + n * offset_{first} * offset_{second})")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paydown.execution import materialize
-from paydown.functions.aggregates import count_positive, count_rows
+from paydown.functions.aggregates import count_positive, count_rows, named
 from paydown.functions.numeric import flag, in_units
 from paydown.operators.distributions import quantile_bins
 from paydown.operators.ordering import cumulative_counts
@@ -43,7 +43,7 @@ def approx_auc(
 ) -> DataFrame:
     """`roc_auc` of ``smm_pred`` to within `tolerance`, shuffling cells of scores instead of rows.
 
-    Only pairs that share a cell can be misjudged, so each group knows its own worst case. Groups
+    Only pairs that share a cell can be miscounted, so each group knows its own worst case. Groups
     where that is too much, small ones or those with crowded scores, are worked out exactly. The
     table is read twice, so it should be a stored one.
     """
@@ -51,7 +51,7 @@ def approx_auc(
     # The tiny term gives scores of exactly 0 and 1 a finite logit, and so bounds the cells.
     logit = F.log(score + 1e-300) - F.log(1 - score + 1e-300)
     rows = scored.dropna(subset=list(by)).withColumn("cell", F.floor(logit * cells_per_logit))
-    cells = rows.groupBy(*by, "cell").agg(*(n.alias(name) for name, n in _label_counts().items()))
+    cells = rows.groupBy(*by, "cell").agg(*named(_label_counts()))
     below = F.sum("negatives").over(Window.partitionBy(*by).orderBy("cell")) - F.col("negatives")
     estimates = (
         cells.withColumn("negatives_below", below)
@@ -86,9 +86,10 @@ def threshold_curves(scored: DataFrame, decimals: int = 6) -> DataFrame:
 
 
 def decile_lift(scored: DataFrame) -> DataFrame:
-    """Per exact decile of the score: calibration, lift, and the prepayments caught from there up."""
+    """Per exact score decile: calibration, lift, and the prepayments caught from there up."""
     rows = scored.withColumn("level", in_units(F.col("smm_pred"), SCORE_DECIMALS))
-    levels = quantile_bins(rows, "level", {"n_prepay": count_positive(), "score": F.sum("smm_pred")})
+    sums = {"n_prepay": count_positive(), "score": F.sum("smm_pred")}
+    levels = quantile_bins(rows, "level", sums)
     n_rows, n_prepay, all_prepay = F.sum("n_rows"), F.sum("n_prepay"), F.max("n_prepay_total")
     return levels.groupBy(F.col("quantile_bin").alias("score_decile")).agg(
         n_rows.alias("n_rows"),

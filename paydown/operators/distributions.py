@@ -22,7 +22,7 @@ class Distribution:
     n: int
     low: float
     high: float
-    deviation: float | None
+    deviation: float
     bins: int
 
     @classmethod
@@ -32,9 +32,8 @@ class Distribution:
         A constant column gets the range of half a unit to either side.
         """
         values = table.select(value.cast("double").alias("value")).dropna()
-        n, low, high, deviation = values.agg(
-            count_rows(), F.zeroifnull(F.min("value")), F.zeroifnull(F.max("value")), spread("value")
-        ).first()
+        figures = values.agg(count_rows(), F.min("value"), F.max("value"), spread("value"))
+        n, low, high, deviation = figures.fillna(0).first()
         margin = 0.5 if low == high else 0.0
         return cls(values, n, low - margin, high + margin, deviation, bins)
 

@@ -53,7 +53,8 @@ class Histories:
         require_columns(typed, ["row_id", "loan_id"], "The loan table")
         identified = typed.dropna(subset="loan_id")
         cuts = _choose_cuts(identified, n_rows=typed.count())
-        sliced = with_slice(identified, _table_order(), [cut._asdict() for cut in cuts], _PLACE_TYPE)
+        places = [cut._asdict() for cut in cuts]
+        sliced = with_slice(identified, _table_order(), places, _PLACE_TYPE)
         inside = {number: cut.loan_id for number, cut in enumerate(cuts) if cut.day is not None}
         split_slices = {number + side for number in inside for side in (0, 1)}
         return cls(sliced, tuple({*inside.values()}), tuple(split_slices), len(cuts) + 1)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paydown.execution import materialize, slice_count
+from paydown.functions.aggregates import named
 from paydown.functions.constants import constant_array
 
 SLICE = "slice_no"
@@ -66,7 +67,7 @@ def cumulative_counts(
     so neither a heavily tied value nor a large group ends up in one task.
     """
     distinct = rows.dropna(subset=[*by, value]).groupBy(*by, value)
-    distinct = materialize(distinct.agg(*(count.alias(name) for name, count in counts.items())))
+    distinct = materialize(distinct.agg(*named(counts)))
     n_values = distinct.count()
     n_slices = slice_count(rows.sparkSession, n_values, MIN_VALUES_PER_SLICE)
     if n_slices == 1:
@@ -76,7 +77,7 @@ def cumulative_counts(
     sample = sample_keys(distinct, key, F.xxhash64(*by, value), n_values, n_slices)
     sliced = with_slice(distinct, key, evenly_spaced(sorted(sample), n_slices), "double")
     per_slice = sliced.groupBy(*by, SLICE).agg(*(F.sum(name).alias(name) for name in counts))
-    earlier = F.struct(*(sum_.alias(name) for name, sum_ in _below(counts, by, SLICE).items()))
+    earlier = F.struct(*named(_below(counts, by, SLICE)))
     per_slice = per_slice.withColumns({"earlier_slices": earlier} | _totals(counts, by))
     within = _below(counts, [*by, SLICE], value)
     return (

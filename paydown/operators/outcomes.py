@@ -64,8 +64,8 @@ def loan_outcomes(cleaned: DataFrame) -> DataFrame:
 
 def vintage_survival(outcomes: DataFrame) -> DataFrame:
     """The Kaplan-Meier curve of each quarterly vintage. Other exits count as censored."""
-    prepaid = F.col("outcome") == "prepaid"
-    endings = outcomes.groupBy(quarter_key(F.col("first_month")).alias("vintage"), "duration_m").agg(
+    vintage, prepaid = quarter_key(F.col("first_month")), F.col("outcome") == "prepaid"
+    endings = outcomes.groupBy(vintage.alias("vintage"), "duration_m").agg(
         F.count_if(prepaid).alias("n_prepaid"), F.count_if(~prepaid).alias("n_censored")
     )
     by_duration = Window.partitionBy("vintage").orderBy("duration_m")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paydown.functions.aggregates import count_positive, count_rows
+from paydown.functions.aggregates import count_positive, count_rows, named
 from paydown.functions.months import month_key
 from paydown.functions.speeds import coupon_bucket, smm_to_cpr
 from paydown.schemas import CATEGORIES, POOL
@@ -22,7 +22,7 @@ def with_coupon(rows: DataFrame) -> DataFrame:
 def per_pool(rows: DataFrame, measures: dict[str, Column], by: Sequence[str] = ()) -> DataFrame:
     """Named aggregates per pool and group of `by`. Rows without a month or a rate are left out."""
     pooled = with_coupon(rows).groupBy(*by, "act_period_dt", "coupon_bucket")
-    pools = pooled.agg(*(measure.alias(name) for name, measure in measures.items()))
+    pools = pooled.agg(*named(measures))
     year_month = month_key(F.col("act_period_dt")).alias("year_month")
     placed = pools.where("act_period_dt is not null and coupon_bucket is not null")
     return placed.select(*by, year_month, "coupon_bucket", *measures)
@@ -77,20 +77,16 @@ def segment_speeds(scored: DataFrame, segments: Sequence[str] = CATEGORIES) -> D
         count_positive().alias("n_prepay"),
         F.sum("smm_pred").alias("n_expected"),
     )
-    return (
-        loans.cube(*segments)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum("n_rows").alias("n_rows"),
-            F.count_distinct("loan_id").alias("n_distinct_loans"),
-            F.sum("n_prepay").alias("n_prepay"),
-            smm_to_cpr(F.sum("n_expected") / F.sum("n_rows")).alias("cpr_model"),
-            smm_to_cpr(F.sum("n_prepay") / F.sum("n_rows")).alias("cpr_actual"),
-        )
-        .select(
-            "rolled_up", *segments, "n_rows", "n_distinct_loans", "n_prepay", "cpr_model", "cpr_actual"
-        )
-    )
+    measures = {
+        "n_rows": F.sum("n_rows"),
+        "n_distinct_loans": F.count_distinct("loan_id"),
+        "n_prepay": F.sum("n_prepay"),
+        "cpr_model": smm_to_cpr(F.sum("n_expected") / F.sum("n_rows")),
+        "cpr_actual": smm_to_cpr(F.sum("n_prepay") / F.sum("n_rows")),
+    }
+    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
+    cube = loans.cube(*segments).agg(rolled_up, *named(measures))
+    return cube.select("rolled_up", *segments, *measures)
 
 
 def first_pools(pools: DataFrame, n: int = 10) -> DataFrame:

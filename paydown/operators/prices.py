@@ -44,9 +44,12 @@ def parse_exports(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 
     Header lines need no special care: their date is unreadable.
     """
-    cells = lines.join(layouts, "file_name").withColumn("cells", F.split("line_text", ","))
-    dated = cells.withColumn("quote_date", parse_quote_date(F.try_element_at("cells", "layout.date")))
-    dated = dated.withColumn("year_month", month_key(F.col("quote_date")))
+    dated = (
+        lines.join(layouts, "file_name")
+        .withColumn("cells", F.split("line_text", ","))
+        .withColumn("quote_date", parse_quote_date(F.try_element_at("cells", "layout.date")))
+        .withColumn("year_month", month_key(F.col("quote_date")))
+    )
     quoted = F.when(F.isnotnull("quote_date"), F.col("layout.prices"))
     prices = dated.select("*", F.posexplode(quoted).alias("coupon_no", "place")).select(
         "file_name",

@@ -10,11 +10,13 @@ from paydown.functions.months import month_key
 from paydown.operators.distributions import quantile_bins
 from paydown.schemas import NUMERIC_FEATURES
 
+SKETCHES_PER_MERGE = 256
+
 
 def panel_summary(panel: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows, prepayments and monthly prepayment rate, overall or per group."""
-    counts = panel.groupBy(*by).agg(count_rows().alias("n_rows"), count_positive().alias("n_prepay"))
-    return _with_rate(counts)
+    counts = count_rows().alias("n_rows"), count_positive().alias("n_prepay")
+    return _with_rate(panel.groupBy(*by).agg(*counts))
 
 
 def rate_by_age(panel: DataFrame) -> DataFrame:
@@ -33,22 +35,31 @@ def rate_by_incentive_decile(panel: DataFrame) -> DataFrame:
 
 
 def approx_deciles(
-    panel: DataFrame, features: Sequence[str] = NUMERIC_FEATURES, rank_error: float = 0.0005
+    panel: DataFrame, features: Sequence[str] = NUMERIC_FEATURES, sketch_size: int = 10_000
 ) -> DataFrame:
-    """Decile edges of many columns from one pass, each within `rank_error` of its true rank."""
-    levels = ", ".join(f"0.{decile}d" for decile in range(1, 10))
-    accuracy = round(1 / rank_error)
-    edges = panel.selectExpr(
-        "count(*) as n_rows",
-        *(
-            f"percentile_approx(double({name}), array({levels}), {accuracy}) as {name}"
-            for name in features
-        ),
+    """Decile edges of many complete columns from one pass, through KLL sketches.
+
+    At the default size an edge is off by about 0.0001 in rank, and varies that much between runs.
+    Sketches are merged in two levels, so that no task receives those of all the others.
+    """
+    group = F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)
+    sketches = (F.kll_sketch_agg_double(name, sketch_size).alias(name) for name in features)
+    merged = (
+        panel.selectExpr([f"double({name}) as {name}" for name in features])
+        .withColumn("group", group)
+        .groupBy("group")
+        .agg(count_rows().alias("n_rows"), *sketches)
+        .unpivot("n_rows", list(features), "feature", "sketch")
+        .groupBy("feature")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"),
+        )
     )
-    return (
-        edges.unpivot("n_rows", list(features), "feature", "edges")
-        .select("feature", "n_rows", F.posexplode("edges").alias("position", "edge"))
-        .select("feature", (F.col("position") + 1).alias("decile_no"), "n_rows", "edge")
+    levels = F.lit([decile / 10 for decile in range(1, 10)])
+    edges = F.posexplode(F.kll_sketch_get_quantile_double("sketch", levels))
+    return merged.select("feature", "n_rows", edges.alias("position", "edge")).selectExpr(
+        "feature", "position + 1 as decile_no", "n_rows", "edge"
     )
 
 

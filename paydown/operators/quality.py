@@ -54,15 +54,19 @@ def repeated_loan_months(staged: DataFrame) -> DataFrame:
     versions = (
         dated.join(broadcast_if_small(repeats), LOAN_MONTH, "left_semi")
         .groupBy(*LOAN_MONTH, *compared)
-        .agg(count_rows().alias("copies"), F.min("row_id").alias("low"), F.max("row_id").alias("high"))
+        .agg(
+            count_rows().alias("copies"),
+            F.min("row_id").alias("first_row_id"),
+            F.max("row_id").alias("last_row_id"),
+        )
     )
     # Inside a struct a null takes part in comparisons like any other value.
     differing = (F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in compared)
     return versions.groupBy(LOAN_MONTH).agg(
         F.sum("copies").alias("n_rows"),
         count_rows().alias("n_versions"),
-        F.min("low").alias("first_row_id"),
-        F.max("high").alias("last_row_id"),
+        F.min("first_row_id").alias("first_row_id"),
+        F.max("last_row_id").alias("last_row_id"),
         F.array_compact(F.array(*differing)).alias("differing_fields"),
     )
 
@@ -130,6 +134,7 @@ def dropped_rows(staged: DataFrame, market_rates: DataFrame) -> DataFrame:
     )
     return (
         staged.join(broadcast_if_small(incomplete.union(censored)), "row_id", "left")
-        .withColumns({"reason": reason, "missing_features": F.coalesce("missing_features", no_names)})
+        .withColumn("reason", reason)
+        .withColumn("missing_features", F.coalesce("missing_features", no_names))
         .dropna(subset="reason")
     )

@@ -100,10 +100,11 @@ def fill_in_table_order(histories: Histories, calendar: RateCalendar) -> Histori
 
     in_slice = slice_window()
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    forward = [
-        F.when(holds, F.coalesce(F.last(F.when(holds, direct), True).over(so_far), f"before_{year}"))
-        for year, holds in years.items()
-    ]
+    # One column per year avoids sorting by year and back. Complete years have no gaps to fill.
+    forward = []
+    for year, holds in years.items():
+        latest = F.last(F.when(holds, direct), ignorenulls=True).over(so_far)
+        forward.append(F.when(holds, F.coalesce(latest, f"before_{year}")))
     backward = F.expr("lead(known) ignore nulls").over(in_slice)
     source = (
         F.when(F.isnotnull("direct"), "direct")

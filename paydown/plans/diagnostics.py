@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from paydown.execution import run_concurrently, small_table
+from paydown.execution import run_concurrently, scratch_scope, small_table
 from paydown.models.scoring import top_coefficients
 from paydown.operators import backtest, pool_fit, profiles
 from paydown.schemas import require_columns
@@ -39,6 +39,7 @@ TRADE_CHARTS = {
 }
 
 
+@scratch_scope()
 def run_diagnostics(
     spark: SparkSession, results_folder: str, output_folder: str
 ) -> dict[str, DataFrame]:
@@ -63,14 +64,14 @@ def write_wide_heatmaps(matrices: DataFrame, folder: str) -> None:
 
 
 def index(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per table and column: its rows, its non-null values and, for numbers, its extremes."""
+    """Per table and column: the rows, the non-null values and, for numbers, the extremes."""
     # A weightless row per column keeps tables without rows in the index.
-    columns = small_table(
+    blanks = small_table(
         spark,
-        ((name, column, 0, False, None) for name, table in tables.items() for column in table.columns),
+        ((name, column, 0, False, None) for name in tables for column in tables[name].columns),
         "table_name string, column_name string, weight int, has_value boolean, number double",
     )
-    cells = reduce(DataFrame.union, (_cells(name, table) for name, table in tables.items()), columns)
+    cells = reduce(DataFrame.union, (_cells(name, table) for name, table in tables.items()), blanks)
     return cells.groupBy("table_name", "column_name").agg(
         F.sum("weight").alias("n_rows"),
         F.count_if("has_value").alias("n_values"),
@@ -89,7 +90,7 @@ def _cells(name: str, table: DataFrame) -> DataFrame:
 
 
 def _charts(results: Results) -> dict[str, Callable[[], DataFrame]]:
-    """How to make each table that the results allow. All inputs are validated before any is made."""
+    """How to make each table that the results allow. Bad input fails before anything is made."""
     panel, pools, coefficients = run_concurrently(
         results.spark,
         [results.load_panel, partial(results.load, POOLS), partial(results.load, COEFFICIENTS)],

@@ -55,8 +55,8 @@ class FullRun:
 
     def ingest(self) -> list[QuarterOutcome]:
         """Stage the raw loan files and, if there are any, the price exports."""
-        spark = self.spark
-        jobs = [lambda: ingest_quarters(spark, self.raw_loans, self._path("staged"), self._quarters)]
+        spark, staged = self.spark, self._path("staged")
+        jobs = [lambda: ingest_quarters(spark, self.raw_loans, staged, self._quarters)]
         if self._has_prices():
             jobs.append(lambda: ingest_prices(spark, self.raw_prices, self._path("prices")))
         return run_concurrently(spark, jobs)[0]

@@ -8,7 +8,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from paydown.execution import run_concurrently, side_session
+from paydown.execution import run_concurrently, scratch_scope, side_session
 from paydown.functions.aggregates import count_rows
 from paydown.functions.lines import is_record
 from paydown.operators.records import parse_records
@@ -52,14 +52,18 @@ def ingest_quarters(
     # Lines are counted by observation, to spare a second read. In Spark 4.1 that leaves a session
     # unable to serialise MLlib classifiers, so it is kept out of the caller's.
     session = side_session(spark)
-    ingest = partial(_ingest_quarter, session, raw_folder, staged_folder)
-    outcomes = run_concurrently(spark, (partial(ingest, quarter) for quarter in sorted({*quarters})))
+    jobs = (
+        partial(_ingest_quarter, session, raw_folder, staged_folder, quarter)
+        for quarter in sorted(set(quarters))
+    )
+    outcomes = run_concurrently(spark, jobs)
     for outcome in outcomes:
         level = logging.INFO if outcome.status == "written" else logging.WARNING
         log.log(level, "%s: %s, %d rows", outcome.quarter, outcome.status, outcome.n_rows)
     return outcomes
 
 
+@scratch_scope()
 def ingest_prices(spark: SparkSession, raw_path: str, table_path: str) -> DataFrame:
     """Store wide price exports as one typed price per quote and coupon, and return that table.
 

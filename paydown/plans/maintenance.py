@@ -7,7 +7,7 @@ touches. Either can be stopped at any point and run again.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paydown.execution import broadcast_if_small, materialize, run_concurrently
+from paydown.execution import broadcast_if_small, materialize, run_concurrently, scratch_scope
 from paydown.functions.parsing import parse_mmyyyy
 from paydown.operators.histories import Histories
 from paydown.operators.labels import labelled_histories
@@ -57,6 +57,7 @@ class CurrentTape:
         )
         self.table.commit(_winners(rows), version=0)
 
+    @scratch_scope()
     def merge(self, updates: DataFrame) -> None:
         """Merge a feed of new and corrected loan-months."""
         if self.table.version() < 0:
@@ -90,6 +91,7 @@ def stored_pool_speeds(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, _POOL_SPEEDS, POOL)
 
 
+@scratch_scope()
 def refresh_pool_speeds(tape: CurrentTape, pools: KeyedTable) -> None:
     """Bring stored pool speeds up to the tape's version, inserting, updating and removing pools.
 
@@ -150,7 +152,8 @@ def _in_layout(rows: DataFrame, table: KeyedTable) -> DataFrame:
 def _winners(rows: DataFrame) -> DataFrame:
     """The best row per key. Each task drops its own losers first, so a hot key stays small."""
     best_first = Window.partitionBy(LOAN_MONTH).orderBy(F.desc("sent_at"), F.desc("sequence_no"))
-    return rows.withColumn("place", F.row_number().over(best_first)).where("place = 1").drop("place")
+    ranked = rows.withColumn("place", F.row_number().over(best_first))
+    return ranked.where("place = 1").drop("place")
 
 
 def _speeds(current: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paydown.execution import materialize, run_concurrently
+from paydown.execution import materialize, run_concurrently, scratch_scope
 from paydown.models.encoding import Design
 from paydown.models.logistic import fit_logistic
 from paydown.models.scoring import top_coefficients
@@ -52,6 +52,7 @@ DEFAULT_SETTINGS = Settings()
 UNSAMPLED = Settings(sample_fraction=1)
 
 
+@scratch_scope()
 def run_model(
     spark: SparkSession,
     staged_path: str,

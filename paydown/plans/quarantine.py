@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from paydown.execution import scratch_scope
 from paydown.operators.quality import dropped_rows
 from paydown.reporting import report_table
 
 
+@scratch_scope()
 def quarantine_dropped_rows(staged: DataFrame, market_rates: DataFrame, folder: str) -> DataFrame:
     """Write the dropped rows with all raw fields and the reason, and return what was written."""
     dropped = dropped_rows(staged, market_rates)

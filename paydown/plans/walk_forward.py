@@ -15,7 +15,9 @@ from paydown.operators.prices import join_prices, monthly_prices
 from paydown.operators.rates import RateCalendar, fill_as_of
 
 
-def walk_forward_backtest(staged: DataFrame, market_rates: DataFrame, prices: DataFrame) -> DataFrame:
+def walk_forward_backtest(
+    staged: DataFrame, market_rates: DataFrame, prices: DataFrame
+) -> DataFrame:
     """Each month, refit on earlier months, score that month's pools and trade on prices so far.
 
     Scores are corrected for the class weights with each fit's own prepayment rate, so that model

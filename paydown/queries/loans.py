@@ -74,8 +74,8 @@ def seasoning_ltv_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The model panel of the whole tape, saved and read back."""
-    inputs = Inputs(spark, folder)
-    return build_panel(scratch_results(spark), inputs.path("loan_tape"), inputs.path("market_rates"))
+    inputs, results = Inputs(spark, folder), scratch_results(spark)
+    return build_panel(results, inputs.path("loan_tape"), inputs.path("market_rates"))
 
 
 def sample_quarter_rows(spark: SparkSession, folder: str) -> DataFrame:

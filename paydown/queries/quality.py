@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paydown.execution import scratch_folder
-from paydown.operators import quality
+from paydown.operators import quality, sensitivity
 from paydown.operators.labels import labelled_histories
 from paydown.operators.records import audit_lines
 from paydown.plans import quarantine
@@ -11,7 +11,7 @@ from paydown.queries.inputs import Inputs
 
 
 def raw_line_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Per delivered file, whether it is expected and its blank, broken, short and repeated lines."""
+    """Per file, whether it is expected, and its blank, broken, short and repeated lines."""
     return audit_lines(Inputs(spark, folder).tape_lines())
 
 
@@ -42,3 +42,15 @@ def repeated_loan_months(spark: SparkSession, folder: str) -> DataFrame:
 def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of unreported months inside loan histories."""
     return quality.reporting_gaps(labelled_histories(Inputs(spark, folder).loan_tape()))
+
+
+def sampling_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """How drawing 3% of the rows, or of the loans, shifts the panel's label, age and burnout."""
+    inputs = Inputs(spark, folder)
+    return sensitivity.sampling_bias(inputs.loan_tape(), inputs.market_rates())
+
+
+def rate_fill_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month without a market rate, how far the filled rates lie from the latest known one."""
+    inputs = Inputs(spark, folder)
+    return sensitivity.rate_fill_impact(inputs.loan_tape(), inputs.market_rates())

@@ -1,4 +1,4 @@
-"""Score the panel with the stored models, judge those scores, and look ahead with them."""
+"""Score the panel with the stored models, assess those scores, and look ahead with them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

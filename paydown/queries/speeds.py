@@ -22,6 +22,11 @@ def pool_speeds(spark: SparkSession, folder: str) -> DataFrame:
     return save_pools(scratch_results(spark), Inputs(spark, folder).scored())
 
 
+def first_pools(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ten pools by month, then coupon."""
+    return pools.first_pools(Inputs(spark, folder).pools())
+
+
 def balance_weighted_speeds(spark: SparkSession, folder: str) -> DataFrame:
     """Pool speeds, note rate and age, all weighted by unpaid balance."""
     return pools.balance_weighted_speeds(Inputs(spark, folder).scored())

@@ -1,6 +1,7 @@
 -- uses: model_panel
 WITH sorted AS (
-    SELECT ltv, row_number() OVER (ORDER BY ltv) - 1 AS place, count(*) OVER () AS n FROM model_panel
+    SELECT ltv, row_number() OVER (ORDER BY ltv) - 1 AS place, count(*) OVER () AS n
+    FROM model_panel
 ), edges AS (
     SELECT list(ltv) AS edges FROM sorted, range(1, 10) AS tenths(k) WHERE place = k * (n - 1) // 10
 )

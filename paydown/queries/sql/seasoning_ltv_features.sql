@@ -12,5 +12,7 @@ SELECT
         ELSE current_upb * ltv / orig_upb
     END AS current_ltv,
     CASE WHEN orig_upb > -1 THEN ln(1 + orig_upb) END AS log_orig_upb,
-    CASE WHEN ltv > 0 AND ltv <= 200 THEN greatest(1, least(6, ceil((ltv - 50) / 10))) END AS ltv_bin
+    CASE WHEN ltv > 0 AND ltv <= 200
+        THEN greatest(1, least(6, ceil((ltv - 50) / 10)))
+    END AS ltv_bin
 FROM clean_loan_months SEMI JOIN prepayment_labels USING (row_id)

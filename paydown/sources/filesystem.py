@@ -67,11 +67,18 @@ class Location:
         finally:
             stream.close()
 
-    def new_temporary_folder(self, name: str) -> Location:
-        """Make a folder below this one that lasts until the application ends."""
-        folder = self / name
-        if folder.exists():
-            raise FileExistsError(str(folder))
-        self._files.mkdirs(folder._path)
-        self._files.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(Location):
+    """A folder that this run creates, and the only kind of path that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(path)
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now rather than when the application ends."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -2,13 +2,12 @@
 
 Each commit writes only its changed rows, to a numbered folder, and counts once a marker lies
 beside them. Nothing committed is ever rewritten, so a job stopped at any point leaves the last
-version intact and can simply be run again. Reads lay the changes over the latest snapshot, and
-a new snapshot every few commits keeps that cheap. A table has one writer at a time.
+version intact and can simply be run again. A read lays the later commits over the latest snapshot.
+A table has one writer at a time.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,43 +18,39 @@ from paydown.sources.filesystem import Location
 
 IS_DELETED = "is_deleted"
 
+# A snapshot is taken once the commits since the last one outweigh it, so that all snapshots
+# together cost no more than the changes did. These bound how many commits that may take.
+MIN_COMMITS_PER_SNAPSHOT, MAX_COMMITS_PER_SNAPSHOT = 3, 200
+
 _CHANGES, _SNAPSHOTS, _MARKER = "changes", "snapshots", "_COMMITTED"
 
 
 class KeyedTable:
-    """A versioned table with one row per key."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        keys: Sequence[str],
-        commits_per_snapshot: int = 10,
-    ):
+    """A versioned table with one row per key. Null is a key value like any other."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
         self._spark, self._root = spark, Location(spark, folder)
-        self._stored_schema = f"{schema}, {IS_DELETED} boolean"
-        self._commits_per_snapshot = commits_per_snapshot
+        self._stored_schema = f"{schema}, {IS_DELETED} boolean, version bigint"
         self.columns, self.keys = StructType.fromDDL(schema).names, list(keys)
 
     def version(self) -> int:
         """The number of the latest commit; -1 before the first."""
-        return next(self._committed(_CHANGES), -1)
+        return next(self._finished(_CHANGES), -1)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a version, by default the latest."""
-        base, *later = self._layers(self.version() if version is None else version) or [self._empty()]
-        if later:
-            changes = _newest_per_key(later, self.keys)
-            replaced = reduce(DataFrame.union, later).select(F.struct(*self.keys).alias("key"))
-            base = base.join(replaced, F.struct(*self.keys) == F.col("key"), "left_anti")
-            base = base.union(changes)
-        return base.where(f"not {IS_DELETED}").drop(IS_DELETED)
+        layers = self._layers(math.inf if version is None else version)
+        rows = self._open(layers[:1])
+        if len(layers) > 1:
+            changes, key = self._open(layers[1:]), F.struct(*self.keys)
+            untouched = rows.join(changes.select(key.alias("key")), key == F.col("key"), "anti")
+            rows = untouched.union(changes if len(layers) == 2 else self._newest(changes))
+        return rows.where(f"not {IS_DELETED}").select(self.columns)
 
     def changed_keys(self, after: int, through: int) -> DataFrame:
         """The keys that the commits in a range of versions touched, once per commit."""
-        layers = [self._open(_CHANGES, n) for n in self._committed(_CHANGES, after, through)]
-        return reduce(DataFrame.union, layers or [self._empty()]).select(self.keys)
+        versions = self._finished(_CHANGES, after, through)
+        return self._open([self._folder(_CHANGES, number) for number in versions]).select(self.keys)
 
     def commit(self, changes: DataFrame, version: int | None = None) -> None:
         """Upsert rows with distinct keys; those with a true ``is_deleted`` remove their key.
@@ -67,42 +62,50 @@ class KeyedTable:
         if version <= latest:
             raise ValueError(f"{self._root} is at version {latest}, so {version} cannot be next")
         self._write(_CHANGES, version, changes)
-        pending = self._committed(_CHANGES, after=next(self._committed(_SNAPSHOTS), -1))
-        if len(list(pending)) >= self._commits_per_snapshot:
+        base, *later = self._layers(version)
+        if len(later) >= MAX_COMMITS_PER_SNAPSHOT or (
+            len(later) >= MIN_COMMITS_PER_SNAPSHOT
+            and sum(layer.total_size() for layer in later) > base.total_size()
+        ):
             self._write(_SNAPSHOTS, version, self.read(version))
 
-    def _layers(self, version: int) -> list[DataFrame]:
-        """The latest snapshot up to a version and the changes since, oldest first."""
-        snapshot = next(self._committed(_SNAPSHOTS, through=version), -1)
-        layers = [self._open(_CHANGES, n) for n in self._committed(_CHANGES, snapshot, version)]
-        return ([self._open(_SNAPSHOTS, snapshot)] if snapshot >= 0 else []) + layers[::-1]
-
-    def _committed(self, kind: str, after: int = -1, through: float = math.inf) -> Iterator[int]:
-        """The finished versions of one kind within a range, newest first."""
+    def obsolete_folders(self, oldest_needed: int) -> list[str]:
+        """The folders that no read from that version on uses, for housekeeping to delete."""
+        snapshot = next(self._finished(_SNAPSHOTS, through=oldest_needed), -1)
+        return [
+            str(self._folder(kind, number))
+            for kind in (_CHANGES, _SNAPSHOTS)
+            for number in self._finished(kind, through=snapshot - 1)
+        ]
+
+    def _layers(self, version: float) -> list[Location]:
+        """The latest snapshot up to a version, if any, and the commits since; oldest first."""
+        snapshot = next(self._finished(_SNAPSHOTS, through=version), -1)
+        commits = sorted(self._finished(_CHANGES, after=snapshot, through=version))
+        base = [self._folder(_SNAPSHOTS, snapshot)] if snapshot >= 0 else []
+        return base + [self._folder(_CHANGES, number) for number in commits]
+
+    def _finished(self, kind: str, after: int = -1, through: float = math.inf) -> Iterator[int]:
+        """The versions of one kind that lie in a range and have their marker; newest first."""
         numbers = sorted((int(entry.name) for entry in (self._root / kind).listing()), reverse=True)
         in_range = (number for number in numbers if after < number <= through)
         return (number for number in in_range if (self._folder(kind, number) / _MARKER).exists())
 
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        newest = F.max("version").over(Window.partitionBy(self.keys))
+        return changes.withColumn("newest", newest).where("version = newest").drop("newest")
+
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
         folder = self._folder(kind, version)
-        deleted = IS_DELETED if IS_DELETED in rows.columns else F.lit(False).alias(IS_DELETED)
-        rows.select(*self.columns, deleted).write.parquet(str(folder), mode="overwrite")
+        deleted = IS_DELETED if IS_DELETED in rows.columns else f"false as {IS_DELETED}"
+        stored = rows.selectExpr(*self.columns, deleted, f"{version}L as version")
+        stored.write.parquet(str(folder), mode="overwrite")
         (folder / _MARKER).write_text("")
 
-    def _open(self, kind: str, version: int) -> DataFrame:
-        return self._spark.read.schema(self._stored_schema).parquet(str(self._folder(kind, version)))
-
-    def _empty(self) -> DataFrame:
-        return small_table(self._spark, [], self._stored_schema)
+    def _open(self, folders: Sequence[Location]) -> DataFrame:
+        if not folders:
+            return small_table(self._spark, [], self._stored_schema)
+        return self._spark.read.schema(self._stored_schema).parquet(*map(str, folders))
 
     def _folder(self, kind: str, version: int) -> Location:
         return self._root / f"{kind}/{version:08}"
-
-
-def _newest_per_key(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    if len(layers) == 1:
-        return layers[0]
-    numbered = (layer.withColumn("layer", F.lit(number)) for number, layer in enumerate(layers))
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc("layer"))
-    ranked = reduce(DataFrame.union, numbered).withColumn("layer", F.row_number().over(newest_first))
-    return ranked.where("layer = 1").drop("layer")

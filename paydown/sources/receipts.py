@@ -27,4 +27,5 @@ def valid_receipt(source: Location, target: Location) -> dict | None:
 
 def _fingerprint(source: Location, target: Location) -> str:
     output = [(file.name, file.size) for file in target.listing()]
-    return hashlib.sha256(repr((source.listing(), source.total_size(), output)).encode()).hexdigest()
+    described = repr((source.listing(), source.total_size(), output))
+    return hashlib.sha256(described.encode()).hexdigest()

@@ -66,8 +66,8 @@ def _numbered(
     row_id = (place + quarter_number(quarter) * _IDS_PER_QUARTER).alias("row_id")
     if len(files) <= 1:
         return scan.select(row_id, "*")
-    names = (file.name for file in files)
-    parts = small_table(scan.sparkSession, zip(names, starts, strict=False), "part string, start bigint")
+    file_starts = zip((file.name for file in files), starts, strict=False)
+    parts = small_table(scan.sparkSession, file_starts, "part string, start bigint")
     return (
         scan.select(row_id, "*", scanned_file_name().alias("part"))
         .join(F.broadcast(parts), "part")

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from paydown.execution import scratch_scope
 from paydown.sources.keyed_table import KeyedTable
 
 DEFAULT_FILES_PER_BATCH = 1_000
@@ -60,6 +61,7 @@ def commit_batches(
 ) -> StreamJob:
     """Commit the `changes` of each batch under the batch's number, so a replay changes nothing."""
 
+    @scratch_scope()
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.version():
             table.commit(changes(batch), batch_id)
@@ -72,7 +74,7 @@ def commit_batches(
 
 
 def first_arrivals(messages: DataFrame) -> DataFrame:
-    """Each ``update_id`` once, however often and however late it arrives. Only ids are kept as state.
+    """Each ``update_id`` once, however often and late it arrives. The state holds only the ids.
 
     ``dropDuplicates`` on a stream sends all copies of a message to one task, so copies that
     arrive together are dropped before that shuffle.

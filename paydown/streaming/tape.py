@@ -57,10 +57,9 @@ def keep_labels(staged: DataFrame, folder: str) -> StreamJob:
     def changes(batch: DataFrame) -> DataFrame:
         touched = broadcast_if_small(batch.select("loan_id").distinct())
         known = table.read().join(touched, "loan_id", "left_semi")
-        rows = known.selectExpr(*batch.columns, "true as is_stored", "y_next as stored_label").union(
-            batch.selectExpr("*", "false", "null")
-        )
-        relabelled = next_label(Histories.of(materialize(rows))).rows.withColumns(
+        known = known.selectExpr(*batch.columns, "true as is_stored", "y_next as stored_label")
+        rows = materialize(known.union(batch.selectExpr("*", "false", "null")))
+        relabelled = next_label(Histories.of(rows)).rows.withColumns(
             {
                 "y_next": F.when(~is_censored(), F.col("y_next")),
                 IS_DELETED: F.expr("events_so_far - event_prepay > 1"),

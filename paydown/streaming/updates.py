@@ -60,12 +60,14 @@ def keep_activity(updates: DataFrame, folder: str, staged: DataFrame) -> StreamJ
     )
 
     def changes(batch: DataFrame) -> DataFrame:
-        per_month = batch.groupBy(*_ACTIVITY_GROUP, *LOAN_MONTH)
-        per_month = materialize(per_month.agg(count_rows().alias("n"), F.sum("event").alias("events")))
+        # Counting before the join keeps a much-corrected loan-month from becoming a hot key.
+        counts = count_rows().alias("n"), F.sum("event").alias("events")
+        per_month = materialize(batch.groupBy(*_ACTIVITY_GROUP, *LOAN_MONTH).agg(*counts))
         asked = broadcast_if_small(per_month.select(LOAN_MONTH))
         found = known_months.join(asked, LOAN_MONTH, "left_semi").distinct()
+        matched = per_month.join(found.withColumn("known", F.lit(True)), LOAN_MONTH, "left")
         has_key = "loan_id is not null and act_period_dt is not null"
-        added = per_month.join(found.withColumn("known", F.lit(True)), LOAN_MONTH, "left").selectExpr(
+        added = matched.selectExpr(
             *_ACTIVITY_GROUP,
             "n as n_messages",
             f"if({has_key}, 0, n) as n_unusable",

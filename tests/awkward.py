@@ -27,7 +27,8 @@ _JUNK_MONTHS = (
 )
 _JUNK_DATES = (
     *(None, "", "2023-02-30", "31/12/2022", "44927", "2023-1-5", "2023-01-05T10:00:00"),
-    *("2023-01-05 24:00:00", "2/29/23", "1/5/202", " 2023-03-06 ", "2023-04-03 16:00:00", "2/29/24"),
+    *("2023-01-05 24:00:00", "2/29/23", "1/5/202"),
+    *(" 2023-03-06 ", "2023-04-03 16:00:00", "2/29/24"),
 )
 _ODD_VALUES = {
     "loan_id": (None,),
@@ -141,7 +142,7 @@ def _tape_lines(random: Random, tape: list[dict]) -> list[dict]:
         fields = [""] * 60
         for name, position in RAW_POSITIONS.items():
             text = (row[name] or random.choice(("", "NA", "null", "na"))).replace("\n", "")
-            fields[position] = '"' + text.replace('"', '""') + '"' if random.random() < 0.02 else text
+            fields[position] = f'"{text}"' if random.random() < 0.02 else text
         fields[4] = random.choice(names) if random.random() < 0.2 else "Plain"
         line = "|".join(fields[: random.choices((60, 45, 44, 3, 0), (60, 2, 1, 1, 1))[0]])
         file_name = random.choices(("2022Q1.csv", "2022Q2.csv", "2023Q4.csv", "2022Q4.csv.tmp"))[0]

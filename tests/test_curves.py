@@ -90,7 +90,8 @@ def test_density_is_the_mean_of_normal_curves(spark):
 
 def test_constant_and_empty_columns_have_no_density(spark):
     constant, empty = (Distribution.of(values_of(spark, v), F.col("x")) for v in ([0.1] * 7, []))
-    assert constant.density().isEmpty() and empty.density().isEmpty() and empty.histogram().isEmpty()
+    assert constant.density().isEmpty()
+    assert empty.density().isEmpty() and empty.histogram().isEmpty()
 
 
 def test_pool_curves_with_a_tie(spark):

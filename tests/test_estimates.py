@@ -28,13 +28,16 @@ def test_decile_edges_are_within_a_thousandth_of_their_rank(spark, medium_folder
 
 def test_distinct_loans_per_cell_and_total(spark, medium_folder):
     keys = ["state", "year_month"]
-    rows = clean(Inputs(spark, medium_folder).loan_tape()).select("loan_id", *keys).dropna().toPandas()
-    totals = [rows.assign(**dict.fromkeys(left_out, "all")) for left_out in ([], keys[:1], keys[1:], keys)]
+    cleaned = clean(Inputs(spark, medium_folder).loan_tape())
+    rows = cleaned.select("loan_id", *keys).dropna().toPandas()
+    totals = [rows, rows.assign(state="all")]
+    totals += [table.assign(year_month="all") for table in totals]
     exact = pd.concat(totals).groupby(keys).loan_id.agg(["size", "nunique"])
     found = reports.approx_distinct_loans(spark, medium_folder).fillna("all").toPandas()
     found = found.set_index(keys).sort_index()
     assert found.n_rows.equals(exact["size"])
-    assert ((found.approx_loans - exact["nunique"]).abs() <= (0.05 * exact["nunique"]).clip(3)).all()
+    allowed = (0.05 * exact["nunique"]).clip(lower=3)
+    assert ((found.approx_loans - exact["nunique"]).abs() <= allowed).all()
 
 
 @pytest.mark.parametrize("n_loans", [1_000, 3_000, 200_000])
@@ -53,10 +56,11 @@ def test_repeating_or_moving_rows_does_not_change_a_loan_count(spark, n_loans):
 def test_state_aucs_are_within_their_tolerance(spark, medium_folder):
     scored = Inputs(spark, medium_folder).scored().select("state", "y_next", "smm_pred").toPandas()
     found = {row.state: row[1:] for row in approx_state_auc(spark, medium_folder).collect()}
-    assert found == {
-        state: pytest.approx((len(own), own.y_next.sum(), pairwise_auc(own.y_next, own.smm_pred)), abs=0.002)
+    exact = {
+        state: (len(own), own.y_next.sum(), pairwise_auc(own.y_next, own.smm_pred))
         for state, own in scored.groupby("state")
     }
+    assert found == {state: pytest.approx(figures, abs=0.002) for state, figures in exact.items()}
 
 
 def test_bootstrap_bands_match_the_analytic_error(spark, medium_folder, panel):
@@ -87,4 +91,5 @@ def test_correlations_survive_large_means_constants_and_no_rows(spark):
         ("far", "still", 50, None),
         ("near", "still", 50, None),
     ]
-    assert [row[2:] for row in correlations(table.limit(0), table.columns).collect()] == [(0, None)] * 3
+    of_nothing = correlations(table.limit(0), table.columns).collect()
+    assert [row[2:] for row in of_nothing] == [(0, None)] * 3

@@ -49,10 +49,10 @@ def test_formula(spark, formula):
     assert results == pytest.approx(list(FORMULAS[formula].values()), abs=1e-6)
 
 
-def test_seasons_have_exact_zeros_and_no_summer_when_undated(spark):
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [("season_sin", [1, 0, None]), ("season_cos", [0, -1, None]), ("is_summer", [0, 1, 0])],
+)
+def test_seasons_have_exact_zeros_and_no_summer_when_undated(spark, name, expected):
     dates = [month(2023, 3), month(2023, 6), None]
-    seasons = {
-        name: evaluate(spark, lambda date, name=name: features.seasonality(date)[name], dates, "date")
-        for name in ("season_sin", "season_cos", "is_summer")
-    }
-    assert seasons == {"season_sin": [1, 0, None], "season_cos": [0, -1, None], "is_summer": [0, 1, 0]}
+    assert evaluate(spark, lambda date: features.seasonality(date)[name], dates, "date") == expected

@@ -63,7 +63,10 @@ def test_an_absent_period_column_fails_clearly(spark):
 
 @pytest.mark.parametrize(
     ("fill", "expected"),
-    [(fill_in_table_order, [6.95, 4.17, 4.17, 4.17, None]), (fill_as_of, [6.95, 6.95, 4.17, 4.17, 6.95])],
+    [
+        (fill_in_table_order, [6.95, 4.17, 4.17, 4.17, None]),
+        (fill_as_of, [6.95, 6.95, 4.17, 4.17, 6.95]),
+    ],
 )
 def test_months_without_a_rate(spark, fill, expected):
     months = [("A", "122023"), ("A", "012024"), ("B", "032022"), ("B", "042022"), ("B", "012024")]
@@ -83,12 +86,11 @@ def test_results_do_not_depend_on_the_cuts(spark, tmp_path, seed, rows_per_slice
     """Rates are so sparse here that fills have to cross many slices."""
     random = Random(seed)
     periods = [f"{month:02}{year}" for year in (2022, 2023, 2024) for month in (1, 2, 3)] + ["bad"]
-    rows = [
-        loan_month(random.choice("AAAAAABCDEEEFGHIJKL"), random.choice(periods), random.random() < 0.1)
-        for _ in range(60)
-    ]
+    loans = random.choices("AAAAAABCDEEEFGHIJKL", k=60)
+    rows = [loan_month(loan, random.choice(periods), random.random() < 0.1) for loan in loans]
     tape(spark, rows).write.parquet(str(tmp_path / "loan_tape.parquet"))
-    rates(spark, {"2022-02": 3.0, "2023-03": 7.0}).write.parquet(str(tmp_path / "market_rates.parquet"))
+    sparse = rates(spark, {"2022-02": 3.0, "2023-03": 7.0})
+    sparse.write.parquet(str(tmp_path / "market_rates.parquet"))
     session = spark.newSession()
     session.conf.set(ROWS_PER_SLICE_SETTING, rows_per_slice)
     tables = Tables(session, str(tmp_path))

@@ -90,13 +90,18 @@ def test_ingest_leaves_the_session_as_it_was(spark, tmp_path):
 
     assert SparkSession.active() is active
     rows = spark.range(2).select(array_to_vector(F.array("id")).alias("features"), "id")
-    assert len(LogisticRegression(labelCol="id", maxIter=1).fit(rows).transform(rows).collect()) == 2
+    classifier = LogisticRegression(labelCol="id", maxIter=1).fit(rows)
+    assert len(classifier.transform(rows).collect()) == 2
 
 
 def test_quarters_of_different_layouts_are_matched_by_name(spark, tmp_path):
-    pq.write_table(pa.table({"LOAN_ID": ["b", "a"], "DTI": ["1", "2"]}), tmp_path / "2022Q1.parquet")
-    pq.write_table(pa.table({"servicer": ["s"], "loan_id": ["c"]}), tmp_path / "2023Q1.parquet")
-    pq.write_table(pa.table({"loan_id": ["unlisted"]}), tmp_path / "2023Q2.parquet")
+    layouts = {
+        "2022Q1": {"LOAN_ID": ["b", "a"], "DTI": ["1", "2"]},
+        "2023Q1": {"servicer": ["s"], "loan_id": ["c"]},
+        "2023Q2": {"loan_id": ["unlisted"]},
+    }
+    for quarter, columns in layouts.items():
+        pq.write_table(pa.table(columns), tmp_path / f"{quarter}.parquet")
 
     loaded = load_staged(spark, str(tmp_path), ["2023Q1", "2022Q4", "2022Q1"])
     rows = loaded.rows.orderBy("row_id").select("file_quarter", "loan_id", "dti", "servicer")
@@ -124,7 +129,7 @@ def test_loading_fails_clearly_without_any_quarter(spark, small_folder, tmp_path
 
 def test_each_price_export_is_read_by_its_own_header(small_splits, tmp_path, caplog):
     exports = {
-        "a 1%+.csv": "FNCL_5,Date,FNCL 5 ALL Mtge,FNCL 6.5 ALL Mtge\n99,1/3/22,1,2\n\nhalted,1/4/22\n",
+        "a 1%+.csv": "FNCL_5,Date,FNCL 5 ALL Mtge,FNCL_6_5\n99,1/3/22,1,2\n\nhalted,1/4/22\n",
         "long.csv": "Date,FNCL 2.5 ALL Mtge\n" + "Date,FNCL_7\n" * 20_000 + "2022-02-01, 98 \n" * 2,
         "undated.csv": "Day,FNCL_5\nDate,FNCL_5\n2022-01-03,97\n",
     }

@@ -132,7 +132,9 @@ def test_diagnostics_skip_what_the_results_do_not_allow(spark, finished_run, tmp
     assert [row[2:] for row in empty.collect()] == [(0, 0, None, None)] * 4
 
 
-@pytest.mark.parametrize(("table", "column"), [("pools", "cpr_actual"), ("coefficients", "feature")])
+@pytest.mark.parametrize(
+    ("table", "column"), [("pools", "cpr_actual"), ("coefficients", "feature")]
+)
 def test_diagnostics_fail_clearly_on_an_incomplete_table(spark, results, tmp_path, table, column):
     folder = tmp_path / "results" / table
     incomplete = spark.createDataFrame(read_csv(folder).drop(columns=column))

@@ -16,11 +16,12 @@ from tests.stopping import Stopped, stop_before_commit
 
 
 def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "k string, v int", ["k"], commits_per_snapshot=3)
+    table = KeyedTable(spark, str(tmp_path), "k string, v int", ["k"])
     random, versions = Random(0), [{}]
     assert table.version() == -1 and table.read().isEmpty()
     for number in range(8):
-        changes = [(key, number, random.random() < 0.3) for key in random.sample([*"abcd", None], 3)]
+        keys = random.sample([*"abcd", None], 3)
+        changes = [(key, number, random.random() < 0.3) for key in keys]
         table.commit(small_table(spark, changes, "k string, v int, is_deleted boolean"))
         merged = versions[-1] | {key: None if deleted else v for key, v, deleted in changes}
         versions.append({key: v for key, v in merged.items() if v is not None})
@@ -31,6 +32,11 @@ def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
     with pytest.raises(ValueError, match="at version 7"):
         table.commit(table.read(), version=7)
 
+    obsolete = table.obsolete_folders(oldest_needed=6)
+    in_use = " ".join(table.read(6).inputFiles() + table.read(7).inputFiles())
+    assert len(obsolete) == 7
+    assert not any(folder.removeprefix("file:") in in_use for folder in obsolete)
+
 
 def test_feeds_may_be_split_reordered_repeated_and_stopped(spark, awkward_folder, tmp_path):
     tables, stored = Tables(spark, awkward_folder), CurrentTape(spark, str(tmp_path / "tape"))
@@ -63,7 +69,7 @@ def test_a_correction_moves_a_row_between_pools_and_keyless_rows_are_set_aside(s
     stored = CurrentTape(spark, str(tmp_path))
     pools = stored_pool_speeds(spark, str(tmp_path / "pools"))
     feed = tape(spark, [loan_month("A", "12022", orig_rate="7"), loan_month("A", "never")])
-    feed = feed.withColumnRenamed("row_id", "update_id").withColumn("sent_at", F.timestamp_seconds(F.lit(0)))
+    feed = feed.selectExpr("*", "row_id as update_id", "timestamp'2026-04-01' as sent_at")
     with pytest.raises(ValueError, match="No tape"):
         stored.merge(feed)
 

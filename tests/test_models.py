@@ -131,7 +131,8 @@ def test_each_half_year_gets_the_model_of_its_past(spark, medium_folder, rows):
         if fold.n_train_positive:
             _, minimum, exact = exact_fit(rows, train)
             assert fold.objective_per_row == pytest.approx(minimum / train.sum(), rel=1e-6)
-            assert fold.test_auc == pytest.approx(pairwise_auc(labels[test], exact[test]), abs=0.005)
+            exact_auc = pairwise_auc(labels[test], exact[test])
+            assert fold.test_auc == pytest.approx(exact_auc, abs=0.005)
 
 
 def test_penalty_search_picks_the_best_validation_auc(spark, medium_folder, rows):
@@ -181,9 +182,10 @@ def test_offsets_are_found_however_far_off_the_scores_are(spark):
     rows = [(state, y, logit) for state, logit in logits.items() for y in (0, 0, 0, 1)]
     rows += [("always", 1, 0.0), (None, 0, 0.0)]
     scored = small_table(spark, rows, "state string, y_next int, logit double")
-    found = states.calibrate_state_offsets(scored.withColumn("act_period_dt", F.lit(month(2022, 1))))
+    dated = scored.withColumn("act_period_dt", F.lit(month(2022, 1)))
+    found = states.calibrate_state_offsets(dated).select("state", "logit_offset")
     expected = {state: -np.log(3) - logit for state, logit in logits.items()} | {"always": None}
-    assert dict(found.select("state", "logit_offset").collect()) == pytest.approx(expected, abs=1e-7)
+    assert dict(found.collect()) == pytest.approx(expected, abs=1e-7)
 
 
 @pytest.mark.parametrize("curve", [(0.1, 0.7, 3.0, 0.8), (0.9, 0.2, 0.7, -2.0)])

@@ -78,7 +78,8 @@ def test_lines_split_as_a_strict_csv_reader_does(spark, texts):
             (fields,) = csv.reader([text], delimiter="|", strict=True)
         except csv.Error:
             return None
-        return [None if field in ("", "NA") else field for field in fields] if text.strip() else None
+        values = [None if field in ("", "NA") else field for field in fields]
+        return values if text.strip() else None
 
     def split(line):
         fields = F.transform(lines.split_fields(line, needed=20), lines.field_value)
@@ -89,8 +90,8 @@ def test_lines_split_as_a_strict_csv_reader_does(spark, texts):
 
 def test_a_huge_quoted_field_is_read_whole(spark):
     line = 'a|"' + '|""x' * 250_000 + '"|b'
-    (value,) = evaluate(spark, lambda text: lines.field_value(lines.split_fields(text, 3)[1]), [line])
-    assert value == '|"x' * 250_000
+    found = evaluate(spark, lambda text: lines.field_value(lines.split_fields(text, 3)[1]), [line])
+    assert found == ['|"x' * 250_000]
 
 
 def test_utc_day_ignores_the_session_time_zone(finely_sliced):

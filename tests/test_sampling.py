@@ -1,15 +1,18 @@
 """Samples are of the right size, unbiased and repeatable."""
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from paydown.operators.sampling import sample_loans, sample_rows
 from paydown.queries.loans import sample_quarter_rows, sample_whole_loans
+from paydown.queries.quality import sampling_bias
+from paydown.queries.sql import statement
 from paydown.sources.tables import Tables
 from tests.building import column, loan_month, tape
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +26,7 @@ def plausible(n_drawn: int, n: int) -> bool:
 
 def test_quotas_are_exact_with_halves_going_to_even(spark):
     sizes = {"a": 16, "b": 17, "c": 50, "d": 150, "e": 250}
-    rows = (loan_month(None, None, file_quarter=name) for name, n in sizes.items() for _ in range(n))
+    rows = (loan_month(None, None, file_quarter=name) for name in Counter(sizes).elements())
     drawn = sample_rows(tape(spark, rows)).groupBy("file_quarter").count()
     assert dict(drawn.collect()) == {"b": 1, "c": 2, "d": 4, "e": 8}
 
@@ -58,3 +61,21 @@ def test_fractions_at_the_ends(staged):
     assert sample_rows(staged, 1) is staged
     with pytest.raises(ValueError, match="above 0"):
         sample_rows(staged, 0)
+
+
+def test_the_bias_report_measures_each_samples_own_panel(spark, medium_folder, staged):
+    found = {row.sample: row for row in sampling_bias(spark, medium_folder).collect()}
+    samples = {"none": staged, "rows": sample_rows(staged), "loans": sample_loans(staged)}
+    for name, drawn in samples.items():
+        (expected,) = run_sql(
+            medium_folder,
+            f"""
+            WITH loan_tape AS (
+                FROM main.loan_tape WHERE row_id IN (SELECT unnest({column(drawn, "row_id")}))
+            )
+            SELECT count(*), avg(y_next), avg(age_m), avg(burnout_months)
+            FROM ({statement("model_panel")})
+            """,
+        ).to_pylist()
+        assert found[name][1:] == pytest.approx(tuple(expected.values()))
+    assert found["rows"].mean_age < found["none"].mean_age / 2 < found["loans"].mean_age

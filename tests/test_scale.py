@@ -1,6 +1,7 @@
 """The properties of the plans that let them run on a large cluster."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -44,7 +45,8 @@ def test_row_by_row_reports_do_not_shuffle(spark, medium_folder, plan_of, report
 
 
 def test_the_riskiest_loans_are_cut_down_before_the_shuffle_by_state(spark, medium_folder, plan_of):
-    assert re.search(r"WindowGroupLimit .*Partial", plan_of(scores.top_risk_loans(spark, medium_folder)))
+    plan = plan_of(scores.top_risk_loans(spark, medium_folder))
+    assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
 def test_a_table_is_broadcast_only_within_its_bound(spark, plan_of):
@@ -63,6 +65,17 @@ def test_stored_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    def new_folder():
+        return Path(execution.scratch_folder(spark, "test").removeprefix("file:"))
+
+    before = new_folder()
+    with execution.scratch_scope():
+        inside = [new_folder(), *execution.run_concurrently(spark, [new_folder])]
+        assert all(folder.exists() for folder in inside)
+    assert before.exists() and not any(folder.exists() for folder in inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -91,7 +91,11 @@ def test_streamed_labels_equal_batch_labels(finely_sliced, awkward_folder, tmp_p
 @pytest.mark.parametrize("stop", [stop_before_commit, stop_after_commit])
 def test_payoffs_are_counted_once_across_a_kill(spark, tmp_path, stop):
     deliveries = Deliveries(tmp_path, schemas.LOAN_TAPE, keep_pool_payoffs)
-    ignored = [loan_month(None, "012022"), loan_month("X", "bad"), loan_month("X", "012022", orig_rate="?")]
+    ignored = [
+        loan_month(None, "012022"),
+        loan_month("X", "bad"),
+        loan_month("X", "012022", orig_rate="?"),
+    ]
     deliveries.send(tape(spark, [loan_month("A", "012022", True), *ignored]))
     deliveries.send(tape(spark, [loan_month("B", "012022", True, orig_upb=None)]), stop)
     stored = deliveries.send(tape(spark, [loan_month("C", "012022")] * 2))
@@ -146,8 +150,9 @@ def test_messages_are_scored_once_with_their_loans_age(spark, tmp_path):
     )
     deliveries = Deliveries(tmp_path, schemas.TAPE_UPDATES, job)
     known = (1, sent(1), loan_month("A", "042026"))
-    unscored = (2, sent(1), loan_month("A", "112024")), (3, sent(1), loan_month("A", "012026", product="ARM"))
-    deliveries.send(feed(spark, known, *unscored))
+    before_any_rate = (2, sent(1), loan_month("A", "112024"))
+    adjustable = (3, sent(1), loan_month("A", "012026", product="ARM"))
+    deliveries.send(feed(spark, known, before_any_rate, adjustable))
     young = (4, sent(1), loan_month("A", "122024")), (5, sent(1), loan_month("new", "012026"))
     stored = deliveries.send(feed(spark, known, *young), stop_before_commit)
     assert sorted(stored.select("update_id", "age_m", "smm_pred").collect()) == [
