@@ -112,8 +112,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        inheriting = inheritable_thread_target(spark)
-        running = [pool.submit(copy_context().run, inheriting(job)) for job in jobs]
+        # Each job gets its own copy of the caller's job group, tags and scratch scope.
+        inheriting = (inheritable_thread_target(spark)(job) for job in jobs)
+        running = [pool.submit(copy_context().run, job) for job in inheriting]
         return [job.result() for job in running]
 
 

@@ -8,12 +8,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paydown.execution import collect_at_most, run_concurrently, small_table
 from paydown.functions.constants import constant_array
-from paydown.models.periods import Month, Period, class_weight, split_name
+from paydown.models.periods import Period, class_weight, split_name
 from paydown.schemas import CATEGORIES, NUMERIC_FEATURES, present
 
 MAX_LEVEL_MONTHS = 5_000_000
@@ -56,7 +56,7 @@ class Design:
     panel: DataFrame
     period: Period
     encoding: Encoding
-    moments: Mapping[dt.date, Row]
+    moments: Mapping[dt.date, np.ndarray]
     level_counts: Mapping[dt.date, Counter]
 
     @classmethod
@@ -72,17 +72,20 @@ class Design:
         Levels come from all its months. With `drop_first`, each column's first gets no dummy.
         """
         categories = present(panel, categories)
-        moments, counts = run_concurrently(
+        period, moments, counts = run_concurrently(
             panel.sparkSession,
-            [lambda: _monthly_moments(panel, numeric), lambda: _level_counts(panel, categories)],
+            [
+                lambda: Period.of(panel),
+                lambda: _monthly_moments(panel, numeric),
+                lambda: _level_counts(panel, categories),
+            ],
         )
         found = sorted({(column, level) for month in counts.values() for column, level, _ in month})
         levels = {
             name: [level for column, level in found if column == name][int(drop_first) :]
             for name in categories
         }
-        months = sorted(Month(start, row.n_rows, row.n_positive) for start, row in moments.items())
-        return cls(panel, Period(tuple(months)), Encoding(numeric, levels), moments, counts)
+        return cls(panel, period, Encoding(numeric, levels), moments, counts)
 
     @property
     def train(self) -> Period:
@@ -98,7 +101,8 @@ class Design:
         """The features' centres and scales over the rows of a period."""
         if not train.months:
             return Scaling(np.zeros(len(self.encoding.names)), np.ones(len(self.encoding.names)))
-        mean, variance = _pooled([self.moments[month.start] for month in train.months])
+        starts, sizes, _ = zip(*train.months, strict=True)
+        mean, variance = _pooled([self.moments[start] for start in starts], sizes)
         share = self.dummy_counts(train).sum(axis=0) / train.n_rows
         std = np.sqrt(np.concatenate([variance, share * (1 - share)]))
         return Scaling(np.concatenate([mean, share]), np.where(std > 0, std, 1.0))
@@ -132,41 +136,33 @@ def standardized_features(encoding: Encoding, scaling: Scaling) -> Column:
         f"({name} - double('{mean}')) / double('{std}')"
         for name, mean, std in zip(encoding.numeric, scaling.mean, scaling.std, strict=False)
     )
-    parts, start = [F.expr(f"array({numeric})")], len(encoding.numeric)
-    for column, levels in encoding.levels.items():
-        own = slice(start, start + len(levels))
-        off, on = (
-            constant_array((value - scaling.mean[own]) / scaling.std[own], "double")
-            for value in (0, 1)
-        )
-        at = level_number(column, levels)
-        switched_on = F.concat(
-            F.slice(off, 1, at - 1), F.slice(on, at, 1), F.slice(off, at + 1, len(levels))
-        )
-        parts.append(F.when(at > 0, switched_on).otherwise(off))
-        start = own.stop
-    return F.concat(*parts)
-
+    dummy_scaling = (figures[len(encoding.numeric) :] for figures in (scaling.mean, scaling.std))
+    dummies = defaultdict(list)
+    for (column, level), mean, std in zip(encoding.dummies, *dummy_scaling, strict=True):
+        dummies[column].append({"level": level, "on": (1 - mean) / std, "off": (0 - mean) / std})
 
-def level_number(column: str, levels: Sequence[str]) -> Column:
-    """The place of a row's level in the list, from 1; 0 for null and for any other level."""
-    place = F.array_position(constant_array(levels, "string"), F.col(column))
-    return F.zeroifnull(place).cast("int")
+    def one_hot(column: str) -> Column:
+        listed = constant_array(dummies[column], "struct<level: string, on: double, off: double>")
+        level = F.col(column)
+        return F.transform(listed, lambda d: F.when(d.level == level, d.on).otherwise(d.off))
 
+    return F.concat(F.expr(f"array({numeric})"), *map(one_hot, dummies))
 
-def _monthly_moments(panel: DataFrame, numeric: Sequence[str]) -> dict[dt.date, Row]:
-    """Count, mean, variance and extremes per month. The calendar bounds what is fetched."""
 
-    def per_feature(aggregate: str) -> Column:
-        values = ", ".join(f"{aggregate}(double({name}))" for name in numeric)
-        return F.expr(f"array({values}) as {aggregate}")
+def _monthly_moments(panel: DataFrame, numeric: Sequence[str]) -> dict[dt.date, np.ndarray]:
+    """Per month, the features' means, variances, minima and maxima, as four lines.
 
-    months = panel.groupBy("act_period_dt").agg(
-        F.expr("count(*) as n_rows"),
-        F.expr("count_if(y_next = 1) as n_positive"),
-        *map(per_feature, ("avg", "var_pop", "min", "max")),
+    The calendar bounds what is fetched.
+    """
+    # Four aggregates over one long column stay in generated code; eighty side by side would not.
+    values = panel.select("act_period_dt", F.posexplode(F.array(*numeric).cast("array<double>")))
+    figures = values.groupBy("act_period_dt", "pos").agg(
+        F.avg("col"), F.var_pop("col"), F.min("col"), F.max("col")
     )
-    return {month.act_period_dt: month for month in months.collect()}
+    moments = defaultdict(lambda: np.zeros((4, len(numeric))))
+    for month, position, *own in figures.collect():
+        moments[month][:, position] = own
+    return dict(moments)
 
 
 def _level_counts(panel: DataFrame, categories: Sequence[str]) -> dict[dt.date, Counter]:
@@ -180,12 +176,9 @@ def _level_counts(panel: DataFrame, categories: Sequence[str]) -> dict[dt.date,
     return dict(counts)
 
 
-def _pooled(months: Sequence[Row]) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and variance over several months; exact for a feature that is constant."""
-    n, means, variances, lows, highs = (
-        np.array([month[name] for month in months])
-        for name in ("n_rows", "avg", "var_pop", "min", "max")
-    )
+def _pooled(moments: Sequence[np.ndarray], n: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and variance over months of `n` rows each; exact for a feature that is constant."""
+    means, variances, lows, highs = np.stack(moments, axis=1)
     mean = np.average(means, axis=0, weights=n)
     variance = np.average(variances + (means - mean) ** 2, axis=0, weights=n)
     constant = lows.min(axis=0) == highs.max(axis=0)

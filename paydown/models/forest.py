@@ -34,6 +34,10 @@ def challenger_scores(
         numTrees=n_trees,
         maxDepth=depth,
         minWeightFractionPerNode=0.01,
+        featureSubsetStrategy="sqrt",
+        # Half the rows per tree vary as much as a bootstrap does, and are cheaper to draw.
+        bootstrap=False,
+        subsamplingRate=0.5,
         seed=seed,
     ).fit(rows.where(train.holds_row()).withColumn("weight", class_weight(train)))
     scored = forest.transform(rows.where(test.holds_row()))

@@ -12,10 +12,12 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paydown.functions.constants import constant_array
 from paydown.models import newton
-from paydown.models.encoding import Design, Scaling, level_number
+from paydown.models.encoding import Design, Encoding, Scaling
 from paydown.models.periods import Period, class_weight
 from paydown.models.scoring import INTERCEPT, LogisticModel, Term
 
@@ -78,22 +80,10 @@ def fit_sparse(design: Design, training: Training) -> Fit:
     Features are scaled but not centred, so that the dummies stay sparse. Since the intercept is
     not penalised, it absorbs the centres without changing the minimum.
     """
-    (period, c), encoding = training, design.encoding
+    period, c = training
     scaling = design.scaling(period)
     rows = design.panel.where(period.holds_row()).withColumn("weight", class_weight(period))
 
-    vectors, inputs = rows, list(encoding.numeric)
-    for column, levels in encoding.levels.items():
-        if levels:
-            # Rows without a dummy of their own go to an extra last level, which is dropped.
-            index = F.pmod(level_number(column, levels) - 1, F.lit(len(levels) + 1))
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": len(levels) + 1}}
-            vectors = vectors.withColumn(column, index.cast("double")).withMetadata(column, nominal)
-            encoder = OneHotEncoder(inputCol=column, outputCol=f"{column}_dummies")
-            vectors = encoder.fit(vectors).transform(vectors)
-            inputs.append(encoder.getOutputCol())
-    vectors = VectorAssembler(inputCols=inputs, outputCol="raw").transform(vectors)
-    scaler = ElementwiseProduct(scalingVec=1 / scaling.std, inputCol="raw", outputCol="features")
     # MLlib averages the loss over the weights, which sum to the number of rows.
     fitted = LogisticRegression(
         labelCol="y_next",
@@ -102,7 +92,7 @@ def fit_sparse(design: Design, training: Training) -> Fit:
         standardization=False,
         maxIter=newton.MAX_ITERATIONS,
         tol=1e-9,
-    ).fit(scaler.transform(vectors))
+    ).fit(_with_sparse_features(rows, design.encoding, scaling))
 
     slopes = fitted.coefficients.toArray()
     intercept = fitted.intercept + slopes @ (scaling.mean / scaling.std)
@@ -112,6 +102,24 @@ def fit_sparse(design: Design, training: Training) -> Fit:
     return Fit(model, float(loss + slopes @ slopes / (2 * c)) / period.n_rows)
 
 
+def _with_sparse_features(rows: DataFrame, encoding: Encoding, scaling: Scaling) -> DataFrame:
+    """Add the MLlib vector ``features``: every feature in order, divided by its scale."""
+    inputs = list(encoding.numeric)
+    for column in filter(encoding.levels.get, encoding.levels):
+        levels = encoding.levels[column]
+        place = F.nullifzero(F.array_position(constant_array(levels, "string"), F.col(column)))
+        # Rows without a dummy of their own go to an extra last level, which the encoder drops.
+        index = F.coalesce(place - 1, F.lit(len(levels))).cast("double")
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(levels) + 1}}
+        rows = rows.withColumn(column, index).withMetadata(column, nominal)
+        encoder = OneHotEncoder(inputCol=column, outputCol=f"{column}_dummies")
+        rows = encoder.fit(rows).transform(rows)
+        inputs.append(encoder.getOutputCol())
+    assembled = VectorAssembler(inputCols=inputs, outputCol="raw").transform(rows)
+    scaler = ElementwiseProduct(scalingVec=1 / scaling.std, inputCol="raw", outputCol="features")
+    return scaler.transform(assembled)
+
+
 def _first_guess(design: Design, train: Period, c: float, scaling: Scaling) -> np.ndarray:
     """Start each dummy at the smoothed log odds of its own level.
 

@@ -100,9 +100,9 @@ def minimise(
     `key` is a whole number that assigns rows to problems. `offset` is a fixed part of the logit.
     """
     offset = F.lit(0.0) if offset is None else offset
-    rows = panel.select(
-        key.alias("key"), offset.alias("offset"), "y_next", *encoding.numeric, *encoding.levels
-    )
+    # One array crosses into Arrow twice as fast as its elements would as columns.
+    numbers = F.array(key, "y_next", offset, F.lit(1.0), *encoding.numeric)
+    rows = panel.select(key.alias("key"), numbers.alias("numbers"), *encoding.levels)
     n_tasks, no_step = rows.rdd.getNumPartitions(), np.zeros(len(encoding.names) + 1)
     solutions = [Solution(no_step + problem.first_guess, no_step) for problem in problems]
     unsolved = list(zip(problems, solutions, strict=True))
@@ -112,7 +112,7 @@ def minimise(
         trials = [asdict(p) | {"point": s.coefficients + s.step} for p, s in unsolved]
         first, last = min(p.first_key for p, _ in unsolved), max(p.last_key for p, _ in unsolved)
         totals = _sum_over_batches(
-            rows.where(f"key between {first} and {last}"),
+            rows.where(f"key between {first} and {last}").drop("key"),
             _measure(encoding, trials),
             shape=(len(trials), 1 + len(no_step) + len(no_step) ** 2),
             n_tasks=n_tasks,
@@ -169,9 +169,8 @@ def _measure(encoding: Encoding, trials: list[dict]) -> Callable[[pa.RecordBatch
     def batch_sums(batch: pa.RecordBatch) -> np.ndarray:
         cell, dummies = cells_of(batch)
         order = np.argsort(cell, kind="stable")
-        lines = [batch["y_next"], batch["offset"], np.ones(len(batch)), *map(batch.column, numeric)]
-        table = np.array([np.asarray(line)[order] for line in lines], dtype=float)
-        key, cell = batch["key"].to_numpy()[order], cell[order]
+        numbers = batch["numbers"].flatten().to_numpy().reshape(len(batch), -1)[order].T.copy()
+        key, table, cell = numbers[0], numbers[1:], cell[order]
         sums = np.zeros((len(trials), 1 + width + width**2))
         for number, trial in enumerate(trials):
             own = np.flatnonzero((trial["first_key"] <= key) & (key <= trial["last_key"]))

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paydown.execution import materialize, small_table
+from paydown.execution import small_table
 from paydown.functions.constants import constant_array
 from paydown.functions.numeric import in_units
 from paydown.models.encoding import Design
@@ -51,14 +51,11 @@ def holdout_auc(design: Design, model: LogisticModel) -> DataFrame:
 
 
 def compare_models(panel: DataFrame, models: Mapping[str, LogisticModel]) -> DataFrame:
-    """Each model's mean score, Brier score and exact AUC on both sides of the time split."""
-    scored = score_with_each(panel, models)
-    scored = materialize(scored.select("model_name", "act_period_dt", "y_next", "smm_pred"))
-    one_copy = scored.where(F.col("model_name") == min(models, default=None))
-    train, _ = Period.of(one_copy).split()
+    """Each model's mean score, Brier score and exact AUC on both sides of a stored panel."""
+    train, _ = Period.of(panel).split()
     score = F.col("smm_pred")
     return roc_auc(
-        scored.withColumn("split_name", split_name(train)),
+        score_with_each(panel.withColumn("split_name", split_name(train)), models),
         in_units(score, SCORE_DECIMALS),
         by=["model_name", "split_name"],
         means={"mean_score": score, "brier": (score - F.col("y_next")) ** 2},

@@ -54,11 +54,11 @@ def _task_moments(panel: DataFrame, names: list[str]) -> DataFrame:
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, origin, sums, products = 0, np.zeros(width), np.zeros(width), np.zeros((width, width))
         for batch in filter(len, batches):
-            values = np.array([column.to_numpy() for column in batch.columns], dtype=float)
+            values = batch["values"].flatten().to_numpy().reshape(-1, width)
             # Measuring from the first row avoids cancellation and keeps a constant at exactly 0.
-            origin = origin if n else values[:, 0].copy()
-            values -= origin[:, None]
-            n, sums, products = n + len(batch), sums + values.sum(1), products + values @ values.T
+            origin = origin if n else values[0].copy()
+            values = values - origin
+            n, sums, products = n + len(batch), sums + values.sum(0), products + values.T @ values
         shift = sums / max(n, 1)
         means, centred = origin + shift, products - np.outer(sums, shift)
         yield pa.record_batch(
@@ -76,5 +76,5 @@ def _task_moments(panel: DataFrame, names: list[str]) -> DataFrame:
 
     # One more task, without rows, reports every pair even if the panel has no partitions.
     no_rows = panel.sparkSession.range(0, 1, numPartitions=1).where("id < 0")
-    rows = panel.select(names).union(no_rows.selectExpr(["0"] * width))
-    return rows.mapInArrow(reduce, _TASK_MOMENTS)
+    rows = panel.select(F.array(*names).cast("array<double>").alias("values"))
+    return rows.union(no_rows.select(F.array("id"))).mapInArrow(reduce, _TASK_MOMENTS)

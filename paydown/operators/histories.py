@@ -53,9 +53,14 @@ class Histories:
         require_columns(typed, ["row_id", "loan_id"], "The loan table")
         identified = typed.dropna(subset="loan_id")
         cuts = _choose_cuts(identified, n_rows=typed.count())
-        places = [cut._asdict() for cut in cuts]
-        sliced = with_slice(identified, _table_order(), places, _PLACE_TYPE)
         inside = {number: cut.loan_id for number, cut in enumerate(cuts) if cut.day is not None}
+        if inside:
+            places = [cut._asdict() for cut in cuts]
+            sliced = with_slice(identified, _table_order(), places, _PLACE_TYPE)
+        else:
+            # Comparing ids alone is several times cheaper, and enough for cuts between loans.
+            loans = [cut.loan_id for cut in cuts]
+            sliced = with_slice(identified, F.col("loan_id"), loans, "string")
         split_slices = {number + side for number in inside for side in (0, 1)}
         return cls(sliced, tuple({*inside.values()}), tuple(split_slices), len(cuts) + 1)
 
@@ -167,7 +172,7 @@ def _choose_cuts(rows: DataFrame, n_rows: int) -> list[_Place]:
     n_slices = slice_count(rows.sparkSession, n_rows)
     if n_slices == 1:
         return []
-    drawn = sample_keys(rows, _table_order(), F.xxhash64("row_id"), n_rows, n_slices)
+    drawn = sample_keys(rows, _table_order(), ["row_id"], n_rows, n_slices)
     sample = sorted(_Place(*place) for place in drawn)
     loan_sizes = Counter(place.loan_id for place in sample)
     half_a_slice = len(sample) / n_slices / 2

@@ -16,11 +16,14 @@ MIN_SAMPLED_KEYS = 1_000
 MIN_VALUES_PER_SLICE = 50_000
 
 
-def sample_keys(rows: DataFrame, key: Column, lot: Column, n_rows: int, n_slices: int) -> list:
+def sample_keys(
+    rows: DataFrame, key: Column, unique_by: Sequence[str], n_rows: int, n_slices: int
+) -> list:
     """Keys to place cuts with. Their number depends on the slices, not on the rows.
 
-    `lot` is a hash that differs from row to row, so the draw is the same on every attempt.
+    A hash of the columns `unique_by` decides, so the draw is the same on every attempt.
     """
+    lot = F.xxhash64(F.lit(SLICE), *unique_by)
     stride = max(n_rows // max(n_slices * SAMPLED_KEYS_PER_SLICE, MIN_SAMPLED_KEYS), 1)
     return [drawn for (drawn,) in rows.where(lot % stride == 0).select(key).collect()]
 
@@ -40,7 +43,7 @@ def with_slice(rows: DataFrame, key: Column, cuts: Sequence, key_type: str) -> D
     per step, because a lambda over the cuts would fall out of generated code.
     """
     passed, sought = F.col(SLICE), F.col("slice_key")
-    rows = rows.withColumns({"slice_key": key, SLICE: F.lit(0)})
+    rows = rows.withColumns({"slice_key": key.cast(key_type), SLICE: F.lit(0)})
     for power in reversed(range(len(cuts).bit_length())):
         step = 2**power
         reachable = constant_array(cuts[step - 1 :: 2 * step], key_type)
@@ -74,7 +77,7 @@ def cumulative_counts(
         return distinct.withColumns(_below(counts, by, value) | _totals(counts, by))
 
     key = F.col(value).cast("double")
-    sample = sample_keys(distinct, key, F.xxhash64(*by, value), n_values, n_slices)
+    sample = sample_keys(distinct, key, [*by, value], n_values, n_slices)
     sliced = with_slice(distinct, key, evenly_spaced(sorted(sample), n_slices), "double")
     per_slice = sliced.groupBy(*by, SLICE).agg(*(F.sum(name).alias(name) for name in counts))
     earlier = F.struct(*named(_below(counts, by, SLICE)))

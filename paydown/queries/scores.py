@@ -23,7 +23,8 @@ def score_loan_months(spark: SparkSession, folder: str) -> DataFrame:
 def compare_stored_models(spark: SparkSession, folder: str) -> DataFrame:
     """Mean score, Brier score and exact AUC of every stored model, on train and test months."""
     inputs = Inputs(spark, folder)
-    return validation.compare_models(inputs.panel(), scoring.stored_models(inputs.model_terms()))
+    models = scoring.stored_models(inputs.model_terms())
+    return validation.compare_models(inputs.stored_features(), models)
 
 
 def loan_score_curves(spark: SparkSession, folder: str) -> DataFrame:

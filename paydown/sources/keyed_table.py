@@ -6,6 +6,9 @@ version intact and can simply be run again. A read lays the later commits over t
 A table has one writer at a time.
 """
 
+from __future__ import annotations
+
+import json
 import math
 from collections.abc import Iterator, Sequence
 
@@ -23,6 +26,7 @@ IS_DELETED = "is_deleted"
 MIN_COMMITS_PER_SNAPSHOT, MAX_COMMITS_PER_SNAPSHOT = 3, 200
 
 _CHANGES, _SNAPSHOTS, _MARKER = "changes", "snapshots", "_COMMITTED"
+_LAYOUT = "_layout.json"
 
 
 class KeyedTable:
@@ -30,9 +34,18 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
         self._spark, self._root = spark, Location(spark, folder)
+        self._layout = {"schema": schema, "keys": list(keys)}
         self._stored_schema = f"{schema}, {IS_DELETED} boolean, version bigint"
         self.columns, self.keys = StructType.fromDDL(schema).names, list(keys)
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> KeyedTable:
+        """An existing table, with the schema and keys that it was written with."""
+        layout = Location(spark, folder) / _LAYOUT
+        if not layout.exists():
+            raise FileNotFoundError(f"There is no keyed table in {folder}")
+        return cls(spark, folder, **json.loads(layout.read_text()))
+
     def version(self) -> int:
         """The number of the latest commit; -1 before the first."""
         return next(self._finished(_CHANGES), -1)
@@ -40,9 +53,9 @@ class KeyedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a version, by default the latest."""
         layers = self._layers(math.inf if version is None else version)
-        rows = self._open(layers[:1])
+        rows = self._scan(layers[:1])
         if len(layers) > 1:
-            changes, key = self._open(layers[1:]), F.struct(*self.keys)
+            changes, key = self._scan(layers[1:]), F.struct(*self.keys)
             untouched = rows.join(changes.select(key.alias("key")), key == F.col("key"), "anti")
             rows = untouched.union(changes if len(layers) == 2 else self._newest(changes))
         return rows.where(f"not {IS_DELETED}").select(self.columns)
@@ -50,7 +63,7 @@ class KeyedTable:
     def changed_keys(self, after: int, through: int) -> DataFrame:
         """The keys that the commits in a range of versions touched, once per commit."""
         versions = self._finished(_CHANGES, after, through)
-        return self._open([self._folder(_CHANGES, number) for number in versions]).select(self.keys)
+        return self._scan([self._folder(_CHANGES, number) for number in versions]).select(self.keys)
 
     def commit(self, changes: DataFrame, version: int | None = None) -> None:
         """Upsert rows with distinct keys; those with a true ``is_deleted`` remove their key.
@@ -61,6 +74,8 @@ class KeyedTable:
         version = latest + 1 if version is None else version
         if version <= latest:
             raise ValueError(f"{self._root} is at version {latest}, so {version} cannot be next")
+        if latest < 0:
+            (self._root / _LAYOUT).write_text(json.dumps(self._layout))
         self._write(_CHANGES, version, changes)
         base, *later = self._layers(version)
         if len(later) >= MAX_COMMITS_PER_SNAPSHOT or (
@@ -102,7 +117,7 @@ class KeyedTable:
         stored.write.parquet(str(folder), mode="overwrite")
         (folder / _MARKER).write_text("")
 
-    def _open(self, folders: Sequence[Location]) -> DataFrame:
+    def _scan(self, folders: Sequence[Location]) -> DataFrame:
         if not folders:
             return small_table(self._spark, [], self._stored_schema)
         return self._spark.read.schema(self._stored_schema).parquet(*map(str, folders))

@@ -12,6 +12,7 @@ from paydown import cli
 from paydown.plans import diagnostics, modelling
 from paydown.queries import jobs
 from paydown.queries.sql import statement
+from paydown.sources.keyed_table import KeyedTable
 from paydown.sources.results import COEFFICIENTS, POOLS, TRADES, Results
 from paydown.sources.tables import Tables
 from tests.brute_force import BalancedLogit, feature_matrix, is_train, sigmoid, with_intercept
@@ -168,13 +169,16 @@ def test_the_other_commands(spark, small_folder, tmp_path, capsys):
 
     staged = ["--staged", tables.path("loan_tape")]
     assert cli.main(["merge", tables.path("tape_updates"), str(tmp_path / "book"), *staged]) == 0
-    assert list((tmp_path / "book" / "pools").rglob("*.parquet"))
+    merged = KeyedTable.open(spark, str(tmp_path / "book" / "tape" / "rows")).read()
+    expected = run_sql(small_folder, statement("upsert_tape_updates"))
+    assert_same_rows(merged.select(expected.column_names), expected)
+    assert KeyedTable.open(spark, str(tmp_path / "book" / "pools")).version() == 1
 
     tables.tape_updates().write.parquet(str(tmp_path / "inbox"))
     stream = ["stream", "scores", str(tmp_path / "inbox"), str(tmp_path / "scores"), *staged]
     assert cli.main(stream) == 1
     assert cli.main([*stream, "--terms", tables.path("model_terms")]) == 0
-    assert list((tmp_path / "scores" / "table").rglob("*.parquet"))
+    assert not KeyedTable.open(spark, str(tmp_path / "scores" / "table")).read().isEmpty()
 
 
 def test_commands_report_bad_input_without_a_traceback(spark, tmp_path, caplog):
