@@ -66,8 +66,8 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _ingest_prices(spark: SparkSession, arguments: Arguments) -> None:
-    """Store wide price exports as one price per quote and coupon."""
-    ingest.ingest_prices(spark, arguments.raw, arguments.table)
+    """Store wide price exports in FOLDER/prices, as one price per quote and coupon."""
+    ingest.ingest_prices(spark, arguments.raw, arguments.folder)
 
 
 def _model(spark: SparkSession, arguments: Arguments) -> None:
@@ -154,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, "raw", "staged").add_argument(
         "--quarters", nargs="+", default=schemas.DEFAULT_QUARTERS, help="default: 2022Q1 to 2023Q4"
     )
-    command("ingest-prices", _ingest_prices, "raw", "table")
+    command("ingest-prices", _ingest_prices, "raw", "folder")
     _add_model_options(command("model", _model, "staged", "results"))
     command("diagnostics", _diagnostics, "results", "output")
     _add_model_options(command("all", _all, "raw", "folder"))

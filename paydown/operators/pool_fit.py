@@ -1,6 +1,7 @@
 """How well model speeds match actual ones. Each pool counts once, whatever its size.
 
-These steps take a stored pool table, which has one row per month and coupon.
+A pool table has one row per month and coupon however many loans there are, so the two curves here
+are windowed as a whole. `curves` has their loan-level counterparts.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -53,14 +53,15 @@ def run_diagnostics(
 
     written = run_concurrently(spark, (partial(write, name) for name in charts))
     tables = dict(zip(charts, written, strict=True))
-    write_wide_heatmaps(tables["cpr_heatmaps"], f"{output_folder}/cpr_heatmaps_wide")
+    write_wide_heatmaps(tables["cpr_heatmaps"], output_folder)
     return tables
 
 
 def write_wide_heatmaps(matrices: DataFrame, folder: str) -> None:
     """Write each measure's matrix as CSV, with a row per month and a column per coupon."""
     wide = pool_fit.wide_heatmaps(matrices).orderBy("measure", "year_month")
-    wide.write.partitionBy("measure").csv(folder, mode="overwrite", **CSV_OPTIONS)
+    path = f"{folder}/cpr_heatmaps_wide"
+    wide.write.partitionBy("measure").csv(path, mode="overwrite", **CSV_OPTIONS)
 
 
 def index(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:

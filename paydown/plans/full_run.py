@@ -58,7 +58,7 @@ class FullRun:
         spark, staged = self.spark, self._path("staged")
         jobs = [lambda: ingest_quarters(spark, self.raw_loans, staged, self._quarters)]
         if self._has_prices():
-            jobs.append(lambda: ingest_prices(spark, self.raw_prices, self._path("prices")))
+            jobs.append(lambda: ingest_prices(spark, self.raw_prices, self.folder))
         return run_concurrently(spark, jobs)[0]
 
     def model(self) -> dict:

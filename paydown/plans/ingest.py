@@ -64,19 +64,20 @@ def ingest_quarters(
 
 
 @scratch_scope()
-def ingest_prices(spark: SparkSession, raw_path: str, table_path: str) -> DataFrame:
+def ingest_prices(spark: SparkSession, raw_path: str, folder: str) -> DataFrame:
     """Store wide price exports as one typed price per quote and coupon, and return that table.
 
-    Earlier output is replaced, unless it was made from these very exports.
+    It goes to ``prices`` in `folder`, replacing earlier output unless that came from these very
+    exports.
     """
-    source, target = Location(spark, raw_path), Location(spark, table_path)
+    source, target = Location(spark, raw_path), Location(spark, folder) / "prices"
     if valid_receipt(source, target) is None:
         prices, undated_files = read_price_exports(spark, raw_path)
         for (name,) in undated_files.take(MAX_REPORTED_ROWS):
             log.warning("%s has no Date heading and gives no prices", name)
-        prices.write.parquet(table_path, mode="overwrite")
+        prices.write.parquet(str(target), mode="overwrite")
         write_receipt(source, target, {})
-    return spark.read.schema(PRICES).parquet(table_path)
+    return spark.read.schema(PRICES).parquet(str(target))
 
 
 def _ingest_quarter(

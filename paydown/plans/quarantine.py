@@ -9,9 +9,9 @@ from paydown.reporting import report_table
 
 @scratch_scope()
 def quarantine_dropped_rows(staged: DataFrame, market_rates: DataFrame, folder: str) -> DataFrame:
-    """Write the dropped rows with all raw fields and the reason, and return what was written."""
-    dropped = dropped_rows(staged, market_rates)
-    dropped.write.parquet(folder, mode="overwrite")
-    written = staged.sparkSession.read.schema(dropped.schema).parquet(folder)
+    """Write those rows to ``dropped_rows`` in `folder`, with all raw fields and the reason."""
+    dropped, path = dropped_rows(staged, market_rates), f"{folder}/dropped_rows"
+    dropped.write.parquet(path, mode="overwrite")
+    written = staged.sparkSession.read.schema(dropped.schema).parquet(path)
     report_table("Quarantined rows", written.groupBy("reason").count())
     return written

@@ -137,7 +137,7 @@ def test_each_price_export_is_read_by_its_own_header(small_splits, tmp_path, cap
     for name, text in exports.items():
         (tmp_path / "raw" / name).write_text(text)
     with caplog.at_level(logging.WARNING):
-        prices = ingest_prices(small_splits, str(tmp_path / "raw"), str(tmp_path / "prices"))
+        prices = ingest_prices(small_splits, str(tmp_path / "raw"), str(tmp_path))
 
     assert sorted(prices.collect()) == [
         ("a 1%+.csv", dt.date(2022, 1, 3), "2022-01", 5.0, 99.0),
