@@ -99,25 +99,21 @@ def score_by_choice(rows: DataFrame, models: Sequence[LogisticModel], choice: Co
     centres = {name: means[name] for name in NUMERIC_FEATURES if name in means}
     categories = present(rows, CATEGORIES)
     require_columns(rows, centres, "The table to score")
-    bonuses = "".join(f", {column}: map<string, double>" for column in categories)
+    fields = [f"{name}: double" for name in ("constant", *centres)]
+    fields += [f"{column}: map<string, double>" for column in categories]
     weights = constant_array(
-        (_weights(model, centres, categories) for model in models),
-        f"struct<constant: double, slopes: array<double>{bonuses}>",
+        (_weights(model, centres, categories) for model in models), f"struct<{', '.join(fields)}>"
     )
     summands = [
         "weights.constant",
-        *(
-            f"get(slopes, {place}) * ({name} - double('{centre}'))"
-            for place, (name, centre) in enumerate(centres.items())
-        ),
+        *(f"weights.{name} * ({name} - double('{centre}'))" for name, centre in centres.items()),
         *(f"zeroifnull(try_element_at(weights.{column}, {column}))" for column in categories),
     ]
     return (
         rows.withColumn("weights", F.get(weights, choice))
-        .selectExpr("*", "weights.slopes")
         .withColumn("logit", F.expr(" + ".join(summands)))
         .withColumn("smm_pred", logistic(F.col("logit")))
-        .drop("weights", "slopes")
+        .drop("weights")
     )
 
 
@@ -160,6 +156,6 @@ def _weights(model: LogisticModel, centres: Mapping[str, float], categories: Seq
         constant += term.slope * (value - term.feature_mean)
     return {
         "constant": constant,
-        "slopes": [slopes.get(name, 0.0) for name in centres],
+        **{name: slopes.get(name, 0.0) for name in centres},
         **{column: bonuses[column] for column in categories},
     }

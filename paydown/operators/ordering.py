@@ -69,9 +69,9 @@ def cumulative_counts(
     Equal values are merged before the shuffle, and the distinct ones are summed slice by slice,
     so neither a heavily tied value nor a large group ends up in one task.
     """
-    distinct = rows.dropna(subset=[*by, value]).groupBy(*by, value)
-    distinct = materialize(distinct.agg(*named(counts)))
-    n_values = distinct.count()
+    stored = materialize(rows.groupBy(*by, value).agg(*named(counts)))
+    # Filtering any earlier would make Spark compute a derived value, such as a score, twice.
+    distinct, n_values = stored.dropna(subset=[*by, value]), stored.count()
     n_slices = slice_count(rows.sparkSession, n_values, MIN_VALUES_PER_SLICE)
     if n_slices == 1:
         return distinct.withColumns(_below(counts, by, value) | _totals(counts, by))

@@ -56,7 +56,8 @@ def parse_exports(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         "quote_date",
         "year_month",
         F.get(constant_array(COUPONS, "double"), "coupon_no").alias("coupon_bucket"),
-        parse_number(F.try_element_at("cells", "place")).alias("price"),
+        # Behind a generator the price is parsed once, not again for the filter below.
+        F.explode(F.array(parse_number(F.try_element_at("cells", "place")))).alias("price"),
     )
     return prices.dropna(subset="price")
 

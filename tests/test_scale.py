@@ -7,6 +7,8 @@ from types import SimpleNamespace
 import pytest
 
 from paydown import execution
+from paydown.models.scoring import score_with_each, stored_models
+from paydown.operators.pools import pool_speeds
 from paydown.queries import loans, scores, speeds
 from paydown.queries.inputs import Inputs
 
@@ -29,6 +31,17 @@ def test_all_loan_windows_share_one_shuffle_and_one_sort(spark, medium_folder, p
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_generated_methods_are_small_enough_to_be_compiled(spark, small_folder, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    inputs = Inputs(session, small_folder)
+    models = stored_models(inputs.model_terms())
+    for panel in (inputs.panel(), inputs.stored_features("orig_rate")):
+        plan = plan_of(pool_speeds(score_with_each(panel, models), ["model_name"]), "codegen")
+        sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", plan)]
+        assert 1000 < max(sizes) < 8000
+
+
 def test_actual_speeds_read_only_their_columns_and_push_the_filter(spark, medium_folder, plan_of):
     plan = plan_of(speeds.actual_pool_speeds(spark, medium_folder), "formatted")
     (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
