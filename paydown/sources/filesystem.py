@@ -60,10 +60,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Create or replace a small text file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create or replace a small file."""
         stream = self._files.create(self._path, True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
