@@ -9,6 +9,9 @@ U(0, 1). Here they come from four hashed uniforms, as ``r = -ln(u1 u2)``, ``beta
 ``c = -ln(u3 u4)``. The word's level ``t = floor(ln(weight) / r + beta)`` is then 0 whenever
 ``weight * u2 < 1``, and its key ``c / exp(r (t - beta + 1))`` equals ``c u2 (u1 u2)^t``. The word
 with the least key wins, and the sample is 16 bits of that word and its level.
+
+The least key is exponentially distributed, with the text's total weight as its rate. So a bound
+that needs no logarithm shows that most words cannot win, and only the rest are worked out in full.
 """
 
 from collections.abc import Sequence
@@ -16,12 +19,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paydown.llm.tables import let, whole_text
+from paydown.llm.tables import whole_text
 
-# Samples are drawn a band at a time, which keeps the generated code small enough to compile.
+# Winners are gathered a band to a row, which keeps the generated code small enough to compile.
 BAND_SAMPLES = 16
 SAMPLE_DIGITS = 4
 
+# The least key is this many times its mean once in 500 million samples. That sample may then be
+# another word's, which is thousands of times rarer than two samples agreeing by chance.
+HOPELESS_KEY = 20
+
 
 def fingerprints(
     docs: DataFrame, keys: Sequence[str] = ("doc_id",), n_samples: int = 64
@@ -36,18 +43,12 @@ def fingerprints(
     if n_samples < 1 or n_samples % BAND_SAMPLES:
         raise ValueError(f"The number of samples must be a multiple of {BAND_SAMPLES}")
     own_names = [f"key_{number}" for number in range(len(keys))]
-    places = range(BAND_SAMPLES)
-    terms = (
-        docs.select(*keys, _bag(whole_text()))
-        .toDF(*own_names, "bag")
-        .select(*own_names, F.inline_outer("bag"))
-        .withColumn("band", F.explode(F.lit(list(range(0, n_samples, BAND_SAMPLES)))))
-        .withColumns({f"h{k}": F.expr(f"xxhash64(term + band + {k})") for k in places})
-        .withColumns({f"t{k}": F.expr(_level(f"h{k}")) for k in places})
-    )
-    winners = (F.min(F.expr(_keyed_sample(f"h{k}", f"t{k}"))) for k in places)
-    digits = (F.lpad(F.hex(winner.bitwiseAND(0xFFFF)), SAMPLE_DIGITS, "0") for winner in winners)
-    bands = terms.groupBy(*own_names, "band").agg(F.concat(*digits).alias("digits"))
+    terms = _weighted_terms(docs.select(*keys, whole_text()).toDF(*own_names, "text"))
+    band, place = F.expr(f"sample DIV {BAND_SAMPLES}").alias("band"), F.col("sample") % BAND_SAMPLES
+    winners = (F.min(F.when(place == number, F.col("entry"))) for number in range(BAND_SAMPLES))
+    samples = (F.zeroifnull(winner).bitwiseAND(0xFFFF) for winner in winners)
+    digits = F.concat(*(F.lpad(F.hex(sample), SAMPLE_DIGITS, "0") for sample in samples))
+    bands = _contenders(terms, n_samples).groupBy(*own_names, band).agg(digits.alias("digits"))
     in_order = F.sort_array(F.collect_list(F.struct("band", "digits")))["digits"]
     whole = bands.groupBy(*own_names).agg(F.lower(F.array_join(in_order, "")))
     return whole.toDF(*keys, "fingerprint")
@@ -61,42 +62,44 @@ def likeness(ours: Column, theirs: Column) -> Column:
     return F.array_size(agreeing) / F.array_size(starts)
 
 
-def _bag(text: Column) -> Column:
-    """The hashed ``term`` and ``weight`` of each distinct word, counted within the row."""
-
-    def runs(terms: Column) -> Column:
-        places = F.sequence(F.lit(1), F.size(terms))
-        ends = F.filter(places, lambda end: ~F.get(terms, end).eqNullSafe(terms[end - 1]))
-        return let(ends, lambda ends: weighted(terms, ends))
-
-    def weighted(terms: Column, ends: Column) -> Column:
-        def entry(end: Column, run: Column) -> Column:
-            weight = end - F.zeroifnull(F.get(ends, run - 1))
-            return F.struct(terms[end - 1].alias("term"), weight.cast("double").alias("weight"))
-
-        return F.transform(ends, entry)
-
+def _weighted_terms(texts: DataFrame) -> DataFrame:
+    """A row per distinct word: its hashed ``term``, its ``weight`` and the text's ``total``."""
     # Splitting a text without words gives one empty word, which no other text has.
-    words = F.split(F.btrim(text, F.lit(" \t\n\v\f\r")), r"\s+")
-    return let(F.sort_array(F.transform(words, lambda word: F.xxhash64(word))), runs)
-
-
-def _uniforms(bits: str) -> list[str]:
-    """Four independent numbers in (0, 1) from 64 bits. The least keys hinge on the second."""
-    fields = ((0, 16), (16, 24), (40, 12), (52, 12))
-    return [
-        f"(((shiftright({bits}, {shift}) & {2**width - 1}) + 0.5D) * {2.0**-width}D)"
-        for shift, width in fields
-    ]
-
+    words = F.split(F.btrim("text", F.lit(" \t\n\v\f\r")), r"\s+")
+    terms, total = F.col("terms"), F.col("total")
+    places = F.sequence(F.lit(1), total)
+    run_ends = F.filter(places, lambda end: (end == total) | (terms[end] != terms[end - 1]))
+    weight = F.col("end") - F.zeroifnull(F.get("run_ends", F.col("run") - 1))
+    return (
+        texts.withColumn("terms", F.sort_array(F.transform(words, lambda word: F.xxhash64(word))))
+        .withColumn("total", F.size(terms))
+        .withColumn("run_ends", run_ends)
+        .select("*", F.posexplode_outer("run_ends").alias("run", "end"))
+        .withColumns({"term": terms[F.col("end") - 1], "weight": weight.cast("double")})
+    )
 
-def _level(bits: str) -> str:
-    u1, u2, _, _ = _uniforms(bits)
-    return f"if(weight * {u2} < 1D, 0L, floor(log({u1} * {u2}, {u1} / weight)))"
 
+def _contenders(terms: DataFrame, n_samples: int) -> DataFrame:
+    """A row per ``sample`` and word that may win it.
 
-def _keyed_sample(bits: str, level: str) -> str:
-    """The key in the high bits of a long and the sample in the low ones, so ``min`` picks both."""
-    u1, u2, u3, u4 = _uniforms(bits)
-    key = f"-ln({u3} * {u4}) * {u2} * if({level} = 0, 1D, power({u1} * {u2}, {level}))"
-    return f"shiftleft(floor({key} * {2.0**42}D), 16) | ((({bits} & 65535) + {level}) & 65535)"
+    Its ``entry`` has the key in the high bits and the sample in the low, so ``min`` picks both.
+    """
+    bits, weight, level = F.col("bits"), F.col("weight"), F.col("level")
+    # The least keys hinge on the second uniform, which therefore gets the most bits.
+    u1, u2, u3, u4 = (
+        (F.shiftright(bits, shift).bitwiseAND(2**width - 1) + 0.5) * 2.0**-width
+        for shift, width in ((0, 16), (16, 24), (40, 12), (52, 12))
+    )
+    at_bottom = weight * u2 < 1
+    weighted_key_at_least = (1 - u3 * u4) * u2 * F.when(at_bottom, weight).otherwise(u1)
+    key = -F.ln(u3 * u4) * u2 * F.when(at_bottom, 1.0).otherwise(F.pow(u1 * u2, level))
+    sample = (bits.bitwiseAND(0xFFFF) + level).bitwiseAND(0xFFFF)
+    higher_level = F.floor(F.ln(u1 / weight) / F.ln(u1 * u2))
+    return (
+        terms.withColumn("limit", HOPELESS_KEY * weight / F.col("total"))
+        .withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(n_samples - 1))))
+        .withColumn("bits", F.xxhash64(F.col("term").bitwiseXOR(F.col("sample"))))
+        .where(weighted_key_at_least < F.col("limit"))
+        .withColumn("level", F.when(at_bottom, 0).otherwise(higher_level))
+        .withColumn("entry", F.shiftleft(F.floor(key * 2.0**42), 16).bitwiseOR(sample))
+    )
