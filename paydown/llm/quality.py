@@ -81,7 +81,8 @@ def with_site_priors(rows: DataFrame) -> DataFrame:
     n, n_good, squares = paths.agg(*totals).first()
     mean = (n_good + 1) / (n + 2)
     variance = (squares + 1) / (n + 2) - mean**2
-    host_strength = _strength(hosts, "host_n", "host_good", F.lit(n), F.lit(n_good), variance)
+    corpus = F.lit(max(n, 1)), F.lit(n_good)
+    host_strength = _strength(hosts, "host_n", "host_good", *corpus, variance)
     paths = paths.join(hosts, "host_key")
     path_strength = _strength(paths, "n", "n_good", F.col("host_n"), F.col("host_good"), variance)
 
