@@ -4,6 +4,7 @@ Anything that grows with the data goes to the shared folder named by ``spark.che
 Only tables with a known or checked bound are broadcast or fetched.
 """
 
+import logging
 import math
 import tempfile
 import uuid
@@ -23,7 +24,10 @@ from pyspark.sql.types import StructType
 
 from paydown.sources.filesystem import Location, TemporaryFolder
 
+log = logging.getLogger(__name__)
+
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_TEXT_BYTES = 64 * 2**20
 MAX_CONCURRENT_JOBS = 8
 
 ROWS_PER_SLICE_SETTING = "spark.paydown.rowsPerSlice"
@@ -73,13 +77,21 @@ def materialize(table: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Prepare a narrow table of unknown size for a join.
+    """Store a narrow table of unknown size, and prepare it for a join by `broadcast_stored`."""
+    return broadcast_stored(materialize(table), max_rows)
+
+
+def broadcast_stored(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Measure a narrow stored table, and mark it for a broadcast if it is small.
 
-    Within `max_rows` it is broadcast, so the other side is never shuffled. A larger one is left
-    to a shuffle join, whose hot keys adaptive execution splits.
+    Within `max_rows` and `MAX_BROADCAST_TEXT_BYTES` the other side of a join is then never
+    shuffled. A larger table is left to a shuffle join, whose hot keys adaptive execution splits.
     """
-    stored = materialize(table)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    texts = [name for name, data_type in stored.dtypes if data_type == "string"]
+    text_bytes = F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *texts))))
+    n_rows, n_bytes = stored.agg(F.count("*"), text_bytes).first()
+    is_small = n_rows <= max_rows and n_bytes <= MAX_BROADCAST_TEXT_BYTES
+    return F.broadcast(stored) if is_small else stored
 
 
 def broadcast_per_slice(summary: DataFrame) -> DataFrame:
@@ -91,6 +103,8 @@ def slice_count(spark: SparkSession, n_rows: int, min_rows: int = MIN_ROWS_PER_S
     """Into how many slices to cut a sorted table: none too large and, given the rows, none idle."""
     target = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
     busy = min(spark.sparkContext.defaultParallelism, n_rows // min_rows)
+    if n_rows > target * MAX_SLICES:
+        log.warning("Slices will hold %d rows, not %d", math.ceil(n_rows / MAX_SLICES), target)
     return min(max(math.ceil(n_rows / target), busy, 1), MAX_SLICES)
 
 

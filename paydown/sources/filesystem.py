@@ -72,7 +72,7 @@ class Location:
             stream.close()
 
 
-class TemporaryFolder(Location):
+class OwnFolder(Location):
     """A folder that this run creates, and the only kind of path that the library ever removes."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -80,9 +80,20 @@ class TemporaryFolder(Location):
         if self.exists():
             raise FileExistsError(path)
         self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        """Remove the folder now rather than when the application ends."""
+        """Remove the folder and all that is in it."""
         self._files.delete(self._path, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A folder of this run's own that goes, at the latest, when the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        super().remove()
         self._files.cancelDeleteOnExit(self._path)
