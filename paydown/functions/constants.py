@@ -1,7 +1,8 @@
 """Small Python collections as constant columns."""
 
 import json
-from collections.abc import Iterable
+import zlib
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,3 +15,16 @@ def constant_array(values: Iterable, element_type: str) -> Column:
     would cost a call into the JVM, and a node in the plan, for every element.
     """
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def place_in(texts: Sequence[str], text: Column) -> Column:
+    """The place from 0 of a text among distinct `texts`, or null.
+
+    Spark searches arrays and maps from end to end, so the texts are spread over tiny maps by their
+    checksum, which makes a lookup as fast among a million as among ten.
+    """
+    buckets = [{} for _ in range(len(texts) + 1)]
+    for place, listed in enumerate(texts):
+        buckets[zlib.crc32(listed.encode()) % len(buckets)][listed] = place
+    bucket = (F.crc32(text) % len(buckets)).cast("int")
+    return F.try_element_at(constant_array(buckets, "map<string, int>")[bucket], text)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -11,13 +11,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paydown.execution import collect_at_most, run_concurrently, small_table
-from paydown.functions.constants import constant_array
-from paydown.models.periods import Period, class_weight, split_name
+from paydown.execution import materialize, run_concurrently, small_table
+from paydown.functions.aggregates import count_positive, count_rows
+from paydown.functions.constants import constant_array, place_in
+from paydown.models.periods import Month, Period, class_weight, split_name
 from paydown.schemas import CATEGORIES, NUMERIC_FEATURES, present
 
-MAX_LEVEL_MONTHS = 5_000_000
-
 
 @dataclass(frozen=True)
 class Encoding:
@@ -43,6 +42,8 @@ class Scaling:
 
     mean: np.ndarray
     std: np.ndarray
+    dummy_counts: np.ndarray
+    """How many rows have each dummy set: one line for label 0, one for 1."""
 
 
 @dataclass(frozen=True)
@@ -50,14 +51,15 @@ class Design:
     """A stored panel with its encoding and its statistics per month.
 
     The statistics are measured once and pooled on demand, so any number of train periods can be
-    scaled without another pass over the rows.
+    scaled without another pass over the rows. The counts of category levels stay a table, so no
+    more is fetched than a few numbers per feature and model.
     """
 
     panel: DataFrame
     period: Period
     encoding: Encoding
     moments: Mapping[dt.date, np.ndarray]
-    level_counts: Mapping[dt.date, Counter]
+    level_counts: DataFrame | None
 
     @classmethod
     def of(
@@ -72,15 +74,10 @@ class Design:
         Levels come from all its months. With `drop_first`, each column's first gets no dummy.
         """
         categories = present(panel, categories)
-        period, moments, counts = run_concurrently(
+        (period, moments), (found, counts) = run_concurrently(
             panel.sparkSession,
-            [
-                lambda: Period.of(panel),
-                lambda: _monthly_moments(panel, numeric),
-                lambda: _level_counts(panel, categories),
-            ],
+            [lambda: _monthly_moments(panel, numeric), lambda: _levels(panel, categories)],
         )
-        found = sorted({(column, level) for month in counts.values() for column, level, _ in month})
         levels = {
             name: [level for column, level in found if column == name][int(drop_first) :]
             for name in categories
@@ -92,20 +89,35 @@ class Design:
         """The train side of the default time split."""
         return self.period.split()[0]
 
-    def dummy_counts(self, period: Period) -> np.ndarray:
-        """How many of a period's rows have each dummy set: one line for label 0, one for 1."""
-        counts = sum((self.level_counts.get(m.start, Counter()) for m in period.months), Counter())
-        return np.array([[counts[*dummy, y] for dummy in self.encoding.dummies] for y in (0, 1)])
-
     def scaling(self, train: Period) -> Scaling:
         """The features' centres and scales over the rows of a period."""
+        return self.scalings([train])[0]
+
+    def scalings(self, trains: Sequence[Period]) -> list[Scaling]:
+        """`scaling` for several periods, in one job."""
+        return list(map(self._scaling, trains, self._dummy_counts(trains)))
+
+    def _scaling(self, train: Period, dummy_counts: np.ndarray) -> Scaling:
         if not train.months:
-            return Scaling(np.zeros(len(self.encoding.names)), np.ones(len(self.encoding.names)))
+            width = len(self.encoding.names)
+            return Scaling(np.zeros(width), np.ones(width), dummy_counts)
         starts, sizes, _ = zip(*train.months, strict=True)
         mean, variance = _pooled([self.moments[start] for start in starts], sizes)
-        share = self.dummy_counts(train).sum(axis=0) / train.n_rows
+        share = dummy_counts.sum(axis=0) / train.n_rows
         std = np.sqrt(np.concatenate([variance, share * (1 - share)]))
-        return Scaling(np.concatenate([mean, share]), np.where(std > 0, std, 1.0))
+        return Scaling(np.concatenate([mean, share]), np.where(std > 0, std, 1.0), dummy_counts)
+
+    def _dummy_counts(self, periods: Sequence[Period]) -> np.ndarray:
+        places = {dummy: place for place, dummy in enumerate(self.encoding.dummies)}
+        counts = np.zeros((len(periods), 2, len(places)))
+        if counts.size:
+            holding = F.posexplode(F.array(*(period.holds_row() for period in periods)))
+            within = self.level_counts.select("*", holding.alias("period", "holds")).where("holds")
+            totals = within.groupBy("period", "y_next", "column", "level").sum("count")
+            for period, label, column, level, n_rows in totals.collect():
+                if (column, level) in places:
+                    counts[period, label, places[column, level]] = n_rows
+        return counts
 
 
 def scaling_table(design: Design, train: Period) -> DataFrame:
@@ -132,48 +144,56 @@ def training_matrix(design: Design, train: Period) -> DataFrame:
 
 def standardized_features(encoding: Encoding, scaling: Scaling) -> Column:
     """A row's features as an array, in feature order."""
-    numeric = ", ".join(
-        f"({name} - double('{mean}')) / double('{std}')"
-        for name, mean, std in zip(encoding.numeric, scaling.mean, scaling.std, strict=False)
-    )
-    dummy_scaling = (figures[len(encoding.numeric) :] for figures in (scaling.mean, scaling.std))
-    dummies = defaultdict(list)
-    for (column, level), mean, std in zip(encoding.dummies, *dummy_scaling, strict=True):
-        dummies[column].append({"level": level, "on": (1 - mean) / std, "off": (0 - mean) / std})
+    parts = [F.expr(f"array({', '.join(standardized_numbers(encoding, scaling))})")]
+    end = len(encoding.numeric)
+    for column, levels in encoding.levels.items():
+        own, end = slice(end, end + len(levels)), end + len(levels)
+        off, on = (
+            constant_array(((value - scaling.mean[own]) / scaling.std[own]).tolist(), "double")
+            for value in (0, 1)
+        )
+        at = place_in(levels, F.col(column))
+        around = F.slice(off, 1, at), F.slice(on, at + 1, 1), F.slice(off, at + 2, len(levels))
+        parts.append(F.coalesce(F.concat(*around), off))
+    return F.concat(*parts)
 
-    def one_hot(column: str) -> Column:
-        listed = constant_array(dummies[column], "struct<level: string, on: double, off: double>")
-        level = F.col(column)
-        return F.transform(listed, lambda d: F.when(d.level == level, d.on).otherwise(d.off))
 
-    return F.concat(F.expr(f"array({numeric})"), *map(one_hot, dummies))
+def standardized_numbers(encoding: Encoding, scaling: Scaling) -> list[str]:
+    """The numeric features, centred and scaled, as SQL expressions."""
+    return [
+        f"(({name} - double('{mean}')) / double('{std}'))"
+        for name, mean, std in zip(encoding.numeric, scaling.mean, scaling.std, strict=False)
+    ]
 
 
-def _monthly_moments(panel: DataFrame, numeric: Sequence[str]) -> dict[dt.date, np.ndarray]:
-    """Per month, the features' means, variances, minima and maxima, as four lines.
+def _monthly_moments(
+    panel: DataFrame, numeric: Sequence[str]
+) -> tuple[Period, dict[dt.date, np.ndarray]]:
+    """The panel's months, and for each the features' means, variances, minima and maxima.
 
     The calendar bounds what is fetched.
     """
-    # Four aggregates over one long column stay in generated code; eighty side by side would not.
-    values = panel.select("act_period_dt", F.posexplode(F.array(*numeric).cast("array<double>")))
-    figures = values.groupBy("act_period_dt", "pos").agg(
-        F.avg("col"), F.var_pop("col"), F.min("col"), F.max("col")
+    # A few aggregates over one long column stay in generated code; eighty side by side would not.
+    values = F.posexplode(F.array(*numeric).cast("array<double>"))
+    figures = (
+        panel.select("act_period_dt", "y_next", values)
+        .groupBy("act_period_dt", "pos")
+        .agg(count_rows(), count_positive(), *(f("col") for f in (F.avg, F.var_pop, F.min, F.max)))
     )
-    moments = defaultdict(lambda: np.zeros((4, len(numeric))))
-    for month, position, *own in figures.collect():
+    months, moments = set(), defaultdict(lambda: np.zeros((4, len(numeric))))
+    for month, position, n_rows, n_positive, *own in figures.collect():
+        months.add(Month(month, n_rows, n_positive))
         moments[month][:, position] = own
-    return dict(moments)
-
-
-def _level_counts(panel: DataFrame, categories: Sequence[str]) -> dict[dt.date, Counter]:
-    """How often each (column, level, label) occurs in each month."""
-    counts = defaultdict(Counter)
-    if categories:
-        levels = panel.unpivot(["act_period_dt", "y_next"], list(categories), "column", "level")
-        found = levels.dropna().groupBy("act_period_dt", "column", "level", "y_next").count()
-        for month, *key, n in collect_at_most(found, MAX_LEVEL_MONTHS, "monthly category levels"):
-            counts[month][tuple(key)] = n
-    return dict(counts)
+    return Period(tuple(sorted(months))), dict(moments)
+
+
+def _levels(panel: DataFrame, categories: Sequence[str]) -> tuple[list, DataFrame | None]:
+    """The (column, level) pairs in order, and the table of their counts by month and label."""
+    if not categories:
+        return [], None
+    levels = panel.unpivot(["act_period_dt", "y_next"], list(categories), "column", "level")
+    counts = materialize(levels.dropna().groupBy(levels.columns).count())
+    return sorted(counts.select("column", "level").distinct().collect()), counts
 
 
 def _pooled(moments: Sequence[np.ndarray], n: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:

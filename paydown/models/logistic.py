@@ -10,20 +10,13 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paydown.functions.constants import constant_array
 from paydown.models import newton
-from paydown.models.encoding import Design, Encoding, Scaling
-from paydown.models.periods import Period, class_weight
+from paydown.models.encoding import Design, Scaling
+from paydown.models.periods import Period
 from paydown.models.scoring import INTERCEPT, LogisticModel, Term
 
-# Beyond this many features a dense Hessian costs more than the passes it saves.
-MAX_NEWTON_FEATURES = 512
-
 _EPOCH = dt.date(1970, 1, 1)
 
 
@@ -47,13 +40,10 @@ def fit_logistic(design: Design, train: Period, c: float = 1.0) -> LogisticModel
 
 
 def fit_many(design: Design, trainings: Sequence[Training]) -> list[Fit]:
-    """Fit several models on one panel, with the solver that suits the number of features."""
+    """Fit several models on one panel, in passes that they all share."""
     for training in trainings:
         training.period.require_both_labels()
-    if len(design.encoding.names) > MAX_NEWTON_FEATURES:
-        return [fit_sparse(design, training) for training in trainings]
-
-    scalings = [design.scaling(training.period) for training in trainings]
+    scalings = design.scalings([training.period for training in trainings])
     problems = [
         newton.Problem(
             (period.months[0].start - _EPOCH).days,
@@ -74,59 +64,13 @@ def fit_many(design: Design, trainings: Sequence[Training]) -> list[Fit]:
     ]
 
 
-def fit_sparse(design: Design, training: Training) -> Fit:
-    """Fit with MLlib's L-BFGS on sparse vectors, which copes with any number of category levels.
-
-    Features are scaled but not centred, so that the dummies stay sparse. Since the intercept is
-    not penalised, it absorbs the centres without changing the minimum.
-    """
-    period, c = training
-    scaling = design.scaling(period)
-    rows = design.panel.where(period.holds_row()).withColumn("weight", class_weight(period))
-
-    # MLlib averages the loss over the weights, which sum to the number of rows.
-    fitted = LogisticRegression(
-        labelCol="y_next",
-        weightCol="weight",
-        regParam=1 / (c * period.n_rows),
-        standardization=False,
-        maxIter=newton.MAX_ITERATIONS,
-        tol=1e-9,
-    ).fit(_with_sparse_features(rows, design.encoding, scaling))
-
-    slopes = fitted.coefficients.toArray()
-    intercept = fitted.intercept + slopes @ (scaling.mean / scaling.std)
-    model = _model(design, scaling, np.r_[intercept, slopes])
-    log_loss = "greatest(logit, 0) + log1p(exp(-abs(logit))) - y_next * logit"
-    (loss,) = model.score(rows).selectExpr(f"sum(weight * ({log_loss}))").first()
-    return Fit(model, float(loss + slopes @ slopes / (2 * c)) / period.n_rows)
-
-
-def _with_sparse_features(rows: DataFrame, encoding: Encoding, scaling: Scaling) -> DataFrame:
-    """Add the MLlib vector ``features``: every feature in order, divided by its scale."""
-    inputs = list(encoding.numeric)
-    for column in filter(encoding.levels.get, encoding.levels):
-        levels = encoding.levels[column]
-        place = F.nullifzero(F.array_position(constant_array(levels, "string"), F.col(column)))
-        # Rows without a dummy of their own go to an extra last level, which the encoder drops.
-        index = F.coalesce(place - 1, F.lit(len(levels))).cast("double")
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(levels) + 1}}
-        rows = rows.withColumn(column, index).withMetadata(column, nominal)
-        encoder = OneHotEncoder(inputCol=column, outputCol=f"{column}_dummies")
-        rows = encoder.fit(rows).transform(rows)
-        inputs.append(encoder.getOutputCol())
-    assembled = VectorAssembler(inputCols=inputs, outputCol="raw").transform(rows)
-    scaler = ElementwiseProduct(scalingVec=1 / scaling.std, inputCol="raw", outputCol="features")
-    return scaler.transform(assembled)
-
-
 def _first_guess(design: Design, train: Period, c: float, scaling: Scaling) -> np.ndarray:
     """Start each dummy at the smoothed log odds of its own level.
 
     A rare level without a prepayment belongs at a logit near -10, which Newton's method would
     approach by only one unit per pass. The smoothing stands in for the pull of the penalty there.
     """
-    negatives, positives = design.dummy_counts(train)
+    negatives, positives = scaling.dummy_counts
     dummies, weights = slice(len(design.encoding.numeric), None), train.class_weights
     share, std = scaling.mean[dummies], scaling.std[dummies]
     prior = 8 * std**2 / c

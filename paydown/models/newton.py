@@ -2,7 +2,8 @@
 
 Reading the rows is what costs at scale. The incentive features are nearly collinear, so a
 quasi-Newton solver needs passes by the hundred, and needs them again for every fold or penalty.
-With a hundred features the exact Hessian is cheap, and a handful of passes settle all models.
+With the exact Hessian a handful of passes settle all models. Its dummy block is kept sparse, so it
+grows with the category levels and the pairs of them that occur, not with their square.
 
 In each pass every task sums loss, gradient and Hessian over its rows, and those sums are added up
 in a tree. Rows are never shuffled, so a model that owns a third of them makes no task larger.
@@ -12,10 +13,10 @@ package installed.
 
 from __future__ import annotations
 
-import logging
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +26,17 @@ from pyspark.sql import functions as F
 
 from paydown.models.encoding import Encoding
 
-log = logging.getLogger(__name__)
-
 MAX_ITERATIONS = 500
 TOLERANCE = 1e-7
+FREE_STEP = 10.0
+FLOAT_NOISE = 1e-12
 MAX_FETCHED_BYTES = 64 * 2**20
 
 _TREE_FAN_IN = 64
-_FREE_STEP = 10.0
-_FLOAT_NOISE = 1e-12
 
 Batches = Iterator[pa.RecordBatch]
+# Dense figures, and the numbers and values of the Hessian cells between two dummies.
+Sums = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -50,158 +51,212 @@ class Problem:
     last_key: int
     mean: np.ndarray
     std: np.ndarray
-    positive_weight: float = 1.0
-    negative_weight: float = 1.0
-    penalty: float = 0.0
-    first_guess: np.ndarray | float = 0.0
+    positive_weight: float
+    negative_weight: float
+    penalty: float
+    first_guess: np.ndarray
 
 
-@dataclass
 class Solution:
-    """The best coefficients found so far, the objective there, and the step to try next."""
+    """The best point found so far, the objective there, and the step to try next.
 
-    coefficients: np.ndarray
-    step: np.ndarray
-    objective: float = math.inf
-    converged: bool = False
+    Centring would fill the dummy block, so the point weighs dummies as plain zeros and ones, and
+    its intercept takes up their centres.
+    """
 
-    def advance(self, sums: np.ndarray, penalty: float, tolerance: float) -> None:
-        """Take in the loss, gradient and Hessian measured at ``coefficients + step``."""
-        if not np.isfinite(sums).all():
+    def __init__(self, problem: Problem, n_numeric: int):
+        self._n_dense = 1 + n_numeric
+        self._scale = np.r_[np.ones(self._n_dense), problem.std[n_numeric:]]
+        self._centre = np.r_[np.zeros(self._n_dense), problem.mean[n_numeric:]]
+        self._ridge = np.r_[0.0, problem.penalty * self._scale[1:] ** 2]
+        self.point = problem.first_guess / self._scale
+        self.point[0] -= self.point @ self._centre
+        self.step, self.objective, self.converged = np.zeros(len(self.point)), math.inf, False
+
+    @property
+    def coefficients(self) -> np.ndarray:
+        """The point, as weights of the standardised features."""
+        return np.r_[self.point[0] + self.point @ self._centre, (self.point * self._scale)[1:]]
+
+    def advance(self, figures: np.ndarray, cells: np.ndarray, values: np.ndarray) -> None:
+        """Take in the loss, gradient and Hessian measured at ``point + step``."""
+        if not np.isfinite(figures).all():
             raise ValueError("The features hold values too large to fit a model on")
-        point = self.coefficients + self.step
-        width = len(point)
-        ridge = np.r_[0.0, np.full(width - 1, penalty)]
-        objective = sums[0] + ridge @ point**2 / 2
-        if objective > self.objective * (1 + _FLOAT_NOISE):
+        point, width = self.point + self.step, len(self.point)
+        objective = figures[0] + self._ridge @ point**2 / 2
+        if objective > self.objective * (1 + FLOAT_NOISE):
             self.step = self.step / 2
             return
-        gradient = sums[1 : width + 1] + ridge * point
-        hessian = sums[width + 1 :].reshape(width, width) + np.diag(ridge + _FLOAT_NOISE)
-        step = -np.linalg.solve(hessian, gradient)
+        gradient = figures[1 : width + 1] + self._ridge * point
+        columns = figures[width + 1 :].reshape(width, self._n_dense)
+        step = -_solve(columns, cells, values, self._ridge + FLOAT_NOISE, gradient)
         # Half the squared Newton decrement estimates how far the objective is above its minimum.
-        self.converged = -(gradient @ step) / 2 <= tolerance * objective
-        self.coefficients, self.objective = point, float(objective)
+        self.converged = -(gradient @ step) / 2 <= TOLERANCE * objective
+        self.point, self.objective = point, float(objective)
         # Where the loss is almost flat a Newton step is huge, so steps may at most double.
-        reach = max(_FREE_STEP, 2 * np.abs(self.step).max())
+        reach = max(FREE_STEP, 2 * np.abs(self.step).max())
         self.step = step / max(1.0, np.abs(step).max() / reach)
 
 
 def minimise(
-    panel: DataFrame,
-    encoding: Encoding,
-    key: Column,
-    problems: Sequence[Problem],
-    offset: Column | None = None,
-    tolerance: float = TOLERANCE,
+    panel: DataFrame, encoding: Encoding, key: Column, problems: Sequence[Problem]
 ) -> list[Solution]:
-    """Solve `problems` over a stored panel, to within `tolerance` of each minimum.
+    """Solve `problems` over a stored panel, to within `TOLERANCE` of each minimum, or fail.
 
-    `key` is a whole number that assigns rows to problems. `offset` is a fixed part of the logit.
+    `key` is a whole number that assigns rows to problems.
     """
-    offset = F.lit(0.0) if offset is None else offset
     # One array crosses into Arrow twice as fast as its elements would as columns.
-    numbers = F.array(key, "y_next", offset, F.lit(1.0), *encoding.numeric)
+    numbers = F.array(key, "y_next", F.lit(1.0), *encoding.numeric)
     rows = panel.select(key.alias("key"), numbers.alias("numbers"), *encoding.levels)
-    n_tasks, no_step = rows.rdd.getNumPartitions(), np.zeros(len(encoding.names) + 1)
-    solutions = [Solution(no_step + problem.first_guess, no_step) for problem in problems]
+    n_tasks, n_cells = rows.rdd.getNumPartitions(), max(len(encoding.dummies), 1) ** 2
+    sums_bytes = 8 * (len(encoding.names) + 1) * (len(encoding.numeric) + 2)
+    solutions = [Solution(problem, len(encoding.numeric)) for problem in problems]
     unsolved = list(zip(problems, solutions, strict=True))
     for _ in range(MAX_ITERATIONS):
         if not unsolved:
             break
-        trials = [asdict(p) | {"point": s.coefficients + s.step} for p, s in unsolved]
+        trials = [asdict(p) | {"point": s.point + s.step} for p, s in unsolved]
         first, last = min(p.first_key for p, _ in unsolved), max(p.last_key for p, _ in unsolved)
-        totals = _sum_over_batches(
+        figures, cells, values = _sum_over_batches(
             rows.where(f"key between {first} and {last}").drop("key"),
             _measure(encoding, trials),
-            shape=(len(trials), 1 + len(no_step) + len(no_step) ** 2),
-            n_tasks=n_tasks,
+            n_tasks,
+            sums_bytes * len(trials),
         )
-        for (problem, solution), sums in zip(unsolved, totals, strict=True):
-            solution.advance(sums, problem.penalty, tolerance)
+        trial, cells = np.divmod(cells, n_cells)
+        for number, own in enumerate(figures.reshape(len(trials), -1)):
+            unsolved[number][1].advance(own, cells[trial == number], values[trial == number])
         unsolved = [(problem, found) for problem, found in unsolved if not found.converged]
     if unsolved:
-        log.warning("%d fits had not converged after %d steps", len(unsolved), MAX_ITERATIONS)
+        raise ValueError(f"{len(unsolved)} fits had not converged after {MAX_ITERATIONS} steps")
     return solutions
 
 
-def _measure(encoding: Encoding, trials: list[dict]) -> Callable[[pa.RecordBatch], np.ndarray]:
-    """The function that gives a batch's loss, gradient and Hessian, one line per trial.
+def _solve(
+    columns: np.ndarray,
+    cells: np.ndarray,
+    values: np.ndarray,
+    ridge: np.ndarray,
+    target: np.ndarray,
+) -> np.ndarray:
+    """Solve for a Hessian given as its dense `columns` and its `cells` between two dummies.
 
-    Rows that share all their category levels form a *cell*. Dummies are constant within a cell,
-    so they are built per cell and only the numeric features are handled row by row.
+    The dense features are eliminated exactly, and conjugate gradients settle the dummies.
     """
-    numeric, levels = list(encoding.numeric), dict(encoding.levels)
-    n_dense, width = 1 + len(numeric), 1 + len(encoding.names)
-
-    def cells_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's cell, and each cell's dummies."""
-        code, places = np.zeros(len(batch), dtype=np.int64), {}
-        for column, listed in levels.items():
-            found = pc.index_in(batch[column], pa.array(listed, batch[column].type))
-            places[column] = found.fill_null(len(listed)).to_numpy()
-            code = code * (len(listed) + 1) + places[column]
-        _, examples, cell = np.unique(code, return_index=True, return_inverse=True)
-        dummies = (places[name][examples, None] == np.arange(len(levels[name])) for name in levels)
-        return cell, np.hstack([np.zeros((len(examples), 0)), *dummies])
-
-    def trial_sums(trial: dict, table: np.ndarray, cell: np.ndarray, dummies: np.ndarray):
-        starts = np.flatnonzero(np.diff(cell, prepend=-1))
+    n_dense = columns.shape[1]
+    mixed, diagonal = columns[n_dense:], columns[n_dense:, 0] + ridge[n_dense:]
+    dense = columns[:n_dense] + np.diag(ridge[:n_dense])
+    alone, coupling = np.linalg.solve(dense, target[:n_dense]), np.linalg.solve(dense, mixed.T)
+    ends = np.divmod(cells, max(len(mixed), 1))
+    row, column, values = np.concatenate(ends), np.concatenate(ends[::-1]), np.tile(values, 2)
+
+    dummies, residual = np.zeros(len(mixed)), target[n_dense:] - mixed @ alone
+    direction = residual / diagonal
+    error = residual @ direction
+    goal = error * FLOAT_NOISE**2
+    for _ in range(10 * len(mixed)):
+        if error <= goal:
+            break
+        image = diagonal * direction - mixed @ (coupling @ direction)
+        image += np.bincount(row, values * direction[column], len(mixed))
+        length = error / (direction @ image)
+        dummies, residual = dummies + length * direction, residual - length * image
+        earlier, error = error, residual @ (residual / diagonal)
+        direction = residual / diagonal + error / earlier * direction
+    return np.r_[alone - coupling @ dummies, dummies]
+
+
+def _measure(encoding: Encoding, trials: list[dict]) -> Callable[[pa.RecordBatch], Sums]:
+    """The function that gives a batch's loss, gradient and Hessian, trial after trial.
+
+    Rows that share all their category levels form a *group*. Dummies are constant within a group,
+    so they are summed per group and only the numeric features are handled row by row.
+    """
+    levels = {column: pa.array(listed, pa.string()) for column, listed in encoding.levels.items()}
+    n_dense, n_dummies = 1 + len(encoding.numeric), len(encoding.dummies)
+
+    def groups_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's group, and per category each group's dummy; `n_dummies` stands for none."""
+        code, first = np.zeros(len(batch), np.int64), 0
+        dummies = np.zeros((len(levels), len(batch)), np.int64)
+        for line, (column, listed) in zip(dummies, levels.items(), strict=True):
+            place = pc.index_in(batch[column], listed).fill_null(len(listed)).to_numpy()
+            line[:] = np.where(place < len(listed), first + place, n_dummies)
+            code, first = code * (len(listed) + 1) + place, first + len(listed)
+        _, examples, group = np.unique(code, return_index=True, return_inverse=True)
+        return group, dummies[:, examples]
+
+    def trial_sums(trial: dict, table: np.ndarray, group: np.ndarray, dummies: np.ndarray):
+        starts = np.flatnonzero(np.diff(group, prepend=-1))
         mean, std = np.r_[0.0, trial["mean"]][:, None], np.r_[1.0, trial["std"]][:, None]
-        label, offset = table[:2]
-        by_row = (table[2:] - mean[:n_dense]) * (1 / std[:n_dense])
-        by_cell = (dummies[cell[starts]].T - mean[n_dense:]) / std[n_dense:]
+        label, by_row = table[0], (table[1:] - mean[:n_dense]) * (1 / std[:n_dense])
+        point, dummies = trial["point"], dummies[:, group[starts]]
+        bonus = np.append(point[n_dense:], 0.0)[dummies].sum(axis=0)
 
-        point, cell_sizes = trial["point"], np.diff(starts, append=len(cell))
-        logit = point[:n_dense] @ by_row + np.repeat(point[n_dense:] @ by_cell, cell_sizes) + offset
+        logit = point[:n_dense] @ by_row + np.repeat(bonus, np.diff(starts, append=len(group)))
         softplus = np.maximum(logit, 0.0) + np.log1p(np.exp(-np.abs(logit)))
         weight = np.where(label == 1, trial["positive_weight"], trial["negative_weight"])
         residual = weight * (np.exp(logit - softplus) - label)
         curved = by_row * (weight * np.exp(logit - 2 * softplus))
 
         # The first line of `by_row` is all ones, so that of `curved` is the curvature itself.
-        curved_cells = np.add.reduceat(curved, starts, axis=1)
-        mixed = by_cell @ curved_cells.T
-        hessian = [[curved @ by_row.T, mixed.T], [mixed, by_cell * curved_cells[0] @ by_cell.T]]
-        gradient = np.r_[by_row @ residual, by_cell @ np.add.reduceat(residual, starts)]
-        return np.r_[weight @ (softplus - label * logit), gradient, np.block(hessian).ravel()]
-
-    def batch_sums(batch: pa.RecordBatch) -> np.ndarray:
-        cell, dummies = cells_of(batch)
-        order = np.argsort(cell, kind="stable")
+        by_group = np.vstack([np.add.reduceat(part, starts, -1) for part in (residual, curved)])
+        by_dummy = np.zeros((n_dummies + 1, 1 + n_dense))
+        np.add.at(by_dummy, dummies, by_group.T)
+        gradient = np.r_[by_row @ residual, by_dummy[:-1, 0]]
+        columns = np.vstack([curved @ by_row.T, by_dummy[:-1, 1:]])
+        loss = weight @ (softplus - label * logit)
+        return np.r_[loss, gradient, columns.ravel()], dummies, by_group[1]
+
+    def batch_sums(batch: pa.RecordBatch) -> Sums:
+        group, dummies = groups_of(batch)
+        order = np.argsort(group, kind="stable")
         numbers = batch["numbers"].flatten().to_numpy().reshape(len(batch), -1)[order].T.copy()
-        key, table, cell = numbers[0], numbers[1:], cell[order]
-        sums = np.zeros((len(trials), 1 + width + width**2))
+        key, table, group = numbers[0], numbers[1:], group[order]
+        figures = np.zeros((len(trials), 1 + (n_dense + n_dummies) * (1 + n_dense)))
+        cells, values = [np.zeros(0, np.int64)], [np.zeros(0)]
         for number, trial in enumerate(trials):
             own = np.flatnonzero((trial["first_key"] <= key) & (key <= trial["last_key"]))
-            if len(own):
-                sums[number] = trial_sums(trial, table.take(own, axis=1), cell[own], dummies)
-        return sums
+            if not len(own):
+                continue
+            rows = table.take(own, axis=1)
+            figures[number], met, curvature = trial_sums(trial, rows, group[own], dummies)
+            for left, right in combinations(met, 2):
+                both = (left < n_dummies) & (right < n_dummies)
+                cells.append((number * n_dummies + left[both]) * n_dummies + right[both])
+                values.append(curvature[both])
+        return figures.ravel(), np.concatenate(cells), np.concatenate(values)
 
     return batch_sums
 
 
 def _sum_over_batches(
-    rows: DataFrame,
-    measure: Callable[[pa.RecordBatch], np.ndarray],
-    shape: tuple[int, int],
-    n_tasks: int,
-) -> np.ndarray:
-    """Add up a fixed-size `measure`, merging on the cluster until little is left to fetch."""
-
-    def per_task(part: Callable[[pa.RecordBatch], np.ndarray]) -> Callable[[Batches], Batches]:
+    rows: DataFrame, measure: Callable[[pa.RecordBatch], Sums], n_tasks: int, sums_bytes: int
+) -> Sums:
+    """Add up a `measure`, merging on the cluster until little is left to fetch."""
+    schema = "figures array<double>, cells array<bigint>, values array<double>"
+
+    def added(parts: Iterable[Sums]) -> Sums | None:
+        figures, cells, values = None, np.zeros(0, np.int64), np.zeros(0)
+        for more_figures, more_cells, more_values in parts:
+            figures = more_figures if figures is None else figures + more_figures
+            cells, place = np.unique(np.r_[cells, more_cells], return_inverse=True)
+            values = np.bincount(place, np.r_[values, more_values]).astype(float)
+        return None if figures is None else (figures, cells, values)
+
+    def merged(totals: pa.RecordBatch | pa.Table) -> Sums:
+        lines = zip(*totals.columns, strict=True)
+        return added([part.values.to_numpy() for part in line] for line in lines)
+
+    def per_task(part: Callable[[pa.RecordBatch], Sums]) -> Callable[[Batches], Batches]:
         def add_up(batches: Batches) -> Batches:
-            total = sum(map(part, filter(len, batches)), np.zeros(shape))
-            yield pa.record_batch({"total": [total.tobytes()]})
+            if total := added(map(part, filter(len, batches))):
+                yield pa.record_batch([[own] for own in total], ["figures", "cells", "values"])
 
         return add_up
 
-    def merged(totals: pa.RecordBatch | pa.Table) -> np.ndarray:
-        parts = (np.frombuffer(total).reshape(shape) for total in totals["total"].to_pylist())
-        return sum(parts, np.zeros(shape))
-
-    totals = rows.mapInArrow(per_task(measure), "total binary")
-    while n_tasks > 1 and n_tasks * math.prod(shape) * 8 > MAX_FETCHED_BYTES:
+    totals = rows.mapInArrow(per_task(measure), schema)
+    while n_tasks > 1 and n_tasks * sums_bytes > MAX_FETCHED_BYTES:
         n_tasks = math.ceil(n_tasks / _TREE_FAN_IN)
-        totals = totals.repartition(n_tasks).mapInArrow(per_task(merged), "total binary")
+        totals = totals.repartition(n_tasks).mapInArrow(per_task(merged), schema)
     return merged(totals.toArrow())

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paydown.execution import collect_at_most, small_table
-from paydown.functions.constants import constant_array
+from paydown.functions.constants import constant_array, place_in
 from paydown.functions.numeric import logistic
 from paydown.schemas import CATEGORIES, NUMERIC_FEATURES, present, require_columns
 
@@ -97,21 +97,24 @@ def score_by_choice(rows: DataFrame, models: Sequence[LogisticModel], choice: Co
     """
     means = {term.feature: term.feature_mean for model in models for term in model.terms}
     centres = {name: means[name] for name in NUMERIC_FEATURES if name in means}
-    categories = present(rows, CATEGORIES)
     require_columns(rows, centres, "The table to score")
+    levels = {
+        column: [name.removeprefix(f"{column}_") for name in means if name.startswith(f"{column}_")]
+        for column in present(rows, CATEGORIES)
+    }
     fields = [f"{name}: double" for name in ("constant", *centres)]
-    fields += [f"{column}: map<string, double>" for column in categories]
+    fields += [f"{column}: array<double>" for column in levels]
     weights = constant_array(
-        (_weights(model, centres, categories) for model in models), f"struct<{', '.join(fields)}>"
+        (_weights(model, centres, levels) for model in models), f"struct<{', '.join(fields)}>"
+    )
+    slopes = (f"weights.{name} * ({name} - double('{centre}'))" for name, centre in centres.items())
+    bonuses = (
+        F.zeroifnull(F.get(f"weights.{column}", place_in(listed, F.col(column))))
+        for column, listed in levels.items()
     )
-    summands = [
-        "weights.constant",
-        *(f"weights.{name} * ({name} - double('{centre}'))" for name, centre in centres.items()),
-        *(f"zeroifnull(try_element_at(weights.{column}, {column}))" for column in categories),
-    ]
     return (
         rows.withColumn("weights", F.get(weights, choice))
-        .withColumn("logit", F.expr(" + ".join(summands)))
+        .withColumn("logit", sum(bonuses, F.expr(" + ".join(["weights.constant", *slopes]))))
         .withColumn("smm_pred", logistic(F.col("logit")))
         .drop("weights")
     )
@@ -138,15 +141,16 @@ def by_importance() -> list[Column]:
     return [F.abs("coefficient").desc(), F.col("feature")]
 
 
-def _weights(model: LogisticModel, centres: Mapping[str, float], categories: Sequence[str]) -> dict:
+def _weights(
+    model: LogisticModel, centres: Mapping[str, float], levels: Mapping[str, Sequence[str]]
+) -> dict:
     """A model as its logit at `centres` without any level, its slopes, and a bonus per level."""
     slopes = {term.feature: term.slope for term in model.terms}
-    bonuses = {column: {} for column in CATEGORIES}
     constant = 0.0
     for term in model.terms:
-        column, is_level, level = term.feature.partition("_")
-        if is_level and column in bonuses:
-            bonuses[column][level], value = term.slope, 0.0
+        column, is_level, _ = term.feature.partition("_")
+        if is_level and column in CATEGORIES:
+            value = 0.0
         elif term.feature == INTERCEPT:
             value = 1.0
         elif term.feature in centres:
@@ -154,8 +158,8 @@ def _weights(model: LogisticModel, centres: Mapping[str, float], categories: Seq
         else:
             continue
         constant += term.slope * (value - term.feature_mean)
-    return {
-        "constant": constant,
-        **{name: slopes.get(name, 0.0) for name in centres},
-        **{column: bonuses[column] for column in categories},
+    bonuses = {
+        column: [slopes.get(f"{column}_{level}", 0.0) for level in listed]
+        for column, listed in levels.items()
     }
+    return {"constant": constant, **{name: slopes.get(name, 0.0) for name in centres}, **bonuses}

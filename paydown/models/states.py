@@ -1,23 +1,18 @@
 """A small model, or a correction to a given one, for each state. All share the same passes."""
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paydown.execution import collect_at_most, small_table
+from paydown.execution import broadcast_if_small, materialize
 from paydown.functions.aggregates import count_positive, count_rows
 from paydown.functions.numeric import logistic
-from paydown.models import newton
-from paydown.models.encoding import Design, Encoding
-from paydown.models.periods import ClassWeights, Period
+from paydown.models.encoding import Design, standardized_numbers
+from paydown.models.per_group import fit_per_group
+from paydown.models.periods import Period
 
 STATE_MODEL_FEATURES = ("refi_incentive", "burnout_months", "age_m")
-MAX_STATES = 100_000
 
-_STATE_MODELS = (
-    "state string, n_rows bigint, n_positive bigint, intercept double, coef_incentive double, "
-    "coef_burnout double, coef_age double, objective_per_row double"
-)
+_BOTH_LABELS = "n_positive > 0 and n_positive < n_rows"
 
 
 def fit_state_models(panel: DataFrame, c: float = 1.0) -> DataFrame:
@@ -27,27 +22,23 @@ def fit_state_models(panel: DataFrame, c: float = 1.0) -> DataFrame:
     A state with only one label keeps its row, with null coefficients.
     """
     design = Design.of(panel, STATE_MODEL_FEATURES, categories=())
-    rows, scaling = panel.where(design.train.holds_row()), design.scaling(design.train)
-    states, unfit = _states(rows)
-    problems = [
-        newton.Problem(
-            number,
-            number,
-            scaling.mean,
-            scaling.std,
-            *ClassWeights.balancing(state.n_rows, state.n_positive),
-            penalty=1 / c,
-        )
-        for number, state in enumerate(states)
-    ]
-    numbered = _numbered(rows, states)
-    solutions = newton.minimise(numbered, design.encoding, F.col("state_no"), problems)
-    fitted = [
-        (*state, *found.coefficients, found.objective / state.n_rows)
-        for state, found in zip(states, solutions, strict=True)
-    ]
-    unfitted = [(*state, *[None] * 5) for state in unfit]
-    return small_table(panel.sparkSession, fitted + unfitted, _STATE_MODELS)
+    rows = panel.where(design.train.holds_row())
+    states = _label_counts(rows)
+    balanced = states.where(_BOTH_LABELS).selectExpr(
+        "state",
+        "n_rows / (2 * n_positive) as positive_weight",
+        "n_rows / (2 * (n_rows - n_positive)) as negative_weight",
+    )
+    features = standardized_numbers(design.encoding, design.scaling(design.train))
+    fits = fit_per_group(rows, balanced, "state", features, penalty=1 / c)
+    return states.join(fits, "state", "left").selectExpr(
+        *states.columns,
+        "b0 as intercept",
+        "b1 as coef_incentive",
+        "b2 as coef_burnout",
+        "b3 as coef_age",
+        "objective / n_rows as objective_per_row",
+    )
 
 
 def calibrate_state_offsets(scored: DataFrame) -> DataFrame:
@@ -58,21 +49,12 @@ def calibrate_state_offsets(scored: DataFrame) -> DataFrame:
     """
     train, _ = Period.of(scored).split()
     rows = scored.where(train.holds_row()).dropna(subset="state")
-    states, _ = _states(rows)
-    no_features = np.zeros(0)
-    problems = [newton.Problem(n, n, no_features, no_features) for n in range(len(states))]
-    solutions = newton.minimise(
-        _numbered(rows, states),
-        Encoding(numeric=(), levels={}),
-        F.col("state_no"),
-        problems,
-        offset=F.col("logit"),
-        tolerance=1e-19,
-    )
-    shifts = ((s.state, found.coefficients[0]) for s, found in zip(states, solutions, strict=True))
-    offsets = small_table(scored.sparkSession, shifts, "state string, logit_offset double")
+    unweighted = _label_counts(rows).where(_BOTH_LABELS)
+    unweighted = unweighted.selectExpr("state", "1D as positive_weight", "1D as negative_weight")
+    fits = fit_per_group(rows, unweighted, "state", offset="logit", tolerance=1e-19)
+    offsets = broadcast_if_small(fits.selectExpr("state", "b0 as logit_offset"))
     return (
-        rows.join(F.broadcast(offsets), "state", "left")
+        rows.join(offsets, "state", "left")
         .groupBy("state")
         .agg(
             count_rows().alias("n_rows"),
@@ -84,20 +66,6 @@ def calibrate_state_offsets(scored: DataFrame) -> DataFrame:
     )
 
 
-def _states(rows: DataFrame) -> tuple[list[Row], list[Row]]:
-    """The states with both labels and those with only one, each from largest to smallest."""
-    counts = rows.dropna(subset="state").groupBy("state")
-    counts = counts.agg(count_rows().alias("n_rows"), count_positive().alias("n_positive"))
-    states = collect_at_most(counts, MAX_STATES, "states")
-    states.sort(key=lambda state: (-state.n_rows, state.state))
-    return (
-        [state for state in states if 0 < state.n_positive < state.n_rows],
-        [state for state in states if state.n_positive in (0, state.n_rows)],
-    )
-
-
-def _numbered(rows: DataFrame, states: list[Row]) -> DataFrame:
-    """The rows of the given states, with each state's place in the list as ``state_no``."""
-    numbers = enumerate(state.state for state in states)
-    places = small_table(rows.sparkSession, numbers, "state_no int, state string")
-    return rows.join(F.broadcast(places), "state")
+def _label_counts(rows: DataFrame) -> DataFrame:
+    counts = count_rows().alias("n_rows"), count_positive().alias("n_positive")
+    return materialize(rows.dropna(subset="state").groupBy("state").agg(*counts))

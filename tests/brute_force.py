@@ -52,9 +52,9 @@ class BalancedLogit:
         margins = (2 * self.labels - 1) * (self.design @ coefficients)
         return self.weights @ np.logaddexp(0, -margins) + np.sum(coefficients[1:] ** 2) / 2
 
-    def minimiser(self) -> np.ndarray:
+    def minimiser(self, start: np.ndarray | float = 0.0) -> np.ndarray:
         """The coefficients at which the gradient vanishes."""
-        point = np.zeros(self.design.shape[1])
+        point = np.zeros(self.design.shape[1]) + start
         penalised = np.arange(len(point)) > 0
         for _ in range(200):
             p = sigmoid(self.design @ point)

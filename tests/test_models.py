@@ -1,5 +1,7 @@
 """Fitted models against exact solves on the same rows held in memory."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from paydown.models.incentive_curve import fit_incentive_curve
 from paydown.models.periods import Month, Period
 from paydown.models.scoring import stored_model, top_coefficients
 from paydown.queries import fitting, scores
+from paydown.queries.sql import statement
 from paydown.sources.tables import Tables
 from tests.brute_force import (
     BalancedLogit,
@@ -22,6 +25,7 @@ from tests.brute_force import (
     with_intercept,
 )
 from tests.building import month
+from tests.comparing import run_sql
 
 
 @pytest.fixture(scope="module")
@@ -81,14 +85,31 @@ def test_scores_and_auc_match_the_exact_model(spark, medium_folder, rows):
     assert [figures.train_auc, figures.test_auc] == pytest.approx(expected, abs=1e-6)
 
 
-def test_wide_designs_go_to_the_sparse_solver_and_agree(design, rows, monkeypatch):
-    monkeypatch.setattr(logistic, "MAX_NEWTON_FEATURES", 10)
-    monkeypatch.delattr(logistic.newton, "minimise")
-    (fit,) = logistic.fit_many(design, [logistic.Training(design.train, c=0.01)])
-    problem, minimum, _ = exact_fit(rows, is_train(rows), c=0.01)
-    reached = problem.objective(coefficients_of(fit.model))
-    assert reached == pytest.approx(minimum, rel=1e-6)
-    assert fit.objective_per_row == pytest.approx(reached / 0.01 / design.train.n_rows)
+def test_a_design_of_over_600_levels_is_fitted_in_a_handful_of_passes(panel):
+    def spelling(n_levels):
+        return F.pmod(F.xxhash64("loan_id"), F.lit(n_levels)).cast("string")
+
+    wide = materialize(panel.withColumns({"state": spelling(601), "purpose": spelling(151)}))
+    design, newton = Design.of(wide), logistic.newton
+    with patch.object(newton, "_sum_over_batches", wraps=newton._sum_over_batches) as passes:
+        (fit,) = logistic.fit_many(design, [logistic.Training(design.train)])
+    assert len(design.encoding.dummies) > 600 and passes.call_count <= 12
+
+    rows = wide.toPandas()
+    train = is_train(rows)
+    problem = BalancedLogit(feature_matrix(rows, train)[train], rows.y_next[train])
+    found = coefficients_of(fit.model)
+    reached = problem.objective(found)
+    assert reached == pytest.approx(problem.objective(problem.minimiser(found)), rel=1e-6)
+    assert fit.objective_per_row == pytest.approx(reached / design.train.n_rows)
+
+
+def test_a_fit_that_misses_its_tolerance_fails(panel, design, monkeypatch):
+    monkeypatch.setattr(logistic.newton, "MAX_ITERATIONS", 1)
+    with pytest.raises(ValueError, match="not converged"):
+        logistic.fit_logistic(design, design.train)
+    with pytest.raises(ValueError, match="not converged"):
+        states.fit_state_models(panel)
 
 
 def test_sums_merged_in_a_tree_give_the_same_fit(panel, design, monkeypatch):
@@ -169,14 +190,37 @@ def test_each_state_model_reaches_its_own_minimum(spark, medium_folder, rows):
         assert model.objective_per_row == pytest.approx(reached / model.n_rows, rel=1e-9)
 
 
-def test_offsets_make_predicted_prepayments_equal_actual_ones(spark, medium_folder):
+def test_offsets_match_a_separate_solve_on_the_train_rows(spark, medium_folder, rows):
     found = scores.calibrate_state_offsets(spark, medium_folder).toPandas()
+    logits = run_sql(medium_folder, statement("score_loan_months")).to_pandas()[["row_id", "logit"]]
+    by_state = dict(list(rows[is_train(rows)].merge(logits, on="row_id").groupby("state")))
+    assert dict(zip(found.state, found.n_rows, strict=True)) == {
+        state: len(own) for state, own in by_state.items()
+    }
+    for state, offset in found.dropna()[["state", "logit_offset"]].to_numpy():
+        own, low, high = by_state[state], -50.0, 50.0
+        while high - low > 1e-9:
+            middle = (low + high) / 2
+            too_fast = sigmoid(own.logit.to_numpy() + middle).sum() > own.y_next.sum()
+            low, high = (low, middle) if too_fast else (middle, high)
+        assert offset == pytest.approx(low, abs=1e-7)
     assert found.logit_offset.isna().equals(found.smm_actual == 0)
     solved = found.dropna()
     assert solved.smm_after.tolist() == pytest.approx(solved.smm_actual.tolist(), rel=1e-8)
     assert (solved.logit_offset > 0).equals(solved.smm_actual > solved.smm_before)
 
 
+def test_any_number_of_states_is_solved(spark):
+    scored = spark.range(220_000).selectExpr(
+        "string(id div 2) as state",
+        "int(id % 2) as y_next",
+        "0.25D as logit",
+        "date'2022-01-01' as act_period_dt",
+    )
+    found = states.calibrate_state_offsets(scored)
+    assert found.where("abs(logit_offset + 0.25) < 1e-7").count() == 110_000
+
+
 def test_offsets_are_found_however_far_off_the_scores_are(spark):
     logits = {"low": -900.0, "high": 60.0, "right": -np.log(3)}
     rows = [(state, y, logit) for state, logit in logits.items() for y in (0, 0, 0, 1)]
