@@ -7,17 +7,14 @@ are windowed as a whole. `curves` has their loan-level counterparts.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paydown.execution import collect_at_most
 from paydown.functions import speeds
 from paydown.functions.aggregates import correlation, count_rows
-from paydown.functions.constants import constant_array
 from paydown.functions.parsing import parse_year_month
 from paydown.operators.curves import calibration_curve
 from paydown.operators.distributions import Distribution
 from paydown.schemas import POOL
 
 MEASURES = ("cpr_model", "cpr_actual", "cpr_error")
-MAX_HEATMAP_COUPONS = 10_000
 
 
 def fit_summary(pools: DataFrame) -> DataFrame:
@@ -54,19 +51,19 @@ def heatmaps(pools: DataFrame) -> DataFrame:
 
     ``cells`` lines up with ``coupons`` and is null where there is no pool.
     """
-    per_coupon = pools.groupBy("coupon_bucket").agg(count_rows(), F.count_distinct("year_month"))
-    columns = sorted(collect_at_most(per_coupon, MAX_HEATMAP_COUPONS, "coupons for a heatmap"))
-    repeated = [coupon for coupon, n_pools, n_months in columns if n_pools > n_months]
+    repeated = pools.groupBy(POOL).count().where("count > 1").first()
     if repeated:
-        raise ValueError(f"The pool table holds a month twice for coupon(s) {repeated}")
-    coupons = constant_array([column.coupon_bucket for column in columns], "double")
+        raise ValueError(f"The pool table holds a month twice for coupon {repeated.coupon_bucket}")
+    coupons = pools.select(F.sort_array(F.collect_set("coupon_bucket"))).scalar()
     row = F.map_from_entries(F.collect_list(F.struct("coupon_bucket", "value")))
+    full_row = F.map_zip_with(F.map_from_arrays("coupons", "coupons"), "row", lambda _, __, v: v)
     return (
         pools.withColumn("cpr_error", _error())
         .unpivot(POOL, list(MEASURES), "measure", "value")
         .groupBy("measure", "year_month")
-        .agg(coupons.alias("coupons"), row.alias("cells"))
-        .withColumn("cells", F.transform("coupons", lambda at: F.try_element_at("cells", at)))
+        .agg(row.alias("row"))
+        .withColumn("coupons", coupons)
+        .select("measure", "year_month", "coupons", F.map_values(full_row).alias("cells"))
     )
 
 

@@ -123,3 +123,16 @@ def test_a_heatmap_refuses_a_repeated_pool(spark):
     pools = pool_table(spark, [(0.9, 1), (0.5, 0)])
     with pytest.raises(ValueError, match="twice"):
         pool_fit.heatmaps(pools.union(pools.limit(1)))
+
+
+def test_a_heatmap_takes_any_number_of_coupons(spark):
+    pools = spark.range(12_000).selectExpr(
+        "if(id = 7, '2022-01', '2022-02') as year_month",
+        "id / 2 as coupon_bucket",
+        "double(id) as cpr_model",
+        "0D as cpr_actual",
+    )
+    rows = pool_fit.heatmaps(pools).where("measure = 'cpr_model'").orderBy("year_month").collect()
+    assert rows[0].coupons == rows[1].coupons == [number / 2 for number in range(12_000)]
+    assert rows[0].cells == [7 if number == 7 else None for number in range(12_000)]
+    assert rows[1].cells == [None if number == 7 else number for number in range(12_000)]
