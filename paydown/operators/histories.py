@@ -46,6 +46,8 @@ class Histories:
     split_slices: tuple[int, ...] = ()
     slices_to_gather: int | None = None
     """The number of slices, for as long as the rows are numbered but not yet shuffled."""
+    unshuffled: Callable[[], DataFrame] | None = None
+    """Gives the slice, loan and month of these same rows without their shuffle, if that can be."""
 
     @classmethod
     def of(cls, typed: DataFrame) -> Histories:
@@ -56,7 +58,7 @@ class Histories:
         inside = {number: cut.loan_id for number, cut in enumerate(cuts) if cut.day is not None}
         if inside:
             places = [cut._asdict() for cut in cuts]
-            sliced = with_slice(identified, _table_order(), places, _PLACE_TYPE)
+            sliced = with_slice(identified, table_order(), places, _PLACE_TYPE)
         else:
             # Comparing ids alone is several times cheaper, and enough for cuts between loans.
             loans = [cut.loan_id for cut in cuts]
@@ -75,7 +77,12 @@ class Histories:
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Histories:
         """Apply a step that adds columns or drops rows, and keep the layout."""
-        return replace(self, rows=step(self.rows))
+        return replace(self, rows=step(self.rows), unshuffled=None)
+
+    def keys(self) -> DataFrame:
+        """The slice, loan and month of every row, by the cheapest way there is."""
+        rows = self.unshuffled() if self.unshuffled else self.rows
+        return rows.select(SLICE, "loan_id", "act_period_dt")
 
     def gathered(self) -> Histories:
         """Bring each slice into one task, unless an earlier window has done so."""
@@ -125,7 +132,7 @@ class Histories:
         self, sums: Values, firsts: Values, previous: Values, following: Values
     ) -> DataFrame:
         """For each piece of a split loan, what the loan's other pieces contribute to it."""
-        place = _table_order()
+        place = table_order()
         # Unlike the loans, the slices can be picked ahead of the shuffle and any earlier window.
         slices = self.rows.where(F.col(SLICE).isin(*self.split_slices))
         pieces = slices.where(F.col("loan_id").isin(*self.split_loans))
@@ -151,13 +158,7 @@ def slice_window() -> WindowSpec:
     return Window.partitionBy(SLICE).orderBy("loan_id", *_loan_order())
 
 
-def with_place_in_slice(rows: DataFrame, name: str) -> DataFrame:
-    """Add a number that rises with table order within each slice."""
-    in_order = rows.sortWithinPartitions(SLICE, "loan_id", *_loan_order())
-    return in_order.withColumn(name, F.monotonically_increasing_id())
-
-
-def _table_order() -> Column:
+def table_order() -> Column:
     """A row's place in table order, as one comparable value."""
     day = F.coalesce(F.unix_date("act_period_dt"), F.lit(_UNDATED))
     return F.struct("loan_id", day.alias("day"), "row_id")
@@ -172,7 +173,7 @@ def _choose_cuts(rows: DataFrame, n_rows: int) -> list[_Place]:
     n_slices = slice_count(rows.sparkSession, n_rows)
     if n_slices == 1:
         return []
-    drawn = sample_keys(rows, _table_order(), ["row_id"], n_rows, n_slices)
+    drawn = sample_keys(rows, table_order(), ["row_id"], n_rows, n_slices)
     sample = sorted(_Place(*place) for place in drawn)
     loan_sizes = Counter(place.loan_id for place in sample)
     half_a_slice = len(sample) / n_slices / 2

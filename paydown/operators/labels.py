@@ -1,13 +1,16 @@
 """Prepayment events and the labels that a model learns from."""
 
 from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paydown.execution import broadcast_if_small
 from paydown.functions.months import month_key, months_from
 from paydown.operators.cleaning import clean, event_flag, filter_product, typed
-from paydown.operators.histories import Histories
+from paydown.operators.histories import Histories, table_order
 from paydown.schemas import LOAN_MONTH
 
 LABEL_COLUMNS = ("row_id", "loan_id", "act_period_dt", "year_month", "event_prepay", "y_next")
@@ -17,7 +20,8 @@ Layout = Callable[[DataFrame], Histories]
 
 def labelled_histories(staged: DataFrame, layout: Layout = Histories.of) -> Histories:
     """Clean, labelled loan histories, each cut at its second prepayment."""
-    return censor(next_label(event_histories(staged, layout)))
+    events = event_histories(staged, layout)
+    return replace(censor(next_label(events)), unshuffled=partial(uncensored, events.rows))
 
 
 def prepayment_labels(staged: DataFrame) -> DataFrame:
@@ -57,6 +61,18 @@ def censor(labelled: Histories) -> Histories:
     return labelled.transform(lambda rows: rows.where(~is_censored()))
 
 
+def uncensored(events: DataFrame) -> DataFrame:
+    """The rows that `censor` keeps, found without sorting the histories.
+
+    Second prepayments follow from the event rows alone, and are so rare that they are broadcast.
+    """
+    number = F.row_number().over(Window.partitionBy("loan_id").orderBy("cut"))
+    payoffs = events.where("event_prepay = 1").select("loan_id", table_order().alias("cut"))
+    cuts = payoffs.withColumn("number", number).where("number = 2").drop("number")
+    before_cut = F.isnull("cut") | (table_order() < F.col("cut"))
+    return events.join(broadcast_if_small(cuts), "loan_id", "left").where(before_cut).drop("cut")
+
+
 def is_censored() -> Column:
     """Whether a labelled row is its loan's second prepayment or comes after it."""
     return F.col("events_so_far") > 1

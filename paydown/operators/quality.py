@@ -1,5 +1,8 @@
 """What is wrong with the staged tape, and which rows that costs the model."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from paydown.functions.months import months_from
 from paydown.functions.parsing import parse_mmyyyy, parse_number
 from paydown.operators.cleaning import CLEAN_NAMES, MMYYYY_FIELDS, NUMBER_FIELDS, is_product
 from paydown.operators.histories import Histories
-from paydown.operators.labels import censor, event_histories, is_censored, next_label
+from paydown.operators.labels import event_histories, is_censored, next_label, uncensored
 from paydown.operators.panel import feature_rows, is_complete, rated_histories
 from paydown.operators.rates import RateCalendar, fill_in_table_order
 from paydown.schemas import LOAN_MONTH, NUMERIC_FEATURES, RAW_FIELDS, present
@@ -110,31 +113,26 @@ def panel_funnel(staged: DataFrame, market_rates: DataFrame) -> DataFrame:
 
 
 def dropped_rows(staged: DataFrame, market_rates: DataFrame) -> DataFrame:
-    """The staged rows that miss the panel, unchanged, with ``reason`` and ``missing_features``."""
-    labelled = next_label(event_histories(staged))
+    """The staged rows that miss the panel, unchanged, with ``reason`` and ``missing_features``.
+
+    Two reasons follow from the row alone. For the others each row carries its raw fields through
+    one pass over the histories, in which censored rows stay but fill no other row's rate.
+    """
     no_names = F.array().cast("array<string>")
-    censored = labelled.rows.where(is_censored()).select("row_id", F.lit("censored"), no_names)
+    other_product = ~F.coalesce(is_product(staged), F.lit(False))
+    early_reason = F.when(other_product, "not_fixed_rate").otherwise("no_loan_id")
+    rejected = staged.where(other_product | F.isnull("loan_id"))
+    rejected = rejected.withColumns({"reason": early_reason, "missing_features": no_names})
 
-    rated = fill_in_table_order(censor(labelled), RateCalendar.of(market_rates))
-    undated = F.isnull("act_period_dt")
-    missing = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in NUMERIC_FEATURES)))
-    incomplete = (
-        feature_rows(rated)
-        .where(~is_complete())
-        .select(
-            "row_id",
-            F.when(undated, "bad_period").otherwise("missing_feature").alias("reason"),
-            F.when(undated, no_names).otherwise(missing).alias("missing_features"),
-        )
-    )
+    events = event_histories(staged.withColumn("raw", F.struct("*")))
+    labelled = replace(next_label(events), unshuffled=partial(uncensored, events.rows))
+    rated = fill_in_table_order(labelled, RateCalendar.of(market_rates), counts=~is_censored())
     reason = (
-        F.when(~F.coalesce(is_product(staged), F.lit(False)), "not_fixed_rate")
-        .when(F.isnull("loan_id"), "no_loan_id")
-        .otherwise(F.col("reason"))
-    )
-    return (
-        staged.join(broadcast_if_small(incomplete.union(censored)), "row_id", "left")
-        .withColumn("reason", reason)
-        .withColumn("missing_features", F.coalesce("missing_features", no_names))
-        .dropna(subset="reason")
+        F.when(is_censored(), "censored")
+        .when(F.isnull("act_period_dt"), "bad_period")
+        .otherwise("missing_feature")
     )
+    missing = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in NUMERIC_FEATURES)))
+    listed = F.when(reason == "missing_feature", missing).otherwise(no_names)
+    lost = feature_rows(rated).where(is_censored() | ~is_complete())
+    return rejected.union(lost.select("raw.*", reason, listed))

@@ -14,7 +14,7 @@ from paydown.execution import broadcast_per_slice, collect_at_most
 from paydown.functions.constants import constant_array
 from paydown.functions.months import month_key, month_number
 from paydown.functions.parsing import parse_year_month
-from paydown.operators.histories import Histories, slice_window, with_place_in_slice
+from paydown.operators.histories import Histories, slice_window
 from paydown.operators.ordering import SLICE
 
 # All the months that yyyy-MM can name.
@@ -73,7 +73,9 @@ def fill_as_of(histories: Histories, calendar: RateCalendar) -> Histories:
     return histories.transform(lambda rows: attach_latest_rate(rows, calendar))
 
 
-def fill_in_table_order(histories: Histories, calendar: RateCalendar) -> Histories:
+def fill_in_table_order(
+    histories: Histories, calendar: RateCalendar, counts: Column | bool = True
+) -> Histories:
     """Add ``market_rate``, filling gaps from neighbouring rows, and say how in ``rate_source``.
 
     - ``direct``: the row's month has a rate.
@@ -85,16 +87,17 @@ def fill_in_table_order(histories: Histories, calendar: RateCalendar) -> Histori
     *next loan*. `fill_as_of` is the cheaper and economically sounder alternative.
 
     Each slice is filled by windows that share its sort order. What a slice needs from the others
-    comes from a second pass that reads only the key columns.
+    comes from an aggregate of `Histories.keys`. Rows for which `counts` is false pass no rate on
+    to any other; those keys must then leave them out.
     """
     month, direct = F.col("act_period_dt"), F.col("direct")
     years = {
         year: F.expr(f"act_period_dt between date'{year:04}-01-01' and date'{year:04}-12-31'")
         for year in calendar.incomplete_years
     }
+    carried = _carried_into_slices(histories.keys(), calendar, years)
     histories = histories.gathered()
-    rows = histories.rows.withColumn("direct", calendar.rate_in(month))
-    carried = _carried_into_slices(rows, years)
+    rows = histories.rows.withColumn("direct", F.when(F.lit(counts), calendar.rate_in(month)))
     # Split loans make later steps read these rows again, which should not repeat that pass.
     carried = broadcast_per_slice(carried) if histories.split_loans else F.broadcast(carried)
 
@@ -104,7 +107,7 @@ def fill_in_table_order(histories: Histories, calendar: RateCalendar) -> Histori
     forward = []
     for year, holds in years.items():
         latest = F.last(F.when(holds, direct), ignorenulls=True).over(so_far)
-        forward.append(F.when(holds, F.coalesce(latest, f"before_{year}")))
+        forward.append(F.when(holds & counts, F.coalesce(latest, f"before_{year}")))
     backward = F.expr("lead(known) ignore nulls").over(in_slice)
     source = (
         F.when(F.isnotnull("direct"), "direct")
@@ -122,20 +125,28 @@ def fill_in_table_order(histories: Histories, calendar: RateCalendar) -> Histori
     return replace(histories, rows=filled)
 
 
-def _carried_into_slices(rows: DataFrame, years: Mapping[int, Column]) -> DataFrame:
+def _carried_into_slices(
+    keys: DataFrame, calendar: RateCalendar, years: Mapping[int, Column]
+) -> DataFrame:
     """Per slice, each year's last direct rate ``before_<year>`` it and the first rate ``after``.
 
     ``MAX_SLICES`` bounds this table, so it can be windowed as a whole and broadcast.
     """
-    place, has_rate = F.col("place"), F.isnotnull("direct")
+    # Rows of one month are alike here, so only its first and last loan in each slice matter.
+    months = keys.groupBy(SLICE, "act_period_dt").agg(
+        F.struct(F.min("loan_id").alias("loan_id"), "act_period_dt").alias("first"),
+        F.struct(F.max("loan_id").alias("loan_id"), "act_period_dt").alias("last"),
+        calendar.rate_in(F.col("act_period_dt")).alias("direct"),
+    )
+    first, last, has_rate = F.col("first"), F.col("last"), F.isnotnull("direct")
     edges = [
-        F.min(F.when(has_rate, place)).alias("first_direct"),
-        F.min_by("direct", F.when(has_rate, place)).alias("first_rate"),
+        F.min(F.when(has_rate, first)).alias("first_direct"),
+        F.min_by("direct", F.when(has_rate, first)).alias("first_rate"),
     ]
     for year, holds in years.items():
-        edges.append(F.max_by("direct", F.when(holds & has_rate, place)).alias(f"last_rate_{year}"))
-        edges.append(F.min(F.when(holds & ~has_rate, place)).alias(f"first_gap_{year}"))
-    slices = with_place_in_slice(rows, "place").groupBy(SLICE).agg(*edges)
+        edges.append(F.max_by("direct", F.when(holds & has_rate, last)).alias(f"last_rate_{year}"))
+        edges.append(F.min(F.when(holds & ~has_rate, first)).alias(f"first_gap_{year}"))
+    slices = months.groupBy(SLICE).agg(*edges)
 
     earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     before = {f"before_{year}": F.last(f"last_rate_{year}", True).over(earlier) for year in years}

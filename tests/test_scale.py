@@ -22,14 +22,18 @@ def plan_of(capsys):
     return explain
 
 
-def test_all_loan_windows_share_one_shuffle_and_one_sort(spark, medium_folder, plan_of):
+def test_the_whole_panel_plan_shuffles_loan_rows_once(spark, medium_folder, plan_of):
     plan = plan_of(Inputs(spark, medium_folder).scored())
-    over_all_columns, over_keys_only = plan.split("BroadcastExchange")
+    over_all_columns, over_keys_only = plan.split("BroadcastExchange", 1)
     assert over_all_columns.count("Exchange ") == over_all_columns.count("Sort ") == 1
     assert "SinglePartition" not in over_all_columns
     assert "orig_upb" not in over_keys_only
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
+    # All other shuffles lie above the partial aggregate that leaves a row per slice and month.
+    _, loan_rows = re.split(r"\[slice_no#\d+, act_period_dt#\d+\], functions=\[partial_", plan)
+    assert "loan_tape" in loan_rows and not re.search(r"\bExchange|Window", loan_rows)
+
 
 def test_generated_methods_are_small_enough_to_be_compiled(spark, small_folder, plan_of):
     session = spark.newSession()
@@ -72,6 +76,19 @@ def test_a_table_is_broadcast_only_within_its_bound(spark, plan_of):
         execution.collect_at_most(large, 10, "levels")
 
 
+def test_a_few_long_texts_are_not_broadcast(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(execution, "MAX_BROADCAST_TEXT_BYTES", 1_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    wordy = execution.broadcast_if_small(session.range(2).selectExpr("id", "repeat('x', 501) text"))
+    assert "Broadcast" not in plan_of(session.range(100).join(wordy, "id"))
+
+
+def test_slices_that_outgrow_their_setting_are_reported(spark, caplog):
+    assert execution.slice_count(spark, 2_000_000 * execution.MAX_SLICES) == execution.MAX_SLICES
+    assert "Slices will hold 2000000 rows" in caplog.text
+
+
 def test_stored_tables_go_to_the_sessions_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     files = execution.materialize(spark.range(3)).inputFiles()
