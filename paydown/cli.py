@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paydown import schemas
 from paydown.models.scoring import stored_model
+from paydown.operators.prices import Dialect
 from paydown.plans import diagnostics, ingest, maintenance, modelling
 from paydown.plans.full_run import FullRun
 from paydown.queries import fitting, jobs, loans, profiles, quality, scores, speeds, trading
@@ -67,7 +68,8 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> None:
 
 def _ingest_prices(spark: SparkSession, arguments: Arguments) -> None:
     """Store wide price exports in FOLDER/prices, as one price per quote and coupon."""
-    ingest.ingest_prices(spark, arguments.raw, arguments.folder)
+    dialect = Dialect(arguments.quoted, tuple(arguments.date_formats))
+    ingest.ingest_prices(spark, arguments.raw, arguments.folder, dialect)
 
 
 def _model(spark: SparkSession, arguments: Arguments) -> None:
@@ -154,7 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, "raw", "staged").add_argument(
         "--quarters", nargs="+", default=schemas.DEFAULT_QUARTERS, help="default: 2022Q1 to 2023Q4"
     )
-    command("ingest-prices", _ingest_prices, "raw", "folder")
+    _add_dialect_options(command("ingest-prices", _ingest_prices, "raw", "folder"))
     _add_model_options(command("model", _model, "staged", "results"))
     command("diagnostics", _diagnostics, "results", "output")
     _add_model_options(command("all", _all, "raw", "folder"))
@@ -168,6 +170,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_dialect_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--quoted", action="store_true", help="cells may stand in double quotes")
+    add("--date-formats", nargs="+", default=(), help="more date patterns, such as yyyy/MM/dd")
+
+
 def _add_model_options(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument
     add("--rates", help="market rates as Parquet or CSV (default: built in, 2022 and 2023)")

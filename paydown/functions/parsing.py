@@ -1,5 +1,7 @@
 """Turn delivered text into numbers and dates. Bad text gives null, never an error."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,11 +47,12 @@ def parse_year_month(text: Column) -> Column:
     return F.when(text.rlike(_YEAR_MONTH), text.try_cast("date"))
 
 
-def parse_quote_date(text: Column) -> Column:
+def parse_quote_date(text: Column, formats: Sequence[str] = ()) -> Column:
     """A date written yyyy-MM-dd (with or without HH:mm:ss), M/d/yyyy or M/d/yy.
 
     Every form is rewritten to ISO order and cast, which rejects impossible days and depends on
-    neither the session's time zone nor its parser policy.
+    neither the session's time zone nor its parser policy. Any `formats`, given as Spark datetime
+    patterns, are tried first and in their order.
     """
     trimmed = F.trim(text)
     iso = (
@@ -60,7 +63,7 @@ def parse_quote_date(text: Column) -> Column:
             F.regexp_replace(trimmed, _SHORT_SLASH_DATE, "20$3-$1-$2"),
         )
     )
-    return iso.try_cast("date")
+    return F.coalesce(*(F.try_to_date(trimmed, form) for form in formats), iso.try_cast("date"))
 
 
 def _first_day(well_formed: Column, year: Column, month: Column) -> Column:

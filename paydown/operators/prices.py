@@ -1,5 +1,7 @@
 """Bond prices per month and coupon, and how they meet the pools."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,23 @@ COUPONS = (2.5, 3.0, 3.5, 4.0, 4.5, 5.0, 5.5, 6.0, 7.0)
 DATE_HEADING = "Date"
 
 
+class Dialect(NamedTuple):
+    """How a vendor writes its exports: whether cells may be quoted, and any more date formats."""
+
+    quoted: bool = False
+    date_formats: tuple[str, ...] = ()
+
+    def cells(self, line: Column) -> Column:
+        """A line's cells. In quotes a cell may hold commas and doubled quotes."""
+        if not self.quoted:
+            return F.split(line, ",")
+        cell = F.lit(r',"?+((?<=")(?:[^"]++|"")*+|[^,]*+)[^,]*+')
+        return F.regexp_extract_all(F.concat(F.lit(","), line), cell, 1)
+
+
+PLAIN = Dialect()
+
+
 def ticker(coupon: float) -> str:
     """A coupon's short heading, such as FNCL_5_5."""
     return f"FNCL_{coupon:g}".replace(".", "_")
@@ -25,12 +44,12 @@ def headings(coupon: float) -> tuple[str, str]:
     return f"FNCL {coupon:g} ALL Mtge", ticker(coupon)
 
 
-def export_layout(header: Column) -> Column:
+def export_layout(header: Column, dialect: Dialect = PLAIN) -> Column:
     """Where an export keeps its ``date`` and its ``prices``, counted from 1; null if absent.
 
     Of several columns for one thing the leftmost counts.
     """
-    cells = F.split(header, ",")
+    cells = dialect.cells(header)
 
     def place(heading: str) -> Column:
         return F.nullifzero(F.array_position(cells, heading)).cast("int")
@@ -39,15 +58,16 @@ def export_layout(header: Column) -> Column:
     return F.struct(place(DATE_HEADING).alias("date"), prices.alias("prices"))
 
 
-def parse_exports(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+def parse_exports(lines: DataFrame, layouts: DataFrame, dialect: Dialect = PLAIN) -> DataFrame:
     """One typed price per line and coupon, each line read by the ``layout`` of its own file.
 
     Header lines need no special care: their date is unreadable.
     """
+    date = parse_quote_date(F.try_element_at("cells", "layout.date"), dialect.date_formats)
     dated = (
         lines.join(layouts, "file_name")
-        .withColumn("cells", F.split("line_text", ","))
-        .withColumn("quote_date", parse_quote_date(F.try_element_at("cells", "layout.date")))
+        .withColumn("cells", dialect.cells(F.col("line_text")))
+        .withColumn("quote_date", date)
         .withColumn("year_month", month_key(F.col("quote_date")))
     )
     quoted = F.when(F.isnotnull("quote_date"), F.col("layout.prices"))

@@ -12,6 +12,7 @@ from paydown.execution import run_concurrently, scratch_scope, small_table
 from paydown.models.scoring import top_coefficients
 from paydown.operators import backtest, pool_fit, profiles
 from paydown.schemas import require_columns
+from paydown.sources.filesystem import Location
 from paydown.sources.results import COEFFICIENTS, CSV_OPTIONS, POOLS, TRADES, Results
 
 log = logging.getLogger(__name__)
@@ -43,8 +44,15 @@ TRADE_CHARTS = {
 def run_diagnostics(
     spark: SparkSession, results_folder: str, output_folder: str
 ) -> dict[str, DataFrame]:
-    """Write each chart's table as Parquet, replacing earlier output, and return them by name."""
+    """Write each chart's table as Parquet, replacing earlier output, and return them by name.
+
+    A chart that these results do not allow is skipped, and an earlier table for it is emptied.
+    """
     charts = _charts(Results(spark, results_folder))
+    for name in (LOAN_PROFILES | TRADE_CHARTS).keys() - charts.keys():
+        if Location(spark, path := f"{output_folder}/{name}").listing():
+            columns = spark.read.parquet(path).schema.toDDL()
+            small_table(spark, [], columns).write.parquet(path, mode="overwrite")
 
     def write(name: str) -> DataFrame:
         table, path = charts[name](), f"{output_folder}/{name}"
@@ -92,6 +100,7 @@ def _cells(name: str, table: DataFrame) -> DataFrame:
 
 def _charts(results: Results) -> dict[str, Callable[[], DataFrame]]:
     """How to make each table that the results allow. Bad input fails before anything is made."""
+    results.require_finished()
     panel, pools, coefficients = run_concurrently(
         results.spark,
         [results.load_panel, partial(results.load, POOLS), partial(results.load, COEFFICIENTS)],

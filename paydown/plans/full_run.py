@@ -47,7 +47,7 @@ class FullRun:
         n_staged = sum(outcome.n_rows for outcome in self.ingest())
         self.model()
         self.diagnose()
-        summary = Results(self.spark, self._path("results")).load_summary()
+        summary = Results(self.spark, self._path("results")).load_report("summary")
         figures = summary | (summary["backtest"] or {"n_trades": 0, "total_pnl": 0.0})
         figures["n_staged"] = n_staged
         schema = ", ".join(f"{name} {data_type}" for name, data_type in _HEADLINE.items())

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from paydown.execution import run_concurrently, scratch_scope, side_session
 from paydown.functions.aggregates import count_rows
 from paydown.functions.lines import is_record
+from paydown.operators.prices import PLAIN, Dialect
 from paydown.operators.records import parse_records
-from paydown.reporting import MAX_REPORTED_ROWS
 from paydown.schemas import DEFAULT_QUARTERS, PRICES
 from paydown.sources.filesystem import Location
 from paydown.sources.raw_files import find_quarter_file, read_price_exports, read_quarter_lines
@@ -47,7 +47,8 @@ def ingest_quarters(
 
     Every quarter is a shuffle-free job of its own that replaces only its own output. A finished
     one leaves a receipt, so a restart redoes just those that are unfinished or were delivered
-    anew. Absent files are reported, and a file without records writes nothing.
+    anew. Absent files are reported, and a file without records writes nothing, unless it has to
+    replace the rows of an earlier delivery.
     """
     # Lines are counted by observation, to spare a second read. In Spark 4.1 that leaves a session
     # unable to serialise MLlib classifiers, so it is kept out of the caller's.
@@ -64,19 +65,24 @@ def ingest_quarters(
 
 
 @scratch_scope()
-def ingest_prices(spark: SparkSession, raw_path: str, folder: str) -> DataFrame:
+def ingest_prices(
+    spark: SparkSession, raw_path: str, folder: str, dialect: Dialect = PLAIN
+) -> DataFrame:
     """Store wide price exports as one typed price per quote and coupon, and return that table.
 
     It goes to ``prices`` in `folder`, replacing earlier output unless that came from these very
-    exports.
+    exports, read in this dialect. Those without a Date heading are listed in ``undated_files``.
     """
     source, target = Location(spark, raw_path), Location(spark, folder) / "prices"
-    if valid_receipt(source, target) is None:
-        prices, undated_files = read_price_exports(spark, raw_path)
-        for (name,) in undated_files.take(MAX_REPORTED_ROWS):
-            log.warning("%s has no Date heading and gives no prices", name)
+    undated, figures = f"{folder}/undated_files", valid_receipt(source, target) or {}
+    if figures.get("dialect") != repr(dialect):
+        prices, undated_files = read_price_exports(spark, raw_path, dialect)
+        undated_files.write.parquet(undated, mode="overwrite")
         prices.write.parquet(str(target), mode="overwrite")
-        write_receipt(source, target, {})
+        figures = {"dialect": repr(dialect), "n_undated": undated_files.count()}
+        write_receipt(source, target, figures)
+    if figures["n_undated"]:
+        log.warning("%d exports have no Date heading; see %s", figures["n_undated"], undated)
     return spark.read.schema(PRICES).parquet(str(target))
 
 
@@ -91,7 +97,10 @@ def _ingest_quarter(
         return QuarterOutcome(quarter, "written", **earlier, reused=True)
 
     lines = read_quarter_lines(spark, source, quarter)
-    if lines.where(is_record(F.col("line_text"))).isEmpty():
+    # Unlike isEmpty, this opens no more than the first block of an ordinary delivery.
+    if not lines.where(is_record(F.col("line_text"))).take(1):
+        if target.exists():
+            parse_records(lines).limit(0).write.parquet(str(target), "overwrite")
         return QuarterOutcome(quarter, "empty", lines.count())
     read, written = Observation(), Observation()
     records = parse_records(lines.observe(read, count_rows().alias("n_lines")))

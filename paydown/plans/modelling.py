@@ -19,7 +19,6 @@ from paydown.operators.prices import join_prices, monthly_prices
 from paydown.operators.profiles import panel_summary
 from paydown.operators.rates import fill_as_of, fill_in_table_order
 from paydown.operators.sampling import DEFAULT_FRACTION, DEFAULT_SEED, sample_loans, sample_rows
-from paydown.reporting import report_table
 from paydown.sources.market_data import load_market_rates, load_prices
 from paydown.sources.results import POOLS, PRICED_POOLS, TRADES, Results
 from paydown.sources.staged import load_staged
@@ -63,14 +62,22 @@ def run_model(
 ) -> dict:
     """Run the whole job, replacing earlier results, and return its headline figures.
 
-    The figures are also saved. Without prices the run ends after the pools.
+    The figures are also saved. Without prices the run ends after the pools. A run that fails
+    leaves the folder marked as unfinished.
     """
     results = Results(spark, results_folder)
-    panel = build_panel(results, staged_path, rates_path, settings)
-    design = Design.of(panel)
+    with results.replacing():
+        panel = build_panel(results, staged_path, rates_path, settings)
+        summary = _fit_and_trade(results, panel, prices_path, settings.c)
+        results.save_report("summary", summary)
+    return summary
+
+
+def _fit_and_trade(results: Results, panel: DataFrame, prices_path: str | None, c: float) -> dict:
+    spark, design = results.spark, Design.of(panel)
     train, test = design.period.split()
     log.info("Fitting on %d train rows, holding out %d test rows", train.n_rows, test.n_rows)
-    model = fit_logistic(design, train, settings.c)
+    model = fit_logistic(design, train, c)
 
     def describe_model() -> dict:
         coefficients = results.save_coefficients(model.to_table(spark))
@@ -88,7 +95,7 @@ def run_model(
         return fit_summary(pools).first().asDict() | {"n_priced": n_priced, "backtest": traded}
 
     about_model, about_pools = run_concurrently(spark, [describe_model, describe_pools])
-    summary = {
+    return {
         "n_panel": design.period.n_rows,
         "prepay_rate": design.period.n_positive / design.period.n_rows,
         "n_train": train.n_rows,
@@ -96,30 +103,31 @@ def run_model(
         **about_model,
         **about_pools,
     }
-    results.save_summary(summary)
-    log.info("Model run finished: %s", summary)
-    return summary
 
 
 def build_panel(
     results: Results, staged_path: str, rates_path: str | None, settings: Settings = UNSAMPLED
 ) -> DataFrame:
-    """Load and sample the staged quarters, then build and save the model panel."""
-    rows = load_staged(results.spark, staged_path, settings.quarters).rows
+    """Load and sample the staged quarters, then build and save the model panel and its report."""
+    rows, absent, rows_per_quarter = load_staged(results.spark, staged_path, settings.quarters)
     if settings.sample_fraction < 1:
         sample = SAMPLERS[settings.sample_by]
         rows = materialize(sample(rows, settings.sample_fraction, settings.seed))
     rates = load_market_rates(results.spark, rates_path)
     panel = results.save_panel(model_panel(rows, rates, RATE_FILLS[settings.rate_fill]))
-    report_table("Model panel", panel_summary(panel))
+    loaded = {"rows_loaded": rows_per_quarter, "absent_quarters": absent}
+    results.save_report("panel_report", loaded | panel_summary(panel).first().asDict())
     return panel
 
 
 def save_pools(results: Results, scored: DataFrame) -> DataFrame:
-    """Roll scored loan-months up to pools and save those."""
+    """Roll scored loan-months up to pools, and save those and their report."""
     pools = results.save(POOLS, pool_speeds(scored))
-    report_table("Pools", fit_summary(pools))
-    report_table("First pools", first_pools(pools))
+    fit, first = run_concurrently(
+        results.spark, [fit_summary(pools).first, first_pools(pools).collect]
+    )
+    listed = [pool.asDict() for pool in first]
+    results.save_report("pools_report", fit.asDict() | {"first_pools": listed})
     return pools
 
 

@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame
 
 from paydown.execution import scratch_scope
 from paydown.operators.quality import dropped_rows
-from paydown.reporting import report_table
+from paydown.reporting import save_report
+from paydown.sources.filesystem import Location
 
 
 @scratch_scope()
 def quarantine_dropped_rows(staged: DataFrame, market_rates: DataFrame, folder: str) -> DataFrame:
-    """Write those rows to ``dropped_rows`` in `folder`, with all raw fields and the reason."""
+    """Write those rows to ``dropped_rows`` in `folder`, with all raw fields and the reason.
+
+    Their number by reason goes to ``reasons.json``.
+    """
     dropped, path = dropped_rows(staged, market_rates), f"{folder}/dropped_rows"
     dropped.write.parquet(path, mode="overwrite")
     written = staged.sparkSession.read.schema(dropped.schema).parquet(path)
-    report_table("Quarantined rows", written.groupBy("reason").count())
+    counts = dict(sorted(written.groupBy("reason").count().collect()))
+    save_report(Location(staged.sparkSession, folder), "reasons", counts)
     return written

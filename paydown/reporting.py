@@ -1,16 +1,19 @@
-"""Progress reports. Jobs log them at level INFO under the ``paydown`` logger."""
+"""Reports of a job's figures. They are always saved; the ``paydown`` logger only shows them."""
 
+import json
 import logging
 
-from pyspark.sql import DataFrame
-
-MAX_REPORTED_ROWS = 100
+from paydown.sources.filesystem import Location
 
 log = logging.getLogger("paydown")
 
 
-def report_table(title: str, table: DataFrame) -> None:
-    """Log the first rows of a table. Runs no job if nobody is listening."""
-    if log.isEnabledFor(logging.INFO):
-        shown = table.limit(MAX_REPORTED_ROWS).toArrow().to_pandas()
-        log.info("%s:\n%s", title, shown.to_string(index=False))
+def save_report(folder: Location, name: str, figures: dict) -> None:
+    """Save figures as ``NAME.json`` in a folder, replacing earlier ones, and log them."""
+    (folder / f"{name}.json").write_text(json.dumps(figures, indent=2))
+    log.info("%s: %s", name, figures)
+
+
+def load_report(folder: Location, name: str) -> dict:
+    """The figures of a saved report."""
+    return json.loads((folder / f"{name}.json").read_text())

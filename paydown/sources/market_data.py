@@ -1,5 +1,7 @@
 """Market rates and bond prices, from whichever form they are stored in."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paydown.execution import small_table
@@ -8,6 +10,8 @@ from paydown.schemas import MARKET_RATES
 from paydown.sources.filesystem import Location
 from paydown.sources.raw_files import read_price_exports
 
+log = logging.getLogger(__name__)
+
 # The average US 30-year fixed mortgage rate in percent, January to December.
 THIRTY_YEAR_RATES = {
     2022: (3.45, 3.76, 4.17, 4.98, 5.25, 5.70, 5.41, 5.22, 6.02, 6.90, 6.58, 6.27),
@@ -38,6 +42,9 @@ def load_prices(spark: SparkSession, path: str | None) -> DataFrame | None:
     if not entries:
         return None
     if any(entry.name.endswith(".csv") for entry in entries):
-        return read_price_exports(spark, path).prices
+        prices, undated_files = read_price_exports(spark, path)
+        if n_undated := undated_files.count():
+            log.warning("%d exports have no Date heading; ingest-prices lists them", n_undated)
+        return prices
     table = spark.read.parquet(path)
     return table if "coupon_bucket" in table.columns else unpivot_quotes(table)

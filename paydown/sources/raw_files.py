@@ -9,8 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paydown.execution import broadcast_if_small
-from paydown.operators.prices import DATE_HEADING, export_layout, parse_exports
+from paydown.execution import broadcast_stored, materialize
+from paydown.operators.prices import DATE_HEADING, PLAIN, Dialect, export_layout, parse_exports
 from paydown.operators.records import quarter_file_name
 from paydown.sources.filesystem import Location
 from paydown.sources.row_ids import number_lines, scanned_file_name
@@ -37,7 +37,7 @@ def read_quarter_lines(spark: SparkSession, file: Location, quarter: str) -> Dat
     return number_lines(lines, file.listing(), quarter)
 
 
-def read_price_exports(spark: SparkSession, path: str) -> PriceExports:
+def read_price_exports(spark: SparkSession, path: str, dialect: Dialect = PLAIN) -> PriceExports:
     """Read one wide CSV export or a folder of them, each by its own header.
 
     Spark's CSV reader applies one header to all files, so headers are found in a first pass and
@@ -48,10 +48,10 @@ def read_price_exports(spark: SparkSession, path: str) -> PriceExports:
     else:
         lines = spark.read.schema("line_text string").text(path)
         lines = lines.withColumn("file_name", scanned_file_name())
-    headers = _headers(lines).select("file_name", export_layout(F.col("header")).alias("layout"))
-    layouts = broadcast_if_small(headers)
+    layout = export_layout(F.col("header"), dialect).alias("layout")
+    layouts = materialize(_headers(lines).select("file_name", layout))
     undated = layouts.where("layout.date is null").select("file_name")
-    return PriceExports(parse_exports(lines, layouts), undated)
+    return PriceExports(parse_exports(lines, broadcast_stored(layouts), dialect), undated)
 
 
 def _headers(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The folder in which a model run saves its results, and from which diagnostics reload them."""
 
-import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paydown.execution import small_table
 from paydown.models.scoring import INTERCEPT, by_importance
+from paydown.reporting import load_report, save_report
 from paydown.schemas import POOL, present, require_columns
 from paydown.sources.filesystem import Location
 
@@ -20,6 +22,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_STATUS, _FINISHED = "_status", "finished"
+
 
 class ResultTable(NamedTuple):
     """A result saved as CSV: its name, its column types, and the columns that readers need."""
@@ -74,6 +78,23 @@ class Results:
     spark: SparkSession
     folder: str
 
+    @contextmanager
+    def replacing(self) -> Iterator[None]:
+        """Mark the folder as unfinished until a block has run to its end.
+
+        A run replaces its tables one by one, so one that fails leaves a mix of two runs.
+        """
+        status = Location(self.spark, self._path(_STATUS))
+        status.write_text("unfinished")
+        yield
+        status.write_text(_FINISHED)
+
+    def require_finished(self) -> None:
+        """Raise a ``ValueError`` if a run began to replace these results and did not finish."""
+        status = Location(self.spark, self._path(_STATUS))
+        if status.exists() and status.read_text() != _FINISHED:
+            raise ValueError(f"{self.folder} was left unfinished; run the model again")
+
     def save_panel(self, panel: DataFrame) -> DataFrame:
         """Save the model panel as Parquet."""
         panel.write.parquet(self._path("panel"), mode="overwrite")
@@ -109,13 +130,14 @@ class Results:
             [f"cast({name} as {kind.types[name]}) as {name}" for name in present(text, kind.types)]
         )
 
-    def save_summary(self, summary: dict) -> None:
-        """Save the run's headline figures as JSON."""
-        Location(self.spark, self._path("summary.json")).write_text(json.dumps(summary, indent=2))
+    def save_report(self, name: str, figures: dict) -> None:
+        """Save some of the run's figures as JSON."""
+        save_report(Location(self.spark, self.folder), name, figures)
 
-    def load_summary(self) -> dict:
-        """The saved headline figures."""
-        return json.loads(Location(self.spark, self._path("summary.json")).read_text())
+    def load_report(self, name: str) -> dict:
+        """Saved figures of a finished run: ``summary``, ``panel_report`` or ``pools_report``."""
+        self.require_finished()
+        return load_report(Location(self.spark, self.folder), name)
 
     def _write(self, kind: ResultTable, ordered: DataFrame) -> DataFrame:
         path = self._path(kind.name)

@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paydown.execution import run_concurrently
-from paydown.functions.aggregates import count_rows
-from paydown.reporting import report_table
 from paydown.schemas import require_columns
 from paydown.sources.filesystem import Location
 from paydown.sources.row_ids import number_parquet_rows
@@ -26,15 +24,11 @@ _DATA_SET = re.compile(r"file_quarter=([0-9]{4}Q[1-4])|([0-9]{4}Q[1-4])\.parquet
 
 
 class StagedTape(NamedTuple):
-    """The rows of the quarters that were found, and the listed quarters that were not."""
+    """The rows of the quarters that were found, the listed ones that were not, and their counts."""
 
     rows: DataFrame
     absent: list[str]
-
-    def rows_per_quarter(self) -> DataFrame:
-        """How many rows each quarter contributes."""
-        counts = self.rows.groupBy("file_quarter").agg(count_rows().alias("n_rows"))
-        return counts.orderBy("file_quarter")
+    rows_per_quarter: dict[str, int]
 
 
 def quarter_folder(spark: SparkSession, folder: str, quarter: str) -> Location:
@@ -68,13 +62,13 @@ def load_staged(
     absent = sorted(set(quarters or ()) - set(found))
     if absent:
         log.warning("Skipping quarters that are not staged: %s", ", ".join(absent))
-    tape = StagedTape(rows, absent)
-    report_table("Rows loaded", tape.rows_per_quarter())
-    return tape
+    counts = dict(sorted(rows.groupBy("file_quarter").count().collect(), key=str))
+    log.info("Rows loaded: %s", counts)
+    return StagedTape(rows, absent, counts)
 
 
 def _load(spark: SparkSession, data_set: Location, quarter: str) -> DataFrame:
-    if (data_set / "_temporary").exists():
+    if (data_set / "_temporary").exists() or not data_set.listing():
         raise ValueError(f"{data_set} was left unfinished; run ingest again")
     scan = spark.read.parquet(str(data_set))
     if "row_id" not in map(str.lower, scan.columns):

@@ -1,17 +1,20 @@
 """Raw files to staged Parquet, and staged Parquet back to one table. The lines are made up."""
 
 import datetime as dt
+import gzip
 import logging
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from paydown.operators.prices import Dialect
 from paydown.plans.ingest import ingest_prices, ingest_quarters
 from paydown.queries.sql import statement
 from paydown.sources.market_data import load_market_rates, load_prices
@@ -83,6 +86,39 @@ def test_a_restart_redoes_only_unfinished_and_redelivered_quarters(spark, tmp_pa
     assert again == [outcome._replace(reused=True) for outcome in outcomes]
 
 
+def test_a_run_that_dies_while_writing_is_finished_by_a_restart(small_splits, tmp_path):
+    spark, raw, staged = small_splits, tmp_path / "raw", tmp_path / "staged"
+    deliver(raw / "2022Q1.csv", ["A"])
+    deliver(raw / "2022Q2.csv" / "a.txt", map(str, range(2000)))
+    # The last part is cut short on purpose, which kills the task that reaches it.
+    whole = gzip.compress(raw_line(loan_month("Z", "012022")).encode())
+    (raw / "2022Q2.csv" / "b.txt.gz").write_bytes(whole[:-12])
+    with pytest.raises(Py4JJavaError, match=r"(?s)calling o\d+\.parquet.*b.txt.gz"):
+        ingest_quarters(spark, str(raw), str(staged))
+    with pytest.raises(ValueError, match="2022Q2 was left unfinished"):
+        load_staged(spark, str(staged))
+
+    (raw / "2022Q2.csv" / "b.txt.gz").write_bytes(whole)
+    first, second, *_ = ingest_quarters(spark, str(raw), str(staged))
+    assert (first.reused, second.reused, second.n_rows) == (True, False, 2001)
+    ingest_quarters(spark, str(raw), undisturbed := str(tmp_path / "undisturbed"))
+    assert_same_rows(load_staged(spark, str(staged)).rows, load_staged(spark, undisturbed).rows)
+
+    files = sorted(staged.rglob("*"))
+    ingest_quarters(spark, str(raw), str(staged))
+    assert sorted(staged.rglob("*")) == files
+
+
+def test_a_quarter_redelivered_without_records_loses_its_old_rows(spark, tmp_path):
+    raw, staged = tmp_path / "raw", tmp_path / "staged"
+    deliver(raw / "2022Q1.csv", ["A"])
+    for loans in (["B", "C"], []):
+        deliver(raw / "2022Q2.csv", loans)
+        _, outcome = ingest_quarters(spark, str(raw), str(staged), ["2022Q1", "2022Q2"])
+        assert staged_loans(spark, staged) == ["A", *loans]
+    assert (outcome.status, outcome.n_rows) == ("empty", 0)
+
+
 def test_ingest_leaves_the_session_as_it_was(spark, tmp_path):
     deliver(tmp_path / "raw" / "2022Q1.csv", ["A"])
     active = SparkSession.active()
@@ -111,12 +147,12 @@ def test_quarters_of_different_layouts_are_matched_by_name(spark, tmp_path):
         ("2023Q1", "c", None, "s"),
     ]
     assert loaded.absent == ["2022Q4"]
-    assert loaded.rows_per_quarter().collect() == [("2022Q1", 2), ("2023Q1", 1)]
+    assert loaded.rows_per_quarter == {"2022Q1": 2, "2023Q1": 1}
 
 
 def test_quarters_are_picked_from_a_single_table_too(spark, small_folder):
     loaded = load_staged(spark, f"{small_folder}/loan_tape.parquet", ["2022Q1", "2030Q1"])
-    assert column(loaded.rows_per_quarter(), "file_quarter") == ["2022Q1"]
+    assert loaded.rows_per_quarter == {"2022Q1": loaded.rows.count()}
     assert loaded.absent == ["2030Q1"]
 
 
@@ -143,13 +179,42 @@ def test_each_price_export_is_read_by_its_own_header(small_splits, tmp_path, cap
         ("a 1%+.csv", dt.date(2022, 1, 3), "2022-01", 5.0, 99.0),
         *[("long.csv", dt.date(2022, 2, 1), "2022-02", 2.5, 98.0)] * 2,
     ]
-    assert "undated.csv has no Date heading" in caplog.text
+    assert "1 exports have no Date heading" in caplog.text
+    assert pq.read_table(tmp_path / "undated_files").to_pydict() == {"file_name": ["undated.csv"]}
     for stored_as in ("raw", "prices"):
         assert_same_rows(load_prices(small_splits, str(tmp_path / stored_as)), prices)
     assert load_prices(small_splits, str(tmp_path / "raw" / "long.csv")).count() == 2
     assert load_prices(small_splits, str(tmp_path / "nothing")) is None
 
 
+def test_every_undated_export_is_reported_also_on_a_rerun(spark, tmp_path, caplog):
+    names = [f"prices_{number:04}.csv" for number in range(130)]
+    (tmp_path / "raw").mkdir()
+    for name in names:
+        (tmp_path / "raw" / name).write_text("Day,FNCL_5\n2022-01-03,97\n")
+    for _ in range(2):
+        caplog.clear()
+        assert ingest_prices(spark, str(tmp_path / "raw"), str(tmp_path)).isEmpty()
+        assert "130 exports have no Date heading" in caplog.text
+        assert column(spark.read.parquet(str(tmp_path / "undated_files")), "file_name") == names
+
+
+def test_quoted_cells_and_other_date_formats_are_options(spark, tmp_path, caplog):
+    export = tmp_path / "export.csv"
+    export.write_text(
+        '"Note, ""long""","Date",,"FNCL 5 ALL Mtge"\n"a,b",2023/01/05,,"99.5"\n,"1/6/23",x,98\n'
+    )
+    assert load_prices(spark, str(export)).isEmpty()
+    assert "1 exports have no Date heading" in caplog.text
+    assert ingest_prices(spark, str(export), str(tmp_path)).isEmpty()
+
+    prices = ingest_prices(spark, str(export), str(tmp_path), Dialect(True, ("yyyy/MM/dd",)))
+    assert sorted(prices.select("quote_date", "coupon_bucket", "price").collect()) == [
+        (dt.date(2023, 1, 5), 5.0, 99.5),
+        (dt.date(2023, 1, 6), 5.0, 98.0),
+    ]
+
+
 def test_market_rates_are_built_in_or_read_from_csv(spark, tmp_path):
     built_in = dict(load_market_rates(spark).collect())
     assert (len(built_in), built_in["2022-01"], built_in["2023-12"]) == (24, 3.45, 6.95)

@@ -10,13 +10,14 @@ import pytest
 
 from paydown import cli
 from paydown.plans import diagnostics, modelling
-from paydown.queries import jobs
+from paydown.queries import jobs, loans
+from paydown.queries.inputs import Inputs
 from paydown.queries.sql import statement
 from paydown.sources.keyed_table import KeyedTable
 from paydown.sources.results import COEFFICIENTS, POOLS, TRADES, Results
 from paydown.sources.tables import Tables
 from tests.brute_force import BalancedLogit, feature_matrix, is_train, sigmoid, with_intercept
-from tests.building import unpack_files
+from tests.building import loan_month, tape, unpack_files
 from tests.comparing import assert_same_rows, run_sql
 
 CHARTS = [*diagnostics.LOAN_PROFILES, *diagnostics.POOL_CHARTS, *diagnostics.TRADE_CHARTS]
@@ -27,12 +28,12 @@ CHARTS.append("top_coefficients")
 def finished_run(spark, medium_folder, tmp_path_factory):
     """The folder of a run from raw files, whose ingest had been done before."""
     folder = tmp_path_factory.mktemp("run")
-    loans = unpack_files(f"{medium_folder}/tape_lines.parquet", "line_id", folder / "loans")
+    raw = unpack_files(f"{medium_folder}/tape_lines.parquet", "line_id", folder / "loans")
     prices = unpack_files(f"{medium_folder}/price_lines.parquet", "line_no", folder / "exports")
-    assert cli.main(["ingest", loans, str(folder / "staged")]) == 0
+    assert cli.main(["ingest", raw, str(folder / "staged")]) == 0
     staged_files = sorted((folder / "staged").rglob("*"))
     options = ["--prices", prices, "--rates", f"{medium_folder}/market_rates.parquet"]
-    assert cli.main(["all", loans, str(folder), "--sample-fraction", "1", *options]) == 0
+    assert cli.main(["all", raw, str(folder), "--sample-fraction", "1", *options]) == 0
     assert sorted((folder / "staged").rglob("*")) == staged_files
     return folder
 
@@ -90,19 +91,56 @@ def test_a_model_run_trades_on_the_exact_models_speeds(spark, medium_folder, pan
     np.testing.assert_allclose(found, exact[found.index], atol=1e-3)
 
 
-def test_the_default_run_works_on_a_sample(spark, medium_folder):
-    trades = jobs.sampled_model_run(spark, medium_folder).toPandas()
-    assert 0.01 < trades.n_loans.sum() / Tables(spark, medium_folder).loan_tape().count() < 0.03
-    assert trades.smm_model.between(0, 1).all()
+def test_the_default_run_equals_an_unsampled_run_over_the_sample(spark, medium_folder, tmp_path):
+    sample = loans.sample_quarter_rows(spark, medium_folder)
+    sample.write.parquet(str(tmp_path / "loan_tape.parquet"))
+    for table in ("market_rates", "price_quotes"):
+        shutil.copy(f"{medium_folder}/{table}.parquet", tmp_path)
+
+    trades = jobs.sampled_model_run(spark, medium_folder)
+    assert 0.33 < trades.toPandas().n_loans.sum() / sample.count() < 1
+    assert_same_rows(trades, jobs.model_and_backtest_run(spark, str(tmp_path)), tolerance=1e-6)
+
+
+def test_the_reports_are_saved_even_if_nobody_is_listening(spark, small_folder, tmp_path):
+    logging.getLogger("paydown").setLevel(logging.CRITICAL)
+    inputs, results = Inputs(spark, small_folder), Results(spark, str(tmp_path))
+    panel = modelling.build_panel(results, inputs.path("loan_tape"), inputs.path("market_rates"))
+    modelling.save_pools(results, inputs.model().score(panel))
+
+    labels = run_sql(small_folder, statement("model_panel"))["y_next"].to_numpy()
+    quarters = run_sql(small_folder, "SELECT file_quarter FROM loan_tape").to_pandas().file_quarter
+    assert results.load_report("panel_report") == {
+        "rows_loaded": quarters.value_counts().to_dict(),
+        "absent_quarters": [],
+        "n_rows": len(labels),
+        "n_prepay": labels.sum(),
+        "prepay_rate": pytest.approx(labels.mean()),
+    }
+    pools = run_sql(small_folder, statement("pool_speeds") + " ORDER BY 1, 2").to_pylist()
+    report = results.load_report("pools_report")
+    assert report["n_pools"] == len(pools)
+    assert report["first_pools"] == [pytest.approx(pool) for pool in pools[:10]]
+
+
+def test_diagnostics_refuse_the_mix_that_a_failed_rerun_leaves(spark, results, tmp_path):
+    never_prepaid, charts = str(tmp_path / "staged"), str(tmp_path / "charts")
+    tape(spark, [loan_month("A", "012022")]).write.parquet(never_prepaid)
+    with pytest.raises(ValueError, match="both labels"):
+        modelling.run_model(spark, never_prepaid, results.folder, settings=modelling.UNSAMPLED)
+    with pytest.raises(ValueError, match="left unfinished"):
+        diagnostics.run_diagnostics(spark, results.folder, charts)
+    with pytest.raises(ValueError, match="left unfinished"):
+        results.load_report("summary")
 
 
 def test_a_rerun_without_prices_leaves_no_stale_trades(spark, medium_folder, results, caplog):
     settings = modelling.Settings(["2022Q1", "2031Q1"], 0.5, sample_by="loans", rate_fill="as-of")
-    tape = f"{medium_folder}/loan_tape.parquet"
-    summary = modelling.run_model(spark, tape, results.folder, settings=settings)
+    staged = f"{medium_folder}/loan_tape.parquet"
+    summary = modelling.run_model(spark, staged, results.folder, settings=settings)
 
     assert "not staged: 2031Q1" in caplog.text and "no prices" in caplog.text
-    assert summary == results.load_summary() and summary["backtest"] is None
+    assert summary == results.load_report("summary") and summary["backtest"] is None
     assert results.load_panel().count() == summary["n_panel"]
     assert results.load(POOLS).count() == summary["n_pools"]
     assert results.load(TRADES).isEmpty()
@@ -125,8 +163,10 @@ def test_diagnostics_skip_what_the_results_do_not_allow(spark, finished_run, tmp
     results.save_panel(saved.load_panel().selectExpr("age_m", "if(age_m > 0, y_next, null) y_next"))
     results.save(POOLS, saved.load(POOLS))
     results.save_coefficients(saved.load(COEFFICIENTS).limit(0))
-    tables = diagnostics.run_diagnostics(spark, results.folder, str(tmp_path / "charts"))
+    charts = shutil.copytree(finished_run / "diagnostics", tmp_path / "charts")
+    tables = diagnostics.run_diagnostics(spark, results.folder, str(charts))
 
+    assert all(pd.read_parquet(charts / skipped).empty for skipped in set(CHARTS) - set(tables))
     assert set(tables) == {"prepay_rate_by_age", "top_coefficients", *diagnostics.POOL_CHARTS}
     assert tables["prepay_rate_by_age"].where("age_m = 0").isEmpty()
     empty = diagnostics.index(spark, tables).where("table_name = 'top_coefficients'")
