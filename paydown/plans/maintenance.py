@@ -1,13 +1,13 @@
 """Keep a stored tape, and the pool speeds derived from it, current as corrections arrive.
 
-After the first load, both jobs write only what a feed changes, and shuffle only the loans that it
-touches. Either can be stopped at any point and run again.
+After the first load, both jobs write only what a feed changes, and read only the buckets of the
+loans that it touches. Either can be stopped at any point and run again.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paydown.execution import broadcast_if_small, materialize, run_concurrently, scratch_scope
+from paydown.execution import materialize, run_concurrently, scratch_scope
 from paydown.functions.parsing import parse_mmyyyy
 from paydown.operators.histories import Histories
 from paydown.operators.labels import labelled_histories
@@ -55,7 +55,7 @@ class CurrentTape:
         rows = keyed.where(_HAS_KEY).selectExpr(
             "*", "'kept' as change_type", "timestamp(null) as sent_at", "row_id as sequence_no"
         )
-        self.table.commit(_winners(rows), version=0)
+        self.table.commit(_winners(rows), version=0, n_rows=staged.count())
 
     @scratch_scope()
     def merge(self, updates: DataFrame) -> None:
@@ -68,22 +68,22 @@ class CurrentTape:
             self._spark,
             [
                 lambda: self.rejected_updates.commit(_in_layout(rejected, self.rejected_updates)),
-                lambda: self.table.commit(self._changes(keyed.where(_HAS_KEY))),
+                lambda: self._commit_winners(keyed.where(_HAS_KEY)),
             ],
         )
 
-    def _changes(self, updates: DataFrame) -> DataFrame:
-        """The updates that beat both their rivals and the stored row."""
+    def _commit_winners(self, updates: DataFrame) -> None:
+        """Commit the updates that beat both their rivals and the stored row."""
         offered = materialize(_winners(updates.withColumnRenamed("update_id", "sequence_no")))
-        keys = broadcast_if_small(offered.select(LOAN_MONTH))
         held = F.struct("sent_at", "sequence_no").alias("held")
-        stored = self.table.read().join(keys, LOAN_MONTH, "left_semi")
+        stored = self.table.read_for(offered)
         in_tape = F.col("change_type").isin("kept", "updated")
-        return (
+        changes = (
             offered.join(stored.select(*LOAN_MONTH, held, "change_type"), LOAN_MONTH, "left")
             .where("held is null or struct(sent_at, sequence_no) > held")
             .withColumn("change_type", F.when(in_tape, "updated").otherwise("inserted"))
         )
+        self.table.commit(changes, n_rows=offered.count())
 
 
 def stored_pool_speeds(spark: SparkSession, folder: str) -> KeyedTable:
@@ -104,12 +104,8 @@ def refresh_pool_speeds(tape: CurrentTape, pools: KeyedTable) -> None:
     if reflected < 0:
         pools.commit(_speeds(tape.read(latest)), latest)
         return
-    touched = tape.table.changed_keys(reflected, latest).select("loan_id").distinct()
-    touched = broadcast_if_small(touched)
-    old, new = (
-        _speeds(tape.read(version).join(touched, "loan_id", "left_semi"))
-        for version in (reflected, latest)
-    )
+    touched = tape.table.changed_keys(reflected, latest)
+    old, new = (_speeds(tape.table.read_for(touched, version)) for version in (reflected, latest))
     counts = (
         pools.read(reflected)
         .selectExpr(*POOL, "n_loans", "n_prepay", "false as is_shift")

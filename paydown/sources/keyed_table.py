@@ -4,20 +4,30 @@ Each commit writes only its changed rows, to a numbered folder, and counts once
 beside them. Nothing committed is ever rewritten, so a job stopped at any point leaves the last
 version intact and can simply be run again. A read lays the later commits over the latest snapshot.
 A table has one writer at a time.
+
+Every such *layer* is divided into buckets by its first key, so the rows of some values of that key
+are read from their buckets alone.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paydown.execution import small_table
-from paydown.sources.filesystem import Location
+from paydown.execution import (
+    broadcast_stored,
+    materialize,
+    scratch_folder,
+    slice_count,
+    small_table,
+)
+from paydown.sources.filesystem import Location, OwnFolder
 
 IS_DELETED = "is_deleted"
 
@@ -30,12 +40,24 @@ _LAYOUT = "_layout.json"
 
 
 class KeyedTable:
-    """A versioned table with one row per key. Null is a key value like any other."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
-        self._spark, self._root = spark, Location(spark, folder)
-        self._layout = {"schema": schema, "keys": list(keys)}
+    """A versioned table with one row per key. Null is a key value like any other.
+
+    With `inserts_only` the writer promises that no key comes twice, so commits are simply read
+    side by side and never rewritten as a snapshot.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        inserts_only: bool = False,
+    ):
+        self._spark, self._root, self._inserts_only = spark, Location(spark, folder), inserts_only
+        self._layout = {"schema": schema, "keys": list(keys), "inserts_only": inserts_only}
         self._stored_schema = f"{schema}, {IS_DELETED} boolean, version bigint"
+        self._made_here: dict[str, OwnFolder] = {}
         self.columns, self.keys = StructType.fromDDL(schema).names, list(keys)
 
     @classmethod
@@ -46,29 +68,53 @@ class KeyedTable:
             raise FileNotFoundError(f"There is no keyed table in {folder}")
         return cls(spark, folder, **json.loads(layout.read_text()))
 
+    @classmethod
+    def for_lookups(cls, rows: DataFrame, keys: Sequence[str], n_rows: int) -> KeyedTable:
+        """Store about `n_rows` rows in a scratch folder, for `read_for` to pick from."""
+        spark = rows.sparkSession
+        table = cls(spark, scratch_folder(spark, "lookup"), rows.schema.toDDL(), keys)
+        table.commit(rows, n_rows=n_rows)
+        return table
+
     def version(self) -> int:
         """The number of the latest commit; -1 before the first."""
         return next(self._finished(_CHANGES), -1)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a version, by default the latest."""
-        layers = self._layers(math.inf if version is None else version)
-        rows = self._scan(layers[:1])
-        if len(layers) > 1:
-            changes, key = self._scan(layers[1:]), F.struct(*self.keys)
-            untouched = rows.join(changes.select(key.alias("key")), key == F.col("key"), "anti")
-            rows = untouched.union(changes if len(layers) == 2 else self._newest(changes))
-        return rows.where(f"not {IS_DELETED}").select(self.columns)
+        return self._overlay(self._layers(version), self._scan)
+
+    def read_for(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """Like `read`, for the non-null values that `wanted` has of the first key.
+
+        Only their buckets are scanned, and each layer is cut down to them before it is overlaid.
+        """
+        key, layers = self.keys[0], self._layers(version)
+        stored = {str(layer): [entry.name for entry in layer.listing()] for layer in layers}
+        sizes = {int(name.rpartition("of")[2]) for name in chain(*stored.values())}
+        if not sizes:
+            return self._overlay([], self._scan)
+        values = materialize(wanted.select(key).distinct())
+        buckets = F.explode(F.array(*(_bucket(key, n_buckets) for n_buckets in sizes)))
+        needed = {f"bucket={name}" for (name,) in values.select(buckets).distinct().collect()}
+        values = broadcast_stored(values)
+
+        def scan(some: Sequence[Location]) -> DataFrame:
+            folders = [layer / name for layer in some for name in needed & {*stored[str(layer)]}]
+            return self._scan(folders).join(values, key, "semi")
+
+        return self._overlay(layers, scan)
 
     def changed_keys(self, after: int, through: int) -> DataFrame:
         """The keys that the commits in a range of versions touched, once per commit."""
         versions = self._finished(_CHANGES, after, through)
         return self._scan([self._folder(_CHANGES, number) for number in versions]).select(self.keys)
 
-    def commit(self, changes: DataFrame, version: int | None = None) -> None:
+    def commit(self, changes: DataFrame, version: int | None = None, n_rows: int = 0) -> None:
         """Upsert rows with distinct keys; those with a true ``is_deleted`` remove their key.
 
-        A `version` may skip numbers, but must lie above the latest.
+        A `version` may skip numbers, but must lie above the latest. `n_rows` is a rough number of
+        the rows, from which that of the buckets follows.
         """
         latest = self.version()
         version = latest + 1 if version is None else version
@@ -76,16 +122,18 @@ class KeyedTable:
             raise ValueError(f"{self._root} is at version {latest}, so {version} cannot be next")
         if latest < 0:
             (self._root / _LAYOUT).write_text(json.dumps(self._layout))
-        self._write(_CHANGES, version, changes)
-        base, *later = self._layers(version)
+        self._write(_CHANGES, version, changes, n_rows)
+        if self._inserts_only:
+            return
+        base, *later = layers = self._layers(version)
         if len(later) >= MAX_COMMITS_PER_SNAPSHOT or (
             len(later) >= MIN_COMMITS_PER_SNAPSHOT
             and sum(layer.total_size() for layer in later) > base.total_size()
         ):
-            self._write(_SNAPSHOTS, version, self.read(version))
+            self._write(_SNAPSHOTS, version, self.read(version), self._scan(layers).count())
 
     def obsolete_folders(self, oldest_needed: int) -> list[str]:
-        """The folders that no read from that version on uses, for housekeeping to delete."""
+        """The folders that no read from that version on uses."""
         snapshot = next(self._finished(_SNAPSHOTS, through=oldest_needed), -1)
         return [
             str(self._folder(kind, number))
@@ -93,10 +141,33 @@ class KeyedTable:
             for number in self._finished(kind, through=snapshot - 1)
         ]
 
-    def _layers(self, version: float) -> list[Location]:
+    def expire(self, oldest_needed: int) -> list[str]:
+        """Remove the obsolete folders that this very object wrote, and return the others.
+
+        What earlier runs wrote is left for whoever keeps house to delete.
+        """
+        obsolete = self.obsolete_folders(oldest_needed)
+        inherited = [folder for folder in obsolete if folder not in self._made_here]
+        for folder in self._made_here.keys() & set(obsolete):
+            self._made_here.pop(folder).remove()
+        return inherited
+
+    def _overlay(
+        self, layers: Sequence[Location], scan: Callable[[Sequence[Location]], DataFrame]
+    ) -> DataFrame:
+        if self._inserts_only or len(layers) < 2:
+            rows = scan(layers)
+        else:
+            base, changes, key = scan(layers[:1]), scan(layers[1:]), F.struct(*self.keys)
+            untouched = base.join(changes.select(key.alias("key")), key == F.col("key"), "anti")
+            rows = untouched.unionByName(changes if len(layers) == 2 else self._newest(changes))
+        return rows.where(f"not {IS_DELETED}").select(self.columns)
+
+    def _layers(self, version: int | None) -> list[Location]:
         """The latest snapshot up to a version, if any, and the commits since; oldest first."""
-        snapshot = next(self._finished(_SNAPSHOTS, through=version), -1)
-        commits = sorted(self._finished(_CHANGES, after=snapshot, through=version))
+        through = math.inf if version is None else version
+        snapshot = next(self._finished(_SNAPSHOTS, through=through), -1)
+        commits = sorted(self._finished(_CHANGES, after=snapshot, through=through))
         base = [self._folder(_SNAPSHOTS, snapshot)] if snapshot >= 0 else []
         return base + [self._folder(_CHANGES, number) for number in commits]
 
@@ -110,17 +181,30 @@ class KeyedTable:
         newest = F.max("version").over(Window.partitionBy(self.keys))
         return changes.withColumn("newest", newest).where("version = newest").drop("newest")
 
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        folder = self._folder(kind, version)
+    def _write(self, kind: str, version: int, rows: DataFrame, n_rows: int) -> None:
+        folder, n_buckets = self._folder(kind, version), slice_count(self._spark, n_rows)
+        if not folder.exists():
+            self._made_here[str(folder)] = OwnFolder(self._spark, str(folder))
         deleted = IS_DELETED if IS_DELETED in rows.columns else f"false as {IS_DELETED}"
         stored = rows.selectExpr(*self.columns, deleted, f"{version}L as version")
-        stored.write.parquet(str(folder), mode="overwrite")
+        stored = stored.withColumn("bucket", _bucket(self.keys[0], n_buckets))
+        if n_buckets > 1:
+            # Unlike a repartition, this lets Spark split the bucket of a hot key.
+            stored = stored.hint("rebalance", "bucket")
+        writer = stored.write.option("partitionOverwriteMode", "static")
+        writer.parquet(str(folder), mode="overwrite", partitionBy="bucket")
         (folder / _MARKER).write_text("")
 
     def _scan(self, folders: Sequence[Location]) -> DataFrame:
         if not folders:
             return small_table(self._spark, [], self._stored_schema)
-        return self._spark.read.schema(self._stored_schema).parquet(*map(str, folders))
+        reader = self._spark.read.schema(self._stored_schema)
+        return reader.parquet(*map(str, folders), recursiveFileLookup=True)
 
     def _folder(self, kind: str, version: int) -> Location:
         return self._root / f"{kind}/{version:08}"
+
+
+def _bucket(key: str, n_buckets: int) -> Column:
+    """A row's bucket, named like ``3of16`` so that a listing tells how a layer is divided."""
+    return F.concat(F.pmod(F.xxhash64(key), F.lit(n_buckets)), F.lit(f"of{n_buckets}"))

@@ -4,19 +4,26 @@ A job keeps its checkpoint beside its table, in one output folder. Starting it a
 resumes where it stopped. No job sets a watermark, because no record is ever too late to count.
 """
 
-from collections.abc import Callable, Iterator
+import json
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from paydown.execution import scratch_scope
+from paydown.execution import materialize, scratch_scope
+from paydown.sources.filesystem import Location
 from paydown.sources.keyed_table import KeyedTable
 
+log = logging.getLogger(__name__)
+
 DEFAULT_FILES_PER_BATCH = 1_000
 
+# So many earlier versions of a stream's table stay readable, for readers that are under way.
+KEPT_VERSIONS = 100
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -59,29 +66,48 @@ def commit_batches(
     table: KeyedTable,
     changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamJob:
-    """Commit the `changes` of each batch under the batch's number, so a replay changes nothing."""
+    """Commit the `changes` of each batch under the batch's number, so a replay changes nothing.
+
+    `changes` gets the batch as a stored table, which it may read any number of times.
+    """
 
     @scratch_scope()
     def commit(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > table.version():
-            table.commit(changes(batch), batch_id)
-        else:
-            # Stateful steps save their state only if the batch is run to its end.
-            batch.write.format("noop").mode("overwrite").save()
+        latest = table.version()
+        _claim_table(stream.sparkSession, folder, is_new=latest < 0)
+        # A replay is run too, because stateful steps save their state only at a batch's end.
+        stored = materialize(batch)
+        if batch_id > latest:
+            table.commit(changes(stored), batch_id, stored.count())
+            if inherited := table.expire(oldest_needed=batch_id - KEPT_VERSIONS):
+                log.info("%d layers that earlier runs left in %s may go", len(inherited), folder)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     return StreamJob(writer.option("checkpointLocation", checkpoint_path(folder)), table.read)
 
 
 def first_arrivals(messages: DataFrame) -> DataFrame:
-    """Each ``update_id`` once, however often and late it arrives. The state holds only the ids.
+    """Each message once, however often and late it arrives.
 
-    ``dropDuplicates`` on a stream sends all copies of a message to one task, so copies that
-    arrive together are dropped before that shuffle.
+    ``dropDuplicates`` on a stream would send all copies of a message to one task, whereas an
+    aggregate merges them before the shuffle. A message is new while all its copies have come in
+    one batch, and a batch is known by its time, which a replay keeps.
     """
-
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["update_id"].to_numpy(), return_index=True)[1])
-
-    return messages.mapInArrow(without_copies, messages.schema).dropDuplicates(["update_id"])
+    return (
+        messages.withColumn("batch_time", F.current_timestamp())
+        .groupBy(messages.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
+def _claim_table(spark: SparkSession, folder: str, is_new: bool) -> None:
+    """Tie a table to its checkpoint, since another would number its batches from 0 again."""
+    metadata = Location(spark, checkpoint_path(folder)) / "metadata"
+    stream_id = json.loads(metadata.read_text())["id"]
+    owner = Location(spark, table_path(folder)) / "_stream_id"
+    if is_new or not owner.exists():
+        owner.write_text(stream_id)
+    elif owner.read_text() != stream_id:
+        raise ValueError(f"The table in {folder} belongs to another checkpoint; use a new folder")

@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paydown.execution import broadcast_if_small, materialize
+from paydown.execution import materialize
 from paydown.functions.aggregates import count_rows
 from paydown.functions.speeds import smm_to_cpr
 from paydown.operators.cleaning import clean, event_flag
@@ -55,8 +55,7 @@ def keep_labels(staged: DataFrame, folder: str) -> StreamJob:
     )
 
     def changes(batch: DataFrame) -> DataFrame:
-        touched = broadcast_if_small(batch.select("loan_id").distinct())
-        known = table.read().join(touched, "loan_id", "left_semi")
+        known = table.read_for(batch)
         known = known.selectExpr(*batch.columns, "true as is_stored", "y_next as stored_label")
         rows = materialize(known.union(batch.selectExpr("*", "false", "null")))
         relabelled = next_label(Histories.of(rows)).rows.withColumns(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paydown.execution import broadcast_if_small, materialize
+from paydown.execution import broadcast_if_small
 from paydown.functions import features
 from paydown.functions.aggregates import count_rows
 from paydown.functions.months import months_from, utc_day
@@ -37,20 +37,29 @@ def keep_loan_status(updates: DataFrame, folder: str) -> StreamJob:
     # In this order, the fields rank a loan's messages.
     ranked = ["act_period_dt", "sent_at", "update_id", "current_upb", "servicer", "is_prepaid"]
     messages = rows.withColumn("is_prepaid", event_flag(rows) == 1).select("loan_id", *ranked)
-    statuses = (
-        first_arrivals(messages.dropna(subset=LOAN_MONTH))
-        .groupBy("loan_id")
-        .agg(F.max(F.struct(*ranked)).alias("current"), count_rows().alias("n_messages"))
-        .select("loan_id", "current.*", "n_messages")
-    )
     table = KeyedTable(updates.sparkSession, table_path(folder), _STATUS, ["loan_id"])
-    return commit_batches(statuses, folder, table)
+
+    def changes(batch: DataFrame) -> DataFrame:
+        return (
+            table.read_for(batch)
+            .unionByName(batch.withColumn("n_messages", F.lit(1)))
+            .groupBy("loan_id")
+            .agg(F.max(F.struct(*ranked)).alias("current"), F.sum("n_messages").alias("n_messages"))
+            .select("loan_id", "current.*", "n_messages")
+        )
+
+    arrivals = first_arrivals(messages.dropna(subset=LOAN_MONTH))
+    return commit_batches(arrivals, folder, table, changes)
 
 
 def keep_activity(updates: DataFrame, folder: str, staged: DataFrame) -> StreamJob:
-    """Count distinct messages per sending day and state, by whether `staged` knows their month."""
+    """Count distinct messages per sending day and state, by whether `staged` knows their month.
+
+    `staged` is read once, when the job is made. Batches look their loans up in what is kept of it.
+    """
     table = KeyedTable(updates.sparkSession, table_path(folder), _ACTIVITY, _ACTIVITY_GROUP)
-    rows, known_months = typed(updates), typed(staged).select(LOAN_MONTH)
+    rows, months = typed(updates), typed(staged).select(LOAN_MONTH).dropna().distinct()
+    known_months = KeyedTable.for_lookups(months, LOAN_MONTH, staged.count())
     messages = rows.select(
         "update_id",
         utc_day(F.col("sent_at")).alias("sent_day"),
@@ -62,9 +71,8 @@ def keep_activity(updates: DataFrame, folder: str, staged: DataFrame) -> StreamJ
     def changes(batch: DataFrame) -> DataFrame:
         # Counting before the join keeps a much-corrected loan-month from becoming a hot key.
         counts = count_rows().alias("n"), F.sum("event").alias("events")
-        per_month = materialize(batch.groupBy(*_ACTIVITY_GROUP, *LOAN_MONTH).agg(*counts))
-        asked = broadcast_if_small(per_month.select(LOAN_MONTH))
-        found = known_months.join(asked, LOAN_MONTH, "left_semi").distinct()
+        per_month = batch.groupBy(*_ACTIVITY_GROUP, *LOAN_MONTH).agg(*counts)
+        found = known_months.read_for(batch)
         matched = per_month.join(found.withColumn("known", F.lit(True)), LOAN_MONTH, "left")
         has_key = "loan_id is not null and act_period_dt is not null"
         added = matched.selectExpr(
@@ -91,8 +99,10 @@ def score_updates(
     """Score each fixed-rate message once, with the model's terms for ``STREAM_FEATURES``.
 
     A loan's age counts from its first month in `staged`, and is 0 for a loan not found there.
+    Those months are worked out once, when the job is made.
     """
-    model, history = model.restricted_to(STREAM_FEATURES), clean(staged)
+    model = model.restricted_to(STREAM_FEATURES)
+    starts = KeyedTable.for_lookups(first_months(clean(staged)), ["loan_id"], staged.count())
     rated = attach_latest_rate(clean(updates), RateCalendar.of(market_rates))
     messages = rated.select("update_id", *LOAN_MONTH, "orig_rate", "market_rate")
     month = F.col("act_period_dt")
@@ -105,10 +115,9 @@ def score_updates(
     }
 
     def scores(batch: DataFrame) -> DataFrame:
-        usable = materialize(batch.dropna())
-        asked = broadcast_if_small(usable.select("loan_id").distinct())
-        starts = broadcast_if_small(first_months(history.join(asked, "loan_id", "left_semi")))
-        return model.score(usable.join(starts, "loan_id", "left").withColumns(derived))
+        found = broadcast_if_small(starts.read_for(batch))
+        return model.score(batch.dropna().join(found, "loan_id", "left").withColumns(derived))
 
-    table = KeyedTable(updates.sparkSession, table_path(folder), _SCORES, ["update_id"])
+    spark = updates.sparkSession
+    table = KeyedTable(spark, table_path(folder), _SCORES, ["update_id"], inserts_only=True)
     return commit_batches(first_arrivals(messages), folder, table, scores)

@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from paydown.execution import small_table
+from paydown.execution import ROWS_PER_SLICE_SETTING, small_table
 from paydown.plans.maintenance import CurrentTape, refresh_pool_speeds, stored_pool_speeds
 from paydown.queries.sql import statement
 from paydown.sources.keyed_table import KeyedTable
@@ -37,6 +37,25 @@ def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
     assert len(obsolete) == 7
     assert not any(folder.removeprefix("file:") in in_use for folder in obsolete)
 
+    assert KeyedTable.open(spark, str(tmp_path)).expire(oldest_needed=6) == obsolete
+    assert table.obsolete_folders(oldest_needed=6) == obsolete
+    assert table.expire(oldest_needed=6) == table.obsolete_folders(oldest_needed=6) == []
+    assert [dict(table.read(number).collect()) for number in (6, 7)] == versions[-2:]
+
+
+def test_one_loan_is_read_from_a_small_part_of_the_stored_tape(spark, medium_folder, tmp_path):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_SLICE_SETTING, 2_000)
+    tables, stored = Tables(session, medium_folder), CurrentTape(session, str(tmp_path))
+    stored.load(tables.loan_tape())
+    stored.merge(tables.tape_updates())
+    everything = stored.table.read()
+    (loan,) = everything.where("change_type = 'updated'").select("loan_id").first()
+
+    own_rows = stored.table.read_for(small_table(session, [[loan], [None]], "loan_id string"))
+    assert_same_rows(own_rows, everything.where(F.col("loan_id") == loan))
+    assert session.read.parquet(*own_rows.inputFiles()).count() < everything.count() / 10
+
 
 def test_feeds_may_be_split_reordered_repeated_and_stopped(spark, awkward_folder, tmp_path):
     tables, stored = Tables(spark, awkward_folder), CurrentTape(spark, str(tmp_path / "tape"))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import shutil
 from functools import partial
 from itertools import count
 
@@ -15,6 +16,7 @@ from paydown.models.scoring import LogisticModel, Term
 from paydown.queries.sql import statement
 from paydown.sources.staged import load_staged
 from paydown.sources.tables import Tables
+from paydown.streaming import jobs
 from paydown.streaming.jobs import read_deliveries, table_path
 from paydown.streaming.prices import keep_monthly_prices
 from paydown.streaming.tape import keep_labels, keep_pool_payoffs, stage_lines
@@ -36,8 +38,9 @@ class Deliveries:
         rows.coalesce(1).write.parquet(str(self._inbox / str(next(self._numbers))))
         stream = read_deliveries(rows.sparkSession, str(self._inbox), self._schema)
         if stop:
+            doomed = self._make_job(stream, self.output)
             with stop(), pytest.raises(StreamingQueryException, match="Stopped"):
-                self._make_job(stream, self.output).catch_up()
+                doomed.catch_up()
         job = self._make_job(stream, self.output)
         job.catch_up()
         return job.read()
@@ -102,6 +105,44 @@ def test_payoffs_are_counted_once_across_a_kill(spark, tmp_path, stop):
     assert stored.collect() == [("2022-01", 6.0, 4, 2, 200_000, 100 * (1 - 0.5**12))]
 
 
+def test_a_table_refuses_a_stream_that_lost_its_checkpoint(spark, tmp_path):
+    rows = tape(spark, [loan_month("A", "012022", True)])
+    first, second = (Deliveries(tmp_path / at, schemas.LOAN_TAPE, keep_pool_payoffs) for at in "ab")
+    first.send(rows)
+    shutil.copytree(table_path(first.output), table_path(second.output))
+    with pytest.raises(StreamingQueryException, match="belongs to another checkpoint"):
+        second.send(rows)
+
+
+def test_a_running_stream_expires_its_old_layers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "KEPT_VERSIONS", 0)
+    rows = tape(spark, [loan_month("A", "012022", True)] * 4).coalesce(1)
+    rows.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "inbox"))
+    stream = read_deliveries(spark, str(tmp_path / "inbox"), schemas.LOAN_TAPE, files_per_batch=1)
+    job = keep_pool_payoffs(stream, str(tmp_path))
+    job.catch_up()
+
+    assert job.read().first().n_payoffs == 4
+    assert [layer.name for layer in (tmp_path / "table" / "changes").iterdir()] == ["00000003"]
+
+
+def test_batches_do_not_read_the_standing_tape_again(spark, tmp_path):
+    staged = str(tmp_path / "staged")
+    tape(spark, [loan_month("A", "012025")]).write.parquet(staged)
+    messages = (1, sent(1), loan_month("A", "012025")), (2, sent(1), loan_month("A", "032025"))
+    feed(spark, *messages).write.parquet(str(tmp_path / "inbox"))
+    stream = read_deliveries(spark, str(tmp_path / "inbox"), schemas.TAPE_UPDATES)
+    standing = spark.read.parquet(staged), rates(spark, {"2024-12": 5.0}), LogisticModel(())
+    activity = keep_activity(stream, str(tmp_path / "activity"), standing[0])
+    scores = score_updates(stream, str(tmp_path / "scores"), *standing)
+
+    tape(spark, []).write.parquet(staged, mode="overwrite")
+    activity.catch_up()
+    scores.catch_up()
+    assert activity.read().select("n_corrections", "n_new").collect() == [(1, 1)]
+    assert sorted(scores.read().select("update_id", "age_m").collect()) == [(1, 0), (2, 2)]
+
+
 def test_streamed_prices_equal_batch_prices(spark, awkward_folder, tmp_path):
     quotes = Tables(spark, awkward_folder).price_quotes()
     deliveries = Deliveries(tmp_path, schemas.PRICE_QUOTES, keep_monthly_prices)
