@@ -1,15 +1,14 @@
 """Finding and masking secrets, with a random forest that weeds out the false positives.
 
 A pattern proposes anything that could be a credential, and the forest's trees vote on each
-candidate. They are compiled into one SQL expression, so a scan is a single projection in built-in
-functions, with no shuffle and no Python.
+candidate. The trees are a constant array that one SQL expression walks, so a scan is a single
+projection in built-in functions, with no shuffle and no Python.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
+from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -17,33 +16,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paydown.execution import materialize, scratch_scope
+from paydown.functions.constants import constant_array
 from paydown.llm.secret_features import CANDIDATE, CONTEXT_CHARS, features
 from paydown.llm.tables import let, unused_name, whole_text
 
 MASK = "[SECRET]"
 
-# A leaf's vote, or a feature's number, a threshold, and the trees at or below it and above it.
-Tree = float | tuple[int, float, "Tree", "Tree"]
+
+class Node(NamedTuple):
+    """Sends a candidate to the node `below` or `above`, by a feature. A leaf leads to itself."""
+
+    below: int = 0
+    above: int = 0
+    feature: int = 0
+    threshold: float = 0.0
+    vote: float = 0.0
 
 
 @dataclass(frozen=True)
 class SecretForest:
-    """Decision trees over `secret_features.features`."""
+    """Decision trees over `secret_features.features`, as one list of nodes."""
 
-    trees: tuple[Tree, ...]
+    nodes: tuple[Node, ...]
+    roots: tuple[int, ...]
+    depth: int
 
     def score(self, value: Column, before: Column, after: Column, path: Column) -> Column:
         """The share of the trees that take a candidate for a secret."""
+        fields = "below int, above int, feature int, threshold double, vote double"
+        nodes = constant_array((node._asdict() for node in self.nodes), f"struct<{fields}>")
 
         def votes(known: Column) -> Column:
-            return reduce(add, (_vote(tree, known) for tree in self.trees))
+            def descend(node: Column) -> Column:
+                is_low = known[node.feature] <= node.threshold
+                return nodes[F.when(is_low, node.below).otherwise(node.above)]
+
+            def add_vote(total: Column, root: Column) -> Column:
+                steps = F.array_repeat(F.lit(0), self.depth)
+                return total + F.aggregate(steps, nodes[root], lambda node, _: descend(node)).vote
+
+            return F.aggregate(constant_array(self.roots, "int"), F.lit(0.0), add_vote)
 
-        return let(_feature_array(value, before, after, path), votes) / len(self.trees)
+        return let(_feature_array(value, before, after, path), votes) / len(self.roots)
 
 
 @scratch_scope()
 def fit_secret_forest(
-    findings: DataFrame, n_trees: int = 15, max_depth: int = 8, max_findings: int = 50_000
+    findings: DataFrame, n_trees: int = 25, max_depth: int = 8, max_findings: int = 50_000
 ) -> SecretForest:
     """Train on findings with ``value``, ``before``, ``after``, ``path`` and ``is_secret``.
 
@@ -56,7 +75,7 @@ def fit_secret_forest(
     known = _feature_array(*map(F.col, columns)).alias("known")
     examples = materialize(sample.select(known, F.col("is_secret").cast("double").alias("label")))
     if examples.isEmpty():
-        return SecretForest((1.0,))
+        return SecretForest((Node(vote=1.0),), roots=(0,), depth=0)
     learner = RandomForestClassifier(
         numTrees=n_trees,
         maxDepth=max_depth,
@@ -65,8 +84,9 @@ def fit_secret_forest(
         seed=0,
     )
     forest = learner.fit(examples.withColumn("features", array_to_vector("known")))
-    outlines = (iter(tree.toDebugString.splitlines()[1:]) for tree in forest.trees)
-    return SecretForest(tuple(map(_read_tree, outlines)))
+    nodes: list[Node] = []
+    roots = [_read_tree(iter(tree.toDebugString.splitlines()[1:]), nodes) for tree in forest.trees]
+    return SecretForest(tuple(nodes), tuple(roots), max_depth)
 
 
 def mask_secrets(
@@ -117,19 +137,13 @@ def _feature_array(value: Column, before: Column, after: Column, path: Column) -
     return F.array(*features(value, *near, path).values())
 
 
-def _read_tree(outline: Iterator[str]) -> Tree:
-    """A tree from the lines in which MLlib prints it."""
+def _read_tree(outline: Iterator[str], nodes: list[Node]) -> int:
+    """Add a tree to `nodes` from the lines in which MLlib prints it, and tell its root's place."""
     line = next(outline).strip()
     if line.startswith("Predict:"):
-        return float(line.removeprefix("Predict:"))
-    feature, threshold = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line).groups()
-    below = _read_tree(outline)
-    next(outline)
-    return int(feature), float(threshold), below, _read_tree(outline)
-
-
-def _vote(tree: Tree, known: Column) -> Column:
-    if isinstance(tree, float):
-        return F.lit(tree)
-    feature, threshold, below, above = tree
-    return F.when(known[feature] <= threshold, _vote(below, known)).otherwise(_vote(above, known))
+        nodes.append(Node(len(nodes), len(nodes), vote=float(line.removeprefix("Predict:"))))
+    else:
+        feature, threshold = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line).groups()
+        below, _, above = _read_tree(outline, nodes), next(outline), _read_tree(outline, nodes)
+        nodes.append(Node(below, above, int(feature), float(threshold)))
+    return len(nodes) - 1
