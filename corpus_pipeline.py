@@ -5,6 +5,8 @@ but the last return the columns that they were given, with ``n_chars`` following
 text. No documents in give no rows out. Texts of any length are handled whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ from paydown.llm.queries import END_OF_DOCUMENT, WORD_TOKENIZER, read_table
 from paydown.llm.secret_examples import starter_findings
 from paydown.llm.secret_scan import fit_secret_forest, mask_secrets
 from paydown.llm.substring_dedup import remove_repeats
+from paydown.llm.tables import stored_result
 from paydown.llm.token_memo import tokenizer_file
+from paydown.session import build_session
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,10 +72,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return _through_stages(read_table(spark, sf_dir, "documents"), sf_dir)
+
+
+def main() -> None:
+    """Write the sequences of a data folder's documents as Parquet, in a folder per length."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.folder).write.parquet(arguments.output, partitionBy="length")
+
+
+@stored_result
+def _through_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
+    *earlier, last = (stage for _, stage in STAGES)
+    for stage in earlier:
+        docs = materialize(stage(docs.sparkSession, docs, sf_dir))
+    return last(docs.sparkSession, docs, sf_dir)
 
 
 def _editable(docs: DataFrame) -> DataFrame:
@@ -84,3 +102,7 @@ def _edited(rows: DataFrame) -> DataFrame:
     n_chars = F.coalesce(F.length("text").cast("long"), F.col("document.n_chars"))
     document = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
     return rows.select(document.alias("document")).select("document.*")
+
+
+if __name__ == "__main__":
+    main()
