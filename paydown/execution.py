@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar, copy_context
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -149,5 +150,6 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="paydown-"))
+    own = Path(tempfile.gettempdir(), f"paydown-{uuid.uuid4().hex}")
+    context.setCheckpointDir(str(TemporaryFolder(spark, own.as_uri())))
     return context.getCheckpointDir()

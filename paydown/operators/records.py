@@ -42,18 +42,16 @@ def audit_lines(lines: DataFrame, quarters: Sequence[str] = DEFAULT_QUARTERS) ->
         .when(F.size(split_fields(line, FULL_LINE_FIELDS)) < FULL_LINE_FIELDS, "short")
         .otherwise("full")
     )
-    distinct = lines.groupBy("file_name", "line_text").agg(count_rows().alias("copies"))
+    # A line's digest travels through the shuffle instead of its text.
+    described = F.unhex(F.sha2(line, 256)), kind.alias("kind"), F.length(line).alias("length")
+    distinct = lines.groupBy("file_name", *described).agg(count_rows().alias("copies"))
     is_listed = F.col("file_name").isin([quarter_file_name(quarter) for quarter in quarters])
-    return (
-        distinct.withColumn("kind", kind)
-        .groupBy("file_name", is_listed.alias("is_listed"))
-        .agg(
-            F.sum(copies).alias("n_lines"),
-            *(
-                F.sum(F.when(F.col("kind") == name, copies).otherwise(0)).alias(f"n_{name}")
-                for name in ("blank", "broken", "short", "full")
-            ),
-            F.sum(copies - 1).alias("n_repeated"),
-            F.max(F.length(line)).alias("max_length"),
-        )
+    return distinct.groupBy("file_name", is_listed.alias("is_listed")).agg(
+        F.sum(copies).alias("n_lines"),
+        *(
+            F.sum(F.when(F.col("kind") == name, copies).otherwise(0)).alias(f"n_{name}")
+            for name in ("blank", "broken", "short", "full")
+        ),
+        F.sum(copies - 1).alias("n_repeated"),
+        F.max("length").alias("max_length"),
     )
