@@ -21,7 +21,7 @@ from paydown.operators.rates import fill_as_of, fill_in_table_order
 from paydown.operators.sampling import DEFAULT_FRACTION, DEFAULT_SEED, sample_loans, sample_rows
 from paydown.sources.market_data import load_market_rates, load_prices
 from paydown.sources.results import POOLS, PRICED_POOLS, TRADES, Results
-from paydown.sources.staged import load_staged
+from paydown.sources.staged import StagedTape, load_staged
 
 log = logging.getLogger(__name__)
 
@@ -63,11 +63,12 @@ def run_model(
     """Run the whole job, replacing earlier results, and return its headline figures.
 
     The figures are also saved. Without prices the run ends after the pools. A run that fails
-    leaves the folder marked as unfinished.
+    once it has found its input leaves the folder marked as unfinished.
     """
     results = Results(spark, results_folder)
+    tape = load_staged(spark, staged_path, settings.quarters)
     with results.replacing():
-        panel = build_panel(results, staged_path, rates_path, settings)
+        panel = build_panel(results, tape, rates_path, settings)
         summary = _fit_and_trade(results, panel, prices_path, settings.c)
         results.save_report("summary", summary)
     return summary
@@ -106,10 +107,10 @@ def _fit_and_trade(results: Results, panel: DataFrame, prices_path: str | None,
 
 
 def build_panel(
-    results: Results, staged_path: str, rates_path: str | None, settings: Settings = UNSAMPLED
+    results: Results, tape: StagedTape, rates_path: str | None, settings: Settings = UNSAMPLED
 ) -> DataFrame:
-    """Load and sample the staged quarters, then build and save the model panel and its report."""
-    rows, absent, rows_per_quarter = load_staged(results.spark, staged_path, settings.quarters)
+    """Sample the loaded quarters, then build and save the model panel and its report."""
+    rows, absent, rows_per_quarter = tape
     if settings.sample_fraction < 1:
         sample = SAMPLERS[settings.sample_by]
         rows = materialize(sample(rows, settings.sample_fraction, settings.seed))

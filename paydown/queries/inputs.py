@@ -9,8 +9,10 @@ from paydown.operators import backtest
 from paydown.operators.panel import panel_rows
 from paydown.operators.pools import pool_speeds
 from paydown.operators.prices import join_prices, monthly_prices, unpivot_quotes
+from paydown.plans.modelling import build_panel
 from paydown.schemas import CATEGORIES, NUMERIC_FEATURES, present
 from paydown.sources.results import Results
+from paydown.sources.staged import load_staged
 from paydown.sources.tables import Tables
 
 # The stored models: one on the scale of real monthly rates, one class-balanced, one for streams.
@@ -24,6 +26,11 @@ class Inputs(Tables):
         """The panel's rows with all clean columns. Not stored, so best read only once."""
         return panel_rows(self.loan_tape(), self.market_rates())
 
+    def saved_panel(self, results: Results) -> DataFrame:
+        """The panel of the whole tape, saved with its report and read back."""
+        tape = load_staged(self.spark, self.path("loan_tape"))
+        return build_panel(results, tape, self.path("market_rates"))
+
     def stored_features(self, *extra_columns: str) -> DataFrame:
         """The month, label and features of the panel, stored for several passes."""
         panel = self.panel()

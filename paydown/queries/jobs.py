@@ -23,7 +23,7 @@ def diagnostics_run(spark: SparkSession, folder: str) -> DataFrame:
     inputs, results = Inputs(spark, folder), scratch_results(spark)
     model = inputs.model(BALANCED)
     results.save_coefficients(model.to_table(spark))
-    panel = modelling.build_panel(results, inputs.path("loan_tape"), inputs.path("market_rates"))
+    panel = inputs.saved_panel(results)
     pools = modelling.save_pools(results, model.score(panel))
     modelling.save_backtest(results, pools, inputs.prices())
     tables = diagnostics.run_diagnostics(spark, results.folder, scratch_folder(spark, "charts"))

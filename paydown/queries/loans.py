@@ -6,7 +6,6 @@ from paydown.operators import labels, sampling
 from paydown.operators.cleaning import clean
 from paydown.operators.panel import feature_rows, rated_histories, with_calendar, with_equity
 from paydown.operators.rates import RateCalendar, attach_latest_rate
-from paydown.plans.modelling import build_panel
 from paydown.queries.inputs import Inputs, scratch_results
 
 
@@ -74,8 +73,7 @@ def seasoning_ltv_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The model panel of the whole tape, saved and read back."""
-    inputs, results = Inputs(spark, folder), scratch_results(spark)
-    return build_panel(results, inputs.path("loan_tape"), inputs.path("market_rates"))
+    return Inputs(spark, folder).saved_panel(scratch_results(spark))
 
 
 def sample_quarter_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,7 +105,7 @@ def test_the_default_run_equals_an_unsampled_run_over_the_sample(spark, medium_f
 def test_the_reports_are_saved_even_if_nobody_is_listening(spark, small_folder, tmp_path):
     logging.getLogger("paydown").setLevel(logging.CRITICAL)
     inputs, results = Inputs(spark, small_folder), Results(spark, str(tmp_path))
-    panel = modelling.build_panel(results, inputs.path("loan_tape"), inputs.path("market_rates"))
+    panel = inputs.saved_panel(results)
     modelling.save_pools(results, inputs.model().score(panel))
 
     labels = run_sql(small_folder, statement("model_panel"))["y_next"].to_numpy()
