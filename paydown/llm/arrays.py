@@ -9,6 +9,8 @@ import pyarrow as pa
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 MIX_FACTORS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+LOW_BYTES = np.array([2 ** (8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
+
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one."""
@@ -60,6 +62,22 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each of these stretches of `data`, read eight bytes at a time."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=1)
+    lengths = ends - starts
+    hashes = mixed(eight_from[starts] & LOW_BYTES[np.minimum(lengths, 8)])
+
+    longer = np.flatnonzero(lengths > 8)
+    n_more = (lengths[longer] - 1) // 8
+    owner, block = enumerated(n_more)
+    at = starts[longer][owner] + 8 * (block + 1)
+    blocks = eight_from[at] & LOW_BYTES[np.minimum(ends[longer][owner] - at, 8)]
+    hashes[longer] += sums_of(mixed(blocks + mixed(block)), offsets_of(n_more))
+    return hashes + lengths.astype(np.uint64) * GOLDEN_GAMMA
+
+
 def binary_column(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each list's items as one binary value, without a copy."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64) * items.itemsize), pa.py_buffer(items)]

@@ -159,11 +159,11 @@ class Vocabulary:
             self._kinds[point] = next(alike, SPACE)
         return self._kinds.take(points)
 
-    def _encode_fragments(self, fragments: list[bytes]) -> list[bytes]:
+    def _encode_fragments(self, fragments: pa.Array) -> pa.Array:
         """Apply the merges to all fragments in lockstep, the lowest rank of each first."""
-        data, offsets = flat_bytes(pa.array(fragments, pa.large_binary()))
+        data, offsets = flat_bytes(fragments)
         ids, (owner, _) = self._byte_ids[data], enumerated(np.diff(offsets))
-        no_merge, finished = len(self._merged), [np.zeros((2, 0), np.int64)]
+        no_merge, finished = len(self._merged), []
         while len(ids):
             pairs, runs = ids << 32 | np.roll(ids, -1), run_offsets(owner)
             slot = np.searchsorted(self._pairs, pairs)
@@ -181,9 +181,10 @@ class Vocabulary:
 
         owner, ids = np.hstack(finished)
         ids = ids[np.argsort(owner, kind="stable")].astype(TOKEN_ID)
-        packed = binary_column(ids, offsets_of(np.bincount(owner))).to_numpy(zero_copy_only=False)
-        added = {token: np.array(n, TOKEN_ID).tobytes() for token, n in self._added.items()}
-        return list(map(added.get, fragments, packed))
+        added_ids = np.array(list(self._added.values()), TOKEN_ID)
+        added = binary_column(added_ids, np.arange(len(added_ids) + 1))
+        which = pc.index_in(fragments, pa.array(list(self._added), pa.large_binary()))
+        return pc.coalesce(added.take(which), binary_column(ids, offsets_of(np.bincount(owner))))
 
 
 @lru_cache(maxsize=2)

@@ -25,7 +25,7 @@ from paydown.llm.tables import whole_text
 from paydown.llm.tasks import Columns, map_tasks, text_chunks
 from paydown.llm.token_memo import TOKEN_ID, TokenMemo
 
-FRAGMENTS_PER_CALL = 2_000
+FRAGMENTS_PER_CALL = 500
 
 
 def pack(
@@ -106,7 +106,8 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._memo = TokenMemo(self._encode_fragments)
         marks_ends = json.loads(definition)["model"].get("end_of_word_suffix")
-        self._by_word = bool(marks_ends) and self._encode_fragments([b" \t\n\v\f\r"]) == [b""]
+        white_space = self._tokenizer.encode(" \t\n\v\f\r", add_special_tokens=False)
+        self._by_word = bool(marks_ends) and not white_space.ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self._by_word:
@@ -115,16 +116,15 @@ class _Encoder:
         ids, offsets = self._memo.concatenated(words.flatten())
         return ids, offsets[offsets_of(words.value_lengths().to_numpy())]
 
-    def _encode_fragments(self, fragments: list[bytes]) -> list[bytes]:
-        packed = []
-        for start in range(0, len(fragments), FRAGMENTS_PER_CALL):
-            texts = list(map(bytes.decode, fragments[start : start + FRAGMENTS_PER_CALL]))
-            encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _encode_fragments(self, fragments: pa.Array) -> pa.Array:
+        texts, packed = fragments.cast(pa.large_string()).to_numpy(zero_copy_only=False), []
+        for start in range(0, len(texts), FRAGMENTS_PER_CALL):
+            some = texts[start : start + FRAGMENTS_PER_CALL].tolist()
+            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             lists = [encoding.ids for encoding in encoded]
             ids = np.fromiter(chain.from_iterable(lists), TOKEN_ID)
-            column = binary_column(ids, offsets_of(list(map(len, lists))))
-            packed.extend(column.to_numpy(zero_copy_only=False))
-        return packed
+            packed.append(binary_column(ids, offsets_of(list(map(len, lists)))))
+        return pa.concat_arrays(packed)
 
 
 @lru_cache(maxsize=2)

@@ -2,47 +2,56 @@
 
 import os
 from collections.abc import Callable
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from paydown.llm.arrays import flat_bytes
+from paydown.llm.arrays import byte_hashes, flat_bytes
 
 # Token ids travel as one binary value per text, the form in which training loaders read them.
 TOKEN_ID = np.dtype("<u4")
 
-MAX_REMEMBERED_FRAGMENTS = 1_000_000
-MAX_REMEMBERED_BYTES = 40
+MEMO_BYTES = 80 * 2**20
+MEMO_SLOTS = 2**23
 
 
 class TokenMemo:
-    """Remembers the ids of short fragments for as long as a Python worker lives.
+    """Remembers the ids of fragments for as long as a Python worker lives, in `MEMO_BYTES`.
 
-    Frequent fragments turn up first, so a full memo forgets its newer half.
+    Fragments and ids lie in two Arrow arrays. A hash names the entry that may hold a fragment,
+    and its bytes are compared. Frequent fragments come first, so a full memo drops its newer half.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]]):
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+        self._fragments = self._ids = pa.array([b""], pa.large_binary())
+        self._entries = np.zeros(MEMO_SLOTS, np.int32)
 
     def concatenated(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all fragments end to end, and each fragment's offset among them."""
         coded = fragments.cast(pa.large_binary()).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, distinct))
-        unknown = [number for number, ids in enumerate(packed) if ids is None]
-        encoded = self._encode([distinct[number] for number in unknown])
-        for number, ids in zip(unknown, encoded, strict=True):
-            packed[number] = ids
-            if len(distinct[number]) <= MAX_REMEMBERED_BYTES:
-                self._known[distinct[number]] = ids
-        if len(self._known) > MAX_REMEMBERED_FRAGMENTS:
-            self._known = dict(islice(self._known.items(), MAX_REMEMBERED_FRAGMENTS // 2))
-        data, offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(coded.indices))
+        data, offsets = flat_bytes(self._ids_of(coded.dictionary).take(coded.indices))
         return data.view(TOKEN_ID), offsets // TOKEN_ID.itemsize
 
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        while self._fragments.nbytes + self._ids.nbytes > MEMO_BYTES:
+            n_kept = len(self._ids) // 2
+            self._fragments, self._ids = self._fragments[:n_kept], self._ids[:n_kept]
+            self._entries[self._entries >= n_kept] = 0
+
+        data, offsets = flat_bytes(distinct)
+        slot = byte_hashes(data, offsets[:-1], offsets[1:]) % MEMO_SLOTS
+        entry = self._entries[slot]
+        new = np.flatnonzero(pc.not_equal(self._fragments.take(entry), distinct))
+        if len(new):
+            ids = pa.concat_arrays([self._ids, self._encode(distinct.take(new))])
+            entry[new] = self._entries[slot[new]] = np.arange(len(self._ids), len(ids))
+            self._fragments = pa.concat_arrays([self._fragments, distinct.take(new)])
+            self._ids = ids
+        return self._ids.take(entry)
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in `folder`, by default the one that ``TOKENIZER_DIR`` names."""

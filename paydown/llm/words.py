@@ -7,9 +7,7 @@ and carriage return.
 import numpy as np
 import pyarrow as pa
 
-from paydown.llm.arrays import GOLDEN_GAMMA, enumerated, flat_bytes, mixed, offsets_of, sums_of
-
-LOW_BYTES = np.array([2 ** (8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
+from paydown.llm.arrays import byte_hashes, flat_bytes, mixed
 
 
 class Words:
@@ -27,19 +25,8 @@ class Words:
         self.counts = np.diff(self.offsets)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, read eight bytes at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_from = np.ndarray(len(self.data) + 1, "<u8", padded, strides=1)
-        lengths = self.ends - self.starts
-        hashes = mixed(eight_from[self.starts] & LOW_BYTES[np.minimum(lengths, 8)])
-
-        longer = np.flatnonzero(lengths > 8)
-        n_more = (lengths[longer] - 1) // 8
-        word, block = enumerated(n_more)
-        at = self.starts[longer][word] + 8 * (block + 1)
-        blocks = eight_from[at] & LOW_BYTES[np.minimum(self.ends[longer][word] - at, 8)]
-        hashes[longer] += sums_of(mixed(blocks + mixed(block)), offsets_of(n_more))
-        return hashes + lengths.astype(np.uint64) * GOLDEN_GAMMA
+        """A 64-bit hash of every word."""
+        return byte_hashes(self.data, self.starts, self.ends)
 
 
 class SpanHasher:
