@@ -14,8 +14,9 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -46,8 +47,7 @@ def encode(docs: DataFrame, vocabulary_file: str | Path) -> DataFrame:
         return [_vocabulary(definition.value).encode(texts)]
 
     encoded = text_function(docs.sparkSession, encode_texts, "ids binary")(whole_text())
-    n_tokens = (F.length("token_ids") / TOKEN_ID.itemsize).cast("long")
-    return docs.withColumn("token_ids", encoded["ids"]).withColumn("n_tokens", n_tokens)
+    return docs.withColumn("token_ids", encoded["ids"]).withColumn("n_tokens", _n_tokens())
 
 
 def decode(rows: DataFrame, vocabulary_file: str | Path) -> DataFrame:
@@ -65,6 +65,23 @@ def decode(rows: DataFrame, vocabulary_file: str | Path) -> DataFrame:
     return rows.withColumn("text", decoded["text"])
 
 
+def round_trip(docs: DataFrame, vocabulary_file: str | Path) -> DataFrame:
+    """`encode` and then `decode`, with one Python worker per task instead of one for each."""
+    definition, both = _broadcast_definition(docs, vocabulary_file), F.col("token_ids")
+
+    def there_and_back(texts: pa.Array) -> Columns:
+        vocabulary = _vocabulary(definition.value)
+        packed = vocabulary.encode(texts)
+        return packed, vocabulary.decode(packed)
+
+    travel = text_function(docs.sparkSession, there_and_back, "ids binary, text string")
+    return (
+        docs.withColumn("token_ids", travel(whole_text()))
+        .withColumns({"token_ids": both["ids"], "text": both["text"]})
+        .withColumn("n_tokens", _n_tokens())
+    )
+
+
 class Vocabulary:
     """The tables of one byte-level BPE tokenizer, for use on a chunk of texts."""
 
@@ -192,6 +209,10 @@ def _vocabulary(definition: str) -> Vocabulary:
     return Vocabulary(definition)
 
 
+def _n_tokens() -> Column:
+    return (F.length("token_ids") / TOKEN_ID.itemsize).cast("long")
+
+
 def _broadcast_definition(rows: DataFrame, vocabulary_file: str | Path) -> Broadcast:
     definition = Path(vocabulary_file).read_text(encoding="utf-8")
     settings = json.loads(definition)

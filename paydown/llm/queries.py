@@ -41,9 +41,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its number of BPE tokens, and digests of the ids and of their decoded text."""
-    vocabulary = tokenizer_file(BYTE_TOKENIZER)
-    encoded = bpe.encode(read_table(spark, folder, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    docs = read_table(spark, folder, "documents")
+    return bpe.round_trip(docs, tokenizer_file(BYTE_TOKENIZER)).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
