@@ -19,14 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paydown.execution import materialize
-from paydown.llm.arrays import enumerated, matrix_of, pairs_before
+from paydown.llm.arrays import enumerated, flat_bytes, matrix_of, pairs_before
 from paydown.llm.components import connected_components, with_component
 from paydown.llm.minhash import MinHash, parity_bits, set_digest
 from paydown.llm.tables import identified_texts, stored_result
 from paydown.llm.tasks import Columns, map_groups, map_texts
 from paydown.llm.tiles import TILE, tiled
 
-LIST = ["coordinate", "value"]
+# The value comes first because it alone tells lists apart, which speeds up every sort.
+LIST = ["value", "coordinate"]
+PARTNERS_PER_WAVE = 32
 POSTINGS_PER_CALL = 10_000
 
 
@@ -69,10 +71,15 @@ def near_duplicate_groups(
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
     def sketch(chunk: pa.RecordBatch) -> Columns:
         sets = list(minhash.shingle_sets(chunk["text"]))
-        summaries = (set_digest, len, minhash.signature, parity_bits)
-        return chunk["doc_id"], *(list(map(summary, sets)) for summary in summaries)
-
-    schema = "doc_id long, digest binary, size long, signature array<long>, parity array<long>"
+        signatures = list(map(minhash.signature, sets))
+        low_bytes = [signature.astype(np.uint8).tobytes() for signature in signatures]
+        summaries = (list(map(summary, sets)) for summary in (set_digest, len, parity_bits))
+        return chunk["doc_id"], *summaries, signatures, low_bytes
+
+    schema = (
+        "doc_id long, digest binary, size long, parity array<long>, "
+        "signature array<long>, low_bytes binary"
+    )
     return map_texts(texts, sketch, schema)
 
 
@@ -84,7 +91,7 @@ def _with_prefixes(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     ``centrality``, the summed length of a set's lists, is highest for the original of a group.
     """
     sketches = materialize(sketches)
-    postings = sketches.select("id", F.posexplode("signature").alias(*LIST))
+    postings = sketches.select("id", F.posexplode("signature").alias("coordinate", "value"))
     lengths = materialize(postings.groupBy(*LIST).count().where("count > 1"))
     shared = postings.join(lengths, LIST)
     lists = shared.groupBy("id").agg(
@@ -93,8 +100,7 @@ def _with_prefixes(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     )
     n_merged = F.size("lists") - minhash.min_collisions + 1
     prefix = F.slice("lists.coordinate", 1, n_merged).alias("prefix")
-    prefixes = materialize(lists.where(n_merged > 0).select("id", "centrality", prefix))
-    return sketches.join(prefixes, "id")
+    return sketches.join(lists.where(n_merged > 0).select("id", "centrality", prefix), "id")
 
 
 def _full_sets(texts: DataFrame, probes: DataFrame, minhash: MinHash) -> DataFrame:
@@ -111,20 +117,25 @@ def _components(probes: DataFrame, sets: DataFrame, minhash: MinHash, block_rows
     """Confirm links in waves until no pair of different components is left to try.
 
     A wave tries a limited number of partners per posting, so that a dense group is connected
-    before its pairs are ever listed. The limit rises until a wave leaves no pair out.
+    before its pairs are ever listed. Lists with more come back in a wave with a higher limit.
     """
     postings = probes.withColumn("coordinate", F.explode("prefix"))
     postings = postings.withColumn("value", F.expr("signature[coordinate]"))
-    postings = materialize(postings.select(*LIST, "id", "centrality"))
-    components = connected_components(_confirmed(_spokes(postings, probes, minhash), sets, minhash))
+    spokes = _spokes(postings.select(*LIST, "id", "centrality"), probes, minhash)
+    components = connected_components(_confirmed(spokes, sets, minhash))
+    unmerged = postings = postings.select(*LIST, "id")
+    summaries = probes.select("id", "size", "parity", "low_bytes")
     for wave in count(1):
-        tiles = _open_tiles(postings, components, block_rows)
-        pairs = materialize(_merge_lists(tiles.join(probes, "id"), minhash, 4**wave))
-        links = materialize(_confirmed(pairs.dropna().select("a", "b"), sets, minhash))
-        if not links.isEmpty():
+        tiles = tiled(with_component(unmerged, "id", components), LIST, "component", block_rows)
+        found = _merge_lists(tiles.join(summaries, "id"), minhash, PARTNERS_PER_WAVE**wave)
+        found = materialize(found)
+        n_pairs, n_unfinished = found.selectExpr("count(b)", "count_if(b IS NULL)").first()
+        if n_pairs:
+            links = _confirmed(found.select("a", "b").dropna().distinct(), sets, minhash)
             components = connected_components(links.union(components))
-        if pairs.where("b IS NULL").isEmpty():
+        if not n_unfinished:
             return components
+        unmerged = postings.join(found.where("b IS NULL").select(LIST).distinct(), LIST)
 
 
 def _spokes(postings: DataFrame, probes: DataFrame, minhash: MinHash) -> DataFrame:
@@ -136,53 +147,38 @@ def _spokes(postings: DataFrame, probes: DataFrame, minhash: MinHash) -> DataFra
     return _with_both(pairs.distinct(), probes, "signature").where(enough).select("a", "b")
 
 
-def _open_tiles(postings: DataFrame, components: DataFrame, block_rows: int) -> DataFrame:
-    """The lists that span several components, tiled so that the largest never meets itself."""
-    placed = materialize(with_component(postings.drop("centrality"), "id", components))
-    shares = placed.groupBy(*LIST, "component").count()
-    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-    mixed = shares.groupBy(*LIST).agg(largest, F.count("*").alias("n_components"))
-    mixed = materialize(mixed.where("n_components > 1").drop("n_components"))
-    settled = F.col("component") == F.col("largest")
-    return tiled(materialize(placed.join(mixed, LIST)), LIST, "id", block_rows, settled)
-
-
 def _merge_lists(tiles: DataFrame, minhash: MinHash, max_partners: int) -> DataFrame:
-    """Pairs (``a``, ``b``) at the match threshold; a null ``b`` says that ``a`` has more."""
+    """Each list's pairs (``a``, ``b``) at the match threshold; a null ``b`` says there are more.
+
+    Collisions are counted on the coordinates' low bytes, which can only overstate them.
+    """
 
     def merge_lists(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
-        ids, size, component, block, coordinate = (
-            rows[name].to_numpy() for name in ("id", "size", "component", "block", "coordinate")
+        ids, size, component, block, low, high = (
+            rows[name].to_numpy() for name in ("id", "size", "component", "block", *TILE)
         )
-        one_block = rows["low_block"].to_numpy() == rows["high_block"].to_numpy()
-        signature, parity = matrix_of(rows["signature"]), matrix_of(rows["parity"]).view(np.uint64)
-        in_prefix = np.zeros(signature.shape, bool)
-        holder, _ = enumerated(rows["prefix"].value_lengths().to_numpy())
-        in_prefix[holder, rows["prefix"].flatten().to_numpy()] = True
+        signature = flat_bytes(rows["low_bytes"])[0].reshape(len(ids), -1)
+        parity = matrix_of(rows["parity"]).view(np.uint64)
 
         # Tiles are sorted by set size, so each posting skips all that are too large to match.
         base = enumerated(np.diff(offsets))[0] << 40
         ends = np.searchsorted(base + size, base + size * 100 // minhash.min_percent, "right")
-        n_partners = np.zeros(len(ids), np.int64)
+        n_partners, pairs = np.zeros(len(ids), np.int64), [np.zeros((2, 0), np.int64)]
         for a, b in pairs_before(ends):
-            apart = (component[a] != component[b]) & (one_block[a] | (block[a] != block[b]))
-            a, b = (side[apart & (n_partners[a] <= max_partners)] for side in (a, b))
+            apart = (component[a] != component[b]) & (block[a] + block[b] == low[a] + high[a])
+            a, b = np.compress(apart & (n_partners[a] <= max_partners), [a, b], axis=1)
             flipped = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1)
-            a, b = (side[flipped <= minhash.max_difference(size[a] + size[b])] for side in (a, b))
-            collides = signature[a] == signature[b]
-            first_list = (collides & in_prefix[a] & in_prefix[b]).argmax(axis=1)
-            match = (first_list == coordinate[a]) & (collides.sum(axis=1) >= minhash.min_collisions)
+            a, b = np.compress(flipped <= minhash.max_difference(size[a] + size[b]), [a, b], axis=1)
+            match = (signature[a] == signature[b]).sum(axis=1) >= minhash.min_collisions
             n_partners[a[match]] += 1
-            match &= n_partners[a] <= max_partners
-            if match.any():
-                yield ids[a[match]], ids[b[match]]
-        unfinished = ids[n_partners > max_partners]
-        yield unfinished, pa.nulls(len(unfinished))
-
-    tiles = tiles.drop("largest", "digest", "centrality")
-    return map_groups(
-        tiles, [*LIST, *TILE], merge_lists, "a long, b long", POSTINGS_PER_CALL, ["size", "id"]
-    )
+            pairs.append(np.compress(match & (n_partners[a] <= max_partners), [a, b], axis=1))
+
+        (a, b), unfinished = np.hstack(pairs), np.flatnonzero(n_partners > max_partners)
+        for own, partners in ((a, ids[b]), (unfinished, pa.nulls(len(unfinished)))):
+            yield *rows.select([*LIST, "id"]).take(own).columns, partners
+
+    schema, order = "value long, coordinate int, a long, b long", ["size", "id"]
+    return map_groups(tiles, [*LIST, *TILE], merge_lists, schema, POSTINGS_PER_CALL, order)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paydown.execution import materialize
@@ -10,34 +10,29 @@ from paydown.execution import materialize
 TILE = ("low_block", "high_block")
 
 
-def tiled(
-    rows: DataFrame,
-    keys: Sequence[str],
-    member: str,
-    block_rows: int,
-    settled: Column | bool = False,
-) -> DataFrame:
-    """Deal each group into blocks of about `block_rows`, and copy every block to its tiles.
+def tiled(members: DataFrame, keys: Sequence[str], circle: str, block_rows: int) -> DataFrame:
+    """Deal each group into blocks of about `block_rows` by ``id``, and copy those to their tiles.
 
+    Members with the same value in the column `circle` need not meet. So a group of one circle has
+    no tiles, and the blocks of a group's largest circle are paired only with the other blocks.
     A tile, named by the keys and `TILE`, holds one block or two; ``block`` tells a row's own. Two
-    members of different blocks meet in exactly one tile, and two of one block in its own tile.
-    Members that are `settled` need not meet each other, so a group of only those costs nothing.
+    members of different blocks meet in at most one tile, and two of one block in its own tile.
     """
-    rows = rows.withColumn("settled", F.lit(settled))
-    sizes = rows.groupBy(*keys).agg(
-        F.count("*").alias("n_members"),
-        F.ceil(F.count_if(~F.col("settled")) / block_rows).alias("n_open"),
-        F.ceil(F.count_if("settled") / block_rows).alias("n_settled"),
+    circles = members.groupBy(*keys, circle).count()
+    sizes = circles.groupBy(*keys).agg(
+        F.max_by(circle, "count").alias("largest"),
+        F.ceil(F.max("count") / block_rows).alias("n_settled"),
+        F.ceil((F.sum("count") - F.max("count")) / block_rows).alias("n_open"),
     )
-    sizes = materialize(sizes.where("n_members > 1 AND n_open > 0").drop("n_members"))
-    lot, n_open, n_settled = F.xxhash64(member), F.col("n_open"), F.col("n_settled")
-    block = F.when(F.col("settled"), n_open + F.pmod(lot, n_settled)).otherwise(F.pmod(lot, n_open))
-    n_partners = F.when(F.col("settled"), n_open).otherwise(n_open + n_settled)
+    lot, settled = F.xxhash64("id"), F.col(circle) == F.col("largest")
+    n_open, n_settled = F.col("n_open"), F.col("n_settled")
+    block = F.when(settled, n_open + F.pmod(lot, n_settled)).otherwise(F.pmod(lot, n_open))
+    n_partners = F.when(settled, n_open).otherwise(n_open + n_settled)
     return (
-        rows.join(sizes, list(keys))
+        members.join(materialize(sizes.where(n_open > 0)), list(keys))
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .withColumn("low_block", F.least("block", "partner"))
         .withColumn("high_block", F.greatest("block", "partner"))
-        .drop("settled", "n_open", "n_settled", "partner")
+        .drop("largest", "n_open", "n_settled", "partner")
     )

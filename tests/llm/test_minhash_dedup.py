@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from paydown.llm import queries
+from paydown.llm import minhash_dedup, queries
 from paydown.llm.arrays import mixed
 from paydown.llm.minhash import MinHash
 from paydown.llm.minhash_dedup import drop_near_duplicates, near_duplicate_groups
@@ -52,7 +52,8 @@ def test_collisions_at_the_limit_are_binomial_and_clear_the_match_threshold():
 
 
 @pytest.mark.parametrize(("width", "percent", "block_rows"), [(3, 85, 8), (5, 80, 512)])
-def test_groups_equal_brute_force(spark, width, percent, block_rows):
+def test_groups_equal_brute_force(spark, monkeypatch, width, percent, block_rows):
+    monkeypatch.setattr(minhash_dedup, "PARTNERS_PER_WAVE", 2)
     random = Random(width)
     drifting, original, boilerplate = prose(random, 400), prose(random, 120), prose(random, 60)
     texts = [drifting[start : start + 100] for start in range(0, 300, 7)]
