@@ -13,21 +13,22 @@ from paydown.llm.arrays import byte_hashes, flat_bytes
 # Token ids travel as one binary value per text, the form in which training loaders read them.
 TOKEN_ID = np.dtype("<u4")
 
-MEMO_BYTES = 80 * 2**20
-MEMO_SLOTS = 2**23
+MEMO_FRAGMENTS = 2**21
+SLOTS_PER_FRAGMENT = 3
+BYTES_PER_VALUE = 16
 
 
 class TokenMemo:
-    """Remembers the ids of fragments for as long as a Python worker lives, in `MEMO_BYTES`.
+    """Remembers the ids of fragments for as long as a Python worker lives, in fixed buffers.
 
-    Fragments and ids lie in two Arrow arrays. A hash names the entry that may hold a fragment,
-    and its bytes are compared. Frequent fragments come first, so a full memo drops its newer half.
+    A hash names the entry that may hold a fragment, and its bytes are compared. Frequent fragments
+    come first, so a full memo drops its newer half.
     """
 
     def __init__(self, encode: Callable[[pa.Array], pa.Array]):
         self._encode = encode
-        self._fragments = self._ids = pa.array([b""], pa.large_binary())
-        self._entries = np.zeros(MEMO_SLOTS, np.int32)
+        self._fragments, self._ids, self._n_entries = _Shelf(), _Shelf(), 1
+        self._entries = np.zeros(MEMO_FRAGMENTS * SLOTS_PER_FRAGMENT, np.int32)
 
     def concatenated(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all fragments end to end, and each fragment's offset among them."""
@@ -36,21 +37,47 @@ class TokenMemo:
         return data.view(TOKEN_ID), offsets // TOKEN_ID.itemsize
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        while self._fragments.nbytes + self._ids.nbytes > MEMO_BYTES:
-            n_kept = len(self._ids) // 2
-            self._fragments, self._ids = self._fragments[:n_kept], self._ids[:n_kept]
-            self._entries[self._entries >= n_kept] = 0
-
         data, offsets = flat_bytes(distinct)
-        slot = byte_hashes(data, offsets[:-1], offsets[1:]) % MEMO_SLOTS
-        entry = self._entries[slot]
-        new = np.flatnonzero(pc.not_equal(self._fragments.take(entry), distinct))
-        if len(new):
-            ids = pa.concat_arrays([self._ids, self._encode(distinct.take(new))])
-            entry[new] = self._entries[slot[new]] = np.arange(len(self._ids), len(ids))
-            self._fragments = pa.concat_arrays([self._fragments, distinct.take(new)])
-            self._ids = ids
-        return self._ids.take(entry)
+        slots = byte_hashes(data, offsets[:-1], offsets[1:]) % len(self._entries)
+        entries = self._entries[slots]
+        is_new, ids = pc.not_equal(self._fragments.take(entries), distinct), self._ids.take(entries)
+        if not is_new.true_count:
+            return ids
+        new_ids = self._encode(new := distinct.filter(is_new))
+        self._remember(slots[np.asarray(is_new)], new, new_ids)
+        return pc.replace_with_mask(ids, is_new, new_ids)
+
+    def _remember(self, slots: np.ndarray, fragments: pa.Array, ids: pa.Array) -> None:
+        first = self._n_entries
+        if self._fragments.put(first, fragments) and self._ids.put(first, ids):
+            self._n_entries += len(slots)
+            self._entries[slots] = np.arange(first, self._n_entries)
+        else:
+            self._n_entries = max(first // 2, 1)
+            self._entries[self._entries >= self._n_entries] = 0
+
+
+class _Shelf:
+    """Numbered byte strings in one buffer. Number 0 is the empty string."""
+
+    def __init__(self):
+        self._data = np.zeros(MEMO_FRAGMENTS * BYTES_PER_VALUE, np.uint8)
+        self._offsets, self._n_values = np.zeros(MEMO_FRAGMENTS + 1, np.int64), 1
+
+    def put(self, first: int, values: pa.Array) -> bool:
+        """Replace all from the number `first` on, and tell whether there was room."""
+        data, offsets = flat_bytes(values)
+        start, end = self._offsets[first], first + len(values)
+        if end >= len(self._offsets) or start + len(data) > len(self._data):
+            return False
+        self._data[start : start + len(data)] = data
+        self._offsets[first : end + 1], self._n_values = start + offsets, end
+        return True
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        """A copy of the values with these numbers."""
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), self._n_values, buffers).take(numbers)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:

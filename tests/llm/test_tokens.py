@@ -60,8 +60,7 @@ def test_forced_boundaries_cut_a_word_without_changing_its_ids(vocabulary, libra
 
 
 def test_a_tiny_memo_forgets_and_collides_without_harm(library, monkeypatch):
-    monkeypatch.setattr(token_memo, "MEMO_BYTES", 500)
-    monkeypatch.setattr(token_memo, "MEMO_SLOTS", 16)
+    monkeypatch.setattr(token_memo, "MEMO_FRAGMENTS", 50)
     vocabulary = bpe.Vocabulary(BYTE_FILE.read_text(encoding="utf-8"))
     for start in range(0, 200, 10):
         text = " ".join(str(number**3) for number in range(start, start + 30))
