@@ -4,14 +4,18 @@ Vectors enter the join as an id and a 32-byte sign sketch. Within a cap, those t
 partner form a *cell*, and only their full vectors are fetched. Equal cells from different caps
 merge, and a pair is verified in the first cell that it shares, so each link is counted once.
 Links are never listed: a tile returns each vector's count of them and a spanning forest.
+
+Vectors within half the limiting angle of one pivot form a *core*. They all link with each other,
+so their links are counted without a comparison, and a tight group of any size costs linear time.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paydown.execution import broadcast_if_small, materialize
@@ -61,22 +65,43 @@ def near_duplicate_vectors(
     distinct = rows.withColumnRenamed("vec_id", "id").join(copies, ["id", "digest"])
     distinct = materialize(distinct.dropDuplicates(["id", "digest"]).drop("digest"))
 
-    cells = _cells(materialize(_postings(distinct, min_cosine, recall)), min_cosine, block_rows)
-    tiles = tiled(cells.select("id", F.explode("cells").alias("cell")), ["cell"], "id", block_rows)
-    found = materialize(_verify(tiles.join(distinct.join(cells, "id"), "id"), min_cosine))
-    forest = found.selectExpr("id AS a", "root AS b").where("a != b").distinct()
-    totals = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    groups = with_component(copies.join(totals, "id", "left"), "id", connected_components(forest))
-
+    postings = materialize(_postings(distinct, min_cosine, recall))
+    groups = _linked(copies, distinct, postings, min_cosine, block_rows)
     component = F.coalesce("component", "vec_id")
     return members.join(materialize(groups), "digest", "left").select(
         "vec_id",
-        (F.zeroifnull("n_links") + F.zeroifnull(F.col("n_copies") - 1)).alias("n_links"),
+        F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
         (component == F.col("vec_id")).alias("kept"),
     )
 
 
+def _linked(
+    copies: DataFrame, distinct: DataFrame, postings: DataFrame, min_cosine: float, block_rows: int
+) -> DataFrame:
+    """Add ``n_links`` and ``component`` to each class of equal vectors."""
+    caps = postings.groupBy("cap").agg(F.count("*").alias("size"), F.min("id").alias("pivot"))
+    crowded = broadcast_if_small(caps.where(F.col("size") > block_rows))
+    cores = _cores(postings.join(crowded, "cap"), distinct, min_cosine)
+    own_core = {"core": F.coalesce("core", "id")}
+    cells = _cells(postings, crowded, min_cosine).join(cores, "id", "left")
+    cells = materialize(cells.withColumns(own_core))
+
+    placed = cells.select("id", "core", F.explode("cells").alias("cell"))
+    tiles = tiled(placed, ["cell"], "core", block_rows)
+    tiles = tiles.join(distinct.join(cells.drop("core"), "id"), "id")
+    found = materialize(_verify(tiles, min_cosine))
+    forest = found.select("id", "root").union(cells.select("id", "core")).toDF("a", "b")
+    components = connected_components(forest.where("a != b").distinct())
+
+    classes = copies.join(cells.select("id", "core"), "id", "left").withColumns(own_core)
+    in_core = materialize(classes.groupBy("core").agg(F.sum("n_copies").alias("in_core")))
+    outside = found.groupBy("id").agg(F.sum("n_links").alias("outside"))
+    classes = with_component(classes.join(outside, "id", "left"), "id", components)
+    n_links = F.col("in_core") - 1 + F.zeroifnull("outside")
+    return classes.join(in_core, "core").withColumn("n_links", n_links)
+
+
 def _with_digests(vectors: DataFrame) -> DataFrame:
     """Name each usable vector by 128 bits of its content; the others get null."""
     values = F.col("embedding").cast("array<double>")
@@ -108,8 +133,8 @@ def _postings(distinct: DataFrame, min_cosine: float, recall: float) -> DataFram
     return map_tasks(distinct, list_caps, "cap long, id long, sketch binary")
 
 
-def _cells(postings: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
-    """The ``cells`` of each vector that may have a link. A cap too full to screen is one cell."""
+def _cells(postings: DataFrame, crowded: DataFrame, min_cosine: float) -> DataFrame:
+    """The ``cells`` of each vector that may have a link. A crowded cap is one cell as it is."""
     max_distance = max_sketch_distance(min_cosine)
 
     def screen(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
@@ -122,12 +147,28 @@ def _cells(postings: DataFrame, min_cosine: float, block_rows: int) -> DataFrame
         names = sums_of(mixed(ids) * paired, offsets).view(np.int64)
         yield names[cap[paired]], ids[paired]
 
-    sizes = postings.groupBy("cap").count()
-    crowded = broadcast_if_small(sizes.where(F.col("count") > block_rows).select("cap"))
     roomy = postings.join(crowded, "cap", "anti")
     screened = map_groups(roomy, ["cap"], screen, "cell long, id long", POSTINGS_PER_CALL)
     members = screened.union(postings.join(crowded, "cap", "semi").select("cap", "id"))
-    return materialize(members.groupBy("id").agg(F.collect_set("cell").alias("cells")))
+    return members.groupBy("id").agg(F.collect_set("cell").alias("cells"))
+
+
+def _cores(crowd: DataFrame, distinct: DataFrame, min_cosine: float) -> DataFrame:
+    """A vector's ``core``: the least ``pivot`` of its crowded caps that is close enough to it."""
+
+    def dot(ours: str, theirs: str) -> Column:
+        products = F.zip_with(ours, theirs, lambda a, b: a * b)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    pairs = crowd.select("id", "pivot").distinct()
+    for key, side in (("id", "ours"), ("pivot", "theirs")):
+        values = distinct.selectExpr(f"id AS {key}", f"CAST(embedding AS array<double>) AS {side}")
+        pairs = pairs.join(values, key)
+    # The margin and the range of norms leave any doubt from rounding to the tiles.
+    norms = F.sqrt(dot("ours", "ours")), F.sqrt(dot("theirs", "theirs"))
+    close = dot("ours", "theirs") > (math.sqrt((1 + min_cosine) / 2) + 1e-9) * norms[0] * norms[1]
+    sure = close & (F.least(*norms) > 1e-100) & (F.greatest(*norms) < 1e100)
+    return pairs.where(sure).groupBy("id").agg(F.min("pivot").alias("core"))
 
 
 def _verify(tiles: DataFrame, min_cosine: float) -> DataFrame:
@@ -142,7 +183,7 @@ def _verify(tiles: DataFrame, min_cosine: float) -> DataFrame:
 
 
 def _tile_links(tile: pa.RecordBatch, min_cosine: float) -> tuple[np.ndarray, ...]:
-    ids, n_copies, block = (tile[name].to_numpy() for name in ("id", "n_copies", "block"))
+    ids, n_copies, block, core = (tile[n].to_numpy() for n in ("id", "n_copies", "block", "core"))
     cell, low, high = (tile[name][0].as_py() for name in ("cell", *TILE))
     holder, _ = enumerated(tile["cells"].value_lengths().to_numpy())
     cells = tile["cells"].flatten().to_numpy()
@@ -155,7 +196,7 @@ def _tile_links(tile: pa.RecordBatch, min_cosine: float) -> tuple[np.ndarray, ..
     a, b = np.flatnonzero(block == low), np.flatnonzero(block == high)
     values, norms = _scaled(tile["embedding"])
     linked = values[a] @ values[b].T / np.outer(norms[a], norms[b]) >= min_cosine
-    linked &= lies_in[a] @ lies_in[b].T == 0
+    linked &= (lies_in[a] @ lies_in[b].T == 0) & (core[a, None] != core[b])
     left, right = np.nonzero(np.triu(linked, 1) if low == high else linked)
     a, b, n_links = a[left], b[right], np.zeros(len(ids), np.int64)
     np.add.at(n_links, a, n_copies[b])
