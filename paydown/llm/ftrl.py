@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paydown.llm.tasks import ship_library
+from paydown.llm.tasks import prepare_workers
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ class Ftrl:
         `examples` is a bounded sample with a ``label`` from 0, the arrays ``features`` and
         ``values``, and a random ``lot`` that fixes the order in which they are seen.
         """
-        ship_library(examples.sparkSession)
+        prepare_workers(examples.sparkSession)
         state = np.zeros((2, n_features, n_classes), np.float32)
         for epoch in range(self.n_epochs):
             shuffled = examples.withColumn("lot", F.xxhash64("lot", F.lit(epoch)))

@@ -23,6 +23,7 @@ from paydown.llm.arrays import run_offsets
 from paydown.sources.filesystem import Location
 
 CHUNK_BYTES = 2**21
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The values of each output column, in the order of the declared schema.
 Columns = Sequence[np.ndarray | pa.Array | list]
@@ -35,12 +36,14 @@ def map_tasks(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn the batches of each task into any number of output batches."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     declared = to_arrow_schema(StructType.fromDDL(schema))
 
     @wraps(work, assigned=["__name__"])
     def run(batches):
-        return (_batch(columns, declared) for columns in work(batches))
+        yield from (_batch(columns, declared) for columns in work(batches))
+        # The worker lives on, and would keep what Arrow has freed from the jobs that follow.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -59,7 +62,7 @@ def text_function(
     spark: SparkSession, work: Callable[..., Columns], schema: str
 ) -> Callable[..., Column]:
     """`work` as a column function from a text, and any more columns, to one struct per row."""
-    ship_library(spark)
+    prepare_workers(spark)
     declared = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(*columns: pa.Array) -> pa.Array:
@@ -111,7 +114,18 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[start:end] for start, end in _chunk_bounds(batch["text"]))
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this package and, unless the session has its own limit, keep Arrow batches small.
+
+    Spark's default lets a batch of texts take 64 MB, of which both the JVM and the Python worker
+    hold several copies outside the heap. The limit stays set, since plans run later.
+    """
+    _ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this package importable on the executors, once per application."""
     package, context = Path(__file__).parents[1], spark.sparkContext
     with _shipping:
