@@ -61,14 +61,15 @@ def near_duplicate_vectors(
     rows = _with_digests(vectors)
     members = materialize(rows.groupBy("vec_id").agg(F.min("digest").alias("digest")))
     copies = members.dropna().groupBy("digest")
-    copies = materialize(copies.agg(F.min("vec_id").alias("id"), F.count("*").alias("n_copies")))
+    copies = copies.agg(F.min("vec_id").alias("id"), F.count("*").alias("n_copies"))
     distinct = rows.withColumnRenamed("vec_id", "id").join(copies, ["id", "digest"])
-    distinct = materialize(distinct.dropDuplicates(["id", "digest"]).drop("digest"))
+    distinct = materialize(distinct.dropDuplicates(["id", "digest"]))
+    copies, distinct = distinct.drop("embedding"), distinct.drop("digest")
 
     postings = materialize(_postings(distinct, min_cosine, recall))
     groups = _linked(copies, distinct, postings, min_cosine, block_rows)
     component = F.coalesce("component", "vec_id")
-    return members.join(materialize(groups), "digest", "left").select(
+    return members.join(groups, "digest", "left").select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
@@ -89,17 +90,21 @@ def _linked(
 
     placed = cells.select("id", "core", F.explode("cells").alias("cell"))
     tiles = tiled(placed, ["cell"], "core", block_rows)
-    tiles = tiles.join(distinct.join(cells.drop("core"), "id"), "id")
+    tiles = tiles.join(distinct.join(cells.select("id", "cells"), "id"), "id")
     found = materialize(_verify(tiles, min_cosine))
     forest = found.select("id", "root").union(cells.select("id", "core")).toDF("a", "b")
     components = connected_components(forest.where("a != b").distinct())
 
-    classes = copies.join(cells.select("id", "core"), "id", "left").withColumns(own_core)
-    in_core = materialize(classes.groupBy("core").agg(F.sum("n_copies").alias("in_core")))
-    outside = found.groupBy("id").agg(F.sum("n_links").alias("outside"))
-    classes = with_component(classes.join(outside, "id", "left"), "id", components)
-    n_links = F.col("in_core") - 1 + F.zeroifnull("outside")
-    return classes.join(in_core, "core").withColumn("n_links", n_links)
+    counted = found.select("id", "n_links").union(_links_in_cores(cells.dropna(subset="n_copies")))
+    others = counted.groupBy("id").agg(F.sum("n_links").alias("n_others"))
+    classes = with_component(copies.join(others, "id", "left"), "id", components)
+    return classes.withColumn("n_links", F.col("n_copies") - 1 + F.zeroifnull("n_others"))
+
+
+def _links_in_cores(members: DataFrame) -> DataFrame:
+    """For each member of a core, how many vectors the core holds besides the member's copies."""
+    sizes = broadcast_if_small(members.groupBy("core").agg(F.sum("n_copies").alias("size")))
+    return members.join(sizes, "core").selectExpr("id", "size - n_copies AS n_links")
 
 
 def _with_digests(vectors: DataFrame) -> DataFrame:
@@ -154,21 +159,21 @@ def _cells(postings: DataFrame, crowded: DataFrame, min_cosine: float) -> DataFr
 
 
 def _cores(crowd: DataFrame, distinct: DataFrame, min_cosine: float) -> DataFrame:
-    """A vector's ``core``: the least ``pivot`` of its crowded caps that is close enough to it."""
+    """A vector's ``n_copies`` and ``core``: the least close ``pivot`` of its crowded caps."""
 
     def dot(ours: str, theirs: str) -> Column:
         products = F.zip_with(ours, theirs, lambda a, b: a * b)
         return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
-    pairs = crowd.select("id", "pivot").distinct()
-    for key, side in (("id", "ours"), ("pivot", "theirs")):
-        values = distinct.selectExpr(f"id AS {key}", f"CAST(embedding AS array<double>) AS {side}")
-        pairs = pairs.join(values, key)
+    vectors = distinct.withColumn("ours", F.col("embedding").cast("array<double>"))
+    pivots = vectors.selectExpr("id AS pivot", "ours AS theirs")
+    pairs = crowd.groupBy("id").agg(F.explode(F.collect_set("pivot")).alias("pivot"))
+    pairs = pairs.join(vectors, "id").join(pivots, "pivot")
     # The margin and the range of norms leave any doubt from rounding to the tiles.
     norms = F.sqrt(dot("ours", "ours")), F.sqrt(dot("theirs", "theirs"))
     close = dot("ours", "theirs") > (math.sqrt((1 + min_cosine) / 2) + 1e-9) * norms[0] * norms[1]
     sure = close & (F.least(*norms) > 1e-100) & (F.greatest(*norms) < 1e100)
-    return pairs.where(sure).groupBy("id").agg(F.min("pivot").alias("core"))
+    return pairs.where(sure).groupBy("id", "n_copies").agg(F.min("pivot").alias("core"))
 
 
 def _verify(tiles: DataFrame, min_cosine: float) -> DataFrame:
