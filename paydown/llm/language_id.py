@@ -141,8 +141,13 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """Thin out each language by its size first, so that ranking never sees more than a sample."""
-    shares = labelled.groupBy("lang").agg((per_language / F.count("*")).alias("share"))
+    """Thin out each language first, so that ranking never sees much more than a sample.
+
+    Copies of a text are drawn together, so the share goes by distinct texts. By rows, a language
+    with many copies of a few texts could lose them all.
+    """
+    share = per_language / F.approx_count_distinct("text")
+    shares = labelled.groupBy("lang").agg(share.alias("share"))
     thinned = labelled.join(broadcast_if_small(shares), "lang").where(drawn(F.col("share"), "text"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
     return (

@@ -56,6 +56,14 @@ def test_odd_rows_in_training_and_prediction(spark):
     assert keep_identified(docs, ignorant).count() == 3
 
 
+def test_a_language_with_many_copies_of_one_text_is_learned(spark):
+    # Two made-up languages.
+    rows = [("kala kolo kaka", "k"), ("müzi zümi zü", "z")] * 5_000
+    labelled = small_table(spark, rows, "text string, lang string")
+    model = fit_language_model(labelled, sample_per_language=5)
+    assert [model.identify(text)[0] for text in ("kolo kala", "zümi müzi")] == ["k", "z"]
+
+
 def test_held_out_documents_are_identified_whatever_their_labels(spark, medium_folder, tmp_path):
     docs = queries.read_table(spark, medium_folder, "documents")
     misleading = "if(crc32(string(doc_id)) % 4 = 2, 'xx', lang) AS lang"
