@@ -13,6 +13,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 TABLES = (
+    "documents",
+    "embeddings",
     "loan_tape",
     "market_rates",
     "model_terms",
