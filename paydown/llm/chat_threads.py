@@ -1,10 +1,10 @@
 """Chats for training, rebuilt from messages that quote one another.
 
-Quoted passages are hashed and joined to the messages that first said them, which tells who replied
+Quoted passages are hashed and traced to the messages that last said them, which tells who replied
 to whom. The threads are then written out in reply order, with the quotes removed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paydown.execution import materialize
@@ -18,6 +18,8 @@ UNKNOWN_ROLE = "unknown"
 # The least share of a quote's passages, by length, that its original must hold.
 MIN_QUOTE_SHARE = 0.25
 
+SAYING_BLOCK_BITS = 16
+
 
 @stored_result
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -26,8 +28,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
     Returns those columns, with the quotes gone from the text, and ``parent_turn``, ``thread_id``,
     ``depth`` and ``position``. The parent is the conversation's earlier message that is quoted at
     the shallowest level, so a nested quote bridges a lost message; then the most quoted, then the
-    latest. A passage that several messages say is credited to the last of them if the quote comes
-    after that, and else to the first. A message that quotes nothing known starts a thread.
+    latest. A passage that several messages say is credited to the latest of them before the
+    quote. A message that quotes nothing known starts a thread.
 
     Repeated rows count once. Equal turns are ordered by a hash, and null turns come last. A null
     text counts as empty, and null is a conversation like any other. Texts of any length are read
@@ -94,14 +96,8 @@ def _passages(messages: DataFrame) -> DataFrame:
 
 
 def _parents(passages: DataFrame) -> DataFrame:
-    author = F.struct("number", "turn")
-    said = passages.where("level = 0").groupBy(F.col("conv_id").alias("said_in"), "passage")
-    originals = materialize(said.agg(F.min(author).alias("first"), F.max(author).alias("last")))
     credited = (
-        passages.where("level > 0")
-        .join(originals, "passage")
-        .where("conv_id <=> said_in AND first.number < number")
-        .withColumn("original", F.expr("if(last.number < number, last, first)"))
+        _with_originals(passages)
         .groupBy("number", "level", "original")
         .agg(F.sum("share").alias("share"))
         .where(F.col("share") >= MIN_QUOTE_SHARE)
@@ -109,3 +105,25 @@ def _parents(passages: DataFrame) -> DataFrame:
     best = F.max(F.struct(-F.col("level"), "share", "original"))["original"]
     parent = best["number"].alias("parent"), best["turn"].alias("parent_turn")
     return credited.groupBy("number").agg(*parent)
+
+
+def _with_originals(passages: DataFrame) -> DataFrame:
+    """The quoted passages that were said before, each with its latest saying as ``original``.
+
+    That is sought within blocks of numbers and then across, so that a passage which runs through
+    a huge conversation is still spread over many tasks.
+    """
+    saying = F.when(F.col("level") == 0, F.struct("number", "turn"))
+    rows = passages.withColumn("block", F.shiftright("number", SAYING_BLOCK_BITS))
+    place = ["conv_id", "passage", "block"]
+    earlier = Window.rangeBetween(Window.unboundedPreceding, -1)
+    across = F.max(F.max(saying)).over(earlier.partitionBy("conv_id", "passage").orderBy("block"))
+    blocks = materialize(rows.groupBy(place).agg(across.alias("across")).dropna(subset="across"))
+    within = F.max(saying).over(earlier.partitionBy(place).orderBy("number"))
+    return (
+        rows.withColumn("within", within)
+        .where("level > 0")
+        .join(blocks, [rows[key].eqNullSafe(blocks[key]) for key in place], "left")
+        .select("number", "level", "share", F.coalesce("within", "across").alias("original"))
+        .dropna(subset="original")
+    )

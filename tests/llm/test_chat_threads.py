@@ -3,8 +3,10 @@
 import textwrap
 from random import Random
 
+import pytest
+
 from paydown.execution import small_table
-from paydown.llm import reply_order
+from paydown.llm import chat_threads, reply_order
 from paydown.llm.chat_threads import format_threads, link_replies
 from tests.llm.corpora import prose, with_clashes
 
@@ -33,6 +35,27 @@ def test_a_deep_and_wide_thread_is_rebuilt_in_reply_order(spark, monkeypatch):
     assert found == list(walk(0, 0))
 
 
+@pytest.mark.parametrize("block_bits", [1, 16])
+def test_a_repeated_message_is_credited_to_its_latest_saying(spark, monkeypatch, block_bits):
+    monkeypatch.setattr(chat_threads, "SAYING_BLOCK_BITS", block_bits, raising=False)
+    chats = {1: ["continue", "ok"] * 8, 2: ["ok"] * 7, None: ["continue", "ok", "more"] * 4}
+    rows = [
+        (conv_id, turn, "user", f"> {said[turn - 1]}\n{own}" if turn else own)
+        for conv_id, said in chats.items()
+        for turn, own in enumerate(said)
+    ]
+    expected = {(conv_id, n): (n - 1 if n else None, n, n) for conv_id, n, *_ in rows}
+
+    # The saying that is meant lies several blocks back, behind another quote of it.
+    distant = ["> ok", "ok", "ok", "a", "b", "> ok", "c", "d", "> ok", "ok"]
+    rows += [(3, turn, "user", text) for turn, text in enumerate(distant)]
+    expected |= {(3, turn): (None, 0, 0) for turn in range(len(distant))}
+    expected |= {(3, 5): (2, 1, 1), (3, 8): (2, 1, 2)}
+
+    linked = link_replies(small_table(spark, rows, MESSAGES)).collect()
+    assert {(m.conv_id, m.turn): (m.parent_turn, m.depth, m.position) for m in linked} == expected
+
+
 def test_rewrapped_partial_and_orphaned_quotes(spark):
     texts = [
         "The kettle is broken again. Who has a spare one?",
