@@ -50,6 +50,7 @@ def _finding(draw: random.Random) -> dict:
             (_placeholder, SECRET_NAMES, False),
             (_ordinary, HARMLESS_NAMES + PLAIN_NAMES, False),
             (_ordinary, None, False),
+            (_key_name, None, False),
         ]
     )
     opening, closing = draw.choice(ASSIGNMENTS) if names else ("", "")
@@ -119,5 +120,15 @@ def _ordinary(draw: random.Random) -> str:
     )
 
 
+def _key_name(draw: random.Random) -> str:
+    """A long name with a digit, which is a candidate itself and may take its equals sign along."""
+    words = draw.sample(DICTIONARY, draw.randint(1, 3))
+    product = _chars(draw, string.ascii_lowercase, draw.randint(1, 5))
+    words.insert(draw.randrange(4), product + _chars(draw, string.digits, draw.randint(1, 3)))
+    words.append(draw.choice(SECRET_NAMES + HARMLESS_NAMES + PLAIN_NAMES))
+    snake, camel = "_".join(words), words[0] + "".join(word.title() for word in words[1:])
+    return draw.choice([snake, snake.upper(), camel]) + draw.choice(["", "="])
+
+
 def _chars(draw: random.Random, alphabet: str, length: int) -> str:
     return "".join(draw.choices(alphabet, k=length))

@@ -109,7 +109,8 @@ def mask_secrets(
         return let(F.coalesce(gaps, F.array()), lambda gaps: judge(values, gaps))
 
     def judge(values: Column, gaps: Column) -> Column:
-        scores = F.transform(values, lambda v, n: forest.score(v, gaps[n], gaps[n + 1], path))
+        contexts = _contexts(values, gaps)
+        scores = F.zip_with(values, contexts, lambda v, c: forest.score(v, c.before, c.after, path))
         return F.struct(values.alias("values"), gaps.alias("gaps"), scores.alias("scores"))
 
     def describe(value: Column, score: Column) -> Column:
@@ -131,10 +132,41 @@ def mask_secrets(
     )
 
 
+def _contexts(values: Column, gaps: Column) -> Column:
+    """The `CONTEXT_CHARS` of text ``before`` and ``after`` each value, other values included.
+
+    They are joined from the nearest gaps and values, because Spark finds an offset by reading a
+    text from its start, which would be quadratic. No value is empty, so `CONTEXT_CHARS` of them
+    with their gaps always reach far enough.
+    """
+    reach = 2 * CONTEXT_CHARS
+    pieces = F.flatten(F.zip_with(gaps, values, lambda gap, value: F.array(gap, value)))
+
+    def around(ends: Column, starts: Column) -> Column:
+        def context(_: Column, number: Column) -> Column:
+            place = 2 * number + 2
+            first = F.greatest(place - reach, F.lit(1))
+            before = _end(F.array_join(F.slice(ends, first, place - first), ""))
+            after = _start(F.array_join(F.slice(starts, place + 1, reach), ""))
+            return F.struct(before.alias("before"), after.alias("after"))
+
+        return F.transform(values, context)
+
+    ends, starts = F.transform(pieces, _end), F.transform(pieces, _start)
+    return let(ends, lambda ends: let(starts, lambda starts: around(ends, starts)))
+
+
+def _start(text: Column) -> Column:
+    return F.substring(text, 1, CONTEXT_CHARS)
+
+
+def _end(text: Column) -> Column:
+    return F.substring(text, -CONTEXT_CHARS, CONTEXT_CHARS)
+
+
 def _feature_array(value: Column, before: Column, after: Column, path: Column) -> Column:
     before, after, path = (F.concat_ws("", part) for part in (before, after, path))
-    near = F.substring(before, -CONTEXT_CHARS, CONTEXT_CHARS), F.substring(after, 1, CONTEXT_CHARS)
-    return F.array(*features(value, *near, path).values())
+    return F.array(*features(value, _end(before), _start(after), path).values())
 
 
 def _read_tree(outline: Iterator[str], nodes: list[Node]) -> int:

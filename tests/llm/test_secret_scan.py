@@ -2,6 +2,8 @@
 
 import hashlib
 import re
+import zlib
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from paydown.execution import small_table
 from paydown.llm import queries
 from paydown.llm.secret_examples import starter_findings
+from paydown.llm.secret_features import CONTEXT_CHARS
 from paydown.llm.secret_scan import MASK, fit_secret_forest, mask_secrets
 from tests.llm.corpora import ODD_TEXTS, documents, plan_of, stored_rows, with_clashes
 
@@ -51,6 +54,33 @@ def test_secrets_are_masked_and_look_alikes_stay(spark, forest):
     assert found.findings[0][:2] == (40, hashlib.sha256(DIGEST.encode()).hexdigest())
 
 
+def test_a_key_name_that_is_itself_a_candidate_still_names_its_value(spark, forest):
+    secret = [
+        'githubAccessToken = "{}"',
+        "OAUTH2_CLIENT_SECRET={}",
+        '{{"s3BackupBucketPassword": "{}"}}',
+        "route53_deploy_api_key: {}",
+    ]
+    harmless = [f'previousReleaseCommit = "{DIGEST}"', f"BUILD_OUTPUT_SHA256={DIGEST}"]
+    docs = documents(spark, [line.format(DIGEST) for line in secret] + harmless)
+    found = sorted(mask_secrets(docs, forest, F.lit("notes")).collect())
+    assert [row.text for row in found] == [line.format(MASK) for line in secret] + harmless
+
+
+def test_candidates_are_judged_by_the_very_text_around_them(spark):
+    def checksum(value, before, after, path):
+        return F.crc32(F.concat_ws("|", before, value, after))
+
+    values = [DIGEST, *(f"é😀{n:04}" for n in range(120)), DIGEST * 3, DIGEST]
+    text, spans = values[0], [(0, len(values[0]))]
+    for value in values[1:]:
+        text += f' a="{value}"'
+        spans.append((len(text) - 1 - len(value), len(text) - 1))
+    seen = [f"{text[:a][-CONTEXT_CHARS:]}|{text[a:b]}|{text[b:][:CONTEXT_CHARS]}" for a, b in spans]
+    found = mask_secrets(documents(spark, [text]), SimpleNamespace(score=checksum), F.lit(None))
+    assert [f.score for f in found.first().findings] == [zlib.crc32(s.encode()) for s in seen]
+
+
 def test_odd_and_repeated_rows_are_scanned_whole_without_python(spark, forest):
     long = "words " * 100_000 + f'token = "{DIGEST}" ' * 300
     docs = with_clashes(documents(spark, [*ODD_TEXTS, long, long]), "scan", "findings", "n_secrets")
