@@ -28,7 +28,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Drop documents that are null, have no letter, or are in none of the corpus's languages.
 
     The languages are learned from the documents that name theirs; a null ``lang`` stays null and
-    is no reason to go. Repeated rows share their fate.
+    is no reason to go. A language that shares most of its letter trigrams with a learned one
+    passes for it. Repeated rows share their fate.
     """
     return keep_identified(docs, fit_language_model(docs))
 

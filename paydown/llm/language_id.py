@@ -21,15 +21,23 @@ FEATURE_BITS = 18
 CALIBRATION_EVERY = 5
 HASH_FACTOR = np.uint32(0x9E3779B1)
 
+# A language's rarest trigrams, up to this share of its sample, count as junk and foreign words.
+STRAY_SHARE = 0.01
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted classifier. Its size is fixed by `FEATURE_BITS` and the number of languages."""
+    """A fitted classifier. Its size is fixed by `FEATURE_BITS` and the number of languages.
+
+    Per language, `usual` marks its trigrams, and `coverage` is their expected share of a new text.
+    """
 
     languages: tuple[str, ...]
     idf: np.ndarray
     weights: np.ndarray
     temperature: float
+    usual: np.ndarray
+    coverage: np.ndarray
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and its calibrated probability ``score``, from the whole ``text``.
@@ -56,6 +64,16 @@ class LanguageModel:
         chances = softmax(logits / self.temperature)
         return self.languages[chances.argmax()], float(chances.max())
 
+    def resembles(self, text: str, language: str) -> bool:
+        """Whether a text with a letter has half the expected share of a language's usual trigrams.
+
+        Unlike a probability, this does not depend on the other languages. Two standard errors are
+        allowed for, so that a few letters prove nothing.
+        """
+        label = self.languages.index(language)
+        is_usual = self.usual[label].take(_ngrams(text)[-1])
+        return bool(is_usual.mean() + len(is_usual) ** -0.5 >= self.coverage[label] / 2)
+
 
 @scratch_scope()
 def fit_language_model(
@@ -74,19 +92,32 @@ def fit_language_model(
     languages = tuple(sorted(lang for (lang,) in examples.select("lang").distinct().collect()))
     label = F.array_position(constant_array(languages, "string"), F.col("lang")) - 1
     examples = examples.withColumn("label", label)
+    usual, coverage = _usual_trigrams(examples, len(languages))
+    examples = examples.drop("trigrams")
     weights = learner.fit(examples.where("NOT held_back"), len(idf), len(languages))
-    return LanguageModel(languages, idf, weights, _calibrate(examples.where("held_back"), weights))
+    temperature = _calibrate(examples.where("held_back"), weights)
+    return LanguageModel(languages, idf, weights, temperature, usual, coverage)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """Drop the rows without a letter, and those whose best language scores below `min_score`.
+    """Drop the rows without a letter, and those in none of the model's languages.
 
-    A model that knows no language rejects only the former. The columns stay as they are.
+    To stay, a text must score `min_score` for its best language and also resemble it. A model that
+    knows no language rejects only rows without a letter. The columns stay as they are.
     """
     if not model.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
-    judged = model.predict(docs.select("text", F.struct("*").alias("row")))
-    return judged.where((F.col("score") > 0) & (F.col("score") >= min_score)).select("row.*")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def stays(text: str) -> bool:
+        language, score = shared.value.identify(text)
+        return score > 0 and score >= min_score and shared.value.resembles(text, language)
+
+    def judge(texts: pa.Array) -> Columns:
+        return [list(map(stays, texts.to_pylist()))]
+
+    verdict = text_function(docs.sparkSession, judge, "stays boolean")
+    return docs.where(verdict(whole_text())["stays"])
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -94,14 +125,7 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
 
     Every run of ASCII characters other than letters counts as one space.
     """
-    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
-    telling = (points > 0x7F) | (points - ord("a") < 26)
-    stays = np.concatenate([[True], telling[1:] | telling[:-1]])
-    points = (points * telling + 1).compress(stays)
-    hashes = [points * HASH_FACTOR]
-    for n in range(1, LONGEST_NGRAM):
-        hashes.append((hashes[-1][:-1] + points[n:]) * HASH_FACTOR)
-    features = (np.concatenate(hashes) >> (32 - FEATURE_BITS)).astype(np.intp)
+    features = np.concatenate(_ngrams(text)).astype(np.intp)
 
     # Each feature's occurrences agree on one of their places, which counts them without a sort.
     places = _places()
@@ -118,6 +142,18 @@ def tf_idf(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return features, values / np.linalg.norm(values)
 
 
+def _ngrams(text: str) -> list[np.ndarray]:
+    """A text's hashed n-grams in their order, one array for each length from 1 on."""
+    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
+    telling = (points > 0x7F) | (points - ord("a") < 26)
+    stays = np.concatenate([[True], telling[1:] | telling[:-1]])
+    points = (points * telling + 1).compress(stays)
+    hashes = [points * HASH_FACTOR]
+    for n in range(1, LONGEST_NGRAM):
+        hashes.append((hashes[-1][:-1] + points[n:]) * HASH_FACTOR)
+    return [hashed >> (32 - FEATURE_BITS) for hashed in hashes]
+
+
 @cache
 def _places() -> np.ndarray:
     return np.zeros(2**FEATURE_BITS, np.intp)
@@ -162,12 +198,30 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
 
 def _examples(sample: DataFrame, idf: np.ndarray) -> DataFrame:
     def featurize(chunk: pa.RecordBatch) -> Columns:
-        vectors = [tf_idf(text, idf) for text in chunk["text"].to_pylist()]
+        texts = chunk["text"].to_pylist()
+        vectors = [tf_idf(text, idf) for text in texts]
         features = [features.astype(np.int32) for features, _ in vectors]
-        return *chunk.drop_columns("text").columns, features, [values for _, values in vectors]
+        values = [values for _, values in vectors]
+        trigrams = [np.unique(_ngrams(text)[-1]).astype(np.int32) for text in texts]
+        return *chunk.drop_columns("text").columns, features, values, trigrams
 
     schema = "lang string, lot long, held_back boolean, features array<int>, values array<float>"
-    return map_texts(sample, featurize, schema)
+    return map_texts(sample, featurize, f"{schema}, trigrams array<int>")
+
+
+def _usual_trigrams(examples: DataFrame, n_languages: int) -> tuple[np.ndarray, np.ndarray]:
+    found = examples.select("label", F.explode("trigrams").alias("trigram"))
+    counts = found.groupBy("label", "trigram").count().toArrow()
+    holders = np.zeros((n_languages, 2**FEATURE_BITS), np.int32)
+    holders[counts["label"].to_numpy(), counts["trigram"].to_numpy()] = counts["count"].to_numpy()
+    usual, coverage = np.zeros(holders.shape, bool), np.zeros(n_languages)
+    for label, own in enumerate(holders):
+        rising = np.sort(own)
+        least = rising[np.searchsorted(rising.cumsum(), STRAY_SHARE * own.sum())]
+        usual[label] = own >= least
+        # Trigrams of a single text stand for the unseen ones, so a small sample expects less.
+        coverage[label] = own[usual[label] & (own > 1)].sum() / own.sum()
+    return usual, coverage
 
 
 def _calibrate(examples: DataFrame, weights: np.ndarray) -> float:

@@ -1,6 +1,7 @@
 """The learner against the optimum that it should reach, and languages on held-out documents."""
 
 import zlib
+from random import Random
 
 import numpy as np
 import pytest
@@ -56,6 +57,26 @@ def test_odd_rows_in_training_and_prediction(spark):
     assert keep_identified(docs, ignorant).count() == 3
 
 
+@pytest.mark.parametrize("learned", ["k", "kz", "kzp"])
+def test_unlearned_languages_are_dropped_however_many_were_learned(spark, learned):
+    # Made-up languages: three to learn, one of the same letters, and one in another script.
+    syllables = {"k": "ka lo la ko", "z": "mü zi zü mi", "p": "pe tu te pu"}
+    syllables |= {"same": "akk oll okt alz", "other": "δα ρο νι με"}
+    random = Random(0)
+
+    def text(lang, n_words=40):
+        words = ("".join(random.choices(syllables[lang].split(), k=3)) for _ in range(n_words))
+        return " ".join(words)
+
+    rows = [(text(lang), lang) for lang in learned for _ in range(30)]
+    model = fit_language_model(small_table(spark, rows, "text string, lang string"))
+    native = [text(lang, n_words) for lang in learned for n_words in (2, 40, 5_000)]
+    native.append(f"{text('k')} {text('other', 10)}")
+    foreign = [text(lang, n_words) for lang in ("same", "other") for n_words in (10, 5_000)]
+    kept = sorted(keep_identified(documents(spark, native + foreign), model).collect())
+    assert [row.doc_id for row in kept] == list(range(len(native)))
+
+
 def test_a_language_with_many_copies_of_one_text_is_learned(spark):
     # Two made-up languages.
     rows = [("kala kolo kaka", "k"), ("müzi zümi zü", "z")] * 5_000
