@@ -20,13 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paydown.execution import (
-    broadcast_stored,
-    materialize,
-    scratch_folder,
-    slice_count,
-    small_table,
-)
+from paydown.execution import broadcast_stored, materialize, slice_count, small_table
 from paydown.sources.filesystem import Location, OwnFolder
 
 IS_DELETED = "is_deleted"
@@ -68,14 +62,6 @@ class KeyedTable:
             raise FileNotFoundError(f"There is no keyed table in {folder}")
         return cls(spark, folder, **json.loads(layout.read_text()))
 
-    @classmethod
-    def for_lookups(cls, rows: DataFrame, keys: Sequence[str], n_rows: int) -> KeyedTable:
-        """Store about `n_rows` rows in a scratch folder, for `read_for` to pick from."""
-        spark = rows.sparkSession
-        table = cls(spark, scratch_folder(spark, "lookup"), rows.schema.toDDL(), keys)
-        table.commit(rows, n_rows=n_rows)
-        return table
-
     def version(self) -> int:
         """The number of the latest commit; -1 before the first."""
         return next(self._finished(_CHANGES), -1)

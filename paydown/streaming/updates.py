@@ -13,6 +13,7 @@ from paydown.operators.outcomes import first_months
 from paydown.operators.rates import RateCalendar, attach_latest_rate
 from paydown.schemas import LOAN_MONTH, columns_of_type
 from paydown.sources.keyed_table import KeyedTable
+from paydown.sources.lookup import Lookup
 from paydown.streaming.jobs import StreamJob, commit_batches, first_arrivals, table_path
 
 # The features that one message and its loan's first month are enough for.
@@ -59,7 +60,7 @@ def keep_activity(updates: DataFrame, folder: str, staged: DataFrame) -> StreamJ
     """
     table = KeyedTable(updates.sparkSession, table_path(folder), _ACTIVITY, _ACTIVITY_GROUP)
     rows, months = typed(updates), typed(staged).select(LOAN_MONTH).dropna().distinct()
-    known_months = KeyedTable.for_lookups(months, LOAN_MONTH, staged.count())
+    known_months = Lookup(months, "loan_id", staged.count())
     messages = rows.select(
         "update_id",
         utc_day(F.col("sent_at")).alias("sent_day"),
@@ -102,7 +103,7 @@ def score_updates(
     Those months are worked out once, when the job is made.
     """
     model = model.restricted_to(STREAM_FEATURES)
-    starts = KeyedTable.for_lookups(first_months(clean(staged)), ["loan_id"], staged.count())
+    starts = Lookup(first_months(clean(staged)), "loan_id", staged.count())
     rated = attach_latest_rate(clean(updates), RateCalendar.of(market_rates))
     messages = rated.select("update_id", *LOAN_MONTH, "orig_rate", "market_rate")
     month = F.col("act_period_dt")
