@@ -1,17 +1,19 @@
 """How well model speeds match actual ones. Each pool counts once, whatever its size.
 
-A pool table has one row per month and coupon however many loans there are, so the two curves here
-are windowed as a whole. `curves` has their loan-level counterparts.
+Nothing bounds the number of coupons, so the two curves here are summed slice by slice, like their
+loan-level counterparts in `curves`.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paydown.execution import materialize
 from paydown.functions import speeds
 from paydown.functions.aggregates import correlation, count_rows
 from paydown.functions.parsing import parse_year_month
 from paydown.operators.curves import calibration_curve
 from paydown.operators.distributions import Distribution
+from paydown.operators.ordering import cumulative_counts
 from paydown.schemas import POOL
 
 MEASURES = ("cpr_model", "cpr_actual", "cpr_error")
@@ -82,37 +84,44 @@ def roc_curve(pools: DataFrame) -> DataFrame:
 
     A point in the middle of two equal steps adds nothing to the line and is left out.
     """
-    falling = Window.orderBy(F.desc_nulls_first("threshold"))
-    step = F.struct("negatives", "positives")
-    # The start and the first score always stay; the last one has no next step to equal.
-    is_corner = (F.row_number().over(falling) <= 2) | ~step.eqNullSafe(F.lead(step).over(falling))
-    corners = _thresholds(pools).withColumn("is_corner", is_corner).where("is_corner")
-    points = corners.select(
-        (F.row_number().over(falling) - 1).alias("point_no"),
+    outcomes = _outcomes(pools)
+    levels = materialize(_thresholds(outcomes))
+    step, above = F.struct("negatives", "positives"), F.col("scores_below") + 1
+    lower = levels.select(above.alias("scores_below"), step.alias("next_step"))
+    # The highest score always stays; the lowest has no next step to equal.
+    is_corner = (above == F.col("scores_total")) | ~step.eqNullSafe(F.col("next_step"))
+    corners = levels.join(lower, "scores_below", "left").where(is_corner)
+    points = (
+        cumulative_counts(corners, "threshold", {"points": count_rows()})
+        .join(levels, "threshold")
+        .selectExpr("points_total - points_below as point_no", "threshold", "false_alarms", "hits")
+        .union(outcomes.limit(1).selectExpr("0", "null", "0", "0"))
+    )
+    totals = levels.selectExpr(
+        "sum(positives) as all_positives",
+        "sum(negatives) as all_negatives",
+        "sum(negatives * (hits - positives / 2)) as area",
+    )
+    return points.crossJoin(F.broadcast(totals)).select(
+        F.col("point_no").cast("int"),
         "threshold",
         F.try_divide("false_alarms", "all_negatives").alias("fpr"),
         F.try_divide("hits", "all_positives").alias("tpr"),
+        F.try_divide("area", F.expr("double(all_positives) * all_negatives")).alias("auc"),
     )
-    return with_curve_area(points, x="fpr", y="tpr", name="auc")
-
-
-def with_curve_area(points: DataFrame, x: str, y: str, name: str) -> DataFrame:
-    """Add to each point of a chart's curve the trapezoid area under the whole curve."""
-    along = Window.orderBy("point_no")
-    strip = (F.col(x) - F.lag(x).over(along)) * (F.col(y) + F.lag(y).over(along)) / 2
-    return points.withColumn(name, strip).withColumn(name, F.sum(name).over(Window.partitionBy()))
 
 
 def pr_curve(pools: DataFrame) -> DataFrame:
     """Precision and recall by rising threshold, ending where no pool is flagged."""
-    precision = F.try_divide("hits", F.col("hits") + F.col("false_alarms"))
-    is_end = F.isnull("threshold")
-    return _thresholds(pools).select(
-        (F.row_number().over(Window.orderBy(F.asc_nulls_last("threshold"))) - 1).alias("point_no"),
+    outcomes = _outcomes(pools)
+    points = _thresholds(outcomes).select(
+        F.col("scores_below").cast("int").alias("point_no"),
         "threshold",
-        F.when(is_end, 1.0).otherwise(precision).alias("precision"),
-        F.when(is_end, 0.0).otherwise(F.try_divide("hits", "all_positives")).alias("recall"),
+        F.try_divide("hits", F.col("hits") + F.col("false_alarms")).alias("precision"),
+        F.try_divide("hits", "positives_total").alias("recall"),
     )
+    sizes = outcomes.agg(count_rows().alias("pools"), F.count_distinct("threshold").alias("scores"))
+    return points.union(sizes.where("pools > 0").selectExpr("int(scores)", "null", "1D", "0D"))
 
 
 def calibration(pools: DataFrame) -> DataFrame:
@@ -125,22 +134,21 @@ def _error() -> Column:
     return speeds.cpr_error(F.col("cpr_model"), F.col("cpr_actual"))
 
 
-def _thresholds(pools: DataFrame) -> DataFrame:
-    """The pools flagged at each distinct score, and at a null threshold that flags none."""
-    threshold = F.explode(F.array("smm_model", F.lit(None))).alias("threshold")
-    event = F.when(F.isnotnull("threshold"), speeds.pool_event(F.col("smm_actual")))
-    steps = (
-        pools.select(threshold, "smm_actual")
-        .groupBy("threshold")
-        .agg(F.count_if(event == 1).alias("positives"), F.count_if(event == 0).alias("negatives"))
-    )
-    falling = Window.orderBy(F.desc_nulls_first("threshold"))
-    everything = falling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return steps.withColumns(
+def _outcomes(pools: DataFrame) -> DataFrame:
+    event = speeds.pool_event(F.col("smm_actual"))
+    return materialize(pools.select(F.col("smm_model").alias("threshold"), event.alias("event")))
+
+
+def _thresholds(outcomes: DataFrame) -> DataFrame:
+    """The pools flagged at each distinct score, and its rank from 0 as ``scores_below``."""
+    counts = {
+        "positives": F.expr("count_if(event = 1)"),
+        "negatives": F.expr("count_if(event = 0)"),
+        "scores": F.max(F.lit(1)),
+    }
+    return cumulative_counts(outcomes, "threshold", counts).withColumns(
         {
-            "hits": F.sum("positives").over(falling),
-            "false_alarms": F.sum("negatives").over(falling),
-            "all_positives": F.sum("positives").over(everything),
-            "all_negatives": F.sum("negatives").over(everything),
+            "hits": F.col("positives_total") - F.col("positives_below"),
+            "false_alarms": F.col("negatives_total") - F.col("negatives_below"),
         }
     )

@@ -112,6 +112,36 @@ def test_pool_curves_with_a_tie(spark):
     assert calibration == [(0, 1, 0.1, 0), (4, 2, 0.5, 0.5), (8, 1, 0.9, 1)]
 
 
+def test_pool_curves_of_many_scores_are_exact_and_summed_in_slices(finely_sliced):
+    random = np.random.default_rng(0)
+    scores = random.integers(0, 900, 1_200) / 900
+    labels = (random.uniform(size=1_200) < scores).astype(int)
+    pools = pool_table(finely_sliced, zip(scores, labels, strict=True))
+    roc, pr = pool_fit.roc_curve(pools), pool_fit.pr_curve(pools)
+
+    falling = np.unique(scores)[::-1]
+    steps = np.array([np.bincount(labels[scores == score], minlength=2) for score in falling])
+    false_alarms, hits = steps.cumsum(axis=0).T
+    fpr, tpr = false_alarms / false_alarms[-1], hits / hits[-1]
+    is_corner = [True, *(steps[1:-1] != steps[2:]).any(axis=1), True]
+    corners = [(None, 0, 0), *np.column_stack([falling, fpr, tpr])[is_corner]]
+    rising = [*np.column_stack([falling, hits / (hits + false_alarms), tpr])[::-1], (None, 1, 0)]
+    auc = pytest.approx(pairwise_auc(pd.Series(labels), pd.Series(scores)), abs=1e-12)
+    assert sorted(roc.collect()) == [(n, *point, auc) for n, point in enumerate(corners)]
+    assert sorted(pr.collect()) == [(n, *point) for n, point in enumerate(rising)]
+    for curve in (roc, pr):
+        plan = curve._jdf.queryExecution().optimizedPlan().toString()
+        assert "windowspecdefinition(threshold" not in plan
+
+
+def test_pool_curves_without_scores(spark):
+    pools = pool_table(spark, [(0.9, 1)]).withColumn("smm_model", F.lit(None).cast("double"))
+    assert pool_fit.roc_curve(pools).collect() == [(0, None, None, None, None)]
+    assert pool_fit.pr_curve(pools).collect() == [(0, None, 1, 0)]
+    assert pool_fit.roc_curve(pools.limit(0)).isEmpty()
+    assert pool_fit.pr_curve(pools.limit(0)).isEmpty()
+
+
 def test_pools_of_one_kind_have_no_area_and_no_correlation(spark):
     pools = pool_table(spark, [(0.9, 1), (0.5, 1), (0.3, 1), (0.1, 1)])
     points = sorted(pool_fit.roc_curve(pools).collect())
