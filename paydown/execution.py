@@ -36,6 +36,9 @@ DEFAULT_ROWS_PER_SLICE = 1_000_000
 MIN_ROWS_PER_SLICE = 2_000
 MAX_SLICES = 2**17
 
+SMALL_SCAN_BYTES = 8 * 2**20
+SMALL_ROW_GROUP_ROWS = 100_000
+
 Result = TypeVar("Result")
 
 _scoped_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("folders", default=None)
@@ -69,11 +72,37 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(table: DataFrame) -> DataFrame:
-    """Compute a table once, as Parquet on shared storage, so that it outlives lost executors."""
+@contextmanager
+def small_scans(spark: SparkSession) -> Iterator[None]:
+    """Give a task at most `SMALL_SCAN_BYTES` of files, or one row group, while a block runs.
+
+    Spark sizes scans by compressed bytes, so a task normally gets millions of loan-months. That is
+    too many for a step that keeps some hundred bytes in memory for each.
+    """
+    setting = "spark.sql.files.maxPartitionBytes"
+    chosen = spark.conf.get(setting, None)
+    if _in_bytes(spark.conf.get(setting)) <= SMALL_SCAN_BYTES:
+        yield
+        return
+    spark.conf.set(setting, SMALL_SCAN_BYTES)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, chosen)
+
+
+def materialize(table: DataFrame, small_row_groups: bool = False) -> DataFrame:
+    """Compute a table once, as Parquet on shared storage, so that it outlives lost executors.
+
+    With `small_row_groups`, `small_scans` can divide each of its files among several tasks.
+    """
     spark = table.sparkSession
     folder = scratch_folder(spark, "table")
-    table.write.mode("append").parquet(folder)
+    options = {"parquet.block.row.count.limit": SMALL_ROW_GROUP_ROWS} if small_row_groups else {}
+    table.write.options(**options).mode("append").parquet(folder)
     return spark.read.schema(table.schema).parquet(folder)
 
 
@@ -143,6 +172,12 @@ def side_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+def _in_bytes(size: str) -> int:
+    """A size as settings give it, such as ``4096``, ``128m`` or ``1GB``."""
+    text = size.strip().lower().removesuffix("b")
+    return int(text.rstrip("kmgtp")) * 1024 ** ("kmgtp".find(text[-1]) + 1)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

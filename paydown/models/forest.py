@@ -5,7 +5,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paydown.execution import broadcast_if_small
+from paydown.execution import broadcast_if_small, small_scans
 from paydown.functions.aggregates import count_positive, count_rows
 from paydown.functions.numeric import clip
 from paydown.models.periods import Period, class_weight
@@ -39,8 +39,11 @@ def challenger_scores(
         bootstrap=False,
         subsamplingRate=0.5,
         seed=seed,
-    ).fit(rows.where(train.holds_row()).withColumn("weight", class_weight(train)))
-    scored = forest.transform(rows.where(test.holds_row()))
+    )
+    # MLlib caches a task's rows as one block, at some 300 bytes each, and rereads it per level.
+    with small_scans(panel.sparkSession):
+        fitted = forest.fit(rows.where(train.holds_row()).withColumn("weight", class_weight(train)))
+    scored = fitted.transform(rows.where(test.holds_row()))
     return scored.select(*panel.columns, clip(F.col("prediction"), 0.0, 1.0).alias("score"))
 
 

@@ -35,7 +35,8 @@ class Inputs(Tables):
         """The month, label and features of the panel, stored for several passes."""
         panel = self.panel()
         features = [*NUMERIC_FEATURES, *present(panel, CATEGORIES)]
-        return materialize(panel.select(*extra_columns, "act_period_dt", "y_next", *features))
+        needed = panel.select(*extra_columns, "act_period_dt", "y_next", *features)
+        return materialize(needed, small_row_groups=True)
 
     def design(self, *extra_columns: str) -> Design:
         """The stored panel, measured for fitting."""
