@@ -7,7 +7,7 @@ loans that it touches. Either can be stopped at any point and run again.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paydown.execution import materialize, run_concurrently, scratch_scope
+from paydown.execution import materialize, run_concurrently, scratch_scope, small_scans
 from paydown.functions.parsing import parse_mmyyyy
 from paydown.operators.histories import Histories
 from paydown.operators.labels import labelled_histories
@@ -52,10 +52,11 @@ class CurrentTape:
         keyed = _with_month(staged)
         rejected = keyed.where(f"not ({_HAS_KEY})").select(staged.columns)
         rejected.write.parquet(f"{self._folder}/quarantine/tape", mode="overwrite")
-        rows = keyed.where(_HAS_KEY).selectExpr(
+        rows = _last_delivered(keyed).selectExpr(
             "*", "'kept' as change_type", "timestamp(null) as sent_at", "row_id as sequence_no"
         )
-        self.table.commit(_winners(rows), version=0, n_rows=staged.count())
+        with small_scans(self._spark):
+            self.table.commit(rows, version=0, n_rows=staged.count())
 
     @scratch_scope()
     def merge(self, updates: DataFrame) -> None:
@@ -74,9 +75,11 @@ class CurrentTape:
 
     def _commit_winners(self, updates: DataFrame) -> None:
         """Commit the updates that beat both their rivals and the stored row."""
-        offered = materialize(_winners(updates.withColumnRenamed("update_id", "sequence_no")))
+        with small_scans(self._spark):
+            offered = materialize(_winners(updates.withColumnRenamed("update_id", "sequence_no")))
         held = F.struct("sent_at", "sequence_no").alias("held")
-        stored = self.table.read_for(offered)
+        # Stored rows compress so well that Spark would broadcast millions of them.
+        stored = self.table.read_for(offered).hint("merge")
         in_tape = F.col("change_type").isin("kept", "updated")
         changes = (
             offered.join(stored.select(*LOAN_MONTH, held, "change_type"), LOAN_MONTH, "left")
@@ -145,6 +148,13 @@ def _in_layout(rows: DataFrame, table: KeyedTable) -> DataFrame:
     return rows.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
 
 
+def _last_delivered(tape: DataFrame) -> DataFrame:
+    """The last tape row of each usable key. A task sorts one slice, also where a key is hot."""
+    histories = Histories.of(tape).transform(lambda rows: rows.where(_HAS_KEY))
+    scanned = histories.scan_loans(next_values={"next_month": F.col("act_period_dt")})
+    return scanned.rows.where("next_month is distinct from act_period_dt")
+
+
 def _winners(rows: DataFrame) -> DataFrame:
     """The best row per key. Each task drops its own losers first, so a hot key stays small."""
     best_first = Window.partitionBy(LOAN_MONTH).orderBy(F.desc("sent_at"), F.desc("sequence_no"))

@@ -1,6 +1,7 @@
 """Stored tables under inserts, corrections, removals, stops and reruns."""
 
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from paydown.plans.maintenance import CurrentTape, refresh_pool_speeds, stored_p
 from paydown.queries.sql import statement
 from paydown.sources.keyed_table import KeyedTable
 from paydown.sources.tables import Tables
-from tests.building import loan_month, tape
+from tests.building import column, loan_month, tape
 from tests.comparing import assert_same_rows, run_sql
 from tests.stopping import Stopped, stop_before_commit
 
@@ -102,3 +103,23 @@ def test_a_correction_moves_a_row_between_pools_and_keyless_rows_are_set_aside(s
     assert pools.read().collect() == [("2022-01", 7.0, 1, 0, 0, 0)]
     assert stored.rejected_updates.read().select("act_period").collect() == [("never",)]
     assert spark.read.parquet(str(tmp_path / "quarantine" / "tape")).first().row_id == 1
+
+
+def task_sizes(rows):
+    return column(rows.groupBy(F.spark_partition_id()).count(), "count")
+
+
+def year_of_loans(n_loans):
+    return [loan_month(str(n // 12), f"{n % 12 + 1:02}2022") for n in range(12 * n_loans)]
+
+
+def test_a_tape_is_loaded_slice_by_slice_and_a_hot_key_keeps_its_last_row(finely_sliced, tmp_path):
+    restated = [loan_month("7", "32022", current_upb=str(n)) for n in range(600)]
+    stored = CurrentTape(finely_sliced, str(tmp_path))
+    with patch.object(stored.table, "commit", wraps=stored.table.commit) as commit:
+        stored.load(tape(finely_sliced, year_of_loans(100) + restated).coalesce(1))
+
+    sizes = task_sizes(commit.call_args.args[0])
+    assert sum(sizes) == stored.read().count() == 1_200 and max(sizes) <= 300
+    hot = stored.read().where("loan_id = '7' and act_period_dt = '2022-03-01'")
+    assert column(hot, "current_upb") == ["599"]
