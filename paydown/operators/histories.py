@@ -67,13 +67,16 @@ class Histories:
         return cls(sliced, tuple({*inside.values()}), tuple(split_slices), len(cuts) + 1)
 
     @classmethod
-    def of_unique_months(cls, typed: DataFrame) -> Histories:
+    def of_unique_months(cls, typed: DataFrame, n_rows: int | None = None) -> Histories:
         """Lay out a table with one row per loan and month, for calculations within loans.
 
-        The calendar bounds the size of such loans, so they need no cuts and no row id.
+        The calendar bounds the size of such loans, so they need no cuts and no row id: a hash
+        deals them out to the slices. A rough `n_rows` saves counting them.
         """
-        identified = typed.dropna(subset="loan_id")
-        return cls(identified.withColumns({SLICE: F.lit(0), "row_id": F.lit(0)}))
+        n_slices = slice_count(typed.sparkSession, typed.count() if n_rows is None else n_rows)
+        dealt = F.pmod(F.hash("loan_id"), F.lit(n_slices))
+        rows = typed.dropna(subset="loan_id").withColumns({SLICE: dealt, "row_id": F.lit(0)})
+        return cls(rows, slices_to_gather=n_slices)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Histories:
         """Apply a step that adds columns or drops rows, and keep the layout."""

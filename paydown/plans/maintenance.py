@@ -4,6 +4,8 @@ After the first load, both jobs write only what a feed changes, and read only th
 loans that it touches. Either can be stopped at any point and run again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -163,4 +165,11 @@ def _winners(rows: DataFrame) -> DataFrame:
 
 
 def _speeds(current: DataFrame) -> DataFrame:
-    return actual_pool_speeds(labelled_histories(current, Histories.of_unique_months).rows)
+    layout = partial(Histories.of_unique_months, n_rows=_rows_in_files(current))
+    return actual_pool_speeds(labelled_histories(current, layout).rows)
+
+
+def _rows_in_files(current: DataFrame) -> int:
+    """An upper bound on stored loan-months, from the footers of the files that they come from."""
+    files, reader = current.inputFiles(), current.sparkSession.read.schema("loan_id string")
+    return reader.parquet(*files).count() if files else 0

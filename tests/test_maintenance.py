@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paydown.execution import ROWS_PER_SLICE_SETTING, small_table
+from paydown.operators.pools import actual_pool_speeds
 from paydown.plans.maintenance import CurrentTape, refresh_pool_speeds, stored_pool_speeds
 from paydown.queries.sql import statement
 from paydown.sources.keyed_table import KeyedTable
@@ -123,3 +124,15 @@ def test_a_tape_is_loaded_slice_by_slice_and_a_hot_key_keeps_its_last_row(finely
     assert sum(sizes) == stored.read().count() == 1_200 and max(sizes) <= 300
     hot = stored.read().where("loan_id = '7' and act_period_dt = '2022-03-01'")
     assert column(hot, "current_upb") == ["599"]
+
+
+def test_pool_speeds_are_refreshed_slice_by_slice(finely_sliced, tmp_path):
+    stored = CurrentTape(finely_sliced, str(tmp_path / "tape"))
+    pools = stored_pool_speeds(finely_sliced, str(tmp_path / "pools"))
+    stored.load(tape(finely_sliced, year_of_loans(100)))
+    with patch("paydown.plans.maintenance.actual_pool_speeds", wraps=actual_pool_speeds) as speeds:
+        refresh_pool_speeds(stored, pools)
+
+    sizes = task_sizes(speeds.call_args.args[0])
+    assert sum(sizes) == 1_200 and max(sizes) <= 300
+    assert column(pools.read(), "n_loans") == [100] * 12
