@@ -17,6 +17,9 @@ from paydown.functions.constants import constant_array, place_in
 from paydown.models.periods import Month, Period, class_weight, split_name
 from paydown.schemas import CATEGORIES, NUMERIC_FEATURES, present
 
+# Each level stores a run of this length, so the lookup grows with the levels, not their square.
+_DUMMIES_PER_RUN = 64
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -143,18 +146,23 @@ def training_matrix(design: Design, train: Period) -> DataFrame:
 
 
 def standardized_features(encoding: Encoding, scaling: Scaling) -> Column:
-    """A row's features as an array, in feature order."""
+    """A row's features as an array, in feature order.
+
+    The dummies are looked up as ready-made runs. Piecing them together per row makes a generated
+    method too large for the JVM to compile.
+    """
     parts = [F.expr(f"array({', '.join(standardized_numbers(encoding, scaling))})")]
-    end = len(encoding.numeric)
+    off, on = ((value - scaling.mean) / scaling.std for value in (0, 1))
+    first = len(encoding.numeric)
     for column, levels in encoding.levels.items():
-        own, end = slice(end, end + len(levels)), end + len(levels)
-        off, on = (
-            constant_array(((value - scaling.mean[own]) / scaling.std[own]).tolist(), "double")
-            for value in (0, 1)
-        )
         at = place_in(levels, F.col(column))
-        around = F.slice(off, 1, at), F.slice(on, at + 1, 1), F.slice(off, at + 2, len(levels))
-        parts.append(F.coalesce(F.concat(*around), off))
+        for start in range(0, len(levels), _DUMMIES_PER_RUN):
+            width = min(_DUMMIES_PER_RUN, len(levels) - start)
+            own = slice(first + start, first + start + width)
+            runs = np.where(np.eye(width, dtype=bool), on[own], off[own])
+            found = F.get(constant_array(runs.tolist(), "array<double>"), at - start)
+            parts.append(F.coalesce(found, constant_array(off[own].tolist(), "double")))
+        first += len(levels)
     return F.concat(*parts)
 
 
