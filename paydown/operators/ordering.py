@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paydown.execution import materialize, slice_count
+from paydown.execution import materialize, slice_count, small_scans
 from paydown.functions.aggregates import named
 from paydown.functions.constants import constant_array
 
@@ -69,7 +69,9 @@ def cumulative_counts(
     Equal values are merged before the shuffle, and the distinct ones are summed slice by slice,
     so neither a heavily tied value nor a large group ends up in one task.
     """
-    stored = materialize(rows.groupBy(*by, value).agg(*named(counts)))
+    # A task holds every distinct value that it meets, and scores are nearly all distinct.
+    with small_scans(rows.sparkSession):
+        stored = materialize(rows.groupBy(*by, value).agg(*named(counts)))
     # Filtering any earlier would make Spark compute a derived value, such as a score, twice.
     distinct, n_values = stored.dropna(subset=[*by, value]), stored.count()
     n_slices = slice_count(rows.sparkSession, n_values, MIN_VALUES_PER_SLICE)
