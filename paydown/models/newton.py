@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,10 @@ FLOAT_NOISE = 1e-12
 MAX_FETCHED_BYTES = 64 * 2**20
 
 _TREE_FAN_IN = 64
+# A batch holds enough rows of each month to fill a block, and a block stays in the CPU's cache.
+_BATCH_ROWS, _BLOCK_ROWS = 100_000, 4_096
+# Multiplying out a block's features costs about as much as this many separate Hessians.
+_FEW_TRIALS = 5
 
 Batches = Iterator[pa.RecordBatch]
 # Dense figures, and the numbers and values of the Hessian cells between two dummies.
@@ -167,13 +171,22 @@ def _solve(
 
 
 def _measure(encoding: Encoding, trials: list[dict]) -> Callable[[pa.RecordBatch], Sums]:
-    """The function that gives a batch's loss, gradient and Hessian, trial after trial.
+    """The function that gives a batch's loss, gradient and Hessian for all trials.
 
-    Rows that share all their category levels form a *group*. Dummies are constant within a group,
-    so they are summed per group and only the numeric features are handled row by row.
+    Rows are worked in *blocks* that belong to the same trials. A block is standardised and its
+    features are multiplied out once, and matrix products then weigh them for all those trials.
+    Rows that share all their category levels form a *group*, within which dummies are constant.
     """
     levels = {column: pa.array(listed, pa.string()) for column, listed in encoding.levels.items()}
     n_dense, n_dummies = 1 + len(encoding.numeric), len(encoding.dummies)
+    stacked = {name: np.array([trial[name] for trial in trials]) for name in trials[0]}
+    first_keys, last_keys, points = stacked["first_key"], stacked["last_key"], stacked["point"]
+    class_weights = np.stack([stacked["negative_weight"], stacked["positive_weight"]])
+    means = np.insert(stacked["mean"][:, : n_dense - 1], 0, 0.0, axis=1)
+    stds = np.insert(stacked["std"][:, : n_dense - 1], 0, 1.0, axis=1)
+    bonuses = np.vstack([points[:, n_dense:].T, np.zeros(len(trials))])
+    edges, upper = np.union1d(first_keys, last_keys + 1), np.triu_indices(n_dense)
+    n_trials = len(trials)
 
     def groups_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """Each row's group, and per category each group's dummy; `n_dummies` stands for none."""
@@ -186,45 +199,87 @@ def _measure(encoding: Encoding, trials: list[dict]) -> Callable[[pa.RecordBatch
         _, examples, group = np.unique(code, return_index=True, return_inverse=True)
         return group, dummies[:, examples]
 
-    def trial_sums(trial: dict, table: np.ndarray, group: np.ndarray, dummies: np.ndarray):
-        starts = np.flatnonzero(np.diff(group, prepend=-1))
-        mean, std = np.r_[0.0, trial["mean"]][:, None], np.r_[1.0, trial["std"]][:, None]
-        label, by_row = table[0], (table[1:] - mean[:n_dense]) * (1 / std[:n_dense])
-        point, dummies = trial["point"], dummies[:, group[starts]]
-        bonus = np.append(point[n_dense:], 0.0)[dummies].sum(axis=0)
-
-        logit = point[:n_dense] @ by_row + np.repeat(bonus, np.diff(starts, append=len(group)))
-        softplus = np.maximum(logit, 0.0) + np.log1p(np.exp(-np.abs(logit)))
-        weight = np.where(label == 1, trial["positive_weight"], trial["negative_weight"])
-        residual = weight * (np.exp(logit - softplus) - label)
-        curved = by_row * (weight * np.exp(logit - 2 * softplus))
-
-        # The first line of `by_row` is all ones, so that of `curved` is the curvature itself.
-        by_group = np.vstack([np.add.reduceat(part, starts, -1) for part in (residual, curved)])
-        by_dummy = np.zeros((n_dummies + 1, 1 + n_dense))
-        np.add.at(by_dummy, dummies, by_group.T)
-        gradient = np.r_[by_row @ residual, by_dummy[:-1, 0]]
-        columns = np.vstack([curved @ by_row.T, by_dummy[:-1, 1:]])
-        loss = weight @ (softplus - label * logit)
-        return np.r_[loss, gradient, columns.ravel()], dummies, by_group[1]
+    def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the runs of equal numbers start, and where they end."""
+        starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+        return starts, np.append(starts[1:], len(ordered))
+
+    def log_loss(logit: np.ndarray, label: np.ndarray, weights: np.ndarray):
+        """Each trial's loss, and its first and second derivative by each row's logit."""
+        weight, sign = weights.take(label, axis=0), 1.0 - 2 * label[:, None]
+        miss, tail = logit * sign, np.exp(-np.abs(logit))
+        loss = np.einsum("ij,ij->j", weight, np.maximum(miss, 0.0) + np.log1p(tail))
+        likelier = 1 / (1 + tail)
+        weight *= likelier
+        return loss, np.maximum(tail, miss > 0) * weight * sign, tail * likelier * weight
+
+    def hessians(rows: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        """Per trial, the Hessian of the dense features."""
+        if curvature.shape[1] <= _FEW_TRIALS:
+            return np.stack([(rows.T * line) @ rows for line in curvature.T])
+        lines, products = rows.T.copy(), np.empty((len(upper[0]), len(rows)))
+        for at, (start, end) in enumerate(zip(*runs(upper[0]), strict=True)):
+            np.multiply(lines[at], lines[at:], out=products[start:end])
+        found = np.empty((curvature.shape[1], n_dense, n_dense))
+        found[:, upper[0], upper[1]] = found[:, upper[1], upper[0]] = curvature.T @ products.T
+        return found
+
+    def block_sums(rows: np.ndarray, met: np.ndarray, residual: np.ndarray, curvature: np.ndarray):
+        """Per trial, the gradient and the Hessian's dense columns, on the block's own scale."""
+        gradient = np.zeros((residual.shape[1], n_dense + n_dummies + 1))
+        columns = np.zeros((*gradient.shape, n_dense))
+        gradient[:, :n_dense], columns[:, :n_dense] = residual.T @ rows, hessians(rows, curvature)
+        for dummy in met:
+            order = np.argsort(dummy, kind="stable")
+            dummy, own, slope, bend = (p.take(order, 0) for p in (dummy, rows, residual, curvature))
+            starts, ends = runs(dummy)
+            gradient[:, n_dense + dummy[starts]] = np.add.reduceat(slope, starts).T
+            for start, end in zip(starts, ends, strict=True):
+                columns[:, n_dense + dummy[start]] = bend[start:end].T @ own[start:end]
+        return gradient[:, :-1], columns[:, :-1]
+
+    def block_figures(own: np.ndarray, table: np.ndarray, met: np.ndarray, bonus: np.ndarray):
+        """The dense figures of the trials `own`, and their curvature on each row."""
+        mean, std = means[own[0]], stds[own[0]]
+        label, rows = table[:, 0].astype(int), (table[:, 1:] - mean) * (1 / std)
+        # A trial's own features are ``rows @ rescaling``; the first one, all ones, shifts the rest.
+        scale = np.divide(std, stds[own], out=np.ones_like(stds[own]), where=std != stds[own])
+        rescaling = scale[:, None] * np.eye(n_dense)
+        rescaling[:, 0] += (mean - means[own]) / stds[own]
+        slopes = np.einsum("tij,tj->it", rescaling, points[own, :n_dense])
+        loss, residual, curvature = log_loss(rows @ slopes + bonus, label, class_weights[:, own])
+        gradient, columns = block_sums(rows, met, residual, curvature)
+        for sums in (gradient[:, None, :n_dense], columns, columns[:, :n_dense].swapaxes(1, 2)):
+            sums[:] = sums @ rescaling
+        return np.column_stack([loss, gradient, columns.reshape(len(own), -1)]), curvature
 
     def batch_sums(batch: pa.RecordBatch) -> Sums:
         group, dummies = groups_of(batch)
-        order = np.argsort(group, kind="stable")
-        numbers = batch["numbers"].flatten().to_numpy().reshape(len(batch), -1)[order].T.copy()
-        key, table, group = numbers[0], numbers[1:], group[order]
-        figures = np.zeros((len(trials), 1 + (n_dense + n_dummies) * (1 + n_dense)))
-        cells, values = [np.zeros(0, np.int64)], [np.zeros(0)]
-        for number, trial in enumerate(trials):
-            own = np.flatnonzero((trial["first_key"] <= key) & (key <= trial["last_key"]))
+        numbers = batch["numbers"].flatten().to_numpy().reshape(len(batch), -1)
+        span = np.searchsorted(edges, numbers[:, 0], side="right")
+        order = np.argsort(span * len(batch) + group, kind="stable")
+        figures = np.zeros((n_trials, 1 + (n_dense + n_dummies) * (1 + n_dense)))
+        bonus = bonuses[dummies].sum(axis=0)
+        by_group = np.zeros_like(bonus)
+        for start, end in zip(*runs(span[order]), strict=True):
+            key = numbers[order[start], 0]
+            own = np.flatnonzero((first_keys <= key) & (key <= last_keys))
             if not len(own):
                 continue
-            rows = table.take(own, axis=1)
-            figures[number], met, curvature = trial_sums(trial, rows, group[own], dummies)
-            for left, right in combinations(met, 2):
-                both = (left < n_dummies) & (right < n_dummies)
-                cells.append((number * n_dummies + left[both]) * n_dummies + right[both])
-                values.append(curvature[both])
+            for block in np.array_split(order[start:end], math.ceil((end - start) / _BLOCK_ROWS)):
+                starts, ends = runs(group[block])
+                met = np.ix_(group[block[starts]], own)
+                own_bonus = np.repeat(bonus[met], ends - starts, axis=0)
+                table, own_dummies = numbers.take(block, 0)[:, 1:], dummies.take(group[block], 1)
+                more, curvature = block_figures(own, table, own_dummies, own_bonus)
+                figures[own] += more
+                by_group[met] += np.add.reduceat(curvature, starts)
+        cells, values = [np.zeros(0, np.int64)], [np.zeros(0)]
+        for left, right in combinations(dummies, 2):
+            both = (left < n_dummies) & (right < n_dummies)
+            lines = np.arange(n_trials) * n_dummies + left[both, None]
+            cells.append((lines * n_dummies + right[both, None]).ravel())
+            values.append(by_group[both].ravel())
         return figures.ravel(), np.concatenate(cells), np.concatenate(values)
 
     return batch_sums
@@ -248,6 +303,16 @@ def _sum_over_batches(
         lines = zip(*totals.columns, strict=True)
         return added([part.values.to_numpy() for part in line] for line in lines)
 
+    def joined(batches: Batches) -> Batches:
+        waiting, n_rows = [], 0
+        for batch in chain(filter(len, batches), [None]):
+            if waiting and (batch is None or n_rows + len(batch) > _BATCH_ROWS):
+                yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+                waiting, n_rows = [], 0
+            if batch is not None:
+                waiting.append(batch)
+                n_rows += len(batch)
+
     def per_task(part: Callable[[pa.RecordBatch], Sums]) -> Callable[[Batches], Batches]:
         def add_up(batches: Batches) -> Batches:
             if total := added(map(part, filter(len, batches))):
@@ -255,7 +320,7 @@ def _sum_over_batches(
 
         return add_up
 
-    totals = rows.mapInArrow(per_task(measure), schema)
+    totals = rows.mapInArrow(lambda batches: per_task(measure)(joined(batches)), schema)
     while n_tasks > 1 and n_tasks * sums_bytes > MAX_FETCHED_BYTES:
         n_tasks = math.ceil(n_tasks / _TREE_FAN_IN)
         totals = totals.repartition(n_tasks).mapInArrow(per_task(merged), schema)

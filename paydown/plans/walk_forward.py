@@ -24,7 +24,8 @@ def walk_forward_backtest(
     speeds are on the scale of real ones. Months before the first prepayment have no model and no
     rows. All fits share the same few passes over the panel.
     """
-    panel = materialize(point_in_time_panel(staged, market_rates))
+    known = point_in_time_panel(staged, market_rates)
+    panel = materialize(known.drop("row_id", "loan_id", "year_month"))
     # A base level picked from the whole panel might be one that only later months bring.
     folds = walk_forward(Design.of(panel, drop_first=False), start_of=lambda month: month)
     scored = score_out_of_sample(panel, folds, prior_corrected=True)
