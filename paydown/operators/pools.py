refresh_pool_speeds: stop reshuffling the same loan-months

Symptom: Loading a tape, merging a feed and refreshing its pools shuffled 13 times the size of the input.
Evidence: On 4.3M tape rows (43 MB with the feed) the load shuffled full rows twice (141 + 136 MB), the merge moved unstored feed columns and whole loan histories (33 + 58 MB), and the refresh moved the touched loans three times (136 MB).
Fix: Shuffle a row only for a step that needs it. The load picks each month's last row inside the bucket it is written to, after thinning oversized loans in slices. The merge moves only stored columns and each loan's span of offered months. The refresh labels old and new histories from one shuffle. No further table is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1630 -> 1415 s, shuffle 6.24 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.46 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 1011 -> 541 MB; at 6 GB of input CPU 7452 -> 5914 s, shuffle 46.39 -> 21.88 GB, spill 2.01 -> 1.93 GB, read 9.75 -> 8.74 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 1585 -> 1518 MB; with hot keys, at 1 GB of input CPU 1543 -> 1480 s, shuffle 5.81 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 2.11 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 944 -> 474 MB.

@@ -28,9 +28,9 @@ def per_pool(rows: DataFrame, measures: dict[str, Column], by: Sequence[str] = (
     return placed.select(*by, year_month, "coupon_bucket", *measures)
 
 
-def actual_pool_speeds(labelled: DataFrame) -> DataFrame:
+def actual_pool_speeds(labelled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The realised speed of each pool. A payoff counts in the month of the row before it."""
-    counts = per_pool(labelled, {"n_loans": count_rows(), "n_prepay": count_positive()})
+    counts = per_pool(labelled, {"n_loans": count_rows(), "n_prepay": count_positive()}, by)
     return with_actual_speed(counts)
 
 

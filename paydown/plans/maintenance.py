@@ -14,8 +14,8 @@ from paydown.functions.parsing import parse_mmyyyy
 from paydown.operators.histories import Histories
 from paydown.operators.labels import labelled_histories
 from paydown.operators.pools import actual_pool_speeds, with_actual_speed
-from paydown.schemas import LOAN_MONTH, POOL, RAW_FIELDS, TAPE_UPDATES, columns_of_type
-from paydown.sources.keyed_table import IS_DELETED, KeyedTable
+from paydown.schemas import LOAN_MONTH, POOL, RAW_FIELDS, TAPE_UPDATES, WIDE_FIELDS, columns_of_type
+from paydown.sources.keyed_table import BUCKET, BUCKET_PART, IS_DELETED, KeyedTable
 
 _CURRENT_ROWS = (
     f"{columns_of_type(RAW_FIELDS, 'string')}, act_period_dt date, change_type string, "
@@ -26,6 +26,7 @@ _POOL_SPEEDS = (
     "smm_actual double, cpr_actual double"
 )
 _HAS_KEY = "loan_id is not null and act_period_dt is not null"
+_ENDS_MONTH = "next_month is distinct from act_period_dt"
 
 
 class CurrentTape:
@@ -54,11 +55,12 @@ class CurrentTape:
         keyed = _with_month(staged)
         rejected = keyed.where(f"not ({_HAS_KEY})").select(staged.columns)
         rejected.write.parquet(f"{self._folder}/quarantine/tape", mode="overwrite")
-        rows = _last_delivered(keyed).selectExpr(
+        dealt = self.table.in_buckets(_with_large_loans_thinned(keyed), staged.count())
+        rows = _last_delivered(dealt).selectExpr(
             "*", "'kept' as change_type", "timestamp(null) as sent_at", "row_id as sequence_no"
         )
         with small_scans(self._spark):
-            self.table.commit(rows, version=0, n_rows=staged.count())
+            self.table.commit(rows, version=0, bucketed=True)
 
     @scratch_scope()
     def merge(self, updates: DataFrame) -> None:
@@ -77,11 +79,12 @@ class CurrentTape:
 
     def _commit_winners(self, updates: DataFrame) -> None:
         """Commit the updates that beat both their rivals and the stored row."""
+        rivals = updates.drop(*WIDE_FIELDS).withColumnRenamed("update_id", "sequence_no")
         with small_scans(self._spark):
-            offered = materialize(_winners(updates.withColumnRenamed("update_id", "sequence_no")))
+            offered = materialize(_winners(rivals))
         held = F.struct("sent_at", "sequence_no").alias("held")
         # Stored rows compress so well that Spark would broadcast millions of them.
-        stored = self.table.read_for(offered).hint("merge")
+        stored = self.table.read_for(offered, span_of="act_period_dt").hint("merge")
         in_tape = F.col("change_type").isin("kept", "updated")
         changes = (
             offered.join(stored.select(*LOAN_MONTH, held, "change_type"), LOAN_MONTH, "left")
@@ -109,13 +112,11 @@ def refresh_pool_speeds(tape: CurrentTape, pools: KeyedTable) -> None:
     if reflected < 0:
         pools.commit(_speeds(tape.read(latest)), latest)
         return
-    touched = tape.table.changed_keys(reflected, latest)
-    old, new = (_speeds(tape.table.read_for(touched, version)) for version in (reflected, latest))
+    shifts = _old_and_new_speeds(tape.table, reflected, latest)
     counts = (
         pools.read(reflected)
         .selectExpr(*POOL, "n_loans", "n_prepay", "false as is_shift")
-        .union(old.selectExpr(*POOL, "-n_loans", "-n_prepay", "true"))
-        .union(new.selectExpr(*POOL, "n_loans", "n_prepay", "true"))
+        .union(shifts.selectExpr(*POOL, "sign * n_loans", "sign * n_prepay", "true"))
     )
     moved = "sum(if(is_shift, n_loans, 0)) != 0 or sum(if(is_shift, n_prepay, 0)) != 0"
     changed = counts.groupBy(POOL).agg(
@@ -150,11 +151,25 @@ def _in_layout(rows: DataFrame, table: KeyedTable) -> DataFrame:
     return rows.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
 
 
-def _last_delivered(tape: DataFrame) -> DataFrame:
-    """The last tape row of each usable key. A task sorts one slice, also where a key is hot."""
-    histories = Histories.of(tape).transform(lambda rows: rows.where(_HAS_KEY))
+def _with_large_loans_thinned(tape: DataFrame) -> DataFrame:
+    """The rows with a usable key. Loans too large for a task keep only each month's last row."""
+    histories, usable = Histories.of(tape), tape.where(_HAS_KEY)
+    if not histories.split_loans:
+        return usable
+    is_large = F.col("loan_id").isin(*histories.split_loans)
+    large = histories.transform(lambda rows: rows.where(_HAS_KEY).where(is_large))
+    return usable.where(~is_large).union(_last_per_month(large).rows.select(tape.columns))
+
+
+def _last_delivered(dealt: DataFrame) -> DataFrame:
+    """The last tape row of each key, picked within the buckets that the rows are stored in."""
+    loan = Window.partitionBy(BUCKET, BUCKET_PART, "loan_id").orderBy("act_period_dt", "row_id")
+    return dealt.withColumn("next_month", F.lead("act_period_dt").over(loan)).where(_ENDS_MONTH)
+
+
+def _last_per_month(histories: Histories) -> Histories:
     scanned = histories.scan_loans(next_values={"next_month": F.col("act_period_dt")})
-    return scanned.rows.where("next_month is distinct from act_period_dt")
+    return scanned.transform(lambda rows: rows.where(_ENDS_MONTH))
 
 
 def _winners(rows: DataFrame) -> DataFrame:
@@ -169,6 +184,31 @@ def _speeds(current: DataFrame) -> DataFrame:
     return actual_pool_speeds(labelled_histories(current, layout).rows)
 
 
+def _old_and_new_speeds(table: KeyedTable, old: int, new: int) -> DataFrame:
+    """The speeds of the loans touched between two versions: ``sign`` is -1 before and 1 after."""
+    held = table.read_for(table.changed_keys(old, new), old)
+    changes = table.changes(old, new)
+    n_copies = 2 * _rows_in_files(held) + _rows_in_files(changes)
+    # With its version and sign a copy takes about the room of two plain rows in a slice's sort.
+    layout = partial(_old_and_new_histories, old=old, n_rows=2 * n_copies)
+    rows = held.withColumns({IS_DELETED: F.lit(False), "version": F.lit(old)}).unionByName(changes)
+    return actual_pool_speeds(labelled_histories(rows, layout).rows, by=["sign"])
+
+
+def _old_and_new_histories(typed: DataFrame, old: int, n_rows: int) -> Histories:
+    """Each loan as two loans: as it was at version `old`, and with the later rows laid over that.
+
+    The two have most rows in common, so those are copied only after the shuffle.
+    """
+    signs = F.when(F.col("version") == old, F.lit([-1, 1])).otherwise(F.lit([1]))
+    apart = {"loan_id": F.concat_ws("|", "loan_id", "sign"), "row_id": F.col("version")}
+    histories = Histories.of_unique_months(typed, n_rows).gathered()
+    both = histories.transform(
+        lambda rows: rows.withColumn("sign", F.explode(signs)).withColumns(apart)
+    )
+    return _last_per_month(both).transform(lambda rows: rows.where(f"not {IS_DELETED}"))
+
+
 def _rows_in_files(current: DataFrame) -> int:
     """An upper bound on stored loan-months, from the footers of the files that they come from."""
     files, reader = current.inputFiles(), current.sparkSession.read.schema("loan_id string")

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from paydown.execution import broadcast_stored, materialize, slice_count, small_table
 from paydown.sources.filesystem import Location, OwnFolder
 
-IS_DELETED = "is_deleted"
+IS_DELETED, BUCKET, BUCKET_PART = "is_deleted", "bucket", "bucket_part"
 
 # A snapshot is taken once the commits since the last one outweigh it, so that all snapshots
 # together cost no more than the changes did. These bound how many commits that may take.
@@ -70,37 +70,73 @@ class KeyedTable:
         """The rows as of a version, by default the latest."""
         return self._overlay(self._layers(version), self._scan)
 
-    def read_for(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+    def read_for(
+        self, wanted: DataFrame, version: int | None = None, span_of: str | None = None
+    ) -> DataFrame:
         """Like `read`, for the non-null values that `wanted` has of the first key.
 
         Only their buckets are scanned, and each layer is cut down to them before it is overlaid.
+        `span_of` names a further key, which must then lie between the least and the greatest that
+        `wanted` has for the same value.
         """
         key, layers = self.keys[0], self._layers(version)
         stored = {str(layer): [entry.name for entry in layer.listing()] for layer in layers}
         sizes = {int(name.rpartition("of")[2]) for name in chain(*stored.values())}
         if not sizes:
             return self._overlay([], self._scan)
-        values = materialize(wanted.select(key).distinct())
+        if span_of:
+            ends = F.min(span_of).alias("least"), F.max(span_of).alias("greatest")
+            values = materialize(wanted.groupBy(key).agg(*ends))
+        else:
+            values = materialize(wanted.select(key).distinct())
         buckets = F.explode(F.array(*(_bucket(key, n_buckets) for n_buckets in sizes)))
         needed = {f"bucket={name}" for (name,) in values.select(buckets).distinct().collect()}
         values = broadcast_stored(values)
 
         def scan(some: Sequence[Location]) -> DataFrame:
             folders = [layer / name for layer in some for name in needed & {*stored[str(layer)]}]
-            return self._scan(folders).join(values, key, "semi")
+            rows = self._scan(folders)
+            is_wanted = rows[key] == values[key]
+            if span_of:
+                is_wanted &= rows[span_of].between(values["least"], values["greatest"])
+            return rows.join(values, is_wanted, "semi")
 
         return self._overlay(layers, scan)
 
+    def changes(self, after: int, through: int) -> DataFrame:
+        """The rows that the commits in a range wrote, with their ``is_deleted`` and ``version``."""
+        versions = self._finished(_CHANGES, after, through)
+        return self._scan([self._folder(_CHANGES, number) for number in versions])
+
     def changed_keys(self, after: int, through: int) -> DataFrame:
         """The keys that the commits in a range of versions touched, once per commit."""
-        versions = self._finished(_CHANGES, after, through)
-        return self._scan([self._folder(_CHANGES, number) for number in versions]).select(self.keys)
+        return self.changes(after, through).select(self.keys)
+
+    def in_buckets(self, rows: DataFrame, n_rows: int) -> DataFrame:
+        """Shuffle about `n_rows` rows as they will be stored: a task per half of a bucket.
 
-    def commit(self, changes: DataFrame, version: int | None = None, n_rows: int = 0) -> None:
+        A window partitioned by `BUCKET` and `BUCKET_PART` first shares this shuffle and its own
+        sort with a ``bucketed`` commit. Halves leave room for a large value of the first key, but
+        no value is split, so thin out those larger than a slice beforehand.
+        """
+        key, n_buckets = self.keys[0], slice_count(self._spark, n_rows)
+        n_parts = 2 * n_buckets
+        parts = rows.withColumn(BUCKET_PART, _bucket_number(key, n_parts))
+        dealt = parts.repartitionById(n_parts, BUCKET_PART)
+        return dealt.withColumn(BUCKET, _bucket(key, n_buckets))
+
+    def commit(
+        self,
+        changes: DataFrame,
+        version: int | None = None,
+        n_rows: int = 0,
+        bucketed: bool = False,
+    ) -> None:
         """Upsert rows with distinct keys; those with a true ``is_deleted`` remove their key.
 
         A `version` may skip numbers, but must lie above the latest. `n_rows` is a rough number of
-        the rows, from which that of the buckets follows.
+        the rows, from which that of the buckets follows. Rows that are `bucketed` already, by
+        `in_buckets`, are written as they lie.
         """
         latest = self.version()
         version = latest + 1 if version is None else version
@@ -108,7 +144,7 @@ class KeyedTable:
             raise ValueError(f"{self._root} is at version {latest}, so {version} cannot be next")
         if latest < 0:
             (self._root / _LAYOUT).write_text(json.dumps(self._layout))
-        self._write(_CHANGES, version, changes, n_rows)
+        self._write(_CHANGES, version, changes, n_rows, bucketed)
         if self._inserts_only:
             return
         base, *later = layers = self._layers(version)
@@ -167,18 +203,21 @@ class KeyedTable:
         newest = F.max("version").over(Window.partitionBy(self.keys))
         return changes.withColumn("newest", newest).where("version = newest").drop("newest")
 
-    def _write(self, kind: str, version: int, rows: DataFrame, n_rows: int) -> None:
+    def _write(
+        self, kind: str, version: int, rows: DataFrame, n_rows: int, bucketed: bool = False
+    ) -> None:
         folder, n_buckets = self._folder(kind, version), slice_count(self._spark, n_rows)
         if not folder.exists():
             self._made_here[str(folder)] = OwnFolder(self._spark, str(folder))
         deleted = IS_DELETED if IS_DELETED in rows.columns else f"false as {IS_DELETED}"
-        stored = rows.selectExpr(*self.columns, deleted, f"{version}L as version")
-        stored = stored.withColumn("bucket", _bucket(self.keys[0], n_buckets))
-        if n_buckets > 1:
+        if not bucketed:
+            rows = rows.withColumn(BUCKET, _bucket(self.keys[0], n_buckets))
+        stored = rows.selectExpr(*self.columns, deleted, f"{version}L as version", BUCKET)
+        if n_buckets > 1 and not bucketed:
             # Unlike a repartition, this lets Spark split the bucket of a hot key.
-            stored = stored.hint("rebalance", "bucket")
+            stored = stored.hint("rebalance", BUCKET)
         writer = stored.write.option("partitionOverwriteMode", "static")
-        writer.parquet(str(folder), mode="overwrite", partitionBy="bucket")
+        writer.parquet(str(folder), mode="overwrite", partitionBy=BUCKET)
         (folder / _MARKER).write_text("")
 
     def _scan(self, folders: Sequence[Location]) -> DataFrame:
@@ -193,4 +232,8 @@ class KeyedTable:
 
 def _bucket(key: str, n_buckets: int) -> Column:
     """A row's bucket, named like ``3of16`` so that a listing tells how a layer is divided."""
-    return F.concat(F.pmod(F.xxhash64(key), F.lit(n_buckets)), F.lit(f"of{n_buckets}"))
+    return F.concat(_bucket_number(key, n_buckets), F.lit(f"of{n_buckets}"))
+
+
+def _bucket_number(key: str, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")

@@ -14,6 +14,7 @@ from paydown.sources.keyed_table import KeyedTable
 from paydown.sources.tables import Tables
 from tests.building import column, loan_month, tape
 from tests.comparing import assert_same_rows, run_sql
+from tests.measuring import measured
 from tests.stopping import Stopped, stop_before_commit
 
 
@@ -136,3 +137,79 @@ def test_pool_speeds_are_refreshed_slice_by_slice(finely_sliced, tmp_path):
     sizes = task_sizes(speeds.call_args.args[0])
     assert sum(sizes) == 1_200 and max(sizes) <= 300
     assert column(pools.read(), "n_loans") == [100] * 12
+
+
+def feed_of(spark, rows, day=1):
+    sent_at = f"timestamp'2026-04-{day:02}' as sent_at"
+    return tape(spark, rows).selectExpr("*", "row_id as update_id", sent_at)
+
+
+@pytest.mark.parametrize("n_restated", [0, 600])
+def test_a_load_shuffles_each_row_once(finely_sliced, tmp_path, n_restated):
+    stored = CurrentTape(finely_sliced, str(tmp_path))
+    rows = year_of_loans(100) + [loan_month("7", "032022")] * n_restated
+    with measured(finely_sliced) as work:
+        stored.load(tape(finely_sliced, rows))
+    assert len(rows) <= work.rows_shuffled < 1.1 * len(rows)
+    assert stored.read().count() == 1_200
+
+
+def test_a_feed_shuffles_the_histories_of_its_loans_once(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    stored = CurrentTape(session, str(tmp_path / "tape"))
+    pools = stored_pool_speeds(session, str(tmp_path / "pools"))
+    stored.load(tape(session, year_of_loans(100)))
+    refresh_pool_speeds(stored, pools)
+
+    with measured(session) as merging:
+        stored.merge(feed_of(session, [loan_month(str(n), "122022", True) for n in range(100)]))
+    with measured(session) as refreshing:
+        refresh_pool_speeds(stored, pools)
+    assert 0 < merging.rows_shuffled < 600 and 1_200 <= refreshing.rows_shuffled < 1_800
+    assert column(pools.read(), "n_prepay", "year_month") == [0] * 10 + [100, 0]
+
+
+def test_a_refresh_over_odd_rows_and_several_commits_equals_a_rebuild(spark, tmp_path):
+    stored = CurrentTape(spark, str(tmp_path / "tape"))
+    pools, rebuilt = (stored_pool_speeds(spark, str(tmp_path / name)) for name in "ab")
+    # The ids and the junk are made up for the test. Every row comes twice, row id included.
+    ids = ["", "A", "A|1", "A|-1", "B", "C", None]
+    rows = tape(spark, [loan_month(n, f"0{m}2022", m == 3) for n in ids for m in (1, 2, 3, 4, "x")])
+    stored.load(rows.union(rows))
+    refresh_pool_speeds(stored, pools)
+    assert column(pools.read(), "n_loans") == [6] * 4
+
+    first = [
+        loan_month("", "032022", product="ARM"),
+        loan_month("A", "022022", payoff=True),
+        loan_month("A|1", "012022", orig_rate=None),
+        loan_month("A|1", "052022", product=None),
+        loan_month("B", "022022", orig_rate="7"),
+    ]
+    for day, feed in enumerate([first * 2, [loan_month("B", "022022", orig_rate="5")], []], 1):
+        stored.merge(feed_of(spark, feed, day))
+    removed = stored.table.read().where("loan_id = 'C' and act_period = '022022'")
+    stored.table.commit(removed.withColumn("is_deleted", F.lit(True)))
+    for table in (pools, rebuilt):
+        refresh_pool_speeds(stored, table)
+
+    assert_same_rows(pools.read(), rebuilt.read())
+    assert sorted(pool[:4] for pool in pools.read().collect()) == [
+        ("2022-01", 6.0, 5, 2),
+        ("2022-02", 5.0, 1, 1),
+        ("2022-02", 6.0, 4, 3),
+        ("2022-03", 6.0, 4, 0),
+        ("2022-04", 6.0, 5, 0),
+    ]
+
+
+def test_an_empty_tape_takes_an_empty_feed_and_then_a_new_loan(spark, tmp_path):
+    stored = CurrentTape(spark, str(tmp_path / "tape"))
+    pools = stored_pool_speeds(spark, str(tmp_path / "pools"))
+    stored.load(tape(spark, []))
+    refresh_pool_speeds(stored, pools)
+    for feed in ([], [loan_month("A", "012022")]):
+        stored.merge(feed_of(spark, feed))
+        refresh_pool_speeds(stored, pools)
+        assert pools.read().count() == len(feed)
