@@ -20,6 +20,8 @@ from paydown.schemas import CATEGORIES, NUMERIC_FEATURES, present
 # Each level stores a run of this length, so the lookup grows with the levels, not their square.
 _DUMMIES_PER_RUN = 64
 
+_MOMENTS = {"mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -77,9 +79,10 @@ class Design:
         Levels come from all its months. With `drop_first`, each column's first gets no dummy.
         """
         categories = present(panel, categories)
+        figures = materialize(_monthly_figures(panel, numeric, categories))
         (period, moments), (found, counts) = run_concurrently(
             panel.sparkSession,
-            [lambda: _monthly_moments(panel, numeric), lambda: _levels(panel, categories)],
+            [lambda: _monthly_moments(figures, numeric), lambda: _levels(figures, categories)],
         )
         levels = {
             name: [level for column, level in found if column == name][int(drop_first) :]
@@ -116,10 +119,10 @@ class Design:
         if counts.size:
             holding = F.posexplode(F.array(*(period.holds_row() for period in periods)))
             within = self.level_counts.select("*", holding.alias("period", "holds")).where("holds")
-            totals = within.groupBy("period", "y_next", "column", "level").sum("count")
-            for period, label, column, level, n_rows in totals.collect():
+            totals = within.groupBy("period", "column", "level").sum("n_rows", "n_positive")
+            for period, column, level, n_rows, n_positive in totals.collect():
                 if (column, level) in places:
-                    counts[period, label, places[column, level]] = n_rows
+                    counts[period, :, places[column, level]] = n_rows - n_positive, n_positive
         return counts
 
 
@@ -174,33 +177,51 @@ def standardized_numbers(encoding: Encoding, scaling: Scaling) -> list[str]:
     ]
 
 
+def _monthly_figures(
+    panel: DataFrame, numeric: Sequence[str], categories: Sequence[str]
+) -> DataFrame:
+    """From one pass: per month, the moments of each numeric column and the counts of each level."""
+    # A few aggregates over one long column stay in generated code; eighty side by side would not.
+    values = F.array(*numeric, *(F.lit(None) for _ in categories)).cast("array<double>")
+    labelled = (F.when(F.isnotnull("y_next"), F.col(name)).alias(name) for name in categories)
+    # Numeric columns get an empty level, as a null key would miss the aggregate's fast hash map.
+    position, level = F.col("pos"), F.lit("")
+    for place, name in enumerate(categories, len(numeric)):
+        level = F.when(position == place, F.col(name)).otherwise(level)
+    return (
+        panel.select("act_period_dt", "y_next", *labelled, F.posexplode(values))
+        .groupBy("act_period_dt", position, level.alias("level"))
+        .agg(
+            count_rows().alias("n_rows"),
+            count_positive().alias("n_positive"),
+            *(moment("col").alias(name) for name, moment in _MOMENTS.items()),
+        )
+        .withColumn("column", constant_array([*numeric, *categories], "string")[position])
+    )
+
+
 def _monthly_moments(
-    panel: DataFrame, numeric: Sequence[str]
+    figures: DataFrame, numeric: Sequence[str]
 ) -> tuple[Period, dict[dt.date, np.ndarray]]:
     """The panel's months, and for each the features' means, variances, minima and maxima.
 
     The calendar bounds what is fetched.
     """
-    # A few aggregates over one long column stay in generated code; eighty side by side would not.
-    values = F.posexplode(F.array(*numeric).cast("array<double>"))
-    figures = (
-        panel.select("act_period_dt", "y_next", values)
-        .groupBy("act_period_dt", "pos")
-        .agg(count_rows(), count_positive(), *(f("col") for f in (F.avg, F.var_pop, F.min, F.max)))
-    )
+    numbers = figures.where(F.col("pos") < len(numeric))
+    fetched = numbers.select("act_period_dt", "pos", "n_rows", "n_positive", *_MOMENTS).collect()
     months, moments = set(), defaultdict(lambda: np.zeros((4, len(numeric))))
-    for month, position, n_rows, n_positive, *own in figures.collect():
+    for month, position, n_rows, n_positive, *own in fetched:
         months.add(Month(month, n_rows, n_positive))
         moments[month][:, position] = own
     return Period(tuple(sorted(months))), dict(moments)
 
 
-def _levels(panel: DataFrame, categories: Sequence[str]) -> tuple[list, DataFrame | None]:
-    """The (column, level) pairs in order, and the table of their counts by month and label."""
+def _levels(figures: DataFrame, categories: Sequence[str]) -> tuple[list, DataFrame | None]:
+    """The (column, level) pairs in order, and the table of their label counts by month."""
     if not categories:
         return [], None
-    levels = panel.unpivot(["act_period_dt", "y_next"], list(categories), "column", "level")
-    counts = materialize(levels.dropna().groupBy(levels.columns).count())
+    levels = figures.where(F.col("column").isin(*categories))
+    counts = levels.select("act_period_dt", "column", "level", "n_rows", "n_positive").dropna()
     return sorted(counts.select("column", "level").distinct().collect()), counts
 
 

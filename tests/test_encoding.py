@@ -5,9 +5,11 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from paydown.execution import materialize
+from paydown.execution import materialize, small_table
 from paydown.models.encoding import Design, training_matrix
 from paydown.schemas import NUMERIC_FEATURES
+from tests.building import month
+from tests.measuring import measured
 
 
 def made_up_design(spark, n_states):
@@ -39,3 +41,27 @@ def test_many_levels_one_level_and_nulls_get_the_right_dummies(spark):
     found = [row.features for row in sorted(training_matrix(design, design.train).collect())]
     assert plain.shape == (600, 20 + 149 + 2)
     assert np.array_equal(found, (plain - scaling.mean) / scaling.std)
+
+
+def test_moments_and_levels_come_from_one_pass_over_the_panel(spark, panel):
+    with measured(spark) as work:
+        design = Design.of(panel)
+        design.scaling(design.train)
+    assert design.period.n_rows <= work.rows_read < 1.5 * design.period.n_rows
+
+
+def test_null_empty_and_repeated_levels_are_counted_apart_from_the_numbers(spark):
+    labelled = [(0, ""), (1, "CA"), (1, "CA"), (0, "CA"), (1, None), (None, "CA"), (None, "TX")]
+    rows = small_table(
+        spark,
+        [(month(2022, 1), label, float(n), state) for n, (label, state) in enumerate(labelled)],
+        "act_period_dt date, y_next int, ltv double, state string",
+    )
+    design = Design.of(rows, ["ltv"], drop_first=False)
+    scaling = design.scaling(design.train)
+    assert design.encoding.names == ["ltv", "state_", "state_CA"]
+    assert scaling.dummy_counts.tolist() == [[1, 1], [0, 2]]
+    assert np.allclose([*scaling.mean, scaling.std[0]], [3, 1 / 7, 3 / 7, 2])
+
+    empty = Design.of(rows.limit(0), ["ltv"])
+    assert empty.encoding.names == ["ltv"] and not empty.period.months
