@@ -9,7 +9,7 @@ from paydown.execution import materialize
 from paydown.functions.aggregates import count_positive, count_rows, named
 from paydown.functions.numeric import flag, in_units
 from paydown.operators.distributions import quantile_bins
-from paydown.operators.ordering import cumulative_counts
+from paydown.operators.ordering import SLICE, cumulative_counts
 
 # Scores that agree to this many decimals differ only by float error, and count as tied.
 SCORE_DECIMALS = 9
@@ -23,18 +23,26 @@ def roc_auc(
 ) -> DataFrame:
     """Per group, the share of positive-negative pairs that `score` ranks right, ties counting half.
 
-    No pairs are formed: each distinct score is credited with the negatives below it. Also gives
-    ``n_rows``, ``n_positive`` and, from the same pass, the mean of each value named in `means`.
+    No pairs are formed: each distinct score is credited with the negatives below it in its slice,
+    and each slice with those of the slices before. Also gives ``n_rows``, ``n_positive`` and, from
+    the same pass, the mean of each value named in `means`.
     """
     means = means or {}
     sums = _label_counts() | {name: F.sum(value) for name, value in means.items()}
-    levels = cumulative_counts(scored.withColumn("level", score), "level", sums, by)
+    rows = scored.withColumn("level", score)
+    levels = cumulative_counts(rows, "level", sums, by, within_slices=True)
+    slices = levels.groupBy(*by, SLICE).agg(
+        *(F.sum(name).alias(name) for name in sums),
+        _pairs(F.col("negatives_below") + F.col("negatives") / 2).alias("pairs_within"),
+    )
+    earlier = F.sum("negatives").over(Window.partitionBy(*by).orderBy(SLICE)) - F.col("negatives")
+    slices = slices.withColumn("negatives_earlier", earlier.cast("double"))
     n_rows = F.sum(F.col("positives") + F.col("negatives"))
-    return levels.groupBy(*by).agg(
+    return slices.groupBy(*by).agg(
         n_rows.alias("n_rows"),
         F.sum("positives").alias("n_positive"),
         *((F.sum(name) / n_rows).alias(name) for name in means),
-        _share_of_pairs(F.col("negatives_below") + F.col("negatives") / 2).alias("auc"),
+        _share_of_pairs(F.col("negatives_earlier"), F.sum("pairs_within")).alias("auc"),
     )
 
 
@@ -120,6 +128,10 @@ def _flagged(count: str) -> Column:
     return F.col(f"{count}_total") - F.col(f"{count}_below")
 
 
-def _share_of_pairs(negatives_per_positive: Column) -> Column:
+def _pairs(negatives_per_positive: Column) -> Column:
+    return F.sum(F.col("positives") * negatives_per_positive)
+
+
+def _share_of_pairs(negatives_per_positive: Column, other_pairs: Column | int = 0) -> Column:
     all_pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    return F.try_divide(F.sum(F.col("positives") * negatives_per_positive), all_pairs)
+    return F.try_divide(_pairs(negatives_per_positive) + other_pairs, all_pairs)

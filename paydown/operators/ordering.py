@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from paydown.execution import materialize, slice_count, small_scans
-from paydown.functions.aggregates import named
+from paydown.functions.aggregates import count_rows, named
 from paydown.functions.constants import constant_array
 
 SLICE = "slice_no"
@@ -59,6 +59,7 @@ def cumulative_counts(
     value: str,
     counts: Mapping[str, Column],
     by: Sequence[str] = (),
+    within_slices: bool = False,
 ) -> DataFrame:
     """The exact distribution of a numeric column: one row per group of `by` and distinct value.
 
@@ -68,23 +69,33 @@ def cumulative_counts(
 
     Equal values are merged before the shuffle, and the distinct ones are summed slice by slice,
     so neither a heavily tied value nor a large group ends up in one task.
+
+    Carrying sums from slice to slice takes another pass over the values. A caller that reduces
+    each slice to a row can carry them itself, and asks for `within_slices`: rows then keep their
+    `SLICE`, ``<name>_below`` starts anew in each, and there are no totals.
     """
+    merged, written = rows.groupBy(*by, value).agg(*named(counts)), Observation()
     # A task holds every distinct value that it meets, and scores are nearly all distinct.
     with small_scans(rows.sparkSession):
-        stored = materialize(rows.groupBy(*by, value).agg(*named(counts)))
+        stored = materialize(merged.observe(written, count_rows().alias("n_values")))
     # Filtering any earlier would make Spark compute a derived value, such as a score, twice.
-    distinct, n_values = stored.dropna(subset=[*by, value]), stored.count()
+    distinct, n_values = stored.dropna(subset=[*by, value]), written.get["n_values"]
     n_slices = slice_count(rows.sparkSession, n_values, MIN_VALUES_PER_SLICE)
-    if n_slices == 1:
+    if n_slices == 1 and not within_slices:
         return distinct.withColumns(_below(counts, by, value) | _totals(counts, by))
 
     key = F.col(value).cast("double")
-    sample = sample_keys(distinct, key, [*by, value], n_values, n_slices)
+    sample = sample_keys(distinct, key, [*by, value], n_values, n_slices) if n_slices > 1 else []
     sliced = with_slice(distinct, key, evenly_spaced(sorted(sample), n_slices), "double")
+    within = _below(counts, [*by, SLICE], value)
+    if within_slices:
+        # Left to a hash, several slices would meet in one task.
+        gathered = sliced.repartitionById(n_slices, SLICE) if n_slices > 1 else sliced
+        return gathered.withColumns(within)
+
     per_slice = sliced.groupBy(*by, SLICE).agg(*(F.sum(name).alias(name) for name in counts))
     earlier = F.struct(*named(_below(counts, by, SLICE)))
     per_slice = per_slice.withColumns({"earlier_slices": earlier} | _totals(counts, by))
-    within = _below(counts, [*by, SLICE], value)
     return (
         sliced.withColumns(within)
         .join(per_slice.drop(*counts), [*by, SLICE])

@@ -11,6 +11,7 @@ from paydown.operators.distributions import Distribution, quantile_bins
 from paydown.sources.results import POOLS
 from tests.brute_force import pairwise_auc
 from tests.building import column
+from tests.measuring import measured
 
 
 def scored_table(spark, rows):
@@ -56,6 +57,29 @@ def test_auc_is_exact(request, session, scores):
     assert dict(found.collect()) == pytest.approx(true_aucs(scores), abs=1e-12)
 
 
+def test_auc_reads_the_distinct_scores_only_to_cut_and_to_rank_them(finely_sliced):
+    rows = [("CA", int(n % 3 == 0), n / 1000) for n in range(1000)]
+    with measured(finely_sliced) as work:
+        (found,) = curves.roc_auc(scored_table(finely_sliced, rows), F.col("smm_pred")).collect()
+    assert found == (1000, 334, 0.5)
+    assert work.rows_read == 2 * len(rows)
+
+
+@pytest.mark.parametrize("session", ["spark", "finely_sliced"])
+def test_auc_counts_repeats_and_leaves_out_rows_that_lack_something(request, session):
+    rows = [("CA", n % 2, n / 400) for n in range(400)] * 2
+    rows += [("CA", 1, None), ("CA", None, 0.5), ("TX", 0, None), (None, 1, 0.5)]
+    table = scored_table(request.getfixturevalue(session), rows)
+    found = curves.roc_auc(table, F.col("smm_pred"), ["state"], {"rate": F.col("y_next")})
+    assert found.collect() == [("CA", 800, 400, 0.5, 201 / 400)]
+
+
+def test_auc_of_no_rows_is_null(spark):
+    nothing, score = scored_table(spark, []), F.col("smm_pred")
+    assert curves.roc_auc(nothing, score).collect() == [(None, None, None)]
+    assert curves.roc_auc(nothing, score, ["state"]).isEmpty()
+
+
 def test_approximate_auc_keeps_its_tolerance_in_every_group(spark, scores):
     found = curves.approx_auc(scored_table(spark, scores.to_numpy()), ["state"])
     estimates = dict(found.select("state", "approx_auc").collect())
